@@ -1,0 +1,66 @@
+"""The source database's CSV export: one ``<table>.csv`` per table, a file or a folder of files."""
+
+import hashlib
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wagerlake.sources import files
+from wagerlake.sources.schema import TEXT, TableSpec
+
+# The source database knows two tables by shorter names, which exports may use.
+_SOURCE_NAMES = {"sport_events": "events", "wallet_transactions": "transactions"}
+
+# RFC 4180: a quote is escaped by doubling it, and white space is data.
+_DIALECT = {
+    "header": True,
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
+
+def find_export(spark: SparkSession, export_dir: str, table: str) -> str | None:
+    """The path of a table's export, or ``None`` if it was not delivered."""
+    names = [table, _SOURCE_NAMES[table]] if table in _SOURCE_NAMES else [table]
+    paths = (f"{export_dir}/{name}.csv" for name in names)
+    return next((path for path in paths if files.exists(spark, path)), None)
+
+
+def export_fingerprint(spark: SparkSession, export_dir: str) -> str:
+    """A short digest that changes whenever a file of the export is added, removed or rewritten."""
+    listing = files.glob(spark, f"{export_dir}/*.csv") + files.glob(spark, f"{export_dir}/*.csv/*")
+    return hashlib.sha256(repr(listing).encode()).hexdigest()[:16]
+
+
+def read_export(
+    spark: SparkSession, path: str, spec: TableSpec, multi_line: bool = True
+) -> DataFrame:
+    """Read an exported table into its declared columns and types.
+
+    Columns are matched by header name. Absent columns and empty fields become null, and a value
+    that does not fit its type fails the read. Files that may hold line breaks inside values
+    cannot be split, so deliver a large table as many files, or turn ``multi_line`` off.
+    """
+    raw = spark.read.csv(
+        path, multiLine=multi_line, mode="FAILFAST", enforceSchema=False, **_DIALECT
+    )
+    delivered = {name.lower() for name in raw.columns}
+
+    def typed(name: str, data_type: str) -> Column:
+        if name not in delivered:
+            return F.expr(f"CAST(NULL AS {data_type})")
+        text = f"nullif(`{name}`, '')"
+        if data_type == TEXT:
+            return F.expr(text)
+        complaint = f"'{spec.name}.{name} is no {data_type}: ' || {text}"
+        value = f"coalesce(try_cast({text} AS {data_type}), raise_error({complaint}))"
+        return F.expr(f"IF({text} IS NULL, NULL, {value})")
+
+    return raw.select(*(typed(*column).alias(column[0]) for column in spec.columns.items()))
+
+
+def write_export(rows: DataFrame, path: str) -> None:
+    """Write rows to a new folder in the form that ``read_export`` reads back unchanged."""
+    as_text = rows.selectExpr(*(f"string(`{name}`) AS `{name}`" for name in rows.columns))
+    as_text.write.csv(path, **_DIALECT)

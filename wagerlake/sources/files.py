@@ -1,0 +1,33 @@
+"""File listings through the session's Hadoop client, so that any URI Spark reads will work."""
+
+from typing import NamedTuple
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
+
+
+class FileEntry(NamedTuple):
+    path: str
+    size: int
+    modified: int
+
+
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop ``FileSystem`` that serves ``path``, and the path in its terms."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder lies at ``path``."""
+    filesystem, location = locate(spark, path)
+    return filesystem.exists(location)
+
+
+def glob(spark: SparkSession, pattern: str) -> list[FileEntry]:
+    """The files and folders that match ``pattern``, ordered by path."""
+    filesystem, location = locate(spark, pattern)
+    return sorted(
+        FileEntry(status.getPath().toString(), status.getLen(), status.getModificationTime())
+        for status in filesystem.globStatus(location) or ()
+    )

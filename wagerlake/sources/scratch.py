@@ -1,0 +1,53 @@
+"""Intermediate results that are used more than once, kept so that losing an executor is safe."""
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from wagerlake.sources.files import locate
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if context.master.split("[")[0] != "local":
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="wagerlake-"))
+    return context.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """Make a new, empty folder that lasts until the Spark application ends."""
+    path = f"{_shared_folder(spark)}/wagerlake-{uuid.uuid4().hex}"
+    filesystem, made_here = locate(spark, path)
+    filesystem.mkdirs(made_here)
+    filesystem.deleteOnExit(made_here)
+    return path
+
+
+def materialise(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once and return them as a table without lineage.
+
+    Unlike ``DataFrame.checkpoint``, a Parquet table keeps column pruning and tells the planner
+    its true size.
+    """
+    spark = rows.sparkSession
+    path = f"{scratch_folder(spark)}/rows"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute all of ``rows`` and keep them for the block. Lost parts are rebuilt from lineage."""
+    rows.persist()
+    try:
+        rows.write.format("noop").mode("append").save()
+        yield rows
+    finally:
+        rows.unpersist()
