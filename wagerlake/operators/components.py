@@ -1,0 +1,45 @@
+"""Connected components by alternating large and small stars (Kiveris et al., 2014).
+
+The number of passes grows with the logarithm of a component's size, not with its diameter.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from wagerlake.operators.joins import lookup
+from wagerlake.sources.scratch import materialise
+
+
+def _large_stars(edges: DataFrame) -> DataFrame:
+    """Reattach every node's higher neighbours to the lowest node that it knows."""
+    lowest = edges.groupBy("high").agg(F.min("low")).toDF("low", "lowest")
+    moved = lookup(edges, lowest, "low", "left")
+    return moved.select("high", F.coalesce("lowest", "low").alias("low")).distinct()
+
+
+def _small_stars(edges: DataFrame, skew_of: DataFrame) -> DataFrame:
+    """Reattach every node and its lower neighbours to the lowest of them."""
+    lowest = edges.groupBy("high").agg(F.min("low").alias("lowest"))
+    moved = lookup(edges, lowest, "high", skew_of=skew_of)
+    return moved.selectExpr("IF(low = lowest, high, low) AS high", "lowest AS low").distinct()
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node that has a lower neighbour has no other edge."""
+    ends = edges.selectExpr("stack(2, high, true, low, false) AS (node, is_high)")
+    nodes = ends.groupBy("node").agg(F.expr("bool_or(is_high) AND count(*) > 1").alias("unsettled"))
+    return nodes.where("unsettled").isEmpty()
+
+
+def component_roots(edges: DataFrame) -> DataFrame:
+    """Map each ``node`` to the ``root``, or lowest node, of its component.
+
+    ``edges`` has two columns of node ids. Roots themselves get no row.
+    """
+    ends = edges.columns
+    edges = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
+    edges = edges.where("high > low")
+    while True:
+        edges = materialise(_small_stars(_large_stars(edges), skew_of=edges))
+        if _are_stars(edges):
+            return edges.toDF("node", "root")

@@ -1,0 +1,96 @@
+"""Joins and partitioning that hold up when one key owns a large share of the rows.
+
+A shop account can place a third of all bets, and a cup favourite can be on a third of all slips.
+Operators aggregate such keys away before joining where they can, and use ``lookup`` where not.
+"""
+
+from collections.abc import Iterable
+from functools import lru_cache, reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A key is hot if it holds at least 1 / MAX_HOT_KEYS of the rows, so there are never more.
+MAX_HOT_KEYS = 1000
+
+_SAMPLE_FRACTION = 0.01
+_MIN_SAMPLED_ROWS = 10
+_SALTS_PER_PARTITION = 4
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether ``rows`` are within the session's ``spark.sql.autoBroadcastJoinThreshold``.
+
+    Spark sizes a join as the product of its inputs, which is far too much for a chain of child
+    and parent tables. Such a chain is no larger than its tables together, so that counts too.
+    """
+    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    tables = plan.collectLeaves()
+    table_bytes = sum(tables.apply(index).stats().sizeInBytes() for index in range(tables.size()))
+    return min(plan.stats().sizeInBytes(), table_bytes) <= limit
+
+
+@lru_cache(maxsize=16)
+def hot_keys(rows: DataFrame, key: str) -> tuple:
+    """The values of ``key`` that would swamp a task, judged by a sample of that one column.
+
+    The answer only steers how rows are spread over tasks. No result depends on it.
+    """
+    if fits_broadcast(rows):
+        return ()
+    sample = rows.select(key).sample(_SAMPLE_FRACTION, seed=0)
+    counts = sample.rollup(key).agg(F.count("*").alias("rows"), F.grouping(key).alias("is_total"))
+    top = counts.orderBy(F.desc("is_total"), F.desc("rows")).take(MAX_HOT_KEYS + 1)
+    if not top:
+        return ()
+    threshold = max(_MIN_SAMPLED_ROWS, top[0]["rows"] / MAX_HOT_KEYS)
+    return tuple(row[key] for row in top[1:] if row["rows"] >= threshold)
+
+
+def lookup(
+    facts: DataFrame,
+    dimension: DataFrame,
+    key: str,
+    how: str = "inner",
+    skew_of: DataFrame | None = None,
+) -> DataFrame:
+    """Join ``facts`` to a ``dimension`` that has one or a few rows per key.
+
+    A dimension that passes the size check is broadcast. Otherwise both sides are shuffled, with
+    the facts of hot keys salted over all tasks and their dimension rows copied to each.
+
+    Hot keys are looked for in ``skew_of`` if it is given. Pass the table that the facts come
+    from when they are a stream or are costly to compute.
+    """
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"A lookup cannot be a {how} join")
+    if fits_broadcast(dimension):
+        return facts.join(F.broadcast(dimension), key, how)
+    hot = hot_keys(facts if skew_of is None else skew_of, key)
+    if not hot:
+        return facts.join(dimension, key, how)
+
+    salts = _SALTS_PER_PARTITION * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    is_hot = F.col(key).isin([value for value in hot if value is not None])
+    # The partition number tells exact copies apart and, unlike a random number, is the same
+    # when a lost task is run again.
+    salt = F.pmod(F.hash(F.spark_partition_id(), *facts.columns), F.lit(salts))
+    salted = facts.withColumn("_salt", F.when(is_hot | F.isnull(key), salt).otherwise(0))
+    copies = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
+    copied = dimension.withColumn("_salt", F.explode(copies))
+    return salted.join(copied, [key, "_salt"], how).drop("_salt")
+
+
+def colocate(rows: DataFrame, key: str, skew_of: DataFrame) -> DataFrame:
+    """Partition by ``key`` once, so that later steps within a key need no further shuffle.
+
+    If the key has hot values in ``skew_of``, the rows stay where they are, and each later
+    aggregate reduces them before it shuffles.
+    """
+    return rows if hot_keys(skew_of, key) else rows.repartition(key)
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of several frames, matched by column name, with nulls for absent columns."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

@@ -1,0 +1,112 @@
+"""Exact ranks, tiles and medians of groups that are too large for one task.
+
+A window function sends a whole group to a single task. These operators cut each group into
+ordered slices, work on the slices in parallel, and carry only slice totals from one to the next.
+"""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from wagerlake.sources.scratch import materialise
+
+# Values within about 0.1% of each other share a band, so twelve digits span 28,000 bands.
+_BANDS_PER_LOG_UNIT = 1024
+
+
+def with_position(
+    rows: DataFrame, order: Sequence[Column | str], groups: Sequence[str] = ()
+) -> DataFrame:
+    """Add each row's ``position`` in its group, counted from 0, and the ``group_size``.
+
+    ``order`` should end in a unique column, which also lets the sort split large ties. The
+    sorted rows are stored at once, because Spark may cut a sort differently each time it runs.
+    Group columns must not be null.
+    """
+    ordered = materialise(
+        rows.orderBy(*groups, *order).withColumns(
+            {"_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
+        )
+    )
+    slices = ordered.groupBy(*groups, "_slice").agg(
+        F.count("*").alias("rows"), F.max("_row").alias("last_row")
+    )
+    group = Window.partitionBy(*groups)
+    last_position = F.sum("rows").over(group.orderBy("_slice")) - 1
+    offsets = slices.select(
+        *groups,
+        "_slice",
+        (last_position - F.col("last_row")).alias("_offset"),
+        F.sum("rows").over(group).alias("group_size"),
+    )
+    return ordered.join(offsets, [*groups, "_slice"]).select(
+        *rows.columns, F.expr("_row + _offset").alias("position"), "group_size"
+    )
+
+
+def tile_of_position(tiles: int) -> Column:
+    """What ``ntile(tiles)`` gives a row, from the columns that ``with_position`` adds."""
+    size, larger = f"(group_size DIV {tiles})", f"(group_size % {tiles})"
+    return F.expr(
+        f"""CAST(1 + IF(position < {larger} * ({size} + 1),
+                        position DIV ({size} + 1),
+                        (position - {larger}) DIV {size}) AS INT)"""
+    )
+
+
+def with_tiles(
+    rows: DataFrame,
+    measures: Mapping[str, Column],
+    tiles: int,
+    tie_break: str,
+    groups: Sequence[str] = (),
+) -> DataFrame:
+    """Add one ``ntile`` column per whole-number measure, with the highest values in tile 1.
+
+    Ties go to the lowest ``tie_break``, null last, which must be unique within a group. All
+    measures share one distributed sort.
+    """
+    values = F.array(*(measure.cast("bigint") for measure in measures.values()))
+    stacked = rows.select("*", F.posexplode(values).alias("_measure", "_value"))
+    placed = with_position(
+        stacked, [F.desc("_value"), F.asc_nulls_last(tie_break)], [*groups, "_measure"]
+    ).withColumn("_tile", tile_of_position(tiles))
+    return placed.groupBy(*rows.columns).agg(
+        *(
+            F.max(F.when(F.col("_measure") == index, F.col("_tile"))).alias(name)
+            for index, name in enumerate(measures)
+        )
+    )
+
+
+def with_weight_below(rows: DataFrame, groups: Sequence[str], value: str, weight: str) -> DataFrame:
+    """Add the summed ``weight`` of a group's rows with a strictly lower ``value``, and of all.
+
+    The new columns are ``weight_below`` and ``group_weight``. Equal values meet in one task, so
+    reduce heavy ties to one weighted row first. Values and group columns must not be null.
+    """
+    number = F.col(value).cast("double")
+    band = F.floor(F.signum(number) * F.log1p(F.abs(number)) * _BANDS_PER_LOG_UNIT)
+    banded = materialise(rows.withColumn("_band", band))
+    bands = banded.groupBy(*groups, "_band").agg(F.sum(weight).alias("band_weight"))
+    group = Window.partitionBy(*groups)
+    offsets = bands.select(
+        *groups,
+        "_band",
+        F.sum("band_weight").over(group.orderBy("_band")).alias("_through_band"),
+        F.sum("band_weight").over(group).alias("group_weight"),
+    )
+    at_or_above = F.sum(weight).over(Window.partitionBy(*groups, "_band").orderBy(F.desc(value)))
+    return banded.join(offsets, [*groups, "_band"]).select(
+        *rows.columns, (F.col("_through_band") - at_or_above).alias("weight_below"), "group_weight"
+    )
+
+
+def exact_medians(rows: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
+    """Each group's ``median`` of its non-null values; the mean of the middle two if even."""
+    histogram = rows.where(F.isnotnull(value)).groupBy(*groups, value).agg(F.count("*").alias("n"))
+    middle = with_weight_below(histogram, groups, value, "n").where(
+        "group_weight BETWEEN 2 * weight_below AND 2 * (weight_below + n)"
+    )
+    return middle.groupBy(*groups).agg(F.avg(F.col(value).cast("double")).alias("median"))
