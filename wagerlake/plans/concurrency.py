@@ -1,0 +1,23 @@
+"""Submitting independent Spark jobs side by side, so that small ones do not wait for large ones."""
+
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
+
+def run_each(
+    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
+) -> dict[Item, Result]:
+    """Do ``work`` for all items at once, in the caller's job group, and return it by item.
+
+    A failure does not stop the other items. The first one is raised when all have ended.
+    """
+    with ThreadPoolExecutor() as pool:
+        futures = {item: pool.submit(inheritable_thread_target(spark)(work), item) for item in items}
+    return {item: future.result() for item, future in futures.items()}
