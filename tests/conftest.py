@@ -1,8 +1,10 @@
-"""The session and the warehouse that tests share."""
+"""The session, the data folders and the warehouse that tests share."""
 
 import pytest
 
-from tests.support import local_session
+from tests.builders import write_tables
+from tests.odd_tables import odd_tables
+from tests.support import local_session, sample_dir
 from wagerlake import Warehouse
 
 
@@ -38,3 +40,19 @@ def settings(spark):
 def without_broadcasts(settings):
     """Plan as on a cluster, where no table that grows is small enough to broadcast."""
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["sample", "odd"])
+def data_dir(request, odd_dir):
+    """Both the sample tables and the hostile ones."""
+    return odd_dir if request.param == "odd" else sample_dir()

@@ -5,8 +5,24 @@ tables do so in a temporary warehouse. Reports are sorted, while results with a
 player are not. ``sql/<name>.sql`` restates a report in plain SQL, as a check on it.
 """
 
+import inspect
+from collections.abc import Callable
 from importlib import resources
 
+from pyspark.sql import DataFrame, SparkSession
+
+from wagerlake.queries import experiments, jobs, models, players, quality, revenue, trading
+
+
+def reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """All ready-made reports by name."""
+    return {
+        name: function
+        for module in (revenue, players, trading, experiments, quality, jobs, models)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
 
 def sql_definitions() -> dict[str, str]:
     """DuckDB SQL over the source tables, by the name of the report that it restates."""
