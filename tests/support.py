@@ -58,3 +58,15 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     expected = database(data_dir).sql(sql)
     assert result.columns == expected.columns, f"got {result.columns}, expected {expected.columns}"
     assert_rows(result, expected.fetchall())
+
+
+def competition_plays(data_dir: str) -> list[tuple]:
+    """The user, competition and placement time of every leg that has all three."""
+    plays = database(data_dir).sql(
+        """SELECT user_id, competition_id, placed_ts
+           FROM bets JOIN bet_selections USING (bet_id) JOIN selections USING (selection_id)
+           JOIN markets USING (market_id) JOIN sport_events USING (event_id)
+           JOIN competitions USING (competition_id)
+           WHERE user_id IS NOT NULL"""
+    )
+    return plays.fetchall()

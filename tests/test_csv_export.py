@@ -1,0 +1,59 @@
+"""CSV exports load unchanged. The files written here are made up, broken ones included."""
+
+import pytest
+
+from tests.builders import frame
+from tests.odd_tables import AWKWARD_TEXTS
+from tests.support import assert_rows
+from wagerlake import Sportsbook
+from wagerlake.plans.load import load_audit, load_export
+from wagerlake.sources.csv_export import read_export, write_export
+from wagerlake.sources.schema import COMPETITIONS, SPORTS, TABLES
+
+
+def test_every_table_survives_a_round_trip(spark, odd_dir, warehouse, tmp_path):
+    book = Sportsbook.from_parquet(spark, odd_dir)
+    for name, spec in TABLES.items():
+        write_export(book.table(name).select(*reversed(spec.columns)), f"{tmp_path}/{name}.csv")
+    assert load_export(warehouse, str(tmp_path)) == list(TABLES)
+    for name in TABLES:
+        loaded = warehouse.table(name).read()
+        assert loaded.dtypes == book.table(name).dtypes
+        assert_rows(loaded, book.table(name).collect())
+
+
+def test_awkward_text_survives_at_either_end_of_a_line(spark, tmp_path):
+    texts = [*AWKWARD_TEXTS, " ", "\t", "\n", "\r", '""', '"quoted"', '\\"', ",", "x" * 100_000]
+    rows = frame(spark, SPORTS, [{"name": text, "slug": text} for text in texts])
+    write_export(rows.select("name", "sport_id", "slug").coalesce(1), f"{tmp_path}/sports.csv")
+    assert_rows(read_export(spark, f"{tmp_path}/sports.csv", SPORTS), rows.collect())
+
+
+@pytest.mark.parametrize("multi_line", [True, False])
+def test_columns_bind_by_name_and_gaps_become_null(spark, tmp_path, multi_line):
+    path = tmp_path / "competitions.csv"
+    path.write_bytes(b'name,extra,Competition_ID,sport_id\r\n"",x,1,\r\nCup,y,2,7\r\n')
+    assert_rows(
+        read_export(spark, str(path), COMPETITIONS, multi_line),
+        [(1, None, None, None), (2, 7, "Cup", None)],
+    )
+
+
+def test_a_value_of_the_wrong_type_fails_the_read(spark, tmp_path):
+    path = tmp_path / "sports.csv"
+    path.write_text("sport_id,name,slug\none,Bandy,bandy\n")
+    with pytest.raises(Exception, match="sports.sport_id is no bigint: one"):
+        read_export(spark, str(path), SPORTS).collect()
+
+
+def test_a_reload_replaces_and_a_missing_file_is_skipped(warehouse, tmp_path, caplog):
+    (tmp_path / "sports.csv").write_text("sport_id,name,slug\n1,Old,old\n2,Older,older\n")
+    load_export(warehouse, str(tmp_path))
+    (tmp_path / "sports.csv").write_text("sport_id,name,slug\n3,Échecs,\n", encoding="utf-8")
+    (tmp_path / "events.csv").write_text("event_id\n")
+
+    audit = load_audit(warehouse, load_export(warehouse, str(tmp_path)))
+
+    assert_rows(audit.where("loaded"), [("sports", True, 1, 1, 6), ("sport_events", True, 0, 0, 0)])
+    assert audit.where("NOT loaded AND row_count IS NULL").count() == 9
+    assert "Skipping bets" in caplog.text

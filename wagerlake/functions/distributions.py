@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 # the critical value of any practical level even at one degree of freedom.
 _NEWTON_STEPS = 40
 
+# Beyond this many degrees of freedom the beta function's argument is too close to 1, and the
+# normal approximation 26.7.8 in Abramowitz and Stegun is the more accurate of the two.
+_MAX_BETA_DF = 100_000
+
 # Coefficients of the rational approximation 26.2.23 in Abramowitz and Stegun, by rising power.
 _QUANTILE_NUMERATOR = (2.515517, 0.802853, 0.010328)
 _QUANTILE_DENOMINATOR = (1.0, 1.432788, 0.189269, 0.001308)
@@ -40,7 +44,10 @@ def normal_p_value(z: Column) -> Column:
 
 def student_p_value(t: Column, df: Column) -> Column:
     """The two-sided tail of Student's distribution."""
-    return _special("Beta", "regularizedBeta", df / (df + t * t), df / 2, F.lit(0.5))
+    equivalent_z = t * (1 - 1 / (4 * df)) / F.sqrt(1 + t * t / (2 * df))
+    return F.when(df > _MAX_BETA_DF, normal_p_value(equivalent_z)).otherwise(
+        _special("Beta", "regularizedBeta", df / (df + t * t), df / 2, F.lit(0.5))
+    )
 
 
 def student_critical_value(alpha: float, df: Column) -> Column:
