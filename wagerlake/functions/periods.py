@@ -62,6 +62,10 @@ class Period:
         """The same period, ending ``days`` days later."""
         return Period(self.start, self.end and self.end + timedelta(days=days))
 
+    def from_start_of_month(self) -> "Period":
+        """The same period, begun early enough to cover the first day of every month it touches."""
+        return Period(self.start and midnight(self.start.date().replace(day=1)), self.end)
+
     def covers(self, column: str) -> Column:
         """Whether a time lies in the period. A null does only if both ends are open."""
         inside = F.lit(True)

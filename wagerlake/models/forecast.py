@@ -19,7 +19,7 @@ HALF_LIFE_WEEKS = 3
 
 
 def _daily_stakes(book: Sportsbook, end: date) -> DataFrame:
-    bets = book.bets.where(Period.before(end).covers("placed_ts")).select(
+    bets = book.placed_in(Period.before(end)).select(
         "user_id", day_of("placed_ts").alias("day"), cents("stake").alias("stake_cents")
     )
     return (

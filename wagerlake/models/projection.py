@@ -20,7 +20,8 @@ def _moves(book: Sportsbook, first_day: date, weeks: int) -> DataFrame:
     week = F.floor(F.datediff(day_of("placed_ts"), F.lit(first_day)) / 7).cast("int")
     state = sum((F.count("*") >= bets).cast("int") for bets in STATES.values() if bets)
     return (
-        book.bets.where(F.isnotnull("user_id") & observed.covers("placed_ts"))
+        book.placed_in(observed)
+        .where("user_id IS NOT NULL")
         .groupBy("user_id", week.alias("week"))
         .agg(state.alias("state"))
         .groupBy("user_id")

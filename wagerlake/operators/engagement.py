@@ -18,9 +18,7 @@ ROLLING_WINDOWS = {"dap": 1, "players_7d": 7, "players_30d": 30}
 
 
 def _placements(book: Sportsbook, period: Period) -> DataFrame:
-    return book.bets.where(period.covers("placed_ts")).select(
-        "user_id", day_of("placed_ts").alias("activity_date")
-    )
+    return book.placed_in(period).select("user_id", day_of("placed_ts").alias("activity_date"))
 
 
 def active_days(book: Sportsbook, period: Period = ALL_TIME) -> DataFrame:

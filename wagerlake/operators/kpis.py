@@ -79,7 +79,7 @@ def kpi_catalogue(spark: SparkSession) -> DataFrame:
 
 def _daily_revenue(book: Sportsbook, period: Period) -> DataFrame:
     return (
-        of_known_players(book, settlements(book.bets, period))
+        of_known_players(book, settlements(book.settled_in(period)))
         .groupBy(F.col("settlement_date").alias("day"))
         .agg(F.sum("stake_cents").alias("stake_cents"), F.sum("ggr_cents").alias("ggr_cents"))
     )

@@ -48,6 +48,17 @@ def selections_with_sport(book: Sportsbook, *columns: str) -> DataFrame:
     return selections.select("selection_id", *columns)
 
 
+def narrowed_to(book: Sportsbook, bets: DataFrame) -> Sportsbook:
+    """The sportsbook with only these bets, and without the legs outside their range of ids.
+
+    Legs carry no time. But ids tend to grow with time, so for recent bets the range lets the
+    scan skip most of the legs. It never drops a leg of one of the bets.
+    """
+    lowest, highest = bets.agg(F.min("bet_id"), F.max("bet_id")).first()
+    in_range = book.bet_selections.where(F.col("bet_id").between(lowest, highest))
+    return book.replacing(bets=bets, bet_selections=in_range)
+
+
 def legs_by_bet(book: Sportsbook, selections: DataFrame, how: str = "inner") -> DataFrame:
     """Every leg with its row of ``selections``, laid out for aggregating and joining by bet."""
     legs = book.bet_selections
@@ -82,9 +93,9 @@ def leg_shares(book: Sportsbook, selections: DataFrame, by: str) -> DataFrame:
     return counts.select("bet_id", by, (F.col("legs") / all_legs).alias("share"))
 
 
-def selection_totals(book: Sportsbook, bets: DataFrame) -> DataFrame:
-    """``LEG_TOTALS`` per selection over the legs of ``bets``, each carrying its whole bet."""
-    per_bet = bets.groupBy("bet_id").agg(
+def selection_totals(book: Sportsbook) -> DataFrame:
+    """``LEG_TOTALS`` per selection, with each leg carrying its whole bet."""
+    per_bet = book.bets.groupBy("bet_id").agg(
         F.count("*").alias("legs"),
         F.count_if(F.col("status") == "won").alias("won_legs"),
         F.sum(cents("stake")).alias("stake_cents"),
@@ -97,6 +108,12 @@ def selection_totals(book: Sportsbook, bets: DataFrame) -> DataFrame:
     )
 
 
+def sports_of_bets(book: Sportsbook) -> DataFrame:
+    """One row per bet id and sport that its legs reach."""
+    legs = legs_by_bet(book, selections_with_sport(book, "sport"))
+    return legs.select("bet_id", "sport").distinct()
+
+
 def competition_plays(book: Sportsbook) -> DataFrame:
     """One row per bets row that has a user and per known competition that its legs reach."""
     competitions = book.competitions.select("competition_id")

@@ -66,9 +66,9 @@ def market_hold(book: Sportsbook, period: Period = ALL_TIME) -> DataFrame:
 
     Each leg carries its bet's whole stake, payout and outcome.
     """
-    settled = book.bets.where(is_settled() & period.covers("settled_ts"))
+    settled = book.settled_in(period).where(is_settled())
     return (
-        legs.selection_totals(book, settled)
+        legs.selection_totals(book.replacing(bets=settled))
         .join(_selections_with_market_type(book), "selection_id")
         .groupBy("market_type")
         .agg(

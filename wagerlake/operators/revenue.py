@@ -42,9 +42,9 @@ def settled_bets(book: Sportsbook) -> DataFrame:
     )
 
 
-def settlements(bets: DataFrame, period: Period = ALL_TIME, *keep: str) -> DataFrame:
-    """Bets settled in a period, cut down to player, day, amounts and the columns to ``keep``."""
-    return bets.where(is_settled() & period.covers("settled_ts")).select(
+def settlements(bets: DataFrame, *keep: str) -> DataFrame:
+    """The settled ``bets``, cut down to player, day, amounts and the columns to ``keep``."""
+    return bets.where(is_settled()).select(
         "user_id",
         day_of("settled_ts").alias("settlement_date"),
         cents("stake").alias("stake_cents"),
@@ -80,7 +80,7 @@ def daily_ggr(
 
     Over all time, settled bets without a settlement time form a day of their own.
     """
-    settled = settlements(book.bets, period, "currency")
+    settled = settlements(book.settled_in(period), "currency")
     return daily_totals(of_known_players(book, settled) if known_players_only else settled)
 
 
@@ -92,7 +92,7 @@ def monthly_arpu(
     ``known_players_only`` limits the revenue, never the players. A month appears only if it has
     both settlements and placements.
     """
-    settled = settlements(book.bets, period)
+    settled = settlements(book.settled_in(period))
     revenue = (
         (of_known_players(book, settled) if known_players_only else settled)
         .groupBy(month_of("settlement_date").alias("month"))
@@ -144,7 +144,7 @@ def ggr_cube(book: Sportsbook) -> DataFrame:
     A player has one country and one tier, so player counts add up across those two. Only bet
     type has to be rolled up player by player, which doubles the rows instead of making eight.
     """
-    settled = settlements(book.bets, ALL_TIME, "bet_type").where("settlement_date IS NOT NULL")
+    settled = settlements(book.bets, "bet_type").where("settlement_date IS NOT NULL")
     sums = [F.sum(name).alias(name) for name in ("bets", "stake_cents", "ggr_cents")]
     per_player = (
         _player_totals(settled, month_of("settlement_date").alias("month"), "bet_type")
@@ -189,7 +189,7 @@ def cohort_ltv_curve(book: Sportsbook, first_month: date, last_month: date) -> D
     def age_at(month: Column) -> Column:
         return F.months_between(month, "cohort").cast("int")
 
-    settled = settlements(book.bets, Period.since(first_month))
+    settled = settlements(book.settled_in(Period.since(first_month)))
     revenue = (
         _player_totals(settled, month_of("settlement_date").alias("month"))
         .join(members, "user_id")

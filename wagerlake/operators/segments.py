@@ -85,7 +85,7 @@ def rfm_scores(book: Sportsbook, best_is_high: bool = False) -> DataFrame:
 
 def rfm_segments(book: Sportsbook, as_of: datetime, best_is_high: bool = False) -> DataFrame:
     """Scores and segment of every player who bet in the 90 days up to ``as_of``."""
-    recent = book.bets.where(Period.trailing(as_of, SEGMENT_WINDOW_DAYS).covers("placed_ts"))
+    recent = book.placed_in(Period.trailing(as_of, SEGMENT_WINDOW_DAYS))
     return _scored(recent, best_is_high).select(
         "user_id",
         F.datediff(F.lit(as_of.date()), "last_bet_date").alias("recency_days"),
@@ -139,8 +139,7 @@ def rfm_segment_migration(book: Sportsbook, earlier: Period, later: Period) -> D
     """
     periods = {"from_segment": earlier, "to_segment": later}
     bets = union_all(
-        book.bets.where(period.covers("placed_ts")).withColumn("side", F.lit(side))
-        for side, period in periods.items()
+        book.placed_in(period).withColumn("side", F.lit(side)) for side, period in periods.items()
     ).where("user_id IS NOT NULL")
 
     def segment_on(side: str) -> Column:

@@ -36,7 +36,8 @@ def _sketch_of_players() -> Column:
 def daily_player_sketches(book: Sportsbook, period: Period = ALL_TIME) -> DataFrame:
     """One row per day with its ``bet_rows`` and a sketch of its ``players``, made for storing."""
     return (
-        book.bets.where(F.isnotnull("user_id") & period.covers("placed_ts"))
+        book.placed_in(period)
+        .where("user_id IS NOT NULL")
         .groupBy(day_of("placed_ts").alias("activity_date"))
         .agg(F.count("*").alias("bet_rows"), _sketch_of_players().alias("players"))
     )

@@ -23,13 +23,9 @@ from wagerlake.sources.sportsbook import Sportsbook
 RECENT_DAYS = 30
 
 
-def _recent(book: Sportsbook, as_of: datetime, time: str) -> DataFrame:
-    return book.bets.where(Period.trailing(as_of, RECENT_DAYS).covers(time))
-
-
 def bet_volume_by_sport(book: Sportsbook, period: Period = ALL_TIME) -> DataFrame:
     """Legs, distinct bettors and stakes per placement day, sport and bet type."""
-    bets = book.bets.where(period.covers("placed_ts")).select(
+    bets = book.placed_in(period).select(
         "bet_id",
         "user_id",
         day_of("placed_ts").alias("bet_date"),
@@ -54,9 +50,9 @@ def bet_volume_by_sport(book: Sportsbook, period: Period = ALL_TIME) -> DataFram
 
 def sport_performance(book: Sportsbook, as_of: datetime) -> DataFrame:
     """Matches, legs, stakes, GGR and hold per sport, over bets settled in the last 30 days."""
-    settled = _recent(book, as_of, "settled_ts").where(is_settled())
+    settled = book.settled_in(Period.trailing(as_of, RECENT_DAYS)).where(is_settled())
     return (
-        legs.selection_totals(book, settled)
+        legs.selection_totals(legs.narrowed_to(book, settled))
         .join(legs.selections_with_sport(book, "sport", "event_id"), "selection_id")
         .groupBy("sport")
         .agg(
@@ -76,11 +72,10 @@ def top_competitions(book: Sportsbook, as_of: datetime, top: int = 20) -> DataFr
     Competitions with the same sport, name and country are reported as one.
     """
     labels = ["sport", "competition", "country_code"]
-    bets = _recent(book, as_of, "placed_ts").select(
-        "bet_id", "user_id", cents("stake").alias("stake_cents")
-    )
+    recent = legs.narrowed_to(book, book.placed_in(Period.trailing(as_of, RECENT_DAYS)))
+    bets = recent.bets.select("bet_id", "user_id", cents("stake").alias("stake_cents"))
     selections = legs.selections_with_sport(book, "competition_id")
-    counts = legs.leg_counts(book, selections, "competition_id", distinct=False)
+    counts = legs.leg_counts(recent, selections, "competition_id", distinct=False)
     return (
         lookup(lookup(bets, counts, "bet_id"), legs.competitions_with_sport(book), "competition_id")
         .groupBy(*labels)
@@ -100,13 +95,13 @@ def live_prematch_split(book: Sportsbook, as_of: datetime) -> DataFrame:
     Bets on finished matches all count as prematch; ``in_play_by_start_time`` looks at when they
     were placed. Shares set stakes per leg against stakes per bet, so they can exceed 100%.
     """
-    bets = _recent(book, as_of, "placed_ts")
+    recent = legs.narrowed_to(book, book.placed_in(Period.trailing(as_of, RECENT_DAYS)))
     matches = book.sport_events.selectExpr(
         "event_id", "IF(status = 'live', 'in_play', 'prematch') AS bet_category"
     )
-    all_stakes = bets.agg(money_sum(cents("stake"))).scalar()
+    all_stakes = recent.bets.agg(money_sum(cents("stake"))).scalar()
     return (
-        legs.selection_totals(book, bets)
+        legs.selection_totals(recent)
         .join(legs.selections_of_matches(book, matches), "selection_id")
         .groupBy("bet_category")
         .agg(F.sum("legs").alias("bets"), money_sum("stake_cents").alias("total_staked"))
@@ -139,7 +134,7 @@ def allocated_ggr(
     Each settled bet is split equally among its distinct selections. Shares that cannot be traced
     and bets without legs go to null, so a month's rows add up to the books.
     """
-    settled = settlements(book.bets, period, "bet_id", "currency").drop("user_id")
+    settled = settlements(book.settled_in(period), "bet_id", "currency").drop("user_id")
     shares = legs.leg_shares(book, selections, by)
     return (
         lookup(settled.where("settlement_date IS NOT NULL"), shares, "bet_id", "left")

@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wagerlake.functions.periods import month_of
 from wagerlake.operators.joins import union_all
 from wagerlake.plans.concurrency import run_each
 from wagerlake.quality.volumes import content_totals
@@ -32,7 +33,10 @@ def load_export(
             return False
         table = warehouse.table(name)
         if not table.is_at(tag):
-            table.replace(read_export(spark, path, TABLES[name], multi_line), tag)
+            spec = TABLES[name]
+            months = {month: month_of(time) for time, month in spec.month_partitions.items()}
+            rows = read_export(spark, path, spec, multi_line).withColumns(months)
+            table.replace(rows, tag, partition_by=list(months))
         return True
 
     return [name for name, delivered in run_each(spark, load, TABLES).items() if delivered]
@@ -42,10 +46,9 @@ def load_audit(warehouse: Warehouse, loaded: list[str]) -> DataFrame:
     """One row per expected table: whether it was ``loaded`` and, if so, its stored totals."""
     book = warehouse.sportsbook()
     skipped = F.lit([name for name in TABLES if name not in loaded]).cast("array<string>")
-    no_totals = (f"bigint(NULL) AS {name}" for name in ("row_count", "null_cells", "text_chars"))
-    parts = [
-        book.spark.tvf.explode(skipped).selectExpr("col AS table_name", "false AS loaded", *no_totals)
-    ]
+    no_totals = [f"bigint(NULL) AS {name}" for name in ("row_count", "null_cells", "text_chars")]
+    names = book.spark.tvf.explode(skipped)
+    parts = [names.selectExpr("col AS table_name", "false AS loaded", *no_totals)]
     if loaded:
         totals = content_totals({name: book.table(name) for name in loaded})
         parts.append(totals.withColumn("loaded", F.lit(True)))

@@ -1,22 +1,34 @@
-"""A Spark session with the settings that suit these jobs."""
+"""A Spark session with the settings that suit these jobs.
+
+No result depends on any of them, so the library also runs in a session made elsewhere.
+"""
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-# Results do not depend on any of these, so the library also runs in a session made elsewhere.
-DEFAULT_SETTINGS = {
+# Settings that are fixed once Spark has started.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
+    # Recording the Python call site of every column triples the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One run of the daily job generates more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+# Settings that apply unless the cluster or the caller has chosen otherwise.
+SQL_DEFAULTS = {
     # Split a skewed join even where a later aggregate then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Hash instead of sorting once every partition of a join's smaller side is measured to fit.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # Recording the Python call site of every column triples the time to build a plan.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The streams keep state for every bet, which has to live on disk and not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -26,8 +38,11 @@ def build_session(
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
     """Get or create a session. Without ``master``, the one given to ``spark-submit`` is used."""
-    conf = SparkConf().setAppName(app_name)
-    conf.setAll(list({**DEFAULT_SETTINGS, **(settings or {})}.items()))
+    builder = SparkSession.builder.appName(app_name)
     if master:
-        conf.setMaster(master)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+        builder = builder.master(master)
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    for key, value in SQL_DEFAULTS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark

@@ -16,7 +16,11 @@ TIME = "timestamp_ntz"
 
 @dataclass(frozen=True)
 class TableSpec:
-    """One table. Its first column is the primary key, and only ``optional`` ones may be null."""
+    """One table. Its first column is the primary key, and only ``optional`` ones may be null.
+
+    ``month_partitions`` names, for a time column, the partition column that holds the first day
+    of its month in a stored copy of the table.
+    """
 
     name: str
     columns: Mapping[str, str]
@@ -24,6 +28,7 @@ class TableSpec:
     unique: tuple[tuple[str, ...], ...] = ()
     references: Mapping[str, str] = field(default_factory=dict)
     allowed: Mapping[str, tuple[str, ...]] = field(default_factory=dict)
+    month_partitions: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def primary_key(self) -> str:
@@ -122,6 +127,8 @@ BETS = TableSpec(
         "bet_type": ("single", "accumulator", "system"),
         "status": ("pending", "won", "lost", "void", "cashed_out"),
     },
+    # Spark does not skip Parquet row groups by a timestamp without zone, so folders have to.
+    month_partitions={"placed_ts": "placed_month", "settled_ts": "settled_month"},
 )
 
 BET_SELECTIONS = TableSpec(

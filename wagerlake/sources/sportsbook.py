@@ -5,7 +5,8 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wagerlake.sources.schema import TABLES, TableSpec
+from wagerlake.functions.periods import Period
+from wagerlake.sources.schema import BETS, TABLES, TableSpec
 
 
 def read_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
@@ -31,7 +32,8 @@ class Sportsbook:
     def __init__(self, spark: SparkSession, open_table: Callable[[str], DataFrame]):
         """``open_table`` maps a table's name to its rows; ``spark.table`` reads a catalog."""
         self.spark = spark
-        self.table = cache(open_table)
+        self._open = cache(open_table)
+        self._tables: dict[str, DataFrame] = {}
 
     @classmethod
     def from_parquet(cls, spark: SparkSession, data_dir: str) -> "Sportsbook":
@@ -43,9 +45,30 @@ class Sportsbook:
         if unknown := tables.keys() - TABLES.keys():
             raise ValueError(f"Unknown tables: {', '.join(sorted(unknown))}")
         return Sportsbook(
-            self.spark, lambda name: tables[name] if name in tables else self.table(name)
+            self.spark, lambda name: tables[name] if name in tables else self._open(name)
         )
 
+    def table(self, name: str) -> DataFrame:
+        """A table by name, without the columns that it may be partitioned by."""
+        if name not in self._tables:
+            partitions = TABLES[name].month_partitions.values()
+            self._tables[name] = self._open(name).drop(*partitions)
+        return self._tables[name]
+
+    def placed_in(self, period: Period) -> DataFrame:
+        """The bets placed in a period. Of a partitioned table, only its months are read."""
+        return self._bets_in(period, "placed_ts")
+
+    def settled_in(self, period: Period) -> DataFrame:
+        """As ``placed_in``, by the time of settlement, whatever the bet's status."""
+        return self._bets_in(period, "settled_ts")
+
+    def _bets_in(self, period: Period, time: str) -> DataFrame:
+        bets, month = self._open(BETS.name), BETS.month_partitions[time]
+        if month in bets.columns:
+            bets = bets.where(period.from_start_of_month().covers(month))
+        return bets.where(period.covers(time)).drop(*BETS.month_partitions.values())
+
     def __getattr__(self, name: str) -> DataFrame:
         if name not in TABLES:
             raise AttributeError(name)

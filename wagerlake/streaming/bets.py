@@ -6,13 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wagerlake.functions.money import cents, money_sum
-from wagerlake.functions.periods import ALL_TIME, day_of
-from wagerlake.operators import legs
+from wagerlake.functions.periods import day_of
 from wagerlake.operators.joins import lookup, union_all
 from wagerlake.operators.players import current_bets
 from wagerlake.operators.revenue import daily_totals, of_known_players, settlements
 from wagerlake.quality.gate import user_faults, value_faults, with_account_flag
-from wagerlake.sources.scratch import materialise
 from wagerlake.sources.sportsbook import Sportsbook
 from wagerlake.streaming.runner import LiveTable, Runner
 
@@ -28,7 +26,7 @@ _FAULT_COLUMNS = {
 
 def track_daily_ggr(runner: Runner, bets: DataFrame, book: Sportsbook) -> LiveTable:
     """GGR and hold of known players per settlement day and currency; exact copies count once."""
-    settled = settlements(bets.where("settled_ts IS NOT NULL").dropDuplicates(), ALL_TIME, "currency")
+    settled = settlements(bets.where("settled_ts IS NOT NULL").dropDuplicates(), "currency")
     days = daily_totals(of_known_players(book, settled)).drop("total_payouts")
     return runner.upsert("live_daily_ggr", days, key=["settlement_date", "currency"])
 
@@ -38,16 +36,17 @@ def track_bet_state(runner: Runner, bets: DataFrame) -> LiveTable:
     return runner.upsert("live_bet_state", current_bets(bets), key=["bet_id"])
 
 
-def track_sport_volume(runner: Runner, bets: DataFrame, book: Sportsbook) -> LiveTable:
+def track_sport_volume(
+    runner: Runner, bets: DataFrame, book: Sportsbook, sports_of_bets: DataFrame
+) -> LiveTable:
     """Bets and stakes per sport in one-hour windows that start every quarter of an hour.
 
-    A bet counts once in each sport that its legs reach. Those sports are worked out when the job
-    starts, not in every batch.
+    A bet counts once in each sport that its legs reach. Every batch reads ``sports_of_bets``, so
+    pass a stored copy of ``legs.sports_of_bets``.
     """
-    described = legs.legs_by_bet(book, legs.selections_with_sport(book, "sport"))
-    sports_of_bets = materialise(described.select("bet_id", "sport").distinct())
+    placed = bets.select("bet_id", "placed_ts", "stake")
     windows = (
-        lookup(bets.select("bet_id", "placed_ts", "stake"), sports_of_bets, "bet_id", skew_of=book.bets)
+        lookup(placed, sports_of_bets, "bet_id", skew_of=book.bets)
         .groupBy(F.window("placed_ts", "1 hour", "15 minutes"), "sport")
         .agg(
             F.count("*").alias("bets"),

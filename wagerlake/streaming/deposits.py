@@ -56,20 +56,19 @@ def _with_following_bets(deposits: DataFrame, bets: DataFrame) -> DataFrame:
 
 
 def track_deposit_play(runner: Runner, payments: DataFrame, bets: DataFrame) -> LiveTable:
-    """Every completed deposit, with the number and the first of its user's bets within 30 minutes."""
+    """Every completed deposit, with how many bets followed within 30 minutes, and the first."""
     timeline = runner.warehouse.table("live_deposit_timeline")
     results = runner.warehouse.table("live_deposit_play", key=["transaction_id"])
 
     def recount(batch: DataFrame, tag: str) -> None:
-        with cached(batch.distinct()) as arrived:
-            timeline.append(arrived, tag)
-            touched = _in_reach_of_slots(arrived.select(*_CELL))
-            # The bound lets the scan skip the stored files of all earlier times.
-            earliest = arrived.agg(F.min("slot") - 1).first()[0]
-            events = timeline.read(batch.schema).where(F.col("slot") >= earliest)
-            affected = events.where("transaction_id IS NOT NULL").join(touched, _CELL, "left_semi")
-            with cached(affected.distinct()) as deposits:
-                results.upsert(_with_following_bets(deposits, events.where("bet_id IS NOT NULL")), tag)
+        timeline.append(batch.distinct(), tag)
+        touched = _in_reach_of_slots(batch.select(*_CELL).distinct())
+        # The bound lets the scan skip the stored files of all earlier times.
+        earliest = batch.agg(F.min("slot") - 1).first()[0]
+        recent = timeline.read(batch.schema).where(F.col("slot") >= earliest)
+        affected = recent.where("transaction_id IS NOT NULL").join(touched, _CELL, "left_semi")
+        with cached(affected.distinct()) as recounted:
+            results.upsert(_with_following_bets(recounted, recent.where("bet_id IS NOT NULL")), tag)
 
     deposits = payments.where(is_completed_deposit()).selectExpr(
         "user_id", "created_ts AS at", "transaction_id", "amount"

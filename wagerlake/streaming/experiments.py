@@ -19,8 +19,9 @@ def track_experiment_metrics(runner: Runner, bets: DataFrame, book: Sportsbook)
     facts = bets.select(
         "user_id", "placed_ts", is_accumulator().alias("is_accumulator"), ggr_cents().alias("ggr")
     )
+    assigned = assignees.select("id", "user_id", "assigned_ts")
     per_assignee = (
-        lookup(facts, assignees.select("id", "user_id", "assigned_ts"), "user_id", skew_of=book.bets)
+        lookup(facts, assigned, "user_id", skew_of=book.bets)
         .where("placed_ts >= assigned_ts")
         .groupBy("id", "user_id")
         .agg(
