@@ -132,12 +132,15 @@ def odd_tables(seed: int = 0) -> dict[str, list[dict]]:
             "min_sample_size": one_of(None, 2, 10),
         }
 
+    def assignment(number, who):
+        variant = one_of(*("control", "treatment") * 4, "Control")
+        return {"experiment_id": number, "user_id": who, "variant": variant, "assigned_ts": time()}
+
     def feed_line(_):
         record = ",".join(chance.choice(values) for values in _FEED_FIELDS)
         line = one_of("", "bet_id,user_id", "error " * 2000, '"' + '""' * 3000, *[record] * 20)
         return {"file_name": one_of("a.csv", "b.csv"), "landed_ts": time(), "line": line}
 
-    arms = ("control", "treatment") * 4 + ("Control",)
     return {
         "users": rows(40, user),
         "sports": [{"name": name} for name in ("Bandy", "Échecs", "Bandy")],
@@ -150,7 +153,7 @@ def odd_tables(seed: int = 0) -> dict[str, list[dict]]:
         "wallet_transactions": with_copies(rows(150, payment)),
         "experiments": rows(11, experiment),
         "experiment_assignments": [
-            {"experiment_id": number, "user_id": who, "variant": one_of(*arms), "assigned_ts": time()}
+            assignment(number, who)
             for number, size in enumerate((40, 30, 20, 12, 9, 0, 1, 2, 3, 5, 8, 6), start=1)
             for who in chance.sample(range(1, 44), size)
         ],

@@ -1,8 +1,10 @@
 """The sample tables, and comparing results with what is expected."""
 
+import io
 import math
 import os
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from functools import cache
 
 import duckdb
@@ -60,6 +62,12 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     assert_rows(result, expected.fetchall())
 
 
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 def competition_plays(data_dir: str) -> list[tuple]:
     """The user, competition and placement time of every leg that has all three."""
     plays = database(data_dir).sql(

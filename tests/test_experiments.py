@@ -49,7 +49,7 @@ def student_tail(t, df):
 
 
 def u_statistic(control, treatment):
-    return (np.sign(np.subtract.outer(treatment, control)).sum() + len(control) * len(treatment)) / 2
+    return (np.sign(np.subtract.outer(treatment, control)) + 1).sum() / 2
 
 
 def test_proportion_test_on_textbook_cases(spark):
@@ -62,11 +62,11 @@ def test_proportion_test_on_textbook_cases(spark):
         )
     )
     assert_rows(
-        results.select("experiment_id", "statistic", "p_value", "ci_lower", "ci_upper", "relative_lift"),
+        results.select("statistic", "p_value", "ci_lower", "ci_upper", "relative_lift"),
         [
-            (0, 2.0101, 0.0444, 0.0030, 0.1970, 20.0),
-            (1, 2.0545, 0.0399, 0.0031, 0.1249, 16.75),
-            (2, 0.0, 1.0, 0.0, 0.0, 0.0),
+            (2.0101, 0.0444, 0.0030, 0.1970, 20.0),
+            (2.0545, 0.0399, 0.0031, 0.1249, 16.75),
+            (0.0, 1.0, 0.0, 0.0, 0.0),
         ],
     )
 
@@ -162,7 +162,8 @@ def test_small_arms_without_ties_get_the_exact_p_value(spark):
 def resampled_differences(control, treatment, replicates):
     generator = np.random.default_rng(2)
     control_medians, treatment_medians = (
-        np.median(generator.choice(arm, (replicates, len(arm))), axis=1) for arm in (control, treatment)
+        np.median(generator.choice(arm, (replicates, len(arm))), axis=1)
+        for arm in (control, treatment)
     )
     return treatment_medians - control_medians
 
@@ -172,7 +173,8 @@ def test_bootstrap_has_the_distribution_of_full_resampling(spark, alpha):
     generator = np.random.default_rng(3)
     sizes = [(1, 2), (4, 6), (9, 10), (40, 41)]
     experiments = [[generator.lognormal(size=size) for size in arms] for arms in sizes]
-    results = nonparametric.bootstrap_median_ci(observed(spark, *experiments), alpha, replicates=20_000)
+    rows = observed(spark, *experiments)
+    results = nonparametric.bootstrap_median_ci(rows, alpha, replicates=20_000)
     for row, arms in zip(results.orderBy("experiment_id").collect(), experiments, strict=True):
         assert (row.control_median, row.treatment_median) == pytest.approx([*map(np.median, arms)])
         ideal = resampled_differences(*arms, 100_000)
@@ -219,7 +221,10 @@ def test_monitor_alerts_summarises_and_records_failures(spark, warehouse, caplog
     ]
     deposits = [{"user_id": user, "status": "completed"} for user in range(100, 320)]
     book = make_book(
-        spark, experiments=experiments, experiment_assignments=assignments, wallet_transactions=deposits
+        spark,
+        experiments=experiments,
+        experiment_assignments=assignments,
+        wallet_transactions=deposits,
     )
 
     run = run_monitor(book, warehouse)
@@ -233,7 +238,8 @@ def test_monitor_alerts_summarises_and_records_failures(spark, warehouse, caplog
             ("deserted", 0, None, True, analysis.EMPTY_ARM),
         ],
     )
-    assert_rows(warehouse.table("ab_alerts").read(), [(1, "works", "first_deposit_rate", 20.0, 0.0444)])
+    alerts = warehouse.table("ab_alerts").read()
+    assert_rows(alerts, [(1, "works", "first_deposit_rate", 20.0, 0.0444)])
     assert_rows(
         run.summary.select("Experiment", "CI 95%", "Significant"),
         [("works", "[0.003, 0.197]", "YES"), ("flat", "[0.0, 0.0]", "no")],

@@ -1,13 +1,15 @@
-"""CSV exports load unchanged. The files written here are made up, broken ones included."""
+"""Exports load unchanged. The files written here are made up, broken ones included."""
+
+from datetime import datetime
 
 import pytest
 
 from tests.builders import frame
 from tests.odd_tables import AWKWARD_TEXTS
-from tests.support import assert_rows
-from wagerlake import Sportsbook
+from tests.support import assert_rows, physical_plan
+from wagerlake import Period, Sportsbook
 from wagerlake.plans.load import load_audit, load_export
-from wagerlake.sources.csv_export import read_export, write_export
+from wagerlake.sources.exports import read_export, write_export
 from wagerlake.sources.schema import COMPETITIONS, SPORTS, TABLES
 
 
@@ -17,11 +19,23 @@ def test_every_table_survives_a_round_trip(spark, odd_dir, warehouse, tmp_path):
         write_export(book.table(name).select(*reversed(spec.columns)), f"{tmp_path}/{name}.csv")
     assert load_export(warehouse, str(tmp_path)) == list(TABLES)
     for name in TABLES:
-        loaded = warehouse.table(name).read()
+        loaded = warehouse.sportsbook().table(name)
         assert loaded.dtypes == book.table(name).dtypes
         assert_rows(loaded, book.table(name).collect())
 
 
+@pytest.mark.parametrize(
+    "bets_in, month",
+    [(Sportsbook.placed_in, "placed_month"), (Sportsbook.settled_in, "settled_month")],
+)
+def test_a_period_reads_only_its_months_of_loaded_bets(spark, odd_dir, warehouse, bets_in, month):
+    load_export(warehouse, odd_dir)
+    period = Period.trailing(datetime(2024, 6, 1), 58)
+    stored = bets_in(warehouse.sportsbook(), period)
+    assert f"PartitionFilters: [isnotnull({month}" in physical_plan(stored)
+    assert_rows(stored, bets_in(Sportsbook.from_parquet(spark, odd_dir), period).collect())
+
+
 def test_awkward_text_survives_at_either_end_of_a_line(spark, tmp_path):
     texts = [*AWKWARD_TEXTS, " ", "\t", "\n", "\r", '""', '"quoted"', '\\"', ",", "x" * 100_000]
     rows = frame(spark, SPORTS, [{"name": text, "slug": text} for text in texts])

@@ -25,7 +25,12 @@ def test_cents_are_exact_across_the_whole_range(spark):
 
 @pytest.mark.parametrize(
     "part, whole, away_from_zero, to_even",
-    [("2.01", 2, 1.01, 1.0), ("-2.01", 2, -1.01, -1.0), ("2.03", -2, -1.02, -1.02), ("1", 0, None, None)],
+    [
+        ("2.01", 2, 1.01, 1.0),
+        ("-2.01", 2, -1.01, -1.0),
+        ("2.03", -2, -1.02, -1.02),
+        ("1", 0, None, None),
+    ],
 )
 def test_ratios_round_exact_halves(spark, part, whole, away_from_zero, to_even):
     part, whole = F.lit(Decimal(part)), F.lit(whole)

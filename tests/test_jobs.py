@@ -115,7 +115,8 @@ def test_a_failed_weekly_report_is_retried_alone(spark, warehouse):
 def test_deliveries_count_once_and_write_only_their_days(spark, warehouse):
     def deliver(number, *days):
         bets = [{"status": "lost", "settled_ts": f"2024-01-0{day}"} for day in days]
-        return incremental.apply_delivery(warehouse, make_book(spark, users=[{}], bets=bets), number)
+        delivery = make_book(spark, users=[{}], bets=bets)
+        return incremental.apply_delivery(warehouse, delivery, number)
 
     assert [deliver(1, 1, 2), deliver(2, 2, 3), deliver(1, 1, 2)] == [True, True, False]
     mart = incremental.revenue_mart(warehouse)

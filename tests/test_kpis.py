@@ -55,7 +55,8 @@ def test_lifetime_value_is_null_without_settled_bets(book):
 
 
 def test_retention_counts_the_exact_day(book):
-    assert_rows(retention.retention_cohorts(book, QUARTER), [(NEW_YEAR, 3, 1, 1, 1, 33.3, 33.3, 33.3)])
+    cohorts = retention.retention_cohorts(book, QUARTER)
+    assert_rows(cohorts, [(NEW_YEAR, 3, 1, 1, 1, 33.3, 33.3, 33.3)])
 
 
 def test_old_players_open_a_cohort_unless_only_first_bets_count(book):
@@ -89,7 +90,7 @@ def test_weekly_hold_is_an_unweighted_mean(book):
 
 def test_a_custom_catalogue_changes_the_targets(spark, book):
     stricter = kpis.kpi_catalogue(spark).replace(30.0, 34.0, "target")
-    met = {row.name: row.meets_target for row in kpis.kpi_vs_target(book, QUARTER, stricter).collect()}
+    met = dict(kpis.kpi_vs_target(book, QUARTER, stricter).select("name", "meets_target").collect())
     assert (met["day1_retention"], met["day7_retention"], met["dap"]) == (False, True, None)
 
 

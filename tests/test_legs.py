@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import make_book, table
 from tests.support import assert_rows
+from wagerlake.functions.periods import ALL_TIME
 from wagerlake.operators import markets, sports
 
 AS_OF = datetime(2024, 1, 15)
@@ -33,7 +34,8 @@ def test_each_leg_carries_the_whole_stake(book):
         [("Bandy", 1, 2, 60, 60, 100.0, 30.0), ("Curling", 1, 1, 30, 30, 100.0, 30.0)],
     )
     assert_rows(
-        sports.live_prematch_split(book, AS_OF), [("in_play", 1, 30, 100.0), ("prematch", 2, 60, 200.0)]
+        sports.live_prematch_split(book, AS_OF),
+        [("in_play", 1, 30, 100.0), ("prematch", 2, 60, 200.0)],
     )
 
 
@@ -42,6 +44,20 @@ def test_allocation_adds_up_to_the_books(book):
     assert_rows(allocated, [("Bandy", 2 / 3, 20.0), ("Curling", 1 / 3, 10.0)])
 
 
+@pytest.mark.parametrize(
+    "report, when, column, stakes",
+    [
+        (sports.bet_volume_by_sport, ALL_TIME, "total_stakes", [10, 20]),
+        (sports.sport_performance, AS_OF, "total_staked", [10, 20]),
+        (sports.top_competitions, AS_OF, "total_staked", [10, 20]),
+        (sports.live_prematch_split, AS_OF, "total_staked", [10, 20]),
+        (markets.market_hold, ALL_TIME, "total_staked", [30]),
+    ],
+)
+def test_each_report_can_split_the_stake(book, report, when, column, stakes):
+    assert sorted(row[column] for row in report(book, when, allocate=True).collect()) == stakes
+
+
 def test_copies_on_both_sides_are_multiplied_without_being_paired(without_broadcasts, book):
     copies = 200_000
 

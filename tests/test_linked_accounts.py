@@ -1,6 +1,7 @@
 """Linked accounts against brute force, and on crowds that brute force could not pair up."""
 
 import random
+from itertools import pairwise
 
 import pytest
 
@@ -20,7 +21,7 @@ def test_groups_equal_brute_force(spark, tmp_path, seed):
         for user in range(80)
         for _ in range(chance.randint(2, 9))
     ]
-    slips += [(user + shift, *slip) for user, *slip in slips if user % 9 == 0 for shift in (100, 200)]
+    slips += [(user + twin, *slip) for user, *slip in slips if user % 9 == 0 for twin in (100, 200)]
     folder = write_tables(
         tmp_path,
         bets=[{"user_id": user, "placed_ts": time} for user, _, time in slips],
@@ -51,5 +52,5 @@ def test_crowds_and_bot_fleets_are_not_paired_up(spark, without_broadcasts):
 
 def test_components_of_a_long_shuffled_chain(spark):
     nodes = random.Random(0).sample(range(10, 1010), 1000)
-    edges = spark.createDataFrame([*zip(nodes, nodes[1:]), (1, 2), (2, 1), (5, 5)], "a long, b long")
+    edges = spark.createDataFrame([*pairwise(nodes), (1, 2), (2, 1), (5, 5)], "a long, b long")
     assert_rows(component_roots(edges), [(2, 1), *((node, 10) for node in range(11, 1010))])

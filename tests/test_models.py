@@ -33,10 +33,11 @@ def as_known_on(book, day):
         blanked = {name: F.when(happened, F.col(name)) for name in (time, *columns)}
         return blanked | {"status": F.when(happened, F.col("status")).otherwise(status)}
 
+    users = book.users.where(earlier("registration_ts"))
     payments = book.wallet_transactions.where(earlier("created_ts"))
     bets = book.bets.where(earlier("placed_ts"))
     return book.replacing(
-        users=book.users.where(earlier("registration_ts")).drop("last_login_ts", "first_deposit_ts"),
+        users=users.drop("last_login_ts", "first_deposit_ts"),
         bets=bets.withColumns(undone("settled_ts", "pending", "actual_payout")),
         wallet_transactions=payments.withColumns(undone("completed_ts", "pending")),
     )
@@ -107,7 +108,9 @@ def test_clusters_are_tight_and_repeatable(spark, settings):
     assert_rows(reports.player_clusters(spark, sample_dir()), result.collect())
 
 
-@pytest.mark.parametrize("stakes, expected", [([5], [0]), ([5, 5], [0, 0]), ([5, 5, 90], [0, 0, 1])])
+@pytest.mark.parametrize(
+    "stakes, expected", [([5], [0]), ([5, 5], [0, 0]), ([5, 5, 90], [0, 0, 1])]
+)
 def test_equal_players_share_a_cluster_now_and_later(spark, warehouse, stakes, expected):
     bets = [{"user_id": user, "stake": stake} for user, stake in enumerate(stakes)]
     assigned = clusters.cluster_players(make_book(spark, bets=bets), warehouse, JUNE)
@@ -149,7 +152,7 @@ def test_recommendations_beat_popularity_without_seeing_june(large_book, warehou
     assert_rows(blind.picks, result.picks.collect())
 
 
-def test_everyone_gets_three_different_new_competitions_or_all_there_are(spark, data_dir, warehouse):
+def test_everyone_gets_three_new_competitions_or_all_there_are(spark, data_dir, warehouse):
     book = Sportsbook.from_parquet(spark, data_dir)
     picks = picks_by_user(recommendations.recommend_competitions(book, warehouse, JUNE))
     before, _ = played_before_and_after(data_dir)
@@ -163,8 +166,8 @@ def test_forecast_beats_the_flat_mean_without_seeing_its_weeks(large_book):
     start = date(2024, 6, 17)
     result = forecast.forecast_daily_stakes(large_book, start)
     days = result.toPandas()
-    errors = days[["forecast_stakes", "baseline_stakes"]].sub(days.actual_stakes.astype(float), axis=0)
-    assert errors.forecast_stakes.abs().sum() < 0.9 * errors.baseline_stakes.abs().sum()
+    actual = days.actual_stakes.astype(float)
+    assert abs(days.forecast_stakes - actual).sum() < 0.9 * abs(days.baseline_stakes - actual).sum()
 
     blind = forecast.forecast_daily_stakes(as_known_on(large_book, start), start)
     assert_rows(blind.drop("actual_stakes"), result.drop("actual_stakes").collect())
@@ -232,7 +235,7 @@ def assert_ratings_explain_the_points(book, result):
     played, points, expected = Counter(), Counter(), Counter()
     for match in book.sport_events.where("status = 'settled' AND home_team != away_team").collect():
         if score := re.fullmatch("([0-9]{1,3})-([0-9]{1,3})", match.result or ""):
-            sides = [(match.competition_id, match.home_team), (match.competition_id, match.away_team)]
+            sides = [(match.competition_id, name) for name in (match.home_team, match.away_team)]
             lead = np.sign(int(score[1]) - int(score[2]))
             for team, other, outcome in [(*sides, lead), (*sides[::-1], -lead)]:
                 played[team] += 1
@@ -261,7 +264,8 @@ def test_a_lopsided_ladder_still_gets_finite_ratings(spark):
 
 def test_a_competition_too_large_for_one_task_is_rated_by_joins(spark, odd_dir):
     book = Sportsbook.from_parquet(spark, odd_dir)
-    assert_ratings_explain_the_points(book, ratings.team_strength_ratings(book, max_teams_per_task=2))
+    result = ratings.team_strength_ratings(book, max_teams_per_task=2)
+    assert_ratings_explain_the_points(book, result)
 
 
 def test_uplift_model_finds_the_players_who_respond(spark, warehouse):
@@ -286,5 +290,5 @@ def test_uplift_model_finds_the_players_who_respond(spark, warehouse):
     )
     result = uplift.model_uplift(book, warehouse, datetime(2024, 1, 2))
     assert {row.user_id for row in result.rollout.where("target").collect()} == active
-    effects = {row.target: row.treatment_mean - row.control_mean for row in result.validation.collect()}
-    assert effects == pytest.approx({True: 0.4, False: -0.1}, abs=0.06)
+    effects = result.validation.selectExpr("target", "treatment_mean - control_mean")
+    assert dict(effects.collect()) == pytest.approx({True: 0.4, False: -0.1}, abs=0.06)

@@ -85,8 +85,9 @@ def test_key_audit_equals_one_query_per_key(spark, data_dir):
 def test_domain_audit_equals_counting_each_column(spark, data_dir):
     expected = []
     for name, spec in TABLES.items():
-        for column in database(data_dir).table(name).columns:
-            values = [value for (value,) in database(data_dir).table(name).select(column).fetchall()]
+        rows = database(data_dir).table(name)
+        for column in rows.columns:
+            values = [value for (value,) in rows.select(column).fetchall()]
             allowed = spec.allowed.get(column)
             off_list = allowed and sum(value not in (None, *allowed) for value in values)
             expected.append((name, column, values.count(None), off_list))

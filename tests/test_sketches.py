@@ -71,7 +71,8 @@ def test_large_overlaps_are_close(crowded_book):
 
 def test_stake_quantiles_are_within_half_a_percent_in_rank(spark, data_dir):
     groups = database(data_dir).sql(
-        "SELECT strftime(placed_ts, '%Y-%m'), currency, bet_type, list(stake) FROM bets GROUP BY ALL"
+        """SELECT strftime(placed_ts, '%Y-%m'), currency, bet_type, list(stake)
+           FROM bets GROUP BY ALL"""
     )
     stakes = {row[:3]: np.array(row[3]) for row in groups.fetchall()}
     rows = trading.approx_stake_quantiles(spark, data_dir).collect()

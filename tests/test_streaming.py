@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.builders import arrow_table, frame, make_book, table
 from tests.support import assert_rows
+from wagerlake.operators.legs import sports_of_bets
 from wagerlake.sources.schema import BET_FEED, BETS, WALLET_TRANSACTIONS
 from wagerlake.sources.warehouse import StoredTable
 from wagerlake.streaming import bets, deposits, experiments, feed, players
@@ -84,7 +85,11 @@ def test_a_late_row_moves_the_first_day_back(stream_bets):
     def visit(user, day):
         return {"user_id": user, "placed_ts": f"2024-01-0{day}"}
 
-    deliveries = [visit(1, 2), visit(2, 2), visit(None, 5)], [visit(1, 1), visit(1, 2)], [visit(1, 3)]
+    deliveries = (
+        [visit(1, 2), visit(2, 2), visit(None, 5)],
+        [visit(1, 1), visit(1, 2)],
+        [visit(1, 3)],
+    )
     assert_rows(
         stream_bets(players.track_active_players, *deliveries),
         [(date(2024, 1, 1), 1, 1, 0), (date(2024, 1, 2), 2, 1, 1), (date(2024, 1, 3), 1, 0, 1)],
@@ -124,7 +129,7 @@ def test_a_bet_counts_once_per_sport_in_four_windows(spark, stream_bets):
     legs = table("selection_id", (1,), (2,))
     book = make_book(spark, **chain, selections=[{}, {}], bet_selections=legs)
     windows = stream_bets(
-        partial(bets.track_sport_volume, book=book),
+        partial(bets.track_sport_volume, book=book, sports_of_bets=sports_of_bets(book)),
         [{"placed_ts": at("12:00")}, {"bet_id": 9}],
         [{"placed_ts": at("11:59:59"), "stake": 30}],
     )
@@ -176,7 +181,9 @@ def test_deposits_meet_their_bets_whichever_arrives_first(stream):
         ([deposit(4, "10:00", status="failed")], []),
         ([deposit(3, "10:50")], [bet(4, "10:20")]),
     )
-    assert_rows(played, [(1, 1, 10, 2, at("10:20")), (2, 2, 10, 0, None), (3, 1, 10, 2, at("10:50"))])
+    assert_rows(
+        played, [(1, 1, 10, 2, at("10:20")), (2, 2, 10, 0, None), (3, 1, 10, 2, at("10:50"))]
+    )
 
 
 def test_feed_lines_are_stored_once(stream, warehouse):

@@ -73,8 +73,8 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run)
         return command
 
-    command = job("daily", _daily, "load a CSV export, check it and rebuild the marts")
-    command.add_argument("--export", required=True, help="folder with one <table>.csv per table")
+    command = job("daily", _daily, "load an export, check it and rebuild the marts")
+    command.add_argument("--export", required=True, help="folder of <table>.csv or <table>.parquet")
     command.add_argument("--date", **run_date)
     command.add_argument("--checked-at", **checked_at)
     command.add_argument("--report-only", action="store_true", help="go on after failed checks")

@@ -147,7 +147,7 @@ def bootstrap_median_ci(
     medians = (
         picks.join(ordered, [*arm, "position"])
         .groupBy(*by, "replicate")
-        .agg(*(F.avg(F.when(F.col("variant") == name, F.col("value"))).alias(name) for name in ARMS))
+        .agg(*(F.expr(f"avg(value) FILTER (WHERE variant = '{name}') AS {name}") for name in ARMS))
         .dropna(subset=list(ARMS))
     )
     difference = F.expr("IF(replicate > 0, treatment - control, NULL)")

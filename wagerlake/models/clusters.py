@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wagerlake.operators.segments import rfm_values
+from wagerlake.sources.literals import small_table
 from wagerlake.sources.scratch import materialise
 from wagerlake.sources.sportsbook import Sportsbook
 from wagerlake.sources.warehouse import StoredTable, Warehouse
@@ -65,9 +66,7 @@ def fit_clusters(players: DataFrame, model: StoredTable, clusters: int = CLUSTER
         )
         fitted = KMeans(k=clusters, seed=0, tol=_TOLERANCE, maxIter=_MAX_ITERATIONS).fit(points)
         centres = sorted(centre.round(_PLACES).tolist() for centre in fitted.clusterCenters())
-    stored = {"means": means, "scales": scales, "centres": centres}
-    one_row = model.spark.range(1, numPartitions=1)
-    model.replace(one_row.select(*(F.lit(value).alias(name) for name, value in stored.items())))
+    model.replace(small_table(model.spark, [(means, scales, centres)], _MODEL_SCHEMA))
 
 
 def assign_clusters(players: DataFrame, model: StoredTable) -> DataFrame:

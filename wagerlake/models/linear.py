@@ -8,12 +8,15 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wagerlake.sources.literals import small_table
 from wagerlake.sources.warehouse import StoredTable
 
 INTERCEPT = "intercept"
 
 Weights = Mapping[str, float]
 
+_WEIGHTS_SCHEMA = "model string, feature string, weight double"
+
 # Just enough ridge penalty to give constant or collinear features a unique weight.
 _PENALTY = 1e-3
 
@@ -58,17 +61,13 @@ def probability(weights: Weights) -> Column:
 
 def save_models(table: StoredTable, models: Mapping[str, Weights]) -> None:
     """Replace a table with one row per named model and feature."""
-    weights = [
-        F.struct(F.lit(model).alias("model"), F.lit(name).alias("feature"), F.lit(w).alias("weight"))
-        for model, by_feature in models.items()
-        for name, w in by_feature.items()
-    ]
-    table.replace(table.spark.tvf.inline(F.array(*weights)))
+    rows = [(model, *weight) for model, weights in models.items() for weight in weights.items()]
+    table.replace(small_table(table.spark, rows, _WEIGHTS_SCHEMA))
 
 
 def load_models(table: StoredTable) -> dict[str, Weights]:
     """Read back what ``save_models`` stored."""
     models = {}
-    for model, feature, weight in table.read("model string, feature string, weight double").collect():
+    for model, feature, weight in table.read(_WEIGHTS_SCHEMA).collect():
         models.setdefault(model, {})[feature] = weight
     return models

@@ -50,17 +50,18 @@ def _churn_quality(players: DataFrame) -> DataFrame:
         idle_share_of_month=F.expr("idle_days / day(last_day(month))"),
     )
     histogram = stacked.groupBy("predictor", "predicted").agg(
-        F.count_if(F.col("actual") == 1).alias("left"),
+        F.count_if(F.col("actual") == 1).alias("churned"),
         F.count_if(F.col("actual") == 0).alias("stayed"),
         F.sum(F.expr("pow(predicted - actual, 2)")).alias("error"),
     )
-    ordered_pairs = F.sum(F.expr("`left` * (weight_below + stayed / 2)"))
+    pairs_in_order = F.expr("sum(churned * (weight_below + stayed / 2))")
+    pairs = F.expr("double(sum(churned)) * sum(stayed)")
     return (
         with_weight_below(histogram, ["predictor"], "predicted", "stayed")
         .groupBy("predictor")
         .agg(
-            F.try_divide(ordered_pairs, F.sum("left").cast("double") * F.sum("stayed")).alias("auc"),
-            (F.sum("error") / (F.sum("left") + F.sum("stayed"))).alias("mean_squared_error"),
+            F.try_divide(pairs_in_order, pairs).alias("auc"),
+            F.expr("sum(error) / sum(churned + stayed)").alias("mean_squared_error"),
         )
     )
 

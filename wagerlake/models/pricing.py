@@ -10,6 +10,8 @@ from wagerlake.models.newton import minimise
 from wagerlake.operators.joins import lookup
 from wagerlake.sources.sportsbook import Sportsbook
 
+_FIT_SCHEMA = "market_type string, selections bigint, wins bigint, intercept double, slope double"
+
 
 def odds_win_model(book: Sportsbook) -> DataFrame:
     """Per market type, a logistic regression of winning on the price's own log-odds.
@@ -43,16 +45,16 @@ def odds_win_model(book: Sportsbook) -> DataFrame:
     def chance_at(odds: int) -> Column:
         return F.expr(f"1 / (1 + exp(slope * ln({odds} - 1) - intercept)) AS chance_at_{odds}")
 
-    decided = book.selections.where(
-        F.col("result").isin("win", "lose") & (F.col("odds") > MIN_ODDS) & (F.col("odds") <= MAX_ODDS)
-    ).select("market_id", "odds", "result")
+    decided = (
+        book.selections.where(F.col("result").isin("win", "lose"))
+        .where((F.col("odds") > MIN_ODDS) & (F.col("odds") <= MAX_ODDS))
+        .select("market_id", "odds", "result")
+    )
     return (
         lookup(decided, book.markets.select("market_id", "market_type"), "market_id")
         .groupBy("market_type", F.col("odds").cast("double").alias("odds"))
         .agg(F.count("*").alias("selections"), F.count_if(F.col("result") == "win").alias("wins"))
         .groupBy("market_type")
-        .applyInPandas(
-            fit, "market_type string, selections bigint, wins bigint, intercept double, slope double"
-        )
+        .applyInPandas(fit, _FIT_SCHEMA)
         .select("market_type", "selections", "wins", "slope", chance_at(2), chance_at(10))
     )

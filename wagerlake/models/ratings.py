@@ -45,7 +45,7 @@ def _pairings(book: Sportsbook) -> DataFrame:
 def _rate_within_tasks(pairings: DataFrame) -> DataFrame:
     def rate(league: pd.DataFrame) -> pd.DataFrame:
         league = league.sort_values(["team", "opponent"])
-        teams = league.groupby(["competition_id", "team"], as_index=False)[["played", "points"]].sum()
+        teams = league.groupby(["competition_id", "team"], as_index=False).sum(numeric_only=True)
         number = pd.Index(teams["team"]).get_indexer
         games = np.zeros((len(teams), len(teams)))
         games[number(league["team"]), number(league["opponent"])] = league["played"]
@@ -112,7 +112,9 @@ def _rate_across_tasks(pairings: DataFrame) -> DataFrame:
     raise ArithmeticError(f"Ratings did not converge in {_MAX_PASSES} passes")
 
 
-def team_strength_ratings(book: Sportsbook, max_teams_per_task: int = MAX_TEAMS_PER_TASK) -> DataFrame:
+def team_strength_ratings(
+    book: Sportsbook, max_teams_per_task: int = MAX_TEAMS_PER_TASK
+) -> DataFrame:
     """Matches, points and strength of every team with a settled match that has a plain score."""
     pairings = materialise(_pairings(book))
     oversized = (
@@ -122,6 +124,6 @@ def team_strength_ratings(book: Sportsbook, max_teams_per_task: int = MAX_TEAMS_
     )
     if oversized.isEmpty():
         return _rate_within_tasks(pairings)
-    return _rate_within_tasks(lookup(pairings, oversized, "competition_id", "left_anti")).unionByName(
-        _rate_across_tasks(materialise(lookup(pairings, oversized, "competition_id", "left_semi")))
-    )
+    small = lookup(pairings, oversized, "competition_id", "left_anti")
+    large = materialise(lookup(pairings, oversized, "competition_id", "left_semi"))
+    return _rate_within_tasks(small).unionByName(_rate_across_tasks(large))

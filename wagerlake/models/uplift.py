@@ -125,8 +125,9 @@ def _predicted_uplift() -> Column:
 
 def _validation(examples: DataFrame, models: DataFrame) -> DataFrame:
     """Test the arms apart for those whom a model that had not seen them would target, or not."""
+    fold_models = models.selectExpr("experiment_id", "fold AS left_out", "weights")
     held_out = (
-        lookup(examples, models.drop("metric").withColumnRenamed("fold", "left_out"), "experiment_id")
+        lookup(examples, fold_models, "experiment_id")
         .where("fold = left_out")
         .withColumn("target", _predicted_uplift() > 0)
     )

@@ -14,6 +14,7 @@ from wagerlake.operators.engagement import daily_active_players, monthly_active_
 from wagerlake.operators.joins import union_all
 from wagerlake.operators.retention import RETENTION_DAYS, retention_cohorts
 from wagerlake.operators.revenue import of_known_players, settlements
+from wagerlake.sources.literals import small_table
 from wagerlake.sources.sportsbook import Sportsbook
 
 # A scorecard covers its run date and this many days before it.
@@ -63,18 +64,12 @@ DESCRIPTIONS = {
 
 def kpi_catalogue(spark: SparkSession) -> DataFrame:
     """The catalogue as a table."""
-    entries = [
-        F.struct(
-            F.lit(kpi.name).alias("name"),
-            F.lit(kpi.display).alias("display"),
-            F.lit(DESCRIPTIONS[kpi.name]).alias("description"),
-            F.lit(kpi.unit).alias("unit"),
-            F.lit(kpi.target).cast("double").alias("target"),
-            F.lit(list(kpi.tags)).alias("tags"),
-        )
-        for kpi in CATALOGUE.values()
-    ]
-    return spark.tvf.inline(F.array(*entries))
+    return small_table(
+        spark,
+        [(*kpi, DESCRIPTIONS[kpi.name]) for kpi in CATALOGUE.values()],
+        """name string, display string, unit string, target double, tags array<string>,
+           description string""",
+    )
 
 
 def _daily_revenue(book: Sportsbook, period: Period) -> DataFrame:

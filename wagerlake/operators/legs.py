@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wagerlake.functions.betting import ggr_cents
 from wagerlake.functions.money import cents
-from wagerlake.operators.joins import colocate, lookup
+from wagerlake.operators.joins import colocate, fits_broadcast, lookup
 from wagerlake.sources.sportsbook import Sportsbook
 
 # The additive columns of ``selection_totals``.
@@ -36,24 +36,22 @@ def selections_of_competitions(book: Sportsbook, competitions: DataFrame) -> Dat
     return selections_of_matches(book, lookup(matches, competitions, "competition_id"))
 
 
-def competitions_with_sport(book: Sportsbook) -> DataFrame:
-    """One row per competition of a known sport, with both names."""
-    competitions = book.competitions.withColumnRenamed("name", "competition")
-    return lookup(competitions, book.sports.selectExpr("sport_id", "name AS sport"), "sport_id")
-
-
 def selections_with_sport(book: Sportsbook, *columns: str) -> DataFrame:
     """One row per selection that reaches a sport, with the named columns of its chain."""
-    selections = selections_of_competitions(book, competitions_with_sport(book))
-    return selections.select("selection_id", *columns)
+    competitions = book.competitions.withColumnRenamed("name", "competition")
+    named = lookup(competitions, book.sports.selectExpr("sport_id", "name AS sport"), "sport_id")
+    return selections_of_competitions(book, named).select("selection_id", *columns)
 
 
 def narrowed_to(book: Sportsbook, bets: DataFrame) -> Sportsbook:
     """The sportsbook with only these bets, and without the legs outside their range of ids.
 
     Legs carry no time. But ids tend to grow with time, so for recent bets the range lets the
-    scan skip most of the legs. It never drops a leg of one of the bets.
+    scan skip most of the legs. It never drops a leg of one of the bets. For a small table of
+    legs, finding the range would cost more than it saves.
     """
+    if fits_broadcast(book.bet_selections):
+        return book.replacing(bets=bets)
     lowest, highest = bets.agg(F.min("bet_id"), F.max("bet_id")).first()
     in_range = book.bet_selections.where(F.col("bet_id").between(lowest, highest))
     return book.replacing(bets=bets, bet_selections=in_range)
@@ -68,15 +66,15 @@ def legs_by_bet(book: Sportsbook, selections: DataFrame, how: str = "inner") ->
     return colocate(described, "bet_id", skew_of=legs)
 
 
-def leg_counts(book: Sportsbook, selections: DataFrame, by: str, distinct: bool) -> DataFrame:
-    """How many ``legs`` each bet has for each value of a column of ``selections``.
+def leg_counts(book: Sportsbook, selections: DataFrame, distinct: bool = False) -> DataFrame:
+    """How many ``legs`` each bet has of each kind that the columns of ``selections`` tell apart.
 
     Joining bets to this instead of to the legs keeps copies on both sides from multiplying.
     With ``distinct``, a selection counts once per bet.
     """
     legs = legs_by_bet(book, selections)
     count = F.count_distinct("selection_id") if distinct else F.count("*")
-    return legs.groupBy("bet_id", by).agg(count.alias("legs"))
+    return legs.groupBy(*legs.drop("selection_id").columns).agg(count.alias("legs"))
 
 
 def leg_shares(book: Sportsbook, selections: DataFrame, by: str) -> DataFrame:
@@ -93,13 +91,30 @@ def leg_shares(book: Sportsbook, selections: DataFrame, by: str) -> DataFrame:
     return counts.select("bet_id", by, (F.col("legs") / all_legs).alias("share"))
 
 
-def selection_totals(book: Sportsbook) -> DataFrame:
-    """``LEG_TOTALS`` per selection, with each leg carrying its whole bet."""
-    per_bet = book.bets.groupBy("bet_id").agg(
-        F.count("*").alias("legs"),
-        F.count_if(F.col("status") == "won").alias("won_legs"),
-        F.sum(cents("stake")).alias("stake_cents"),
-        F.sum(ggr_cents()).alias("ggr_cents"),
+def amounts_per_leg(book: Sportsbook, allocate: bool) -> DataFrame:
+    """The bets with the ``stake_cents`` and ``ggr_cents`` that each of their legs carries.
+
+    That is the bet's whole amount or, with ``allocate``, an equal part of it for every leg row.
+    """
+    amounts = {"stake_cents": cents("stake"), "ggr_cents": ggr_cents()}
+    if not allocate:
+        return book.bets.withColumns(amounts)
+    parts = book.bet_selections.groupBy("bet_id").agg(F.count("*").alias("parts"))
+    shares = {name: amount / F.col("parts") for name, amount in amounts.items()}
+    return lookup(book.bets, parts, "bet_id").withColumns(shares)
+
+
+def selection_totals(book: Sportsbook, allocate: bool) -> DataFrame:
+    """``LEG_TOTALS`` per selection, of the ``amounts_per_leg``."""
+    per_bet = (
+        amounts_per_leg(book, allocate)
+        .groupBy("bet_id")
+        .agg(
+            F.count("*").alias("legs"),
+            F.count_if(F.col("status") == "won").alias("won_legs"),
+            F.sum("stake_cents").alias("stake_cents"),
+            F.sum("ggr_cents").alias("ggr_cents"),
+        )
     )
     return (
         lookup(book.bet_selections.select("bet_id", "selection_id"), per_bet, "bet_id")

@@ -62,7 +62,9 @@ def _twins(slips: DataFrame, min_selections: int) -> DataFrame:
         .where(F.col("selections") >= min_selections)
     )
     users = materialise(users)
-    alike = users.groupBy("digest").agg(F.min("user_id").alias("proxy"), F.count("*").alias("twins"))
+    alike = users.groupBy("digest").agg(
+        F.min("user_id").alias("proxy"), F.count("*").alias("twins")
+    )
     return lookup(users, alike, "digest").select("user_id", "slips", "proxy", "twins")
 
 
@@ -105,7 +107,9 @@ def _links(slips: DataFrame, min_selections: int) -> DataFrame:
     )
 
 
-def linked_account_groups(book: Sportsbook, min_selections: int = MIN_SHARED_SELECTIONS) -> DataFrame:
+def linked_account_groups(
+    book: Sportsbook, min_selections: int = MIN_SHARED_SELECTIONS
+) -> DataFrame:
     """Every linked user with their number of direct ``links`` and their group.
 
     A group is all users connected by chains of links, and is named after its lowest user id.

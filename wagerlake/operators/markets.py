@@ -61,14 +61,14 @@ def theoretical_margin(book: Sportsbook) -> DataFrame:
     )
 
 
-def market_hold(book: Sportsbook, period: Period = ALL_TIME) -> DataFrame:
+def market_hold(book: Sportsbook, period: Period = ALL_TIME, allocate: bool = False) -> DataFrame:
     """Hold and win rate per market type, over the legs of bets settled in a period.
 
-    Each leg carries its bet's whole stake, payout and outcome.
+    Each leg carries its bet's outcome, and its whole money unless ``allocate`` splits that.
     """
     settled = book.settled_in(period).where(is_settled())
     return (
-        legs.selection_totals(book.replacing(bets=settled))
+        legs.selection_totals(legs.narrowed_to(book, settled), allocate)
         .join(_selections_with_market_type(book), "selection_id")
         .groupBy("market_type")
         .agg(

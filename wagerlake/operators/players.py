@@ -49,7 +49,7 @@ def favourite_sports(book: Sportsbook) -> DataFrame:
     """The sport in which each player has the most distinct legs; ties go to the lowest name."""
     owners = colocate(book.bets.select("bet_id", "user_id"), "bet_id", skew_of=book.bets).distinct()
     selections = legs.selections_with_sport(book, "sport")
-    counts = legs.leg_counts(book, selections, "sport", distinct=True)
+    counts = legs.leg_counts(book, selections, distinct=True)
     return (
         lookup(owners, counts, "bet_id", skew_of=book.bets)
         .groupBy("user_id", "sport")

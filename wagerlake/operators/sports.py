@@ -2,7 +2,8 @@
 
 Unless an operator says otherwise, a bet counts with its whole stake and payout once for every
 leg, so an accumulator weighs on each sport it touches and the totals exceed the books.
-``allocated_ggr`` splits bets across their legs instead.
+With ``allocate=True`` the money is split equally across the legs instead. ``allocated_ggr`` also
+keeps what cannot be traced to a sport, and so adds up to the books exactly.
 """
 
 from datetime import datetime
@@ -23,18 +24,17 @@ from wagerlake.sources.sportsbook import Sportsbook
 RECENT_DAYS = 30
 
 
-def bet_volume_by_sport(book: Sportsbook, period: Period = ALL_TIME) -> DataFrame:
+def bet_volume_by_sport(
+    book: Sportsbook, period: Period = ALL_TIME, allocate: bool = False
+) -> DataFrame:
     """Legs, distinct bettors and stakes per placement day, sport and bet type."""
-    bets = book.placed_in(period).select(
-        "bet_id",
-        "user_id",
-        day_of("placed_ts").alias("bet_date"),
-        "bet_type",
-        cents("stake").alias("stake_cents"),
+    placed = legs.narrowed_to(book, book.placed_in(period))
+    bets = legs.amounts_per_leg(placed, allocate).select(
+        "bet_id", "user_id", day_of("placed_ts").alias("bet_date"), "bet_type", "stake_cents"
     )
     selections = legs.selections_with_sport(book, "sport")
     return (
-        lookup(bets, legs.leg_counts(book, selections, "sport", distinct=False), "bet_id")
+        lookup(bets, legs.leg_counts(placed, selections), "bet_id")
         .groupBy("bet_date", "sport", "bet_type")
         .agg(
             F.sum("legs").alias("bet_count"),
@@ -48,11 +48,11 @@ def bet_volume_by_sport(book: Sportsbook, period: Period = ALL_TIME) -> DataFram
     )
 
 
-def sport_performance(book: Sportsbook, as_of: datetime) -> DataFrame:
+def sport_performance(book: Sportsbook, as_of: datetime, allocate: bool = False) -> DataFrame:
     """Matches, legs, stakes, GGR and hold per sport, over bets settled in the last 30 days."""
     settled = book.settled_in(Period.trailing(as_of, RECENT_DAYS)).where(is_settled())
     return (
-        legs.selection_totals(legs.narrowed_to(book, settled))
+        legs.selection_totals(legs.narrowed_to(book, settled), allocate)
         .join(legs.selections_with_sport(book, "sport", "event_id"), "selection_id")
         .groupBy("sport")
         .agg(
@@ -66,18 +66,19 @@ def sport_performance(book: Sportsbook, as_of: datetime) -> DataFrame:
     )
 
 
-def top_competitions(book: Sportsbook, as_of: datetime, top: int = 20) -> DataFrame:
+def top_competitions(
+    book: Sportsbook, as_of: datetime, top: int = 20, allocate: bool = False
+) -> DataFrame:
     """The competitions with the highest stakes placed in the last 30 days, highest first.
 
     Competitions with the same sport, name and country are reported as one.
     """
     labels = ["sport", "competition", "country_code"]
     recent = legs.narrowed_to(book, book.placed_in(Period.trailing(as_of, RECENT_DAYS)))
-    bets = recent.bets.select("bet_id", "user_id", cents("stake").alias("stake_cents"))
-    selections = legs.selections_with_sport(book, "competition_id")
-    counts = legs.leg_counts(recent, selections, "competition_id", distinct=False)
+    bets = legs.amounts_per_leg(recent, allocate).select("bet_id", "user_id", "stake_cents")
+    selections = legs.selections_with_sport(book, *labels)
     return (
-        lookup(lookup(bets, counts, "bet_id"), legs.competitions_with_sport(book), "competition_id")
+        lookup(bets, legs.leg_counts(recent, selections), "bet_id")
         .groupBy(*labels)
         .agg(
             F.sum("legs").alias("bet_count"),
@@ -89,7 +90,7 @@ def top_competitions(book: Sportsbook, as_of: datetime, top: int = 20) -> DataFr
     )
 
 
-def live_prematch_split(book: Sportsbook, as_of: datetime) -> DataFrame:
+def live_prematch_split(book: Sportsbook, as_of: datetime, allocate: bool = False) -> DataFrame:
     """Legs and stakes of the last 30 days, by whether the match is live right now.
 
     Bets on finished matches all count as prematch; ``in_play_by_start_time`` looks at when they
@@ -101,7 +102,7 @@ def live_prematch_split(book: Sportsbook, as_of: datetime) -> DataFrame:
     )
     all_stakes = recent.bets.agg(money_sum(cents("stake"))).scalar()
     return (
-        legs.selection_totals(recent)
+        legs.selection_totals(recent, allocate)
         .join(legs.selections_of_matches(book, matches), "selection_id")
         .groupBy("bet_category")
         .agg(F.sum("legs").alias("bets"), money_sum("stake_cents").alias("total_staked"))

@@ -19,5 +19,7 @@ def run_each(
     A failure does not stop the other items. The first one is raised when all have ended.
     """
     with ThreadPoolExecutor() as pool:
-        futures = {item: pool.submit(inheritable_thread_target(spark)(work), item) for item in items}
+        futures = {
+            item: pool.submit(inheritable_thread_target(spark)(work), item) for item in items
+        }
     return {item: future.result() for item, future in futures.items()}

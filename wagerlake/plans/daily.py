@@ -12,7 +12,7 @@ from wagerlake.plans.load import load_export
 from wagerlake.plans.marts import MARTS, publish_views
 from wagerlake.quality.gate import quality_report, review
 from wagerlake.quality.volumes import row_counts
-from wagerlake.sources.csv_export import export_fingerprint
+from wagerlake.sources.exports import export_fingerprint
 from wagerlake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -36,7 +36,7 @@ def run_daily(
     enforce_quality: bool = True,
     on_step: Callable[[str], None] = lambda step: None,
 ) -> DailyResult:
-    """Run the daily job on a CSV export.
+    """Run the daily job on a full export.
 
     A failed check raises ``QualityGateError`` before any view or mart changes, unless
     ``enforce_quality`` is off. Settlements after ``checked_at``, by default the present moment in

@@ -1,4 +1,4 @@
-"""Loading a full CSV export into the warehouse."""
+"""Loading a full export into the warehouse."""
 
 import logging
 
@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wagerlake.functions.periods import month_of
-from wagerlake.operators.joins import union_all
 from wagerlake.plans.concurrency import run_each
 from wagerlake.quality.volumes import content_totals
-from wagerlake.sources.csv_export import find_export, read_export
+from wagerlake.sources.exports import find_export, read_export
+from wagerlake.sources.literals import small_table
 from wagerlake.sources.schema import TABLES
 from wagerlake.sources.warehouse import Warehouse
 
@@ -45,11 +45,12 @@ def load_export(
 def load_audit(warehouse: Warehouse, loaded: list[str]) -> DataFrame:
     """One row per expected table: whether it was ``loaded`` and, if so, its stored totals."""
     book = warehouse.sportsbook()
-    skipped = F.lit([name for name in TABLES if name not in loaded]).cast("array<string>")
-    no_totals = [f"bigint(NULL) AS {name}" for name in ("row_count", "null_cells", "text_chars")]
-    names = book.spark.tvf.explode(skipped)
-    parts = [names.selectExpr("col AS table_name", "false AS loaded", *no_totals)]
-    if loaded:
-        totals = content_totals({name: book.table(name) for name in loaded})
-        parts.append(totals.withColumn("loaded", F.lit(True)))
-    return union_all(parts)
+    skipped = small_table(
+        book.spark,
+        [(name, False, None, None, None) for name in TABLES if name not in loaded],
+        "table_name string, loaded boolean, row_count bigint, null_cells bigint, text_chars bigint",
+    )
+    if not loaded:
+        return skipped
+    totals = content_totals({name: book.table(name) for name in loaded})
+    return skipped.unionByName(totals.withColumn("loaded", F.lit(True)))

@@ -13,6 +13,7 @@ from wagerlake.operators.joins import union_all
 from wagerlake.operators.revenue import daily_ggr, settled_bets
 from wagerlake.operators.segments import rfm_scores
 from wagerlake.plans.concurrency import run_each
+from wagerlake.sources.literals import small_table
 from wagerlake.sources.sportsbook import Sportsbook
 from wagerlake.sources.warehouse import Warehouse
 
@@ -81,12 +82,9 @@ def refresh_marts(book: Sportsbook, warehouse: Warehouse) -> DataFrame:
         view = MARTS[mart]
         written = Observation()
         stored = warehouse.store(mart, views[view].observe(written, *_control_figures(view)))
-        view_totals = book.spark.sql(
-            f"""SELECT :view AS relation_name, bigint(:row_count) AS row_count,
-                       CAST(:control_total AS {MONEY_TOTAL}) AS control_total""",
-            args={"view": view, **written.get},
-        )
-        return view_totals.union(control_totals({mart: stored}))
+        mart_totals = control_totals({mart: stored})
+        view_totals = (view, written.get["row_count"], written.get["control_total"])
+        return small_table(book.spark, [view_totals], mart_totals.schema.toDDL()).union(mart_totals)
 
     refreshed = run_each(book.spark, refresh, MARTS)
     unstored = {name: rows for name, rows in views.items() if name not in MARTS.values()}

@@ -36,19 +36,19 @@ def _primary_key_findings(book: Sportsbook, spec: TableSpec) -> DataFrame:
     The ids of parent and children are counted side by side, so a hot id is one row per task.
     """
     key = spec.primary_key
-    users_of_key = [(spec.name, key), *_foreign_keys_to(spec)]
+    holders = [(spec.name, key), *_foreign_keys_to(spec)]
     ids = union_all(
         book.table(table).selectExpr(f"{column} AS value", f"{index} AS origin")
-        for index, (table, column) in enumerate(users_of_key)
+        for index, (table, column) in enumerate(holders)
     )
     rows_per_id = ids.groupBy("value").agg(
-        *(F.expr(f"count_if(origin = {index}) AS rows_{index}") for index in range(len(users_of_key)))
+        *(F.expr(f"count_if(origin = {index}) AS rows_{index}") for index in range(len(holders)))
     )
     surplus = "sum(rows_0) - count_if(rows_0 > 0 AND value IS NOT NULL)"
     dangling = "FILTER (WHERE rows_0 = 0 AND value IS NOT NULL)"
     findings = [_finding(spec.name, "primary", key, surplus)] + [
         _finding(table, "foreign", column, f"sum(rows_{index}) {dangling}")
-        for index, (table, column) in enumerate(users_of_key[1:], start=1)
+        for index, (table, column) in enumerate(holders[1:], start=1)
     ]
     return rows_per_id.agg(F.array(*findings).alias("findings"))
 

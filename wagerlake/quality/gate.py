@@ -135,7 +135,7 @@ def quality_report(
     if "culprits" in report.columns:
         details = F.concat_ws(": ", details, F.nullif(F.array_join("culprits", ", "), F.lit("")))
     return report.select(
-        "check_name", F.expr("violations = 0").alias("passed"), "violations", details.alias("details")
+        "check_name", F.expr("violations = 0 AS passed"), "violations", details.alias("details")
     )
 
 

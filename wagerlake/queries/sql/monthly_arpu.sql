@@ -1,5 +1,6 @@
 WITH revenue AS (
-    SELECT strftime(settled_ts, '%Y-%m') AS yr_month, sum(stake - coalesce(actual_payout, 0)) AS total_ggr
+    SELECT strftime(settled_ts, '%Y-%m') AS yr_month,
+           sum(stake - coalesce(actual_payout, 0)) AS total_ggr
     FROM bets
     WHERE status IN ('won', 'lost')
       AND user_id IN (SELECT user_id FROM users)

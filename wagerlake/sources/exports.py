@@ -1,4 +1,8 @@
-"""The source database's CSV export: one ``<table>.csv`` per table, a file or a folder of files."""
+"""Full exports of the source database.
+
+An export is a folder with one ``<table>.csv`` or ``<table>.parquet`` per table, each of which is a
+file or a folder of files.
+"""
 
 import hashlib
 
@@ -6,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagerlake.sources import files
-from wagerlake.sources.schema import TEXT, TableSpec
+from wagerlake.sources.schema import TABLES, TEXT, TableSpec
 
 # The source database knows two tables by shorter names, which exports may use.
 _SOURCE_NAMES = {"sport_events": "events", "wallet_transactions": "transactions"}
@@ -23,13 +27,14 @@ _DIALECT = {
 def find_export(spark: SparkSession, export_dir: str, table: str) -> str | None:
     """The path of a table's export, or ``None`` if it was not delivered."""
     names = [table, _SOURCE_NAMES[table]] if table in _SOURCE_NAMES else [table]
-    paths = (f"{export_dir}/{name}.csv" for name in names)
+    paths = (f"{export_dir}/{name}.{kind}" for name in names for kind in ("csv", "parquet"))
     return next((path for path in paths if files.exists(spark, path)), None)
 
 
 def export_fingerprint(spark: SparkSession, export_dir: str) -> str:
     """A short digest that changes whenever a file of the export is added, removed or rewritten."""
-    listing = files.glob(spark, f"{export_dir}/*.csv") + files.glob(spark, f"{export_dir}/*.csv/*")
+    paths = filter(None, (find_export(spark, export_dir, table) for table in TABLES))
+    listing = [files.glob(spark, pattern) for path in paths for pattern in (path, f"{path}/*")]
     return hashlib.sha256(repr(listing).encode()).hexdigest()[:16]
 
 
@@ -38,10 +43,12 @@ def read_export(
 ) -> DataFrame:
     """Read an exported table into its declared columns and types.
 
-    Columns are matched by header name. Absent columns and empty fields become null, and a value
-    that does not fit its type fails the read. Files that may hold line breaks inside values
+    Columns are matched by name. Absent columns and empty CSV fields become null, and a value
+    that does not fit its type fails the read. CSV files that may hold line breaks inside values
     cannot be split, so deliver a large table as many files, or turn ``multi_line`` off.
     """
+    if path.endswith(".parquet"):
+        return spark.read.schema(spec.ddl).parquet(path).select(*spec.columns)
     raw = spark.read.csv(
         path, multiLine=multi_line, mode="FAILFAST", enforceSchema=False, **_DIALECT
     )
@@ -61,6 +68,6 @@ def read_export(
 
 
 def write_export(rows: DataFrame, path: str) -> None:
-    """Write rows to a new folder in the form that ``read_export`` reads back unchanged."""
+    """Write rows to a new folder as CSV, in the form that ``read_export`` reads back unchanged."""
     as_text = rows.selectExpr(*(f"string(`{name}`) AS `{name}`" for name in rows.columns))
     as_text.write.csv(path, **_DIALECT)

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wagerlake.functions.betting import is_settled
 from wagerlake.functions.money import cents, money_sum
 from wagerlake.functions.periods import day_of
 from wagerlake.operators.joins import lookup, union_all
@@ -12,7 +13,7 @@ from wagerlake.operators.players import current_bets
 from wagerlake.operators.revenue import daily_totals, of_known_players, settlements
 from wagerlake.quality.gate import user_faults, value_faults, with_account_flag
 from wagerlake.sources.sportsbook import Sportsbook
-from wagerlake.streaming.runner import LiveTable, Runner
+from wagerlake.streaming.runner import LiveTable, Runner, first_sightings
 
 # The quality monitor's column for each of the gate's row checks.
 _FAULT_COLUMNS = {
@@ -26,7 +27,8 @@ _FAULT_COLUMNS = {
 
 def track_daily_ggr(runner: Runner, bets: DataFrame, book: Sportsbook) -> LiveTable:
     """GGR and hold of known players per settlement day and currency; exact copies count once."""
-    settled = settlements(bets.where("settled_ts IS NOT NULL").dropDuplicates(), "currency")
+    revenue_rows = bets.where(is_settled() & F.isnotnull("settled_ts"))
+    settled = settlements(first_sightings(revenue_rows), "currency")
     days = daily_totals(of_known_players(book, settled)).drop("total_payouts")
     return runner.upsert("live_daily_ggr", days, key=["settlement_date", "currency"])
 
@@ -69,10 +71,9 @@ def track_quality(runner: Runner, bets: DataFrame, book: Sportsbook, as_of: date
     checked = with_account_flag(book, dated).select(
         "bet_date", *(faults[check].alias(column) for check, column in _FAULT_COLUMNS.items())
     )
-    first_sightings = dated.select("bet_date", "bet_id").dropDuplicates()
     rows = F.count_if(F.isnull("bet_id"))
     days = (
-        union_all([checked, first_sightings])
+        union_all([checked, first_sightings(dated.select("bet_date", "bet_id"))])
         .groupBy("bet_date")
         .agg(
             rows.alias("total_rows"),

@@ -11,7 +11,7 @@ from wagerlake.functions.money import as_money, cents
 from wagerlake.functions.periods import day_of, slot_of
 from wagerlake.operators.joins import union_all
 from wagerlake.sources.scratch import cached
-from wagerlake.streaming.runner import LiveTable, Runner
+from wagerlake.streaming.runner import LiveTable, Runner, first_sightings
 
 SESSION_GAP_MINUTES = 30
 
@@ -51,11 +51,8 @@ def track_active_players(runner: Runner, bets: DataFrame) -> LiveTable:
             days.replace(totals, tag)
             first_days.upsert(moved.drop("was"), tag)
 
-    new_visits = (
-        bets.where("user_id IS NOT NULL")
-        .select("user_id", day_of("placed_ts").alias("activity_date"))
-        .dropDuplicates()
-    )
+    placed = bets.where("user_id IS NOT NULL").withColumn("activity_date", day_of("placed_ts"))
+    new_visits = first_sightings(placed.select("user_id", "activity_date"))
     return LiveTable(runner.for_each_batch("live_active_players", new_visits, count), days.read)
 
 

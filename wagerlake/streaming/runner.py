@@ -1,8 +1,9 @@
 """Reading a landing folder as a stream, and running a stream into stored tables."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -20,6 +21,21 @@ def read_landing(
     return reader.parquet(folder)
 
 
+def first_sightings(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, the first time that it arrives.
+
+    A stream's ``dropDuplicates`` sends all copies of a row to one task, and Spark allows no
+    aggregate in front of it. So copies are first dropped within each Arrow batch, where they lie.
+    """
+
+    def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(drop_nearby_copies, rows.schema).dropDuplicates()
+
+
 @dataclass(frozen=True)
 class LiveTable:
     """A running job, and the way to ``read`` the result that it keeps current."""
