@@ -9,14 +9,24 @@ from tests.odd_tables import AWKWARD_TEXTS
 from tests.support import assert_rows, physical_plan
 from wagerlake import Period, Sportsbook
 from wagerlake.plans.load import load_audit, load_export
-from wagerlake.sources.exports import read_export, write_export
+from wagerlake.sources import csv_files
+from wagerlake.sources.csv_files import write_csv
+from wagerlake.sources.exports import read_export
 from wagerlake.sources.schema import COMPETITIONS, SPORTS, TABLES
 
 
+@pytest.fixture(params=["whole files", "split files"])
+def any_file_size(request, monkeypatch, settings):
+    """Read files both as small ones and, cut into pieces, as very large ones."""
+    if request.param == "split files":
+        monkeypatch.setattr(csv_files, "MAX_BYTES_PER_TASK", 0)
+        settings({"spark.sql.files.maxPartitionBytes": "4000"})
+
+
 def test_every_table_survives_a_round_trip(spark, odd_dir, warehouse, tmp_path):
     book = Sportsbook.from_parquet(spark, odd_dir)
     for name, spec in TABLES.items():
-        write_export(book.table(name).select(*reversed(spec.columns)), f"{tmp_path}/{name}.csv")
+        write_csv(book.table(name).select(*reversed(spec.columns)), f"{tmp_path}/{name}.csv")
     assert load_export(warehouse, str(tmp_path)) == list(TABLES)
     for name in TABLES:
         loaded = warehouse.sportsbook().table(name)
@@ -36,20 +46,19 @@ def test_a_period_reads_only_its_months_of_loaded_bets(spark, odd_dir, warehouse
     assert_rows(stored, bets_in(Sportsbook.from_parquet(spark, odd_dir), period).collect())
 
 
-def test_awkward_text_survives_at_either_end_of_a_line(spark, tmp_path):
+def test_awkward_text_survives_at_either_end_of_a_line(spark, tmp_path, any_file_size):
     texts = [*AWKWARD_TEXTS, " ", "\t", "\n", "\r", '""', '"quoted"', '\\"', ",", "x" * 100_000]
+    texts += ['a "quoted"\n\nparagraph\n' * 500, *AWKWARD_TEXTS * 30]
     rows = frame(spark, SPORTS, [{"name": text, "slug": text} for text in texts])
-    write_export(rows.select("name", "sport_id", "slug").coalesce(1), f"{tmp_path}/sports.csv")
+    write_csv(rows.select("name", "sport_id", "slug").coalesce(2), f"{tmp_path}/sports.csv")
     assert_rows(read_export(spark, f"{tmp_path}/sports.csv", SPORTS), rows.collect())
 
 
-@pytest.mark.parametrize("multi_line", [True, False])
-def test_columns_bind_by_name_and_gaps_become_null(spark, tmp_path, multi_line):
+def test_columns_bind_by_name_and_gaps_become_null(spark, tmp_path, any_file_size):
     path = tmp_path / "competitions.csv"
     path.write_bytes(b'name,extra,Competition_ID,sport_id\r\n"",x,1,\r\nCup,y,2,7\r\n')
     assert_rows(
-        read_export(spark, str(path), COMPETITIONS, multi_line),
-        [(1, None, None, None), (2, 7, "Cup", None)],
+        read_export(spark, str(path), COMPETITIONS), [(1, None, None, None), (2, 7, "Cup", None)]
     )
 
 

@@ -5,6 +5,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from tests.support import assert_rows
+from wagerlake.operators.id_sets import surplus_rows, without_ids_of
 from wagerlake.operators.joins import colocate, fits_broadcast, hot_keys, lookup
 
 ROWS = 30_000
@@ -52,6 +54,14 @@ def test_only_a_dimension_within_the_limit_is_broadcast(spark, settings):
     assert not fits_broadcast(spark.range(501).join(spark.range(500), "id"))
 
 
+def test_id_sets_equal_distinct_and_anti_join(spark):
+    extremes = spark.tvf.explode(F.lit([-(2**63), 2**63 - 1, 2**63 - 1, 63, None])).toDF("id")
+    ids = spark.range(-200, 200, 3).union(spark.range(0, 100)).union(extremes)
+    assert surplus_rows(ids, "id").first().surplus == ids.count() - ids.dropna().distinct().count()
+    wanted = spark.range(-300, 300)
+    assert_rows(without_ids_of(wanted, ids, "id"), wanted.join(ids, "id", "left_anti").collect())
+
+
 def test_joins_that_salting_would_break_are_refused(facts, dimension):
     with pytest.raises(ValueError, match="full"):
         lookup(facts, dimension, "key", "full")

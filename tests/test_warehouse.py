@@ -38,7 +38,7 @@ def test_files_of_a_killed_write_are_not_read(warehouse, rows):
 
 
 def test_the_latest_upsert_wins_before_and_after_compaction(warehouse, rows, monkeypatch):
-    monkeypatch.setattr(warehouse_module, "MAX_PENDING_UPSERTS", 3)
+    monkeypatch.setattr(warehouse_module, "COMPACTION_INTERVAL", 3)
     table, expected = warehouse.table("state", key=["id"]), {}
     for step in range(6):
         table.upsert(rows(step, step + 3, step), f"step-{step}")
@@ -49,6 +49,14 @@ def test_the_latest_upsert_wins_before_and_after_compaction(warehouse, rows, mon
     assert len(table.superseded_folders()) == 4
 
 
+def test_a_large_table_is_not_rewritten_for_a_few_changes(warehouse, rows, monkeypatch):
+    monkeypatch.setattr(warehouse_module, "COMPACTION_INTERVAL", 2)
+    table = warehouse.table("state", key=["id"])
+    for size in (50_000, 1, 1):
+        table.upsert(rows(0, size, 0))
+    assert table.superseded_folders() == []
+
+
 def test_misuse_is_refused(warehouse, rows):
     with pytest.raises(FileNotFoundError, match="nothing_here"):
         warehouse.table("nothing_here").read()

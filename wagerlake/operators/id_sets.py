@@ -1,0 +1,38 @@
+"""Exact sets of row ids, held as one bitmap per block of 64 consecutive ids.
+
+The source numbers its rows consecutively, so such a set shuffles a sixty-fourth of the rows that
+``distinct`` would. Scattered ids give the same answers at about the cost of ``distinct``.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def _block(column: str) -> Column:
+    return F.shiftright(column, 6)
+
+
+def _bit(column: str) -> Column:
+    return F.expr(f"shiftleft(1L, int({column} & 63))")
+
+
+def _bitmaps(rows: DataFrame, column: str) -> DataFrame:
+    return rows.groupBy(_block(column).alias("_block")).agg(
+        F.bit_or(_bit(column)).alias("_bits"), F.count("*").alias("_rows")
+    )
+
+
+def surplus_rows(rows: DataFrame, column: str) -> DataFrame:
+    """One row with the ``surplus`` of rows over distinct non-null ids."""
+    surplus = F.sum(F.col("_rows") - F.zeroifnull(F.bit_count("_bits")))
+    return _bitmaps(rows, column).agg(F.zeroifnull(surplus).alias("surplus"))
+
+
+def without_ids_of(rows: DataFrame, others: DataFrame, column: str) -> DataFrame:
+    """The anti join of ``rows``, which has each id once, with a far larger table of ``others``."""
+    return (
+        rows.withColumn("_block", _block(column))
+        .join(_bitmaps(others, column), "_block", "left")
+        .where(F.zeroifnull("_bits").bitwiseAND(_bit(column)) == 0)
+        .select(*rows.columns)
+    )

@@ -14,9 +14,11 @@ from wagerlake.functions.money import cents, money_sum
 from wagerlake.functions.periods import ALL_TIME, Period
 from wagerlake.functions.rounding import rounded, rounded_percent
 from wagerlake.operators import legs
+from wagerlake.operators.id_sets import without_ids_of
 from wagerlake.operators.joins import lookup
 from wagerlake.operators.ranking import with_weight_below
 from wagerlake.operators.sports import allocated_ggr
+from wagerlake.sources.scratch import materialise
 from wagerlake.sources.sportsbook import Sportsbook
 
 # Odds brackets: each label and the odds at which the next bracket starts.
@@ -172,15 +174,13 @@ def hold_vs_overround(book: Sportsbook) -> DataFrame:
 def open_bets(book: Sportsbook) -> DataFrame:
     """One row per bet whose rows are all pending: the one that could cost the most."""
     is_pending = F.col("status") == "pending"
-    closed = book.bets.where(~is_pending).select("bet_id").distinct()
-    return (
+    pending = (
         book.bets.where(is_pending)
         .groupBy("bet_id")
         .agg(F.max(F.struct("potential_payout", "stake", "currency")).alias("bet"))
-        .join(closed.withColumn("closed", F.lit(True)), "bet_id", "left")
-        .where("closed IS NULL")
         .select("bet_id", "bet.*")
     )
+    return without_ids_of(pending, book.bets.where(~is_pending), "bet_id")
 
 
 def open_liability(book: Sportsbook) -> DataFrame:
@@ -189,8 +189,9 @@ def open_liability(book: Sportsbook) -> DataFrame:
     An accumulator weighs in full on each of its undecided legs.
     """
     undecided = book.selections.where("result IS NULL").select("selection_id", "market_id")
+    bets = materialise(open_bets(book))
     liability = (
-        lookup(book.bet_selections.select("bet_id", "selection_id"), open_bets(book), "bet_id")
+        lookup(book.bet_selections.select("bet_id", "selection_id"), bets, "bet_id")
         .distinct()
         .groupBy("selection_id", "currency")
         .agg(

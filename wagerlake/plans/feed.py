@@ -16,7 +16,7 @@ from wagerlake.sources.bet_feed import (
     rejected_lines,
 )
 from wagerlake.sources.schema import BETS
-from wagerlake.sources.scratch import cached
+from wagerlake.sources.scratch import cached, materialise
 from wagerlake.sources.warehouse import StoredTable, Warehouse
 
 FEED_BETS = "feed_bets"
@@ -84,6 +84,11 @@ def seed_current_bets(warehouse: Warehouse, bets: DataFrame) -> None:
     )
 
 
+def _latest_lines(accepted: DataFrame) -> DataFrame:
+    line = F.struct("landed_ts", "line_id", *(name for name in BETS.columns if name != "bet_id"))
+    return accepted.groupBy("bet_id").agg(F.max(line).alias("line")).select("bet_id", "line.*")
+
+
 def merge_feed(warehouse: Warehouse, lines: DataFrame) -> None:
     """Insert new bets and replace known ones with their latest well-formed line.
 
@@ -92,18 +97,15 @@ def merge_feed(warehouse: Warehouse, lines: DataFrame) -> None:
     number of times. Only the changed bets are written.
     """
     table = current_bets_table(warehouse)
-    arrival = F.struct("landed_ts", "line_id")
-    stored = table.read().select("bet_id", "origin", arrival.alias("stored_arrival"))
     with cached(parse_feed(lines)) as parsed:
         merge_quarantine_table(warehouse).upsert(rejected_lines(parsed))
-        line = F.struct("landed_ts", "line_id", *BETS.columns)
-        table.upsert(
-            accepted_bets(parsed)
-            .groupBy("bet_id")
-            .agg(F.max(line).dropFields("bet_id").alias("latest"))
-            .select("bet_id", "latest.*")
-            .join(stored, "bet_id", "left")
-            .where(F.isnull("origin") | (arrival > F.col("stored_arrival")))
-            .withColumn("origin", F.expr("IF(origin != 'inserted', 'updated', 'inserted')"))
-            .drop("stored_arrival")
-        )
+        latest = materialise(_latest_lines(accepted_bets(parsed)))
+    arrival = F.struct("landed_ts", "line_id")
+    stored = table.read().select("bet_id", "origin", arrival.alias("stored_arrival"))
+    affected = stored.join(latest, "bet_id", "left_semi")
+    table.upsert(
+        latest.join(affected, "bet_id", "left")
+        .where(F.isnull("origin") | (arrival > F.col("stored_arrival")))
+        .withColumn("origin", F.expr("IF(origin != 'inserted', 'updated', 'inserted')"))
+        .drop("stored_arrival")
+    )

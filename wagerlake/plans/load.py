@@ -16,9 +16,7 @@ from wagerlake.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 
-def load_export(
-    warehouse: Warehouse, export_dir: str, tag: str = "", multi_line: bool = True
-) -> list[str]:
+def load_export(warehouse: Warehouse, export_dir: str, tag: str = "") -> list[str]:
     """Replace each stored table with its export, and return the names of those delivered.
 
     A table without a file is skipped with a warning and keeps whatever was loaded before. A
@@ -35,7 +33,7 @@ def load_export(
         if not table.is_at(tag):
             spec = TABLES[name]
             months = {month: month_of(time) for time, month in spec.month_partitions.items()}
-            rows = read_export(spark, path, spec, multi_line).withColumns(months)
+            rows = read_export(spark, path, spec).withColumns(months)
             table.replace(rows, tag, partition_by=list(months))
         return True
 

@@ -5,6 +5,7 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wagerlake.operators.id_sets import surplus_rows
 from wagerlake.operators.joins import union_all
 from wagerlake.sources.schema import TABLES, TableSpec
 from wagerlake.sources.sportsbook import Sportsbook
@@ -37,6 +38,9 @@ def _primary_key_findings(book: Sportsbook, spec: TableSpec) -> DataFrame:
     """
     key = spec.primary_key
     holders = [(spec.name, key), *_foreign_keys_to(spec)]
+    if len(holders) == 1:
+        finding = _finding(spec.name, "primary", key, "surplus")
+        return surplus_rows(book.table(spec.name), key).select(F.array(finding).alias("findings"))
     ids = union_all(
         book.table(table).selectExpr(f"{column} AS value", f"{index} AS origin")
         for index, (table, column) in enumerate(holders)

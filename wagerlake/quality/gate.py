@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wagerlake.functions.betting import MAX_ODDS, MIN_ODDS
 from wagerlake.functions.periods import instant
+from wagerlake.operators.id_sets import surplus_rows
 from wagerlake.operators.joins import lookup, union_all
 from wagerlake.sources.scratch import materialise
 from wagerlake.sources.sportsbook import Sportsbook
@@ -40,10 +41,13 @@ class QualityGateError(RuntimeError):
         self.failed_checks = tuple(failed_checks)
 
 
+def _accounts(book: Sportsbook) -> DataFrame:
+    return book.users.select("user_id", F.lit(True).alias("has_account"))
+
+
 def with_account_flag(book: Sportsbook, bets: DataFrame) -> DataFrame:
     """Add ``has_account``, which is null for a bet of no known user. ``bets`` may be a stream."""
-    accounts = book.users.select("user_id", F.lit(True).alias("has_account"))
-    return lookup(bets, accounts, "user_id", "left", skew_of=book.bets)
+    return lookup(bets, _accounts(book), "user_id", "left", skew_of=book.bets)
 
 
 def user_faults() -> dict[str, Column]:
@@ -74,16 +78,16 @@ def _bet_violations(book: Sportsbook, as_of: datetime) -> DataFrame:
         F.count("*").alias("bets"),
         *(F.count_if(fault).alias(name) for name, fault in own_faults.items()),
     )
-    accounts = book.users.select("user_id", F.lit(True).alias("has_account"))
     return _counted(
-        per_user.join(accounts, "user_id", "left"),
+        per_user.join(_accounts(book), "user_id", "left"),
         {name: F.sum(F.when(fault, F.col("bets"))) for name, fault in user_faults().items()}
         | {name: F.sum(name) for name in own_faults},
     )
 
 
 def _duplicate_bets(book: Sportsbook) -> DataFrame:
-    return _counted(book.bets, {"no_duplicate_bets": F.count("*") - F.count_distinct("bet_id")})
+    surplus = surplus_rows(book.bets, "bet_id")
+    return surplus.selectExpr("'no_duplicate_bets' AS check_name", "surplus AS violations")
 
 
 def _mispriced_selections(book: Sportsbook) -> DataFrame:
@@ -144,10 +148,11 @@ def review(report: DataFrame, enforce: bool = True) -> list[str]:
 
     With ``enforce``, any failure raises ``QualityGateError`` once all results are in.
     """
-    results = {row.check_name: row for row in report.collect()}
-    failed = [name for name in CHECKS if name in results and not results[name].passed]
-    for name, result in results.items():
-        log.log(logging.INFO if result.passed else logging.WARNING, "%s: %s", name, result.details)
+    results = sorted(report.collect(), key=lambda row: list(CHECKS).index(row.check_name))
+    for row in results:
+        level = logging.INFO if row.passed else logging.WARNING
+        log.log(level, "%s: %s", row.check_name, row.details)
+    failed = [row.check_name for row in results if not row.passed]
     if failed and enforce:
         raise QualityGateError(failed)
     return failed

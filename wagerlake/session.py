@@ -15,6 +15,8 @@ STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One run of the daily job generates more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # No jars are added per session, and a class loader for each slows down code generation.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 # Settings that apply unless the cluster or the caller has chosen otherwise.

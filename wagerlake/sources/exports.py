@@ -10,19 +10,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagerlake.sources import files
+from wagerlake.sources.csv_files import read_csv
 from wagerlake.sources.schema import TABLES, TEXT, TableSpec
 
 # The source database knows two tables by shorter names, which exports may use.
 _SOURCE_NAMES = {"sport_events": "events", "wallet_transactions": "transactions"}
 
-# RFC 4180: a quote is escaped by doubling it, and white space is data.
-_DIALECT = {
-    "header": True,
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
-
 
 def find_export(spark: SparkSession, export_dir: str, table: str) -> str | None:
     """The path of a table's export, or ``None`` if it was not delivered."""
@@ -34,24 +27,19 @@ def find_export(spark: SparkSession, export_dir: str, table: str) -> str | None:
 def export_fingerprint(spark: SparkSession, export_dir: str) -> str:
     """A short digest that changes whenever a file of the export is added, removed or rewritten."""
     paths = filter(None, (find_export(spark, export_dir, table) for table in TABLES))
-    listing = [files.glob(spark, pattern) for path in paths for pattern in (path, f"{path}/*")]
+    listing = [files.listing(spark, path) for path in paths]
     return hashlib.sha256(repr(listing).encode()).hexdigest()[:16]
 
 
-def read_export(
-    spark: SparkSession, path: str, spec: TableSpec, multi_line: bool = True
-) -> DataFrame:
+def read_export(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
     """Read an exported table into its declared columns and types.
 
     Columns are matched by name. Absent columns and empty CSV fields become null, and a value
-    that does not fit its type fails the read. CSV files that may hold line breaks inside values
-    cannot be split, so deliver a large table as many files, or turn ``multi_line`` off.
+    that does not fit its type fails the read.
     """
     if path.endswith(".parquet"):
         return spark.read.schema(spec.ddl).parquet(path).select(*spec.columns)
-    raw = spark.read.csv(
-        path, multiLine=multi_line, mode="FAILFAST", enforceSchema=False, **_DIALECT
-    )
+    raw = read_csv(spark, path)
     delivered = {name.lower() for name in raw.columns}
 
     def typed(name: str, data_type: str) -> Column:
@@ -64,10 +52,4 @@ def read_export(
         value = f"coalesce(try_cast({text} AS {data_type}), raise_error({complaint}))"
         return F.expr(f"IF({text} IS NULL, NULL, {value})")
 
-    return raw.select(*(typed(*column).alias(column[0]) for column in spec.columns.items()))
-
-
-def write_export(rows: DataFrame, path: str) -> None:
-    """Write rows to a new folder as CSV, in the form that ``read_export`` reads back unchanged."""
-    as_text = rows.selectExpr(*(f"string(`{name}`) AS `{name}`" for name in rows.columns))
-    as_text.write.csv(path, **_DIALECT)
+    return raw.select(*(typed(name, kind).alias(name) for name, kind in spec.columns.items()))

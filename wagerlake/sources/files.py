@@ -31,3 +31,14 @@ def glob(spark: SparkSession, pattern: str) -> list[FileEntry]:
         FileEntry(status.getPath().toString(), status.getLen(), status.getModificationTime())
         for status in filesystem.globStatus(location) or ()
     )
+
+
+def listing(spark: SparkSession, path: str) -> list[FileEntry]:
+    """The content of a folder, or the file itself if ``path`` is one."""
+    return glob(spark, f"{path}/*") or glob(spark, path)
+
+
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of everything under ``path``."""
+    filesystem, location = locate(spark, path)
+    return filesystem.getContentSummary(location).getLength()

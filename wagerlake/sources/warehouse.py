@@ -20,8 +20,9 @@ from wagerlake.sources.schema import TABLES
 from wagerlake.sources.scratch import scratch_folder
 from wagerlake.sources.sportsbook import Sportsbook
 
-# After this many upserts the table is written out whole again, which keeps reads cheap.
-MAX_PENDING_UPSERTS = 16
+# After every this many upserts, a table is compacted if they have come to outweigh the rest of it.
+# Reads then stay cheap, and a large table is not rewritten for the sake of a few changes.
+COMPACTION_INTERVAL = 16
 
 _TAG = re.compile(r"[A-Za-z0-9_-]*")
 
@@ -96,13 +97,19 @@ class StoredTable:
             return
         live = self._live_writes()
         self._write(rows, "upsert" if live else "replace", tag)
-        if len(live) >= MAX_PENDING_UPSERTS:
-            self._write(self.read(), "replace", tag)
+        if live and len(live) % COMPACTION_INTERVAL == 0:
+            base_bytes, *upsert_bytes = (files.total_bytes(self.spark, w.path) for w in live)
+            if sum(upsert_bytes) >= base_bytes:
+                self.compact()
+
+    def compact(self) -> None:
+        """Write the current rows out as one folder, which supersedes all earlier ones."""
+        self._write(self.read(), "replace", self._writes()[-1].tag)
 
     def superseded_folders(self) -> list[str]:
-        """Folders that reads no longer need, for a retention policy to expire their data files.
+        """Folders that reads no longer need, for a retention policy to expire.
 
-        Their ``_SUCCESS`` markers must stay, because they record which tags were applied.
+        Keep the ``_SUCCESS`` marker of an input that might be sent again, as it records the tag.
         """
         live = self._live_writes()
         return [write.path for write in self._writes() if write not in live]

@@ -19,9 +19,15 @@ PLAY_WINDOW_MINUTES = 30
 _CELL = ["user_id", "slot"]
 
 
-def _in_reach_of_slots(events: DataFrame) -> DataFrame:
-    """Each event under its own slot and the one before: the slots whose deposits it can follow."""
-    return events.withColumn("slot", F.explode(F.expr("array(slot - 1, slot)")))
+def _by_slot_in_reach(deposits: DataFrame) -> DataFrame:
+    """Each deposit under both slots that its window overlaps, with its own as ``home_slot``."""
+    return deposits.withColumn("home_slot", F.col("slot")).withColumn(
+        "slot", F.explode(F.expr("array(slot, slot + 1)"))
+    )
+
+
+def _back_home(rows: DataFrame) -> DataFrame:
+    return rows.drop("slot").withColumnRenamed("home_slot", "slot")
 
 
 def _with_following_bets(deposits: DataFrame, bets: DataFrame) -> DataFrame:
@@ -33,8 +39,7 @@ def _with_following_bets(deposits: DataFrame, bets: DataFrame) -> DataFrame:
     same_bet = Window.partitionBy(*_CELL, "bet_id").orderBy("at")
     out_of_reach = F.expr(f"at - INTERVAL {PLAY_WINDOW_MINUTES} MINUTES 1 MICROSECOND")
     steps = (
-        _in_reach_of_slots(bets)
-        .join(deposits, _CELL, "left_semi")
+        _back_home(bets.join(_by_slot_in_reach(deposits.select(*_CELL).distinct()), _CELL))
         .withColumn("until", F.greatest(F.lag("at").over(same_bet), out_of_reach))
         .selectExpr(*_CELL, "stack(2, at, 1, at, until, -1, NULL) AS (at, step, placed_ts)")
     )
@@ -62,11 +67,11 @@ def track_deposit_play(runner: Runner, payments: DataFrame, bets: DataFrame) ->
 
     def recount(batch: DataFrame, tag: str) -> None:
         timeline.append(batch.distinct(), tag)
-        touched = _in_reach_of_slots(batch.select(*_CELL).distinct())
         # The bound lets the scan skip the stored files of all earlier times.
         earliest = batch.agg(F.min("slot") - 1).first()[0]
         recent = timeline.read(batch.schema).where(F.col("slot") >= earliest)
-        affected = recent.where("transaction_id IS NOT NULL").join(touched, _CELL, "left_semi")
+        in_reach = _by_slot_in_reach(recent.where("transaction_id IS NOT NULL"))
+        affected = _back_home(in_reach.join(batch.select(*_CELL).distinct(), _CELL, "left_semi"))
         with cached(affected.distinct()) as recounted:
             results.upsert(_with_following_bets(recounted, recent.where("bet_id IS NOT NULL")), tag)
 

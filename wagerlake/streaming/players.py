@@ -101,22 +101,27 @@ def track_sessions(runner: Runner, bets: DataFrame) -> LiveTable:
     """Each player's runs of bets with no more than half an hour between one and the next.
 
     Bets are reduced to half-hour bursts first, so even the busiest account brings at most 48
-    rows per day to the task that orders them.
+    rows per day to the task that orders them. Stored sessions that ended before a batch's
+    earliest bet are not read.
     """
     table = runner.warehouse.table("live_sessions", key=["user_id", "session_start"])
 
     def stored() -> DataFrame:
-        return table.read().where("NOT absorbed").drop("absorbed")
+        return table.read().where("NOT absorbed")
 
     def merge(batch: DataFrame, tag: str) -> None:
         pieces = _bursts(batch).withColumn("is_new", F.lit(True))
         if table.exists():
-            affected = stored().join(batch.select("user_id").distinct(), "user_id", "left_semi")
-            pieces = pieces.unionByName(affected.withColumn("is_new", F.lit(False)))
-        table.upsert(_changed_sessions(pieces), tag)
+            earliest = batch.agg(F.min(slot_of("placed_ts", SESSION_GAP_MINUTES)) - 1).first()[0]
+            recent = stored().where(F.col("last_slot") >= earliest)
+            affected = recent.join(batch.select("user_id").distinct(), "user_id", "left_semi")
+            pieces = union_all([pieces, affected.withColumn("is_new", F.lit(False))])
+        last_slot = slot_of("session_end", SESSION_GAP_MINUTES)
+        table.upsert(_changed_sessions(pieces).withColumn("last_slot", last_slot), tag)
 
     def sessions() -> DataFrame:
-        return stored().withColumn("total_staked", as_money("stake_cents")).drop("stake_cents")
+        total_staked = as_money("stake_cents").alias("total_staked")
+        return stored().select("user_id", "session_start", "session_end", "bets", total_staked)
 
     placed = bets.where("user_id IS NOT NULL").select("user_id", "placed_ts", "stake")
     return LiveTable(runner.for_each_batch("live_sessions", placed, merge), sessions)
