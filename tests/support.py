@@ -15,7 +15,11 @@ from wagerlake.sources.schema import BET_FEED, TABLES
 
 
 def local_session() -> SparkSession:
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+    }
     spark = build_session("wagerlake-tests", "local[*]", settings)
     spark.sparkContext.setLogLevel("ERROR")
     return spark

@@ -144,7 +144,9 @@ def test_the_command_line_runs_each_job(spark, export, warehouse, capsys):
         assert status == 0 and shown in output
 
 
-def test_the_command_line_writes_a_report(spark, tmp_path):
-    output = str(tmp_path / "counts")
-    assert cli.main(["report", "table_row_counts", "--data", sample_dir(), "--output", output]) == 0
-    assert dict(spark.read.parquet(output).collect())["sports"] == 9
+def test_the_command_line_writes_a_report_for_the_given_dates(spark, tmp_path):
+    output = str(tmp_path / "players")
+    dates = ["--first-day", "2024-03-01", "--date", "2024-03-10"]
+    folders = ["--data", sample_dir(), "--output", output]
+    assert cli.main(["report", "dap_report", *folders, *dates]) == 0
+    assert spark.read.parquet(output).count() == 10

@@ -1,9 +1,11 @@
 """The command line, for a scheduler or a person: ``python -m wagerlake <job> ...``."""
 
 import argparse
+import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +15,7 @@ from wagerlake.plans.monitor import run_monitor
 from wagerlake.plans.quarantine import quarantine_bets
 from wagerlake.quality.gate import QualityGateError
 from wagerlake.queries import reports
+from wagerlake.queries.dates import H1_2024, ReportDates
 from wagerlake.session import build_session
 from wagerlake.sources.schema import BET_FEED
 from wagerlake.sources.warehouse import Warehouse
@@ -54,7 +57,10 @@ def _merge_feed(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    result = reports()[args.name](spark, args.data)
+    report = reports()[args.name]
+    if "dates" in inspect.signature(report).parameters:
+        report = partial(report, dates=ReportDates(args.first_day, args.date, args.exported_at))
+    result = report(spark, args.data)
     if not args.output:
         return result
     result.write.parquet(args.output)
@@ -67,7 +73,7 @@ def _parser() -> argparse.ArgumentParser:
     run_date = {"type": date.fromisoformat, "required": True, "help": "run date, as 2024-06-30"}
     checked_at = {"type": datetime.fromisoformat, "help": "settlements after this time are errors"}
 
-    def job(name: str, run, summary: str) -> argparse.ArgumentParser:
+    def job(name: str, run: Callable, summary: str) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=summary, description=summary)
         command.add_argument("--warehouse", required=True, help="folder of the stored tables")
         command.set_defaults(run=run)
@@ -95,6 +101,9 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("name", choices=sorted(reports()), metavar="name", help="%(choices)s")
     command.add_argument("--data", required=True, help="folder with one <table>.parquet per table")
     command.add_argument("--output", help="new folder for the whole result")
+    command.add_argument("--first-day", type=date.fromisoformat, default=H1_2024.first_day)
+    command.add_argument("--date", type=date.fromisoformat, default=H1_2024.run_date)
+    command.add_argument("--exported-at", type=datetime.fromisoformat, default=H1_2024.exported_at)
     command.set_defaults(run=_report)
     return parser
 

@@ -16,6 +16,12 @@ def midnight(day: date) -> datetime:
     return datetime.combine(day, time.min)
 
 
+def month_start(day: date, offset: int = 0) -> date:
+    """The first day of a day's month, or of the month ``offset`` months from it."""
+    year, month = divmod(12 * day.year + day.month - 1 + offset, 12)
+    return date(year, month + 1, 1)
+
+
 def instant(moment: datetime) -> Column:
     """A literal timestamp without zone."""
     return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat(' ')}'")
@@ -64,7 +70,7 @@ class Period:
 
     def from_start_of_month(self) -> "Period":
         """The same period, begun early enough to cover the first day of every month it touches."""
-        return Period(self.start and midnight(self.start.date().replace(day=1)), self.end)
+        return Period(self.start and midnight(month_start(self.start)), self.end)
 
     def covers(self, column: str) -> Column:
         """Whether a time lies in the period. A null does only if both ends are open."""

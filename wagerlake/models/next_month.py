@@ -10,6 +10,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wagerlake.functions.periods import month_start
 from wagerlake.models import linear
 from wagerlake.models.features import FEATURES, player_months
 from wagerlake.operators.ranking import with_weight_below
@@ -27,7 +28,7 @@ class Predictions:
 
 
 def _history_and_present(book: Sportsbook, month: date) -> tuple[DataFrame, DataFrame]:
-    month = month.replace(day=1)
+    month = month_start(month)
     examples = materialise(player_months(book).where(F.col("month") <= month))
     return examples.where(F.col("month") < month), examples.where(F.col("month") == month)
 

@@ -52,7 +52,7 @@ def _twins(slips: DataFrame, min_selections: int) -> DataFrame:
     Users are alike if a 128-bit digest of their shared slips is equal. ``twins`` counts them.
     """
     digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "slip")) for half in range(2)))
-    users = (
+    users = materialise(
         slips.groupBy("user_id")
         .agg(
             F.count("*").alias("slips"),
@@ -61,11 +61,10 @@ def _twins(slips: DataFrame, min_selections: int) -> DataFrame:
         )
         .where(F.col("selections") >= min_selections)
     )
-    users = materialise(users)
     alike = users.groupBy("digest").agg(
         F.min("user_id").alias("proxy"), F.count("*").alias("twins")
     )
-    return lookup(users, alike, "digest").select("user_id", "slips", "proxy", "twins")
+    return materialise(lookup(users, alike, "digest").select("user_id", "slips", "proxy", "twins"))
 
 
 def _quiet_slips(slips: DataFrame, min_selections: int) -> DataFrame:

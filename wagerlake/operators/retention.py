@@ -60,8 +60,7 @@ def monthly_churn(book: Sportsbook) -> DataFrame:
     """Players who returned in each month, with all lapses pooled in a row without a month.
 
     Real months always show no churn, and the pooled row counts everyone who ever bet, since
-    every player has a last month. Existing dashboards expect this shape; for a churn rate per
-    month, use ``monthly_churn_by_lapse``.
+    every player has a last month. For a churn rate per month, use ``monthly_churn_by_lapse``.
     """
 
     def booked_to(month: Column) -> Column:

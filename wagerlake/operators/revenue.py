@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wagerlake.functions.betting import is_settled, payout_cents
 from wagerlake.functions.money import MONEY_TOTAL, as_money, cents, money_sum
-from wagerlake.functions.periods import ALL_TIME, Period, day_of, month_label, month_of
+from wagerlake.functions.periods import ALL_TIME, Period, day_of, month_label, month_of, month_start
 from wagerlake.functions.rounding import rounded_percent, rounded_ratio
 from wagerlake.operators.engagement import monthly_active_players
 from wagerlake.operators.joins import lookup
@@ -181,7 +181,7 @@ def cohort_ltv_curve(book: Sportsbook, first_month: date, last_month: date) -> D
     Months are named by any of their days. Every cohort runs through ``last_month``, idle months
     included, and its size counts accounts that never bet.
     """
-    first_month, last_month = first_month.replace(day=1), last_month.replace(day=1)
+    first_month, last_month = month_start(first_month), month_start(last_month)
     members = book.users.select("user_id", month_of("registration_ts").alias("cohort")).where(
         F.col("cohort").between(first_month, last_month)
     )

@@ -52,31 +52,31 @@ def run_daily(
     checks_run = f"{run}_{checked_at:%Y%m%d%H%M%S}" if checked_at else run
     checked_at = checked_at or datetime.now(UTC).replace(tzinfo=None)
 
-    def step(name: str, table: str, compute: Callable[[], DataFrame], tag: str = run) -> DataFrame:
+    def begin(step: str, table: str, tag: str = run) -> None:
         if warehouse.table(table).is_at(tag):
-            log.info("Step %s is already done", name)
-            return warehouse.table(table).read()
-        log.info("Starting step %s", name)
-        on_step(name)
-        return warehouse.store(table, compute(), tag)
-
-    def load() -> DataFrame:
-        loaded = load_export(warehouse, export_dir, run)
-        if not loaded:
-            raise FileNotFoundError(f"{export_dir} holds no exported table")
-        return row_counts({name: book.table(name) for name in loaded})
-
-    table_counts = step("load", "table_row_counts", load)
-    report = step("quality", "quality_report", lambda: quality_report(book, checked_at), checks_run)
+            log.info("Step %s is already done", step)
+        else:
+            log.info("Starting step %s", step)
+            on_step(step)
+
+    begin("load", "table_row_counts")
+    loaded = {name: book.table(name) for name in load_export(warehouse, export_dir, run)}
+    if not loaded:
+        raise FileNotFoundError(f"{export_dir} holds no exported table")
+    table_counts = warehouse.store("table_row_counts", row_counts(loaded), run)
+
+    begin("quality", "quality_report", checks_run)
+    report = warehouse.store("quality_report", quality_report(book, checked_at), checks_run)
     review(report, enforce_quality)
 
     on_step("views")
-    views = publish_views(book)
-    marts = {mart: step(mart, mart, lambda view=view: views[view]) for mart, view in MARTS.items()}
-    mart_counts = step("mart_audit", "mart_row_counts", lambda: row_counts(marts))
-    counts = table_counts.union(mart_counts)
+    views, marts = publish_views(book), {}
+    for mart, view in MARTS.items():
+        begin(mart, mart)
+        marts[mart] = warehouse.store(mart, views[view], run)
+    counts = table_counts.union(warehouse.store("mart_row_counts", row_counts(marts), run))
     for table_name, row_count in counts.collect():
         log.info("%s holds %d rows", table_name, row_count)
 
-    card = step("scorecard", "scorecard", lambda: scorecard(book, run_date))
-    return DailyResult(report, counts, card)
+    begin("scorecard", "scorecard")
+    return DailyResult(report, counts, warehouse.store("scorecard", scorecard(book, run_date), run))

@@ -1,8 +1,8 @@
 """Ready-made reports. Each is a function of a session and a folder of Parquet tables.
 
-They run the operators, jobs and models for the reporting dates in ``dates``. Those that store
-tables do so in a temporary warehouse. Reports are sorted, while results with a row per bet or
-player are not. ``sql/<name>.sql`` restates a report in plain SQL, as a check on it.
+Those that depend on dates also take ``ReportDates``, by default the first half of 2024. Those
+that store tables do so in a temporary warehouse. Results with a row per bet or player are not
+sorted. ``sql/<name>.sql`` restates a report in plain SQL, as a check on it.
 """
 
 import inspect

@@ -1,23 +1,35 @@
-"""The dates that the ready-made reports cover: the first half of 2024."""
+"""The dates that the ready-made reports cover."""
 
+from dataclasses import dataclass
 from datetime import date, datetime
 
-from wagerlake.functions.periods import Period
+from wagerlake.functions.periods import Period, month_start
 
-FIRST_DAY = date(2024, 1, 1)
-RUN_DATE = date(2024, 6, 30)
-EXPORTED_AT = datetime(2024, 7, 3)
 
-HALF_YEAR = Period.days(FIRST_DAY, RUN_DATE)
-BEFORE_RUN_DATE = Period.between(FIRST_DAY, RUN_DATE)
-FIRST_QUARTER = Period.days(FIRST_DAY, date(2024, 3, 31))
-SECOND_QUARTER = Period.days(date(2024, 4, 1), RUN_DATE)
-HALF_YEAR_WEEKS = 26
+@dataclass(frozen=True)
+class ReportDates:
+    """A range from ``first_day`` to ``run_date``, on tables exported at ``exported_at``."""
 
-FIRST_BETTING_MONTH = date(2023, 12, 1)
-FIRST_COHORT_DAY = date(2024, 2, 1)
+    first_day: date
+    run_date: date
+    exported_at: datetime
 
-# Models see the data up to the end of May, and are judged on June.
-SCORED_MONTH = date(2024, 5, 1)
-HELD_OUT_FROM = date(2024, 6, 1)
-FORECAST_FROM = date(2024, 6, 17)
+    @property
+    def through_run_date(self) -> Period:
+        return Period.days(self.first_day, self.run_date)
+
+    @property
+    def before_run_date(self) -> Period:
+        return Period.between(self.first_day, self.run_date)
+
+    @property
+    def whole_weeks(self) -> int:
+        return ((self.run_date - self.first_day).days + 1) // 7
+
+    def quarter(self, offset: int = 0) -> Period:
+        """The run date's calendar quarter, or the one ``offset`` quarters from it."""
+        first = month_start(self.run_date, 3 * offset - (self.run_date.month - 1) % 3)
+        return Period.between(first, month_start(first, 3))
+
+
+H1_2024 = ReportDates(date(2024, 1, 1), date(2024, 6, 30), exported_at=datetime(2024, 7, 3))

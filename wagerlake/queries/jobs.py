@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wagerlake.operators.joins import union_all
 from wagerlake.plans import feed, marts, weekly
-from wagerlake.queries import dates
+from wagerlake.queries.dates import H1_2024, ReportDates
 from wagerlake.sources.bet_feed import ACCEPTED, REJECTED, SKIPPED, is_skipped
 from wagerlake.sources.schema import BET_FEED, BETS
 from wagerlake.sources.sportsbook import Sportsbook, read_table
@@ -36,22 +36,28 @@ def marts_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.refresh_marts(book, Warehouse.temporary(spark))
 
 
-def weekly_ggr_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_ggr_report(
+    spark: SparkSession, data_dir: str, dates: ReportDates = H1_2024
+) -> DataFrame:
     """The week's daily GGR, with its total and mean hold."""
     book = Sportsbook.from_parquet(spark, data_dir)
-    return weekly.revenue_report(book, dates.RUN_DATE)
+    return weekly.revenue_report(book, dates.run_date)
 
 
-def weekly_retention_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_retention_report(
+    spark: SparkSession, data_dir: str, dates: ReportDates = H1_2024
+) -> DataFrame:
     """Retention of the ten latest daily cohorts."""
     book = Sportsbook.from_parquet(spark, data_dir)
-    return weekly.retention_report(book, dates.RUN_DATE)
+    return weekly.retention_report(book, dates.run_date)
 
 
-def weekly_arpu_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_arpu_report(
+    spark: SparkSession, data_dir: str, dates: ReportDates = H1_2024
+) -> DataFrame:
     """Revenue per active player in each month of the last 90 days."""
     book = Sportsbook.from_parquet(spark, data_dir)
-    return weekly.arpu_report(book, dates.RUN_DATE)
+    return weekly.arpu_report(book, dates.run_date)
 
 
 def weekly_rfm_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,10 +66,10 @@ def weekly_rfm_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return weekly.segment_report(_warehouse_with_rfm_mart(book))
 
 
-def weekly_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_report(spark: SparkSession, data_dir: str, dates: ReportDates = H1_2024) -> DataFrame:
     """Run the weekly job, and return the headlines of its four reports."""
     book = Sportsbook.from_parquet(spark, data_dir)
-    return weekly.run_weekly(book, _warehouse_with_rfm_mart(book), dates.RUN_DATE)
+    return weekly.run_weekly(book, _warehouse_with_rfm_mart(book), dates.run_date)
 
 
 def bet_feed_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,10 @@
 """Fitted models and their predictions."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
+from wagerlake.functions.periods import month_start
 from wagerlake.models import (
     clusters,
     forecast,
@@ -12,48 +15,61 @@ from wagerlake.models import (
     recommendations,
     uplift,
 )
-from wagerlake.queries import dates
+from wagerlake.queries.dates import H1_2024, ReportDates
 from wagerlake.sources.sportsbook import Sportsbook
 from wagerlake.sources.warehouse import Warehouse
 
 
-def churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each May player's chance of not betting in June, and whether they did not."""
+def churn_model(spark: SparkSession, data_dir: str, dates: ReportDates = H1_2024) -> DataFrame:
+    """Each of last month's players, with their chance of not betting in the run date's month."""
     book = Sportsbook.from_parquet(spark, data_dir)
-    return next_month.predict_churn(book, Warehouse.temporary(spark), dates.SCORED_MONTH).players
+    month = month_start(dates.run_date, -1)
+    return next_month.predict_churn(book, Warehouse.temporary(spark), month).players
 
 
-def player_value_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each May player's predicted and actual stakes in June."""
+def player_value_model(
+    spark: SparkSession, data_dir: str, dates: ReportDates = H1_2024
+) -> DataFrame:
+    """Each of last month's players, with their predicted stakes in the run date's month."""
     book = Sportsbook.from_parquet(spark, data_dir)
-    result = next_month.predict_stakes(book, Warehouse.temporary(spark), dates.SCORED_MONTH)
-    return result.players.withColumnsRenamed({"stakes": "may_stakes", "next_stakes": "june_stakes"})
+    month = month_start(dates.run_date, -1)
+    result = next_month.predict_stakes(book, Warehouse.temporary(spark), month)
+    earlier, later = (f"{day:%B}_stakes".lower() for day in (month, dates.run_date))
+    return result.players.withColumnsRenamed({"stakes": earlier, "next_stakes": later})
 
 
-def player_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def player_clusters(spark: SparkSession, data_dir: str, dates: ReportDates = H1_2024) -> DataFrame:
     """Every player with their learned segment."""
     book = Sportsbook.from_parquet(spark, data_dir)
-    return clusters.cluster_players(book, Warehouse.temporary(spark), dates.EXPORTED_AT.date())
+    return clusters.cluster_players(book, Warehouse.temporary(spark), dates.exported_at.date())
 
 
-def competition_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Three new competitions for each player, learned from bets before June."""
+def competition_recommendations(
+    spark: SparkSession, data_dir: str, dates: ReportDates = H1_2024
+) -> DataFrame:
+    """Three new competitions for each player, learned from bets before the run date's month."""
     book = Sportsbook.from_parquet(spark, data_dir)
     warehouse = Warehouse.temporary(spark)
-    return recommendations.recommend_competitions(book, warehouse, dates.HELD_OUT_FROM).picks
+    cutoff = month_start(dates.run_date)
+    return recommendations.recommend_competitions(book, warehouse, cutoff).picks
 
 
-def daily_stakes_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast and actual stakes per country in the last two weeks of June."""
+def daily_stakes_forecast(
+    spark: SparkSession, data_dir: str, dates: ReportDates = H1_2024
+) -> DataFrame:
+    """Forecast and actual stakes per country in the two weeks through the run date."""
     book = Sportsbook.from_parquet(spark, data_dir)
-    return forecast.forecast_daily_stakes(book, dates.FORECAST_FROM)
+    start = dates.run_date - timedelta(days=forecast.HORIZON_DAYS - 1)
+    return forecast.forecast_daily_stakes(book, start)
 
 
-def player_state_projection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Expected players per activity level in each week of the next half year."""
+def player_state_projection(
+    spark: SparkSession, data_dir: str, dates: ReportDates = H1_2024
+) -> DataFrame:
+    """Expected players per activity level for as many weeks ahead as the range has."""
     book = Sportsbook.from_parquet(spark, data_dir)
-    weeks = dates.HALF_YEAR_WEEKS
-    return projection.project_player_states(book, dates.FIRST_DAY, weeks, weeks_ahead=weeks)
+    weeks = dates.whole_weeks
+    return projection.project_player_states(book, dates.first_day, weeks, weeks_ahead=weeks)
 
 
 def team_strength_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +84,7 @@ def odds_win_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return pricing.odds_win_model(book)
 
 
-def ab_uplift_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def ab_uplift_model(spark: SparkSession, data_dir: str, dates: ReportDates = H1_2024) -> DataFrame:
     """Every account's predicted response to the treatment of each finished experiment."""
     book = Sportsbook.from_parquet(spark, data_dir)
-    return uplift.model_uplift(book, Warehouse.temporary(spark), dates.EXPORTED_AT).rollout
+    return uplift.model_uplift(book, Warehouse.temporary(spark), dates.exported_at).rollout

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wagerlake.functions.periods import Period
+from wagerlake.functions.periods import Period, month_start
 from wagerlake.operators import (
     acquisition,
     engagement,
@@ -13,7 +13,7 @@ from wagerlake.operators import (
     segments,
     sketches,
 )
-from wagerlake.queries import dates
+from wagerlake.queries.dates import H1_2024, ReportDates
 from wagerlake.sources.sportsbook import Sportsbook
 from wagerlake.sources.warehouse import Warehouse
 
@@ -24,37 +24,45 @@ def player_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return engagement.player_activity(book)
 
 
-def dap_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def dap_report(spark: SparkSession, data_dir: str, dates: ReportDates = H1_2024) -> DataFrame:
     """Distinct players on each day through the run date, oldest first."""
     book = Sportsbook.from_parquet(spark, data_dir)
-    return engagement.daily_active_players(book, dates.HALF_YEAR).orderBy("activity_date")
+    return engagement.daily_active_players(book, dates.through_run_date).orderBy("activity_date")
 
 
-def daily_active_players(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_active_players(
+    spark: SparkSession, data_dir: str, dates: ReportDates = H1_2024
+) -> DataFrame:
     """Distinct players on each day before the run date, latest first."""
     book = Sportsbook.from_parquet(spark, data_dir)
-    days = engagement.daily_active_players(book, dates.BEFORE_RUN_DATE)
+    days = engagement.daily_active_players(book, dates.before_run_date)
     return days.withColumnRenamed("dap", "daily_active_players").orderBy(F.desc("activity_date"))
 
 
-def weekly_active_players(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_active_players(
+    spark: SparkSession, data_dir: str, dates: ReportDates = H1_2024
+) -> DataFrame:
     """Distinct players per ISO week, before the run date."""
     book = Sportsbook.from_parquet(spark, data_dir)
-    weeks = engagement.weekly_active_players(book, dates.BEFORE_RUN_DATE)
+    weeks = engagement.weekly_active_players(book, dates.before_run_date)
     return weeks.orderBy(F.desc("iso_year_week"))
 
 
-def monthly_active_players(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_active_players(
+    spark: SparkSession, data_dir: str, dates: ReportDates = H1_2024
+) -> DataFrame:
     """Distinct players per month, before the run date."""
     book = Sportsbook.from_parquet(spark, data_dir)
-    months = engagement.monthly_active_players(book, dates.BEFORE_RUN_DATE)
+    months = engagement.monthly_active_players(book, dates.before_run_date)
     return months.orderBy(F.desc("year_month"))
 
 
-def rolling_active_players(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Players of the day, trailing week and trailing month on every day of the half year."""
+def rolling_active_players(
+    spark: SparkSession, data_dir: str, dates: ReportDates = H1_2024
+) -> DataFrame:
+    """Players of the day, trailing week and trailing month on every day of the range."""
     book = Sportsbook.from_parquet(spark, data_dir)
-    days = engagement.rolling_active_players(book, dates.FIRST_DAY, dates.RUN_DATE)
+    days = engagement.rolling_active_players(book, dates.first_day, dates.run_date)
     return days.orderBy("activity_date")
 
 
@@ -66,17 +74,21 @@ def approx_active_players(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.active_players_from_sketches(stored)
 
 
-def retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Day 1, 7 and 30 retention by first betting day since February, old players included."""
+def retention_cohorts(
+    spark: SparkSession, data_dir: str, dates: ReportDates = H1_2024
+) -> DataFrame:
+    """Day 1, 7 and 30 retention by first betting day from the range's second month on."""
     book = Sportsbook.from_parquet(spark, data_dir)
-    period = Period.days(dates.FIRST_COHORT_DAY, dates.RUN_DATE)
+    period = Period.days(month_start(dates.first_day, 1), dates.run_date)
     return retention.retention_cohorts(book, period).orderBy("cohort_date")
 
 
-def retention_first_ever(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Day 1, 7 and 30 retention of players whose very first bet was in February or later."""
+def retention_first_ever(
+    spark: SparkSession, data_dir: str, dates: ReportDates = H1_2024
+) -> DataFrame:
+    """Retention of players whose very first bet was in the range's second month or later."""
     book = Sportsbook.from_parquet(spark, data_dir)
-    period = Period.since(dates.FIRST_COHORT_DAY)
+    period = Period.since(month_start(dates.first_day, 1))
     headings = {"cohort_size": "day_0"}
     for days in retention.RETENTION_DAYS:
         headings[f"retained_d{days}"] = f"retained_day_{days}"
@@ -97,10 +109,12 @@ def monthly_churn_by_lapse(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention.monthly_churn_by_lapse(book).orderBy(F.desc("yr_month"))
 
 
-def acquisition_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Registrations on each day of the half year, and how many ever deposited and ever bet."""
+def acquisition_funnel(
+    spark: SparkSession, data_dir: str, dates: ReportDates = H1_2024
+) -> DataFrame:
+    """Registrations on each day of the range, and how many ever deposited and ever bet."""
     book = Sportsbook.from_parquet(spark, data_dir)
-    return acquisition.acquisition_funnel(book, dates.HALF_YEAR).orderBy("reg_date")
+    return acquisition.acquisition_funnel(book, dates.through_run_date).orderBy("reg_date")
 
 
 def funnel_view(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,22 +141,26 @@ def approx_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.approximate_rfm_scores(book)
 
 
-def rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def rfm_segments(spark: SparkSession, data_dir: str, dates: ReportDates = H1_2024) -> DataFrame:
     """Scores and marketing segment of every player of the last 90 days."""
     book = Sportsbook.from_parquet(spark, data_dir)
-    return segments.rfm_segments(book, dates.EXPORTED_AT)
+    return segments.rfm_segments(book, dates.exported_at)
 
 
-def rfm_segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def rfm_segment_summary(
+    spark: SparkSession, data_dir: str, dates: ReportDates = H1_2024
+) -> DataFrame:
     """Size, habits and share of stakes of each 90-day segment."""
     book = Sportsbook.from_parquet(spark, data_dir)
-    return segments.rfm_segment_summary(book, dates.EXPORTED_AT).orderBy(F.desc("total_spend"))
+    return segments.rfm_segment_summary(book, dates.exported_at).orderBy(F.desc("total_spend"))
 
 
-def rfm_segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How players moved between segments from the first quarter to the second."""
+def rfm_segment_migration(
+    spark: SparkSession, data_dir: str, dates: ReportDates = H1_2024
+) -> DataFrame:
+    """How players moved between segments from the previous quarter to the run date's."""
     book = Sportsbook.from_parquet(spark, data_dir)
-    return segments.rfm_segment_migration(book, dates.FIRST_QUARTER, dates.SECOND_QUARTER)
+    return segments.rfm_segment_migration(book, dates.quarter(-1), dates.quarter())
 
 
 def player_profile_mart(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,70 +5,82 @@ from pyspark.sql import DataFrame, SparkSession
 from wagerlake.plans.audit import run_domain_audit
 from wagerlake.plans.quarantine import quarantine_bets
 from wagerlake.quality import constraints, gate, settlement, volumes
-from wagerlake.queries import dates
+from wagerlake.queries.dates import H1_2024, ReportDates
 from wagerlake.sources.schema import TABLES
 from wagerlake.sources.sportsbook import Sportsbook
 from wagerlake.sources.warehouse import Warehouse
 
 
-def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_gate(spark: SparkSession, data_dir: str, dates: ReportDates = H1_2024) -> DataFrame:
     """The results of all eight checks, without failing on any."""
     book = Sportsbook.from_parquet(spark, data_dir)
-    return gate.quality_report(book, dates.EXPORTED_AT)
+    return gate.quality_report(book, dates.exported_at)
 
 
-def no_null_user_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def no_null_user_ids(spark: SparkSession, data_dir: str, dates: ReportDates = H1_2024) -> DataFrame:
     """Check that every bet has a user."""
     book = Sportsbook.from_parquet(spark, data_dir)
-    return gate.quality_report(book, dates.EXPORTED_AT, ["no_null_user_ids"])
+    return gate.quality_report(book, dates.exported_at, ["no_null_user_ids"])
 
 
-def no_orphan_bets(spark: SparkSession, data_dir: str) -> DataFrame:
+def no_orphan_bets(spark: SparkSession, data_dir: str, dates: ReportDates = H1_2024) -> DataFrame:
     """Check that every bet's user has an account."""
     book = Sportsbook.from_parquet(spark, data_dir)
-    return gate.quality_report(book, dates.EXPORTED_AT, ["no_orphan_bets"])
+    return gate.quality_report(book, dates.exported_at, ["no_orphan_bets"])
 
 
-def no_negative_stakes(spark: SparkSession, data_dir: str) -> DataFrame:
+def no_negative_stakes(
+    spark: SparkSession, data_dir: str, dates: ReportDates = H1_2024
+) -> DataFrame:
     """Check that every stake is positive."""
     book = Sportsbook.from_parquet(spark, data_dir)
-    return gate.quality_report(book, dates.EXPORTED_AT, ["no_negative_stakes"])
+    return gate.quality_report(book, dates.exported_at, ["no_negative_stakes"])
 
 
-def no_future_settled_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+def no_future_settled_dates(
+    spark: SparkSession, data_dir: str, dates: ReportDates = H1_2024
+) -> DataFrame:
     """Check that no bet was settled after the export was taken."""
     book = Sportsbook.from_parquet(spark, data_dir)
-    return gate.quality_report(book, dates.EXPORTED_AT, ["no_future_settled_dates"])
+    return gate.quality_report(book, dates.exported_at, ["no_future_settled_dates"])
 
 
-def stake_vs_payout_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+def stake_vs_payout_consistency(
+    spark: SparkSession, data_dir: str, dates: ReportDates = H1_2024
+) -> DataFrame:
     """Check that won bets paid something and lost bets nothing."""
     book = Sportsbook.from_parquet(spark, data_dir)
-    return gate.quality_report(book, dates.EXPORTED_AT, ["stake_vs_payout_consistency"])
+    return gate.quality_report(book, dates.exported_at, ["stake_vs_payout_consistency"])
 
 
-def no_duplicate_bets(spark: SparkSession, data_dir: str) -> DataFrame:
+def no_duplicate_bets(
+    spark: SparkSession, data_dir: str, dates: ReportDates = H1_2024
+) -> DataFrame:
     """Check that no bet id is repeated."""
     book = Sportsbook.from_parquet(spark, data_dir)
-    return gate.quality_report(book, dates.EXPORTED_AT, ["no_duplicate_bets"])
+    return gate.quality_report(book, dates.exported_at, ["no_duplicate_bets"])
 
 
-def selection_odds_range(spark: SparkSession, data_dir: str) -> DataFrame:
+def selection_odds_range(
+    spark: SparkSession, data_dir: str, dates: ReportDates = H1_2024
+) -> DataFrame:
     """Check that all odds lie from 1 to 1000."""
     book = Sportsbook.from_parquet(spark, data_dir)
-    return gate.quality_report(book, dates.EXPORTED_AT, ["selection_odds_range"])
+    return gate.quality_report(book, dates.exported_at, ["selection_odds_range"])
 
 
-def experiment_variant_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+def experiment_variant_balance(
+    spark: SparkSession, data_dir: str, dates: ReportDates = H1_2024
+) -> DataFrame:
     """Check that every experiment has 40% to 60% of its users in control."""
     book = Sportsbook.from_parquet(spark, data_dir)
-    return gate.quality_report(book, dates.EXPORTED_AT, ["experiment_variant_balance"])
+    return gate.quality_report(book, dates.exported_at, ["experiment_variant_balance"])
 
 
-def bets_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def bets_quarantine(spark: SparkSession, data_dir: str, dates: ReportDates = H1_2024) -> DataFrame:
     """Split the bets into clean and offending rows, and list the offenders with their faults."""
     book = Sportsbook.from_parquet(spark, data_dir)
-    checked = quarantine_bets(book, Warehouse.temporary(spark), dates.EXPORTED_AT)
+    checked = quarantine_bets(book, Warehouse.temporary(spark), dates.exported_at)
     return checked.quarantined.select(
         "bet_id", "user_id", "stake", "actual_payout", "status", "settled_ts", "failed_checks"
     )

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wagerlake.functions.periods import month_start
 from wagerlake.operators import kpis, revenue
-from wagerlake.queries import dates
+from wagerlake.queries.dates import H1_2024, ReportDates
 from wagerlake.sources.sportsbook import Sportsbook
 from wagerlake.sources.warehouse import Warehouse
 
@@ -15,10 +16,10 @@ def settled_bets(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.settled_bets(book)
 
 
-def daily_ggr(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_ggr(spark: SparkSession, data_dir: str, dates: ReportDates = H1_2024) -> DataFrame:
     """GGR and hold of known players per day and currency, through the run date."""
     book = Sportsbook.from_parquet(spark, data_dir)
-    return revenue.daily_ggr(book, dates.HALF_YEAR).orderBy("settlement_date", "currency")
+    return revenue.daily_ggr(book, dates.through_run_date).orderBy("settlement_date", "currency")
 
 
 def daily_ggr_view(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,17 +28,17 @@ def daily_ggr_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.daily_ggr(book).orderBy("settlement_date", "currency")
 
 
-def ggr_daily_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+def ggr_daily_raw(spark: SparkSession, data_dir: str, dates: ReportDates = H1_2024) -> DataFrame:
     """GGR and hold of all bets, whoever placed them, on each day before the run date."""
     book = Sportsbook.from_parquet(spark, data_dir)
-    days = revenue.daily_ggr(book, dates.BEFORE_RUN_DATE, known_players_only=False)
+    days = revenue.daily_ggr(book, dates.before_run_date, known_players_only=False)
     return days.orderBy(F.desc("settlement_date"), "currency")
 
 
-def monthly_arpu(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Known players' GGR per active player in each month of the half year."""
+def monthly_arpu(spark: SparkSession, data_dir: str, dates: ReportDates = H1_2024) -> DataFrame:
+    """Known players' GGR per active player in each month of the range."""
     book = Sportsbook.from_parquet(spark, data_dir)
-    return revenue.monthly_arpu(book, dates.HALF_YEAR).orderBy(F.desc("yr_month"))
+    return revenue.monthly_arpu(book, dates.through_run_date).orderBy(F.desc("yr_month"))
 
 
 def monthly_arpu_all(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,10 +47,10 @@ def monthly_arpu_all(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.monthly_arpu(book, known_players_only=False).orderBy(F.desc("yr_month"))
 
 
-def player_ltv(spark: SparkSession, data_dir: str) -> DataFrame:
+def player_ltv(spark: SparkSession, data_dir: str, dates: ReportDates = H1_2024) -> DataFrame:
     """Lifetime stakes and GGR of every account."""
     book = Sportsbook.from_parquet(spark, data_dir)
-    return revenue.player_ltv(book, dates.EXPORTED_AT.date())
+    return revenue.player_ltv(book, dates.exported_at.date())
 
 
 def ggr_cube(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,10 +59,10 @@ def ggr_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.ggr_cube(book)
 
 
-def cohort_ltv_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cumulative GGR per account for each registration month since betting began."""
+def cohort_ltv_curve(spark: SparkSession, data_dir: str, dates: ReportDates = H1_2024) -> DataFrame:
+    """Cumulative GGR per account for each registration month, from the one before the range."""
     book = Sportsbook.from_parquet(spark, data_dir)
-    curve = revenue.cohort_ltv_curve(book, dates.FIRST_BETTING_MONTH, dates.RUN_DATE)
+    curve = revenue.cohort_ltv_curve(book, month_start(dates.first_day, -1), dates.run_date)
     return curve.orderBy("cohort_month", "age_months")
 
 
@@ -71,21 +72,23 @@ def revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.revenue_concentration(book).orderBy("value_percentile")
 
 
-def scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def scorecard(spark: SparkSession, data_dir: str, dates: ReportDates = H1_2024) -> DataFrame:
     """GGR, hold and average daily active players in the month up to the run date."""
     book = Sportsbook.from_parquet(spark, data_dir)
-    return kpis.scorecard(book, dates.RUN_DATE)
+    return kpis.scorecard(book, dates.run_date)
 
 
-def scorecard_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The scorecard's figures for every day of the half year."""
+def scorecard_backfill(
+    spark: SparkSession, data_dir: str, dates: ReportDates = H1_2024
+) -> DataFrame:
+    """The scorecard's figures for every day of the range."""
     book = Sportsbook.from_parquet(spark, data_dir)
-    return kpis.scorecard_history(book, dates.FIRST_DAY, dates.RUN_DATE).orderBy("as_of")
+    return kpis.scorecard_history(book, dates.first_day, dates.run_date).orderBy("as_of")
 
 
-def kpi_vs_target(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten KPIs over the half year, beside the stored catalogue's targets."""
+def kpi_vs_target(spark: SparkSession, data_dir: str, dates: ReportDates = H1_2024) -> DataFrame:
+    """The ten KPIs over the range, beside the stored catalogue's targets."""
     book = Sportsbook.from_parquet(spark, data_dir)
     catalogue = Warehouse.temporary(spark).store("kpi_catalogue", kpis.kpi_catalogue(spark))
-    measured = kpis.kpi_vs_target(book, dates.HALF_YEAR, catalogue)
+    measured = kpis.kpi_vs_target(book, dates.through_run_date, catalogue)
     return measured.select("name", "value", "target", "meets_target")

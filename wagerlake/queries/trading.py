@@ -5,33 +5,39 @@ from pyspark.sql import functions as F
 
 from wagerlake.functions.periods import Period
 from wagerlake.operators import markets, sketches, sports
-from wagerlake.queries import dates
+from wagerlake.queries.dates import H1_2024, ReportDates
 from wagerlake.sources.sportsbook import Sportsbook
 
 
-def bet_volume_by_sport(spark: SparkSession, data_dir: str) -> DataFrame:
+def bet_volume_by_sport(
+    spark: SparkSession, data_dir: str, dates: ReportDates = H1_2024
+) -> DataFrame:
     """Legs, bettors and stakes per sport and bet type on each day before the run date."""
     book = Sportsbook.from_parquet(spark, data_dir)
-    volume = sports.bet_volume_by_sport(book, dates.BEFORE_RUN_DATE)
+    volume = sports.bet_volume_by_sport(book, dates.before_run_date)
     return volume.orderBy(F.desc("bet_date"), F.desc("total_stakes"))
 
 
-def sport_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def sport_performance(
+    spark: SparkSession, data_dir: str, dates: ReportDates = H1_2024
+) -> DataFrame:
     """Stakes, GGR and hold per sport over the last 30 days."""
     book = Sportsbook.from_parquet(spark, data_dir)
-    return sports.sport_performance(book, dates.EXPORTED_AT).orderBy(F.desc("ggr"))
+    return sports.sport_performance(book, dates.exported_at).orderBy(F.desc("ggr"))
 
 
-def top_competitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_competitions(spark: SparkSession, data_dir: str, dates: ReportDates = H1_2024) -> DataFrame:
     """The twenty competitions with the highest stakes over the last 30 days."""
     book = Sportsbook.from_parquet(spark, data_dir)
-    return sports.top_competitions(book, dates.EXPORTED_AT)
+    return sports.top_competitions(book, dates.exported_at)
 
 
-def live_prematch_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_prematch_split(
+    spark: SparkSession, data_dir: str, dates: ReportDates = H1_2024
+) -> DataFrame:
     """The last 30 days' stakes on matches that are live now, and on all others."""
     book = Sportsbook.from_parquet(spark, data_dir)
-    return sports.live_prematch_split(book, dates.EXPORTED_AT)
+    return sports.live_prematch_split(book, dates.exported_at)
 
 
 def in_play_by_start_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,10 +64,10 @@ def theoretical_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     return markets.theoretical_margin(book).orderBy(F.desc("theoretical_margin_pct"))
 
 
-def market_hold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hold and win rate per market type since the start of the year."""
+def market_hold(spark: SparkSession, data_dir: str, dates: ReportDates = H1_2024) -> DataFrame:
+    """Hold and win rate per market type since the first day."""
     book = Sportsbook.from_parquet(spark, data_dir)
-    types = markets.market_hold(book, Period.since(dates.FIRST_DAY))
+    types = markets.market_hold(book, Period.since(dates.first_day))
     return types.orderBy(F.desc("total_staked"))
 
 

@@ -1,16 +1,14 @@
 """Tables of a few rows that are known in Python, such as a catalogue or a model's weights."""
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
-def small_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """The rows in one partition. Arrow hands them to the JVM, so no Python worker is started."""
-    columns = StructType.fromDDL(schema)
-    records = [dict(zip(columns.names, row, strict=True)) for row in rows]
-    table = pa.Table.from_pylist(records, to_arrow_schema(columns))
-    return spark.createDataFrame(table, columns).coalesce(1)
+    names = StructType.fromDDL(schema).names
+    table = pa.table({name: [row[index] for row in rows] for index, name in enumerate(names)})
+    return spark.createDataFrame(table, schema).coalesce(1)

@@ -158,7 +158,7 @@ class Warehouse:
         return StoredTable(self.spark, f"{self.path}/{name}", tuple(key))
 
     def store(self, name: str, rows: DataFrame, tag: str = "") -> DataFrame:
-        """Replace a table with ``rows`` and return them as stored."""
+        """Replace a table with ``rows``, unless it is at ``tag`` already, and read it back."""
         table = self.table(name)
         table.replace(rows, tag)
         return table.read(rows.schema)
