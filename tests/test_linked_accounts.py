@@ -12,12 +12,17 @@ from wagerlake.operators.linked_accounts import linked_account_groups
 from wagerlake.queries import players, sql_definitions
 
 
-@pytest.mark.parametrize("seed", range(3))
-def test_groups_equal_brute_force(spark, tmp_path, seed):
+@pytest.mark.parametrize("seed, favourites", [(0, 1), (1, 1), (2, 3), (3, 5)])
+def test_groups_equal_brute_force(spark, tmp_path, seed, favourites):
+    """Users pick near their neighbours or among the favourites, and some have exact twins."""
     chance = random.Random(seed)
     times = ("2024-01-01 10:00:00", "2024-01-01 10:00:59", "2024-01-01 10:01:00")
+
+    def pick(user):
+        return chance.choice([-chance.randrange(favourites), *range(user // 4, user // 4 + 3)])
+
     slips = [
-        (user, chance.choice([0, user // 4, user // 4 + 1, user // 4 + 2]), chance.choice(times))
+        (user, pick(user), chance.choice(times))
         for user in range(80)
         for _ in range(chance.randint(2, 9))
     ]
@@ -32,21 +37,24 @@ def test_groups_equal_brute_force(spark, tmp_path, seed):
     assert_matches_sql(groups, sql_definitions()["linked_account_groups"], folder)
 
 
-def test_crowds_and_bot_fleets_are_not_paired_up(spark, without_broadcasts):
-    """Everybody backs two favourites. Half are bots with one third pick; the rest come in twos."""
+def test_crowds_are_not_paired_up(spark, without_broadcasts):
+    """Everybody backs three of four favourites, and is linked to all who back the same three.
+
+    Two favourites and a private pick also link each user to one neighbour of another crowd.
+    """
     users = 100_000
-    rows = spark.range(3 * users).selectExpr(
+    rows = spark.range(4 * users).selectExpr(
         "id AS bet_id",
-        "id DIV 3 AS user_id",
-        f"IF(id % 3 < 2 OR user_id < {users // 2}, id % 3, user_id DIV 2) AS selection_id",
+        "id DIV 4 AS user_id",
+        "IF(id % 4 = user_id % 4, 4 + user_id DIV 2, id % 4) AS selection_id",
         "'single' AS bet_type",
         "10.00 AS stake",
         "TIMESTAMP_NTZ '2024-06-22 15:00:00' AS placed_ts",
     )
     book = make_book(spark).replacing(bets=rows.drop("selection_id"), bet_selections=rows)
     assert_rows(
-        linked_account_groups(book).groupBy("group_size", "links").count(),
-        [(2, 1, users // 2), (users // 2, users // 2 - 1, users // 2)],
+        linked_account_groups(book).groupBy("group_id", "group_size", "links").count(),
+        [(group, users // 2, users // 4, users // 2) for group in (0, 2)],
     )
 
 

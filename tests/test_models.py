@@ -264,7 +264,7 @@ def test_a_lopsided_ladder_still_gets_finite_ratings(spark):
 
 def test_a_competition_too_large_for_one_task_is_rated_by_joins(spark, odd_dir):
     book = Sportsbook.from_parquet(spark, odd_dir)
-    result = ratings.team_strength_ratings(book, max_teams_per_task=2)
+    result = ratings.team_strength_ratings(book, max_pairings_per_task=2)
     assert_ratings_explain_the_points(book, result)
 
 

@@ -1,4 +1,4 @@
-"""Newton's method, for the small convex fits that run inside a task."""
+"""Newton's method, for the convex fits of bounded size that run inside a task."""
 
 import sys
 from collections.abc import Callable
@@ -9,6 +9,8 @@ from pyspark import cloudpickle
 # Sent along with each task, so that executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+Product = Callable[[np.ndarray], np.ndarray]
+
 _MAX_STEPS = 200
 _TOLERANCE = 1e-8
 
@@ -16,14 +18,28 @@ _TOLERANCE = 1e-8
 _LOSS_NOISE = 1e-12
 
 
+def _conjugate_gradients(times: Product, target: np.ndarray) -> np.ndarray:
+    """The vector whose product with a positive definite matrix is ``target``."""
+    solution, residual, direction = np.zeros_like(target), target, target
+    while (size := residual @ residual) > _TOLERANCE * (target @ target):
+        image = times(direction)
+        distance = size / (direction @ image)
+        solution, residual = solution + distance * direction, residual - distance * image
+        direction = residual + (residual @ residual) / size * direction
+    return solution
+
+
 def minimise(
-    objective: Callable[[np.ndarray], tuple[float, np.ndarray, np.ndarray]], start: np.ndarray
+    objective: Callable[[np.ndarray], tuple[float, np.ndarray, Product]], start: np.ndarray
 ) -> np.ndarray:
-    """The minimum of a strictly convex ``objective`` that returns loss, gradient and Hessian."""
+    """The minimum of a strictly convex function.
+
+    ``objective`` returns the loss, its gradient, and a function that multiplies by its Hessian.
+    """
     point = start
     for _ in range(_MAX_STEPS):
-        loss, gradient, hessian = objective(point)
-        step = np.linalg.solve(hessian, gradient)
+        loss, gradient, times_hessian = objective(point)
+        step = _conjugate_gradients(times_hessian, gradient)
         if np.abs(step).max() < _TOLERANCE:
             return point - step
         while objective(point - step)[0] > loss + _LOSS_NOISE * abs(loss):

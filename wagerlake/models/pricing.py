@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wagerlake.functions.betting import MAX_ODDS, MIN_ODDS
-from wagerlake.models.newton import minimise
+from wagerlake.models.newton import Product, minimise
 from wagerlake.operators.joins import lookup
 from wagerlake.sources.sportsbook import Sportsbook
 
@@ -29,13 +29,13 @@ def odds_win_model(book: Sportsbook) -> DataFrame:
         design = np.column_stack([np.ones(len(prices)), -np.log(prices["odds"] - 1)])
         fair = np.array([0.0, 1.0])
 
-        def objective(weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        def objective(weights: np.ndarray) -> tuple[float, np.ndarray, Product]:
             score, bias = design @ weights, weights - fair
             chance = np.exp(-np.logaddexp(0, -score))
             return (
                 trials @ np.logaddexp(0, score) - wins @ score + bias @ bias / 2,
                 design.T @ (trials * chance - wins) + bias,
-                (design.T * trials * chance * (1 - chance)) @ design + np.eye(2),
+                ((design.T * trials * chance * (1 - chance)) @ design + np.eye(2)).dot,
             )
 
         intercept, slope = minimise(objective, fair)

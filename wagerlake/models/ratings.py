@@ -10,13 +10,13 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wagerlake.models.newton import minimise
+from wagerlake.models.newton import Product, minimise
 from wagerlake.operators.joins import lookup
 from wagerlake.sources.scratch import materialise
 from wagerlake.sources.sportsbook import Sportsbook
 
-# A competition of up to this many teams, and so a million pairings, is fitted inside one task.
-MAX_TEAMS_PER_TASK = 1000
+# A competition with up to this many distinct pairings of teams is fitted inside one task.
+MAX_PAIRINGS_PER_TASK = 1_000_000
 
 _SCORE = r"\A([0-9]{1,3})-([0-9]{1,3})\z"
 _RATING_SCHEMA = "competition_id bigint, team string, played bigint, points double, strength double"
@@ -46,19 +46,17 @@ def _rate_within_tasks(pairings: DataFrame) -> DataFrame:
     def rate(league: pd.DataFrame) -> pd.DataFrame:
         league = league.sort_values(["team", "opponent"])
         teams = league.groupby(["competition_id", "team"], as_index=False).sum(numeric_only=True)
-        number = pd.Index(teams["team"]).get_indexer
-        games = np.zeros((len(teams), len(teams)))
-        games[number(league["team"]), number(league["opponent"])] = league["played"]
-        points = teams["points"].to_numpy() + 0.5
-
-        def objective(rating: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-            pair, anchor = np.logaddexp.outer(rating, rating), np.logaddexp(rating, 0)
-            wins, wins_anchor = np.exp(rating[:, None] - pair), np.exp(rating - anchor)
-            spread = games * wins * wins.T
+        own, other = (pd.Index(teams["team"]).get_indexer(league[c]) for c in ("team", "opponent"))
+        games, points = league["played"].to_numpy(), teams["points"].to_numpy() + 0.5
+
+        def objective(rating: np.ndarray) -> tuple[float, np.ndarray, Product]:
+            pair, anchor = np.logaddexp(rating[own], rating[other]), np.logaddexp(rating, 0)
+            share, anchor_share = np.exp(rating[own] - pair), np.exp(rating - anchor)
+            spread, anchor_spread = games * share * (1 - share), anchor_share * np.exp(-anchor)
             return (
-                (games * pair).sum() / 2 + anchor.sum() - points @ rating,
-                (games * wins).sum(axis=1) + wins_anchor - points,
-                np.diag(spread.sum(axis=1) + wins_anchor * (1 - wins_anchor)) - spread,
+                games @ pair / 2 + anchor.sum() - points @ rating,
+                np.bincount(own, games * share) + anchor_share - points,
+                lambda v: np.bincount(own, spread * (v[own] - v[other])) + anchor_spread * v,
             )
 
         return teams.assign(strength=np.exp(minimise(objective, np.zeros(len(teams)))))
@@ -113,15 +111,12 @@ def _rate_across_tasks(pairings: DataFrame) -> DataFrame:
 
 
 def team_strength_ratings(
-    book: Sportsbook, max_teams_per_task: int = MAX_TEAMS_PER_TASK
+    book: Sportsbook, max_pairings_per_task: int = MAX_PAIRINGS_PER_TASK
 ) -> DataFrame:
     """Matches, points and strength of every team with a settled match that has a plain score."""
     pairings = materialise(_pairings(book))
-    oversized = (
-        pairings.groupBy("competition_id")
-        .agg(F.count_distinct("team").alias("teams"))
-        .where(F.col("teams") > max_teams_per_task)
-    )
+    sizes = pairings.groupBy("competition_id").count()
+    oversized = sizes.where(F.col("count") > max_pairings_per_task)
     if oversized.isEmpty():
         return _rate_within_tasks(pairings)
     small = lookup(pairings, oversized, "competition_id", "left_anti")

@@ -1,18 +1,21 @@
 """Groups of accounts that keep placing the same bets at the same time.
 
 A slip is a selection, a stake and a clock minute. Two users coincide on a selection if they have
-a single with the same slip on it, and are linked if they coincide on several selections.
+a single with the same slip on it, and are linked if they coincide on three selections.
 
-Pairing up all users of a slip would be quadratic on a cup favourite. Three exact reductions come
-first, none of which loses a link:
+Pairing up the users of a slip would be quadratic on a cup favourite or for a fleet of bots. The
+same links are found exactly without doing so:
 
-* Slips of one user, and users with too few shared selections, are dropped.
-* Users with the very same shared slips, such as a fleet of bots, are folded into one.
-* Each user's most crowded selections are set aside, one fewer than a link needs. Any linked pair
-  still meets on a quieter one (prefix filtering, Chaudhuri et al., 2006). The selections set
-  aside are only probed to confirm such a candidate pair.
+1. Slips are numbered from the most crowded down. Going through them in that order, a linked pair
+   reaches its third selection at one particular slip, which *decides* the link.
+2. Whether a slip decides a link depends only on the two users' slips up to it. So the users of a
+   slip who agree on all earlier slips form a *class*, and one *proxy* stands for them all. The
+   more crowded a slip is, the fewer come before it, and the fewer classes it can have.
+3. Only classes that already span three selections are compared with each other.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +23,7 @@ from wagerlake.functions.money import cents
 from wagerlake.functions.periods import slot_of
 from wagerlake.operators.components import component_roots
 from wagerlake.operators.joins import colocate, lookup
+from wagerlake.operators.ranking import with_position, with_weight_below
 from wagerlake.sources.scratch import materialise
 from wagerlake.sources.sportsbook import Sportsbook
 
@@ -27,118 +31,115 @@ MIN_SHARED_SELECTIONS = 3
 
 
 def _shared_slips(book: Sportsbook) -> DataFrame:
-    """One row per user and ``slip`` that somebody else has too."""
+    """One row per user and numbered ``slip`` that somebody else has too."""
     singles = book.bets.where("bet_type = 'single' AND user_id IS NOT NULL").select(
         "bet_id", "user_id", cents("stake").alias("stake"), slot_of("placed_ts", 1).alias("minute")
     )
     legs = book.bet_selections
     distinct_legs = colocate(legs.select("bet_id", "selection_id"), "bet_id", legs).distinct()
-    slips = materialise(
+    placed = materialise(
         lookup(singles, distinct_legs, "bet_id").selectExpr(
-            "user_id", "selection_id", "selection_id || '/' || stake || '/' || minute AS slip"
+            "user_id", "selection_id", "selection_id || '/' || stake || '/' || minute AS terms"
         )
     )
     shared = (
-        slips.groupBy("slip")
-        .agg(F.expr("min(user_id) < max(user_id)").alias("is_shared"))
+        placed.groupBy("terms")
+        .agg(F.count("*").alias("crowd"), F.expr("min(user_id) < max(user_id)").alias("is_shared"))
         .where("is_shared")
     )
-    return materialise(lookup(slips, shared, "slip", "left_semi").distinct())
-
+    numbered = with_position(shared, [F.desc("crowd"), "terms"])
+    numbers = numbered.selectExpr("terms", "position AS slip")
+    return lookup(placed, numbers, "terms").drop("terms").distinct()
 
-def _twins(slips: DataFrame, min_selections: int) -> DataFrame:
-    """Each user who could have a link, with the ``proxy`` that stands for all users like them.
 
-    Users are alike if a 128-bit digest of their shared slips is equal. ``twins`` counts them.
-    """
-    digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "slip")) for half in range(2)))
-    users = materialise(
-        slips.groupBy("user_id")
-        .agg(
-            F.count("*").alias("slips"),
-            F.count_distinct("selection_id").alias("selections"),
-            digest.cast("string").alias("digest"),
-        )
-        .where(F.col("selections") >= min_selections)
+def _with_class(slips: DataFrame) -> DataFrame:
+    """Name each row's ``class`` by its slip and a 64-bit digest of the user's earlier slips."""
+    hashed = slips.withColumn("hash", F.xxhash64("slip").cast("decimal(20,0)"))
+    return with_weight_below(hashed, ["user_id"], "slip", "hash").selectExpr(
+        *slips.columns, "slip || '/' || weight_below AS class"
     )
-    alike = users.groupBy("digest").agg(
-        F.min("user_id").alias("proxy"), F.count("*").alias("twins")
+
+
+def _deciding_slips(slips: DataFrame, by: Sequence[str], selections: int) -> DataFrame:
+    """The ``slip`` at which each user, or pair of users, reaches that many selections."""
+    return (
+        slips.groupBy(*by, "selection_id")
+        .agg(F.min("slip").alias("slip"))
+        .withColumn("reached", F.row_number().over(Window.partitionBy(*by).orderBy("slip")))
+        .where(F.col("reached") == selections)
+        .select(*by, "slip")
     )
-    return materialise(lookup(users, alike, "digest").select("user_id", "slips", "proxy", "twins"))
 
 
-def _quiet_slips(slips: DataFrame, min_selections: int) -> DataFrame:
-    """Each user's slips except those on their ``min_selections`` - 1 most crowded selections."""
-    crowds = slips.groupBy("selection_id", "slip").count().groupBy("selection_id")
-    graded = lookup(slips, crowds.agg(F.max("count").alias("crowd")), "selection_id")
-    graded = graded.withColumn("grade", F.struct("crowd", "selection_id"))
-    place = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("limit")))
-    limits = (
-        graded.selectExpr("user_id", "grade AS limit")
-        .distinct()
-        .withColumn("place", place)
-        .where(F.col("place") == min_selections)
+def _class_members(slips: DataFrame, selections: int) -> DataFrame:
+    """The members of all classes that span enough selections to have a link.
+
+    The class in which a user first gets there ``is_clique``: its slip links all of its members.
+    """
+    users = (
+        _deciding_slips(slips, ["user_id"], selections)
+        .withColumnRenamed("slip", "enough_from")
+        .join(slips.groupBy("user_id").agg(F.count("*").alias("slips")), "user_id")
+    )
+    return (
+        lookup(slips, users, "user_id")
+        .where("slip >= enough_from")
+        .selectExpr("class", "slip", "user_id", "slips", "slip = enough_from AS is_clique")
     )
-    quiet = lookup(graded, limits, "user_id", skew_of=slips).where("grade <= limit")
-    return materialise(quiet.select("slip", "user_id", "slips"))
 
 
-def _links(slips: DataFrame, min_selections: int) -> DataFrame:
-    """Linked pairs of ``user_id`` and ``other``, each once.
+def _class_links(classes: DataFrame, slips: DataFrame, selections: int) -> DataFrame:
+    """For each ``class``, the ``partners`` that its slip links it to, and one user among them.
 
-    A candidate pair is confirmed from the side that has fewer slips, so the slips of a shop
-    account are never repeated for each of its candidates.
+    Two proxies are compared from the side with fewer slips, so the slips of a shop account are
+    not repeated for everyone it meets.
     """
-    quiet = _quiet_slips(slips, min_selections)
-    candidates = (
-        lookup(quiet, quiet.toDF("slip", "other", "other_slips"), "slip")
+    own = classes.selectExpr("slip", "class", "proxy AS user_id", "slips", "size")
+    other = own.toDF("slip", "other_class", "other", "other_slips", "other_size")
+    pair = ["user_id", "other"]
+    coincidences = (
+        lookup(own, other, "slip")
         .where("slips < other_slips OR (slips = other_slips AND user_id < other)")
-        .select("user_id", "other")
+        .select(*pair)
         .distinct()
-    )
-    return materialise(
-        candidates.join(slips, "user_id")
+        .join(slips, "user_id")
         .join(slips.selectExpr("user_id AS other", "slip"), ["other", "slip"], "left_semi")
-        .groupBy("user_id", "other")
-        .agg(F.count_distinct("selection_id").alias("selections"))
-        .where(F.col("selections") >= min_selections)
-        .drop("selections")
     )
+    between_classes = (
+        _deciding_slips(coincidences, pair, selections)
+        .join(own, ["user_id", "slip"])
+        .join(other, ["other", "slip"])
+        .selectExpr("stack(2, class, other_size, other, other_class, size, user_id)")
+    )
+    cliques = classes.where("is_clique AND size > 1").selectExpr("class", "size - 1", "proxy")
+    return cliques.union(between_classes).toDF("class", "partners", "partner")
 
 
-def linked_account_groups(
-    book: Sportsbook, min_selections: int = MIN_SHARED_SELECTIONS
-) -> DataFrame:
+def linked_account_groups(book: Sportsbook, selections: int = MIN_SHARED_SELECTIONS) -> DataFrame:
     """Every linked user with their number of direct ``links`` and their group.
 
     A group is all users connected by chains of links, and is named after its lowest user id.
     """
-    slips = _shared_slips(book)
-    users = _twins(slips, min_selections)
-    proxies = users.where("user_id = proxy")
-    links = _links(
-        materialise(lookup(slips, proxies.select("user_id", "slips"), "user_id")), min_selections
+    slips = materialise(_with_class(_shared_slips(book)))
+    members = materialise(_class_members(slips, selections))
+    classes = members.groupBy("class", "slip", "is_clique").agg(
+        F.min("user_id").alias("proxy"),
+        F.min_by("slips", "user_id").alias("slips"),
+        F.count("*").alias("size"),
     )
+    links = materialise(_class_links(materialise(classes), slips, selections))
 
-    neighbours = links.selectExpr("stack(2, user_id, other, other, user_id) AS (proxy, user_id)")
-    outside_links = (
-        lookup(neighbours, proxies.select("user_id", "twins"), "user_id")
-        .groupBy("proxy")
-        .agg(F.sum("twins").alias("outside"))
-    )
-    linked_proxies = materialise(
-        proxies.join(outside_links, "proxy", "left")
-        .join(component_roots(links).toDF("proxy", "root"), "proxy", "left")
-        .selectExpr(
-            "proxy",
-            "twins",
-            "coalesce(root, proxy) AS group_id",
-            "twins - 1 + zeroifnull(outside) AS links",
-        )
-        .where("links > 0")
+    # A class and all of its partners are connected, so each is tied to one hub among them.
+    hubs = links.groupBy("class").agg(
+        F.sum("partners").alias("links"), F.min("partner").alias("hub")
     )
-    sizes = linked_proxies.groupBy("group_id").agg(F.sum("twins").alias("group_size"))
-    groups = lookup(linked_proxies, sizes, "group_id")
-    return lookup(users.select("user_id", "proxy"), groups, "proxy").select(
-        "user_id", "group_id", "group_size", "links"
+    linked, partners = lookup(members, hubs, "class"), lookup(links, hubs, "class")
+    ties = linked.select("user_id", "hub").union(partners.select("partner", "hub"))
+    users = materialise(
+        linked.groupBy("user_id")
+        .agg(F.sum("links").alias("links"))
+        .join(component_roots(materialise(ties)).toDF("user_id", "root"), "user_id", "left")
+        .withColumn("group_id", F.coalesce("root", "user_id"))
     )
+    sizes = users.groupBy("group_id").agg(F.count("*").alias("group_size"))
+    return lookup(users, sizes, "group_id").select("user_id", "group_id", "group_size", "links")
