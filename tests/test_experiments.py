@@ -195,6 +195,25 @@ def test_bootstrap_on_the_sample_is_close_to_ideal_and_repeatable(spark, setting
     assert_rows(reports.ab_bootstrap_median_ci(spark, sample_dir()), results)
 
 
+def test_monitor_agrees_with_the_test_that_suits_each_metric(spark, data_dir):
+    running = database(data_dir).sql(
+        "SELECT experiment_id, metric FROM experiments WHERE status = 'running'"
+    )
+    welch = {row[:2]: row for row in reports.ab_welch_test(spark, data_dir).collect()}
+    results = {row.experiment_id: row for row in reports.ab_monitor(spark, data_dir).collect()}
+    for experiment, metric in running.fetchall():
+        row, expected = results.pop(experiment), None
+        measured = arms_by_experiment(data_dir, metric) if metric in metrics.METRICS else {}
+        if arms := measured.get(experiment):
+            expected = welch.get((experiment, metric))
+            if {*arms[0], *arms[1]} <= {0, 1}:
+                expected = parametric.proportion_test(observed(spark, arms)).first()
+        assert row.failed == (expected is None or expected.statistic is None)
+        for name in ("control_mean", "statistic", "p_value", "ci_lower", "ci_upper"):
+            assert row[name] == (None if row.failed else pytest.approx(expected[name], abs=5.1e-5))
+    assert not results
+
+
 def test_sample_sizes(spark):
     designs = spark.createDataFrame(
         [(0.25, 0.1), (0.25, 0.2), (0.25, -0.2), (0.0, 0.1), (5 / 6, 0.2), (0.25, 0.0)],

@@ -10,7 +10,10 @@ from tests.support import assert_rows, sample_dir
 from wagerlake import cli
 from wagerlake.plans import incremental, marts, weekly
 from wagerlake.plans.daily import run_daily
+from wagerlake.plans.load import load_export
 from wagerlake.quality.gate import QualityGateError
+from wagerlake.sources.sportsbook import read_table
+from wagerlake.streaming.launch import STREAMS
 
 RUN_DATE = date(2024, 1, 7)
 CHECKED_AT = datetime(2024, 1, 8)
@@ -139,11 +142,23 @@ def test_the_command_line_runs_each_job(spark, export, warehouse, capsys):
         (("monitor",), "two-proportion z-test"),
         (("quarantine", "--checked-at", "2024-01-08"), "no_negative_stakes,no_duplicate_bets"),
         (("merge-feed", "--lines", f"{sample_dir('sf0.001')}/bet_feed.parquet"), "inserted"),
+        (("deliver", "--bets", str(export / "bets.csv"), "--number", "7"), "35.00|7"),
+        (("sql", "SELECT ggr FROM v_daily_ggr JOIN mart_player_rfm ON ggr = monetary"), "35.00"),
     ]:
         status, output = run(*arguments)
         assert status == 0 and shown in output
 
 
+@pytest.mark.parametrize("name", STREAMS)
+def test_the_command_line_catches_a_stream_up(spark, odd_dir, warehouse, tmp_path, capsys, name):
+    load_export(warehouse, odd_dir)
+    for spec in STREAMS[name].inputs:
+        read_table(spark, odd_dir, spec).write.parquet(f"{tmp_path}/{spec.name}")
+    folders = ["--landing", str(tmp_path), "--warehouse", warehouse.path]
+    assert cli.main(["stream", name, *folders]) == 0
+    assert capsys.readouterr().out.count("|\n") > 2
+
+
 def test_the_command_line_writes_a_report_for_the_given_dates(spark, tmp_path):
     output = str(tmp_path / "players")
     dates = ["--first-day", "2024-03-01", "--date", "2024-03-10"]

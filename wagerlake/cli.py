@@ -9,16 +9,20 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wagerlake.plans import feed, weekly
+from wagerlake.plans import feed, incremental, weekly
 from wagerlake.plans.daily import run_daily
+from wagerlake.plans.marts import run_sql
 from wagerlake.plans.monitor import run_monitor
 from wagerlake.plans.quarantine import quarantine_bets
 from wagerlake.quality.gate import QualityGateError
 from wagerlake.queries import reports
 from wagerlake.queries.dates import H1_2024, ReportDates
 from wagerlake.session import build_session
-from wagerlake.sources.schema import BET_FEED
+from wagerlake.sources.exports import read_export
+from wagerlake.sources.schema import BET_FEED, BETS
 from wagerlake.sources.warehouse import Warehouse
+from wagerlake.streaming.launch import STREAMS, start_stream
+from wagerlake.streaming.runner import Runner
 
 log = logging.getLogger(__name__)
 
@@ -56,6 +60,24 @@ def _merge_feed(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return current_bets.read().groupBy("origin").count()
 
 
+def _deliver(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    warehouse = Warehouse(spark, args.warehouse)
+    delivery = warehouse.sportsbook().replacing(bets=read_export(spark, args.bets, BETS))
+    incremental.apply_delivery(warehouse, delivery, args.number)
+    return incremental.revenue_mart(warehouse).read().orderBy("settlement_date", ascending=False)
+
+
+def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    runner = Runner(Warehouse(spark, args.warehouse), args.interval)
+    live = start_stream(args.name, runner, args.landing)
+    live.query.awaitTermination()
+    return live.read()
+
+
+def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return run_sql(Warehouse(spark, args.warehouse), args.statement)
+
+
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     report = reports()[args.name]
     if "dates" in inspect.signature(report).parameters:
@@ -97,6 +119,18 @@ def _parser() -> argparse.ArgumentParser:
     command = job("merge-feed", _merge_feed, "merge feed lines into the table of current bets")
     command.add_argument("--lines", required=True, help="Parquet file or folder of feed lines")
 
+    command = job("deliver", _deliver, "add a delivery of new bets to the incremental revenue mart")
+    command.add_argument("--bets", required=True, help="the delivery, as .csv or .parquet")
+    command.add_argument("--number", type=int, required=True, help="the delivery's number")
+
+    command = job("stream", _stream, "keep a table current from files as they land")
+    command.add_argument("name", choices=STREAMS)
+    command.add_argument("--landing", required=True, help="folder with a subfolder per table")
+    command.add_argument("--interval", help="such as '1 minute'; by default, catch up and stop")
+
+    command = job("sql", _sql, "query the loaded tables, the marts and the views")
+    command.add_argument("statement")
+
     command = commands.add_parser("report", help="run a ready-made report on Parquet tables")
     command.add_argument("name", choices=sorted(reports()), metavar="name", help="%(choices)s")
     command.add_argument("--data", required=True, help="folder with one <table>.parquet per table")

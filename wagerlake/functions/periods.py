@@ -72,13 +72,14 @@ class Period:
         """The same period, begun early enough to cover the first day of every month it touches."""
         return Period(self.start and midnight(month_start(self.start)), self.end)
 
-    def covers(self, column: str) -> Column:
+    def covers(self, column: Column | str) -> Column:
         """Whether a time lies in the period. A null does only if both ends are open."""
+        moment = F.col(column) if isinstance(column, str) else column
         inside = F.lit(True)
         if self.start:
-            inside &= F.col(column) >= instant(self.start)
+            inside &= moment >= instant(self.start)
         if self.end:
-            inside &= F.col(column) < instant(self.end)
+            inside &= moment < instant(self.end)
         return inside
 
 

@@ -22,14 +22,13 @@ def _placements(book: Sportsbook, period: Period) -> DataFrame:
 
 
 def active_days(book: Sportsbook, period: Period = ALL_TIME) -> DataFrame:
-    """One row per player with the ``days`` they were active on, in order.
+    """One row per user id, null included, with the ``days`` on which it has bets, in order.
 
     The calendar bounds the list however much a player bets, and each task drops repeated days
     before the shuffle.
     """
     return (
         _placements(book, period)
-        .where("user_id IS NOT NULL")
         .groupBy("user_id")
         .agg(F.sort_array(F.collect_set("activity_date")).alias("days"))
     )
@@ -88,7 +87,8 @@ def rolling_active_players(book: Sportsbook, first: date, last: date) -> DataFra
     longest = max(ROLLING_WINDOWS.values())
     players = active_days(book, Period.days(first - timedelta(days=longest - 1), last))
     spells = (
-        players.withColumn("next_days", F.slice("days", 2, F.size("days")))
+        players.where("user_id IS NOT NULL")
+        .withColumn("next_days", F.slice("days", 2, F.size("days")))
         .select(F.inline(F.arrays_zip("days", "next_days")).alias("day", "next_day"))
         .groupBy("day", F.least(F.datediff("next_day", "day"), F.lit(longest)).alias("lasts"))
         .agg(F.count("*").alias("players"))

@@ -7,14 +7,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagerlake.functions.money import as_money
-from wagerlake.functions.periods import Period, month_label
+from wagerlake.functions.periods import Period, month_of
 from wagerlake.functions.rounding import rounded_percent, rounded_ratio
 from wagerlake.operators.acquisition import registrations
-from wagerlake.operators.engagement import daily_active_players, monthly_active_players
+from wagerlake.operators.engagement import active_days, daily_active_players
 from wagerlake.operators.joins import union_all
-from wagerlake.operators.retention import RETENTION_DAYS, retention_cohorts
+from wagerlake.operators.retention import RETENTION_DAYS, cohorts_of
 from wagerlake.operators.revenue import of_known_players, settlements
 from wagerlake.sources.literals import small_table
+from wagerlake.sources.scratch import materialise
 from wagerlake.sources.sportsbook import Sportsbook
 
 # A scorecard covers its run date and this many days before it.
@@ -130,7 +131,15 @@ def scorecard(book: Sportsbook, as_of: date) -> DataFrame:
 
 
 def _kpi_values(book: Sportsbook, period: Period) -> DataFrame:
-    """One row of ``name`` and ``value`` per KPI; the value is null on a zero divisor."""
+    """One row of ``name`` and ``value`` per KPI; the value is null on a zero divisor.
+
+    The five KPIs of activity and retention share one pass over the bets.
+    """
+    activity = materialise(active_days(book, period.extended(max(RETENTION_DAYS))))
+
+    def players_per(starts: Column) -> DataFrame:
+        visits = activity.select("user_id", F.explode(F.array_distinct(starts)).alias("start"))
+        return visits.groupBy("start").agg(F.count("user_id").alias("players"))
 
     def measure(rows: DataFrame, **formulas: str) -> DataFrame:
         values = (F.expr(formula).cast("double").alias(name) for name, formula in formulas.items())
@@ -138,14 +147,15 @@ def _kpi_values(book: Sportsbook, period: Period) -> DataFrame:
 
     monthly_revenue = (
         _daily_revenue(book, period)
-        .groupBy(month_label("day").alias("year_month"))
+        .groupBy(month_of("day").alias("start"))
         .agg(
             F.count("*").alias("days"),
             F.sum("stake_cents").alias("stake_cents"),
             F.sum("ggr_cents").alias("ggr_cents"),
         )
     )
-    monthly_players = monthly_active_players(book, period).toDF("year_month", "players")
+    days_in_period = F.filter("days", period.covers)
+    monthly_players = players_per(F.transform(days_in_period, lambda day: F.trunc(day, "month")))
     retention_rates = {
         f"day{days}_retention": f"try_divide(100 * sum(retained_d{days}), sum(cohort_size))"
         for days in RETENTION_DAYS
@@ -153,15 +163,15 @@ def _kpi_values(book: Sportsbook, period: Period) -> DataFrame:
     return union_all(
         [
             measure(
-                monthly_revenue.join(monthly_players, "year_month", "full"),
+                monthly_revenue.join(monthly_players, "start", "full"),
                 ggr_daily="try_divide(sum(ggr_cents), 100 * sum(days))",
                 hold_pct="try_divide(100D * sum(ggr_cents), sum(stake_cents))",
                 map="avg(players)",
                 arpu="""try_divide(sum(ggr_cents) FILTER (WHERE players IS NOT NULL),
                                    100 * sum(players) FILTER (WHERE days IS NOT NULL))""",
             ),
-            measure(daily_active_players(book, period), dap="avg(dap)"),
-            measure(retention_cohorts(book, period), **retention_rates),
+            measure(players_per(days_in_period), dap="avg(players)"),
+            measure(cohorts_of(activity, period), **retention_rates),
             measure(
                 registrations(book, period),
                 ftd_rate="try_divide(100 * count_if(has_deposited), count(*))",

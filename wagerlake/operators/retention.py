@@ -11,20 +11,14 @@ from wagerlake.sources.sportsbook import Sportsbook
 RETENTION_DAYS = (1, 7, 30)
 
 
-def retention_cohorts(book: Sportsbook, period: Period, first_ever: bool = False) -> DataFrame:
-    """How many players of each daily cohort bet again exactly 1, 7 and 30 days later.
-
-    A player's cohort is their first active day within ``period``, which covers whole days, even
-    if they bet earlier. With ``first_ever``, such earlier players are left out. Return visits
-    count beyond the period's end, and a cohort too young to measure shows 0.
-    """
-    observed = (Period(end=period.end) if first_ever else period).extended(max(RETENTION_DAYS))
+def cohorts_of(players: DataFrame, period: Period) -> DataFrame:
+    """Retention per cohort, for the rows of ``active_days`` whose first day is in a period."""
 
     def retained(days: int) -> Column:
         return F.count_if(F.array_contains("days", F.date_add("cohort_date", days)))
 
     cohorts = (
-        active_days(book, observed)
+        players.where("user_id IS NOT NULL")
         .withColumn("cohort_date", F.col("days")[0])
         .where(period.covers("cohort_date"))
         .groupBy("cohort_date")
@@ -41,6 +35,17 @@ def retention_cohorts(book: Sportsbook, period: Period, first_ever: bool = False
     )
 
 
+def retention_cohorts(book: Sportsbook, period: Period, first_ever: bool = False) -> DataFrame:
+    """How many players of each daily cohort bet again exactly 1, 7 and 30 days later.
+
+    A player's cohort is their first active day within ``period``, which covers whole days, even
+    if they bet earlier. With ``first_ever``, such earlier players are left out. Return visits
+    count beyond the period's end, and a cohort too young to measure shows 0.
+    """
+    observed = (Period(end=period.end) if first_ever else period).extended(max(RETENTION_DAYS))
+    return cohorts_of(active_days(book, observed), period)
+
+
 def _active_months(bets: DataFrame) -> DataFrame:
     """One row per user with the ``months`` they bet in, a list that the calendar bounds."""
     return bets.groupBy("user_id").agg(F.collect_set(month_of("placed_ts")).alias("months"))

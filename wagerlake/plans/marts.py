@@ -1,9 +1,10 @@
 """The views that SQL users query, and the marts that dashboards read."""
 
+import re
 from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wagerlake.functions.money import MONEY_TOTAL
@@ -14,6 +15,8 @@ from wagerlake.operators.revenue import daily_ggr, settled_bets
 from wagerlake.operators.segments import rfm_scores
 from wagerlake.plans.concurrency import run_each
 from wagerlake.sources.literals import small_table
+from wagerlake.sources.schema import TABLES
+from wagerlake.sources.scratch import cached
 from wagerlake.sources.sportsbook import Sportsbook
 from wagerlake.sources.warehouse import Warehouse
 
@@ -47,18 +50,32 @@ def publish_views(book: Sportsbook) -> dict[str, DataFrame]:
     return views
 
 
-def _control_figures(relation: str) -> list[Column]:
-    column = VIEWS[MARTS.get(relation, relation)].control_column
-    total = F.zeroifnull(F.sum(column)).cast(MONEY_TOTAL)
-    return [F.count("*").alias("row_count"), total.alias("control_total")]
+def run_sql(warehouse: Warehouse, statement: str) -> DataFrame:
+    """Run Spark SQL on a warehouse's source tables, marts and views.
+
+    Only the relations that the statement mentions are opened.
+    """
+    book = warehouse.sportsbook()
+    for name in set(re.findall(r"\w+", statement.lower())):
+        if name in VIEWS:
+            VIEWS[name].build(book).createOrReplaceTempView(name)
+        elif name in (*TABLES, *MARTS) and warehouse.table(name).exists():
+            warehouse.table(name).read().createOrReplaceTempView(name)
+    return warehouse.spark.sql(statement)
 
 
 def control_totals(relations: dict[str, DataFrame]) -> DataFrame:
     """The rows of each named view or mart, and the sum of its control column."""
-    return union_all(
-        rows.agg(F.lit(name).alias("relation_name"), *_control_figures(name))
-        for name, rows in relations.items()
-    )
+
+    def totals(name: str, rows: DataFrame) -> DataFrame:
+        total = F.sum(VIEWS[MARTS.get(name, name)].control_column)
+        return rows.agg(
+            F.lit(name).alias("relation_name"),
+            F.count("*").alias("row_count"),
+            F.zeroifnull(total).cast(MONEY_TOTAL).alias("control_total"),
+        )
+
+    return union_all(totals(name, rows) for name, rows in relations.items())
 
 
 def store_marts(
@@ -80,11 +97,10 @@ def refresh_marts(book: Sportsbook, warehouse: Warehouse) -> DataFrame:
 
     def refresh(mart: str) -> DataFrame:
         view = MARTS[mart]
-        written = Observation()
-        stored = warehouse.store(mart, views[view].observe(written, *_control_figures(view)))
-        mart_totals = control_totals({mart: stored})
-        view_totals = (view, written.get["row_count"], written.get["control_total"])
-        return small_table(book.spark, [view_totals], mart_totals.schema.toDDL()).union(mart_totals)
+        with cached(views[view]) as rows:
+            view_totals = control_totals({view: rows}).collect()
+            mart_totals = control_totals({mart: warehouse.store(mart, rows)})
+        return small_table(book.spark, view_totals, mart_totals.schema.toDDL()).union(mart_totals)
 
     refreshed = run_each(book.spark, refresh, MARTS)
     unstored = {name: rows for name, rows in views.items() if name not in MARTS.values()}

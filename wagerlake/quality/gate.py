@@ -55,13 +55,13 @@ def user_faults() -> dict[str, Column]:
     return {"no_null_user_ids": F.isnull("user_id"), "no_orphan_bets": F.isnull("has_account")}
 
 
-def value_faults(as_of: datetime) -> dict[str, Column]:
+def value_faults(now: Column) -> dict[str, Column]:
     """By check, whether a bet fails it on its own values. Null means that it passes."""
     has_payout = F.zeroifnull("actual_payout") > 0
     status = F.col("status")
     return {
         "no_negative_stakes": F.col("stake") <= 0,
-        "no_future_settled_dates": F.col("settled_ts") > instant(as_of),
+        "no_future_settled_dates": F.col("settled_ts") > now,
         "stake_vs_payout_consistency": status == F.when(has_payout, "lost").otherwise("won"),
     }
 
@@ -73,7 +73,7 @@ def _counted(rows: DataFrame, counts: Mapping[str, Column]) -> DataFrame:
 
 def _bet_violations(book: Sportsbook, as_of: datetime) -> DataFrame:
     """Five checks in one pass. Bets are counted per user first, so the join is one to one."""
-    own_faults = value_faults(as_of)
+    own_faults = value_faults(instant(as_of))
     per_user = book.bets.groupBy("user_id").agg(
         F.count("*").alias("bets"),
         *(F.count_if(fault).alias(name) for name, fault in own_faults.items()),
@@ -164,7 +164,8 @@ def with_failed_checks(book: Sportsbook, as_of: datetime) -> DataFrame:
     All rows of a repeated bet id fail, since nothing tells which of them is right.
     """
     repeated = book.bets.groupBy("bet_id").agg(F.count("*").alias("copies")).where("copies > 1")
-    faults = user_faults() | value_faults(as_of) | {"no_duplicate_bets": F.col("copies") > 1}
+    faults = user_faults() | value_faults(instant(as_of))
+    faults["no_duplicate_bets"] = F.isnotnull("copies")
     failed = F.concat_ws(",", *(F.when(fault, name) for name, fault in faults.items()))
     flagged = lookup(
         with_account_flag(book, book.bets), materialise(repeated), "bet_id", "left", book.bets

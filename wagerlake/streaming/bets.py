@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wagerlake.functions.betting import is_settled
 from wagerlake.functions.money import cents, money_sum
-from wagerlake.functions.periods import day_of
+from wagerlake.functions.periods import day_of, instant
 from wagerlake.operators.joins import lookup, union_all
 from wagerlake.operators.players import current_bets
 from wagerlake.operators.revenue import daily_totals, of_known_players, settlements
@@ -60,13 +60,18 @@ def track_sport_volume(
     return runner.upsert("live_sport_volume", windows, key=["window_start", "sport"])
 
 
-def track_quality(runner: Runner, bets: DataFrame, book: Sportsbook, as_of: datetime) -> LiveTable:
+def track_quality(
+    runner: Runner, bets: DataFrame, book: Sportsbook, as_of: datetime | None = None
+) -> LiveTable:
     """Violations of the gate's bet checks per placement day.
 
+    A settlement lies in the future if it is after ``as_of``, by default its batch's time in UTC.
+
     Duplicates are a day's rows minus its distinct bet ids. A stream cannot count distinct values,
     so the first sighting of each id is passed to the aggregate as a row of its own.
     """
-    faults = user_faults() | value_faults(as_of)
+    now = instant(as_of) if as_of else F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())
+    faults = user_faults() | value_faults(now)
     dated = bets.withColumn("bet_date", day_of("placed_ts"))
     checked = with_account_flag(book, dated).select(
         "bet_date", *(faults[check].alias(column) for check, column in _FAULT_COLUMNS.items())
