@@ -173,6 +173,15 @@ def test_forecast_beats_the_flat_mean_without_seeing_its_weeks(large_book):
     assert_rows(blind.drop("actual_stakes"), result.drop("actual_stakes").collect())
 
 
+def test_forecast_follows_the_week_and_shrugs_off_a_spike(spark):
+    days = [datetime(2024, 1, 1) + timedelta(offset) for offset in range(70)]
+    bets = [{"placed_ts": day, "stake": 200 if day.weekday() >= 5 else 100} for day in days]
+    book = make_book(spark, users=[{}], bets=[*bets, {"placed_ts": days[12], "stake": 1_000_000}])
+    week = forecast.forecast_daily_stakes(book, date(2024, 3, 11), days=7).orderBy("forecast_date")
+    stakes = [row.forecast_stakes for row in week.collect()]
+    assert stakes == pytest.approx([100] * 5 + [200] * 2, rel=0.1)
+
+
 def test_forecast_actuals_and_baselines_equal_brute_force(spark, data_dir):
     start, stakes = date(2024, 6, 17), Counter()
     sql = "SELECT country_code, placed_ts::DATE, stake FROM bets JOIN users USING (user_id)"

@@ -17,6 +17,9 @@ BASELINE_DAYS = 28
 # A week's weight in a country's level halves with every this many weeks of age.
 HALF_LIFE_WEEKS = 3
 
+# Stakes beyond this multiple of a country's 90th-percentile day are a one-off, not a pattern.
+SPIKE_FACTOR = 2
+
 
 def _daily_stakes(book: Sportsbook, end: date) -> DataFrame:
     bets = book.placed_in(Period.before(end)).select(
@@ -29,9 +32,15 @@ def _daily_stakes(book: Sportsbook, end: date) -> DataFrame:
     )
 
 
+def _with_usual_stakes(history: DataFrame) -> DataFrame:
+    """Add ``usual_cents``: the day's stakes without whatever part of them is a spike."""
+    busy_day = F.percentile("stake_cents", 0.9).over(Window.partitionBy("country_code"))
+    return history.withColumn("usual_cents", F.least("stake_cents", SPIKE_FACTOR * busy_day))
+
+
 def _weekday_shares(history: DataFrame) -> DataFrame:
     """Each weekday's share of a week's stakes, pooled because all follow the same fixtures."""
-    staked = F.greatest(F.sum("stake_cents"), F.lit(0))
+    staked = F.greatest(F.sum("usual_cents"), F.lit(0))
     weekdays = history.groupBy(F.weekday("day").alias("weekday")).agg(staked.alias("staked"))
     # The window sees seven rows.
     week = F.sum("staked").over(Window.partitionBy())
@@ -43,7 +52,7 @@ def _country_levels(history: DataFrame, start: date) -> DataFrame:
     days_ago = F.datediff(F.lit(start), "day")
     weeks_ago = F.floor((days_ago - 1) / 7)
     decay = 0.5 ** (1 / HALF_LIFE_WEEKS)
-    stakes = F.col("stake_cents") / 100
+    stakes = F.col("usual_cents") / 100
     total_weight = (1 - decay ** (F.max(weeks_ago) + 1)) / (1 - decay)
     recent_cents = F.sum(F.when(days_ago <= BASELINE_DAYS, F.col("stake_cents")).otherwise(0))
     return history.groupBy("country_code").agg(
@@ -60,7 +69,7 @@ def forecast_daily_stakes(book: Sportsbook, start: date, days: int = HORIZON_DAY
     """
     end = start + timedelta(days=days)
     daily = materialise(_daily_stakes(book, end))
-    history = daily.where(F.col("day") < start)
+    history = _with_usual_stakes(daily.where(F.col("day") < start))
     forecast = F.greatest(F.expr("weekly_level * share"), F.lit(0.0))
     return (
         _country_levels(history, start)
