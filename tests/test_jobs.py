@@ -12,6 +12,7 @@ from wagerlake.plans import incremental, marts, weekly
 from wagerlake.plans.daily import run_daily
 from wagerlake.plans.load import load_export
 from wagerlake.quality.gate import QualityGateError
+from wagerlake.sources.schema import BET_FEED, BETS, WALLET_TRANSACTIONS
 from wagerlake.sources.sportsbook import read_table
 from wagerlake.streaming.launch import STREAMS
 
@@ -152,7 +153,7 @@ def test_the_command_line_runs_each_job(spark, export, warehouse, capsys):
 @pytest.mark.parametrize("name", STREAMS)
 def test_the_command_line_catches_a_stream_up(spark, odd_dir, warehouse, tmp_path, capsys, name):
     load_export(warehouse, odd_dir)
-    for spec in STREAMS[name].inputs:
+    for spec in (BETS, BET_FEED, WALLET_TRANSACTIONS):
         read_table(spark, odd_dir, spec).write.parquet(f"{tmp_path}/{spec.name}")
     folders = ["--landing", str(tmp_path), "--warehouse", warehouse.path]
     assert cli.main(["stream", name, *folders]) == 0

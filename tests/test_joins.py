@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows
-from wagerlake.operators.id_sets import surplus_rows, without_ids_of
-from wagerlake.operators.joins import colocate, fits_broadcast, hot_keys, lookup
+from wagerlake.core.id_sets import surplus_rows, without_ids_of
+from wagerlake.core.joins import colocate, fits_broadcast, hot_keys, lookup
 
 ROWS = 30_000
 

@@ -7,7 +7,7 @@ import pytest
 
 from tests.builders import make_book, write_tables
 from tests.support import assert_matches_sql, assert_rows
-from wagerlake.operators.components import component_roots
+from wagerlake.core.components import component_roots
 from wagerlake.operators.linked_accounts import linked_account_groups
 from wagerlake.queries import players, sql_definitions
 

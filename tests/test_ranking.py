@@ -5,7 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows
-from wagerlake.operators.ranking import exact_medians, with_position, with_tiles, with_weight_below
+from wagerlake.core.ranking import exact_medians, with_position, with_tiles, with_weight_below
 
 
 @pytest.fixture(autouse=True)

@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows
+from wagerlake.core.scratch import scratch_folder
 from wagerlake.sources import warehouse as warehouse_module
-from wagerlake.sources.scratch import scratch_folder
 
 
 @pytest.fixture

@@ -6,8 +6,8 @@ The number of passes grows with the logarithm of a component's size, not with it
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wagerlake.operators.joins import lookup
-from wagerlake.sources.scratch import materialise
+from wagerlake.core.joins import lookup
+from wagerlake.core.scratch import materialise
 
 
 def _large_stars(edges: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wagerlake.sources.scratch import materialise
+from wagerlake.core.scratch import materialise
 
 # Values within about 0.1% of each other share a band, so twelve digits span 28,000 bands.
 _BANDS_PER_LOG_UNIT = 1024

@@ -7,7 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wagerlake.sources.files import locate
+from wagerlake.core.files import locate
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wagerlake.core.scratch import materialise
 from wagerlake.experiments.metrics import ARMS, METRICS, primary_observations
 from wagerlake.experiments.nonparametric import bootstrap_median_ci, mann_whitney
 from wagerlake.experiments.parametric import (
@@ -13,7 +14,6 @@ from wagerlake.experiments.parametric import (
     with_mean_test,
 )
 from wagerlake.functions.rounding import rounded
-from wagerlake.sources.scratch import materialise
 from wagerlake.sources.sportsbook import Sportsbook
 
 # The tests that can be asked for, and their names in reports.

@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wagerlake.core.joins import lookup, union_all
 from wagerlake.experiments.metrics import ARMS, arm_exposures, observations, while_exposed
 from wagerlake.experiments.parametric import pooled_z, proportion_test
 from wagerlake.functions.betting import is_completed_deposit
 from wagerlake.functions.money import cents
 from wagerlake.functions.periods import day_of
-from wagerlake.operators.joins import lookup, union_all
 from wagerlake.sources.sportsbook import Sportsbook
 
 # Stakes in this many days before assignment predict a player's stakes afterwards.

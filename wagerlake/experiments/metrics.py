@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wagerlake.core.joins import lookup
 from wagerlake.functions.betting import ggr_cents, is_accumulator, is_completed_deposit
 from wagerlake.functions.money import money_sum
-from wagerlake.operators.joins import lookup
 from wagerlake.sources.sportsbook import Sportsbook
 
 ARMS = ("control", "treatment")

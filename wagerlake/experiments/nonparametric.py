@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wagerlake.core.ranking import with_position, with_weight_below
 from wagerlake.experiments.metrics import ARMS
 from wagerlake.experiments.parametric import ALPHA, HAS_BOTH_ARMS, TEST_KEY, in_arms
 from wagerlake.functions.distributions import normal_p_value
-from wagerlake.operators.ranking import with_position, with_weight_below
 
 # Without ties, the p-value is exact if the smaller arm has at most this many users.
 EXACT_ARM_LIMIT = 8

@@ -8,9 +8,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wagerlake.core.literals import small_table
+from wagerlake.core.scratch import materialise
 from wagerlake.operators.segments import rfm_values
-from wagerlake.sources.literals import small_table
-from wagerlake.sources.scratch import materialise
 from wagerlake.sources.sportsbook import Sportsbook
 from wagerlake.sources.warehouse import StoredTable, Warehouse
 

@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wagerlake.core.joins import union_all
 from wagerlake.functions.betting import is_completed_deposit
 from wagerlake.functions.money import as_money, cents
 from wagerlake.functions.periods import day_of, month_of
-from wagerlake.operators.joins import union_all
 from wagerlake.sources.sportsbook import Sportsbook
 
 # Each feature as an expression over a month's row. ``days`` has bit d set if the player bet d

@@ -5,10 +5,10 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wagerlake.core.joins import lookup
+from wagerlake.core.scratch import materialise
 from wagerlake.functions.money import as_money, cents
 from wagerlake.functions.periods import Period, day_of
-from wagerlake.operators.joins import lookup
-from wagerlake.sources.scratch import materialise
 from wagerlake.sources.sportsbook import Sportsbook
 
 HORIZON_DAYS = 14

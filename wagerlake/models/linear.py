@@ -1,14 +1,14 @@
 """Linear models that are fitted by MLlib, stored as a table of weights and scored in SQL."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wagerlake.sources.literals import small_table
+from wagerlake.core.literals import small_table
 from wagerlake.sources.warehouse import StoredTable
 
 INTERCEPT = "intercept"
@@ -24,7 +24,7 @@ _PENALTY = 1e-3
 _WEIGHT_PLACES = 6
 
 
-def _fit(examples: DataFrame, features: Sequence[str], label: Column, family: str) -> Weights:
+def _fit(examples: DataFrame, features: Collection[str], label: Column, family: str) -> Weights:
     labelled = examples.select(*features, label.cast("double").alias("label"))
     count, low, high = labelled.agg(F.count("*"), F.min("label"), F.max("label")).first()
     if low == high:
@@ -38,12 +38,12 @@ def _fit(examples: DataFrame, features: Sequence[str], label: Column, family: st
     return {name: round(float(weight), _WEIGHT_PLACES) for name, weight in weights.items()}
 
 
-def fit_least_squares(examples: DataFrame, features: Sequence[str], label: Column) -> Weights:
+def fit_least_squares(examples: DataFrame, features: Collection[str], label: Column) -> Weights:
     """Weights whose ``linear_score`` estimates the label. A constant label gives that constant."""
     return _fit(examples, features, label, "gaussian")
 
 
-def fit_logistic(examples: DataFrame, features: Sequence[str], label: Column) -> Weights:
+def fit_logistic(examples: DataFrame, features: Collection[str], label: Column) -> Weights:
     """Weights whose ``probability`` estimates the label. One class alone gives a smoothed rate."""
     return _fit(examples, features, label, "binomial")
 

@@ -10,11 +10,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wagerlake.core.ranking import with_weight_below
+from wagerlake.core.scratch import materialise
 from wagerlake.functions.periods import month_start
 from wagerlake.models import linear
 from wagerlake.models.features import FEATURES, player_months
-from wagerlake.operators.ranking import with_weight_below
-from wagerlake.sources.scratch import materialise
 from wagerlake.sources.sportsbook import Sportsbook
 from wagerlake.sources.warehouse import Warehouse
 
@@ -67,14 +67,54 @@ def _churn_quality(players: DataFrame) -> DataFrame:
     )
 
 
+def _stakes_quality(players: DataFrame) -> DataFrame:
+    stacked = _by_predictor(
+        players,
+        F.log1p("next_stakes"),
+        model=F.log1p("predicted_stakes"),
+        same_again=F.log1p("stakes"),
+    )
+    error = F.avg(F.expr("pow(predicted - actual, 2)"))
+    return stacked.groupBy("predictor").agg(error.alias("mean_squared_log_error"))
+
+
+def train_churn(history: DataFrame, model: StoredTable) -> None:
+    """Fit and store a logistic regression on ``player_months`` whose outcomes are known."""
+    linear.save_models(model, {"churn": linear.fit_logistic(history, FEATURES, F.col("churned"))})
+
+
+def score_churn(players: DataFrame, model: StoredTable) -> DataFrame:
+    """Add the stored model's ``churn_probability`` to any ``player_months``."""
+    weights = linear.load_models(model)["churn"]
+    return players.withColumn("churn_probability", linear.probability(weights))
+
+
+def train_stakes(history: DataFrame, model: StoredTable) -> None:
+    """Fit and store two regressions: the chance of staying, and the log stakes of those who do."""
+    stayed = ~F.col("churned")
+    stays = linear.fit_logistic(history, FEATURES, stayed)
+    amount = linear.fit_least_squares(history.where(stayed), FEATURES, F.log1p("next_stakes"))
+    linear.save_models(model, {"stays": stays, "amount": amount})
+
+
+def score_stakes(players: DataFrame, model: StoredTable) -> DataFrame:
+    """Add the stored model's ``predicted_stakes`` to any ``player_months``.
+
+    The two regressions multiply to the expected log stakes. The prediction is thus a typical
+    amount, good for ranking players; summed over players it is less than the expected total.
+    """
+    weights = linear.load_models(model)
+    amount = F.greatest(linear.linear_score(weights["amount"]), F.lit(0.0))
+    log_stakes = linear.probability(weights["stays"]) * amount
+    return players.withColumn("predicted_stakes", F.expm1(log_stakes))
+
+
 def predict_churn(book: Sportsbook, warehouse: Warehouse, month: date) -> Predictions:
-    """Each player's chance of placing no bet next month, by logistic regression."""
+    """Each player's chance of placing no bet next month."""
     history, present = _history_and_present(book, month)
-    table = warehouse.table("churn_model")
-    linear.save_models(table, {"churn": linear.fit_logistic(history, FEATURES, F.col("churned"))})
-
-    churn = linear.load_models(table)["churn"]
-    players = present.withColumn("churn_probability", linear.probability(churn))
+    model = warehouse.table("churn_model")
+    train_churn(history, model)
+    players = score_churn(present, model)
     return Predictions(
         players.select("user_id", "churned", "churn_probability"),
         warehouse.store("churn_model_quality", _churn_quality(players)),
@@ -82,36 +122,12 @@ def predict_churn(book: Sportsbook, warehouse: Warehouse, month: date) -> Predic
 
 
 def predict_stakes(book: Sportsbook, warehouse: Warehouse, month: date) -> Predictions:
-    """Each player's stakes next month.
-
-    Many stake nothing, so there are two models: the chance of staying, and the log stakes of those
-    who stay. Their product is the expected log stakes. The prediction is thus a typical amount,
-    good for ranking players; summed over players it is less than the expected total.
-    """
+    """Each player's stakes next month."""
     history, present = _history_and_present(book, month)
-    log_stakes = F.log1p("next_stakes")
-    table = warehouse.table("stakes_model")
-    linear.save_models(
-        table,
-        {
-            "stays": linear.fit_logistic(history, FEATURES, ~F.col("churned")),
-            "amount": linear.fit_least_squares(history.where("NOT churned"), FEATURES, log_stakes),
-        },
-    )
-
-    models = linear.load_models(table)
-    amount = F.greatest(linear.linear_score(models["amount"]), F.lit(0.0))
-    players = present.withColumn(
-        "predicted_stakes", F.expm1(linear.probability(models["stays"]) * amount)
-    )
-    quality = (
-        _by_predictor(
-            players, log_stakes, model=F.log1p("predicted_stakes"), same_again=F.log1p("stakes")
-        )
-        .groupBy("predictor")
-        .agg(F.avg(F.expr("pow(predicted - actual, 2)")).alias("mean_squared_log_error"))
-    )
+    model = warehouse.table("stakes_model")
+    train_stakes(history, model)
+    players = score_stakes(present, model)
     return Predictions(
         players.select("user_id", "stakes", "next_stakes", "predicted_stakes"),
-        warehouse.store("stakes_model_quality", quality),
+        warehouse.store("stakes_model_quality", _stakes_quality(players)),
     )

@@ -5,9 +5,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wagerlake.core.joins import lookup
 from wagerlake.functions.betting import MAX_ODDS, MIN_ODDS
 from wagerlake.models.newton import Product, minimise
-from wagerlake.operators.joins import lookup
 from wagerlake.sources.sportsbook import Sportsbook
 
 _FIT_SCHEMA = "market_type string, selections bigint, wins bigint, intercept double, slope double"

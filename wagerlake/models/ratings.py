@@ -10,9 +10,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wagerlake.core.joins import lookup
+from wagerlake.core.scratch import materialise
 from wagerlake.models.newton import Product, minimise
-from wagerlake.operators.joins import lookup
-from wagerlake.sources.scratch import materialise
 from wagerlake.sources.sportsbook import Sportsbook
 
 # A competition with up to this many distinct pairings of teams is fitted inside one task.

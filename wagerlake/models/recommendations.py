@@ -11,10 +11,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wagerlake.core.joins import lookup
+from wagerlake.core.scratch import materialise
 from wagerlake.functions.periods import Period
-from wagerlake.operators.joins import lookup
 from wagerlake.operators.legs import competition_plays
-from wagerlake.sources.scratch import materialise
 from wagerlake.sources.sportsbook import Sportsbook
 from wagerlake.sources.warehouse import Warehouse
 

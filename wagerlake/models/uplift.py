@@ -14,14 +14,14 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wagerlake.core.joins import lookup, union_all
+from wagerlake.core.scratch import materialise
 from wagerlake.experiments.effects import before_exposure
 from wagerlake.experiments.metrics import ARMS, arm_exposures, primary_observations
 from wagerlake.experiments.parametric import welch_test
 from wagerlake.functions.betting import is_accumulator, is_completed_deposit
 from wagerlake.functions.money import cents
 from wagerlake.functions.periods import instant
-from wagerlake.operators.joins import lookup, union_all
-from wagerlake.sources.scratch import materialise
 from wagerlake.sources.sportsbook import Sportsbook
 from wagerlake.sources.warehouse import Warehouse
 

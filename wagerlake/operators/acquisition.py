@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wagerlake.core.joins import lookup
+from wagerlake.core.ranking import exact_medians
+from wagerlake.core.scratch import materialise
 from wagerlake.functions.betting import is_completed_deposit
 from wagerlake.functions.periods import ALL_TIME, Period, day_of, month_label, month_of
-from wagerlake.operators.joins import lookup
-from wagerlake.operators.ranking import exact_medians
-from wagerlake.sources.scratch import materialise
 from wagerlake.sources.sportsbook import Sportsbook
 
 

@@ -8,9 +8,9 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wagerlake.core.joins import union_all
 from wagerlake.functions.money import cents, money_sum
 from wagerlake.functions.periods import ALL_TIME, Period, day_of, month_label, month_of
-from wagerlake.operators.joins import union_all
 from wagerlake.sources.sportsbook import Sportsbook
 
 # Trailing windows, in days, by the name of their count.

@@ -6,16 +6,16 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wagerlake.core.joins import union_all
+from wagerlake.core.literals import small_table
+from wagerlake.core.scratch import materialise
 from wagerlake.functions.money import as_money
 from wagerlake.functions.periods import Period, month_of
 from wagerlake.functions.rounding import rounded_percent, rounded_ratio
 from wagerlake.operators.acquisition import registrations
 from wagerlake.operators.engagement import active_days, daily_active_players
-from wagerlake.operators.joins import union_all
 from wagerlake.operators.retention import RETENTION_DAYS, cohorts_of
 from wagerlake.operators.revenue import of_known_players, settlements
-from wagerlake.sources.literals import small_table
-from wagerlake.sources.scratch import materialise
 from wagerlake.sources.sportsbook import Sportsbook
 
 # A scorecard covers its run date and this many days before it.

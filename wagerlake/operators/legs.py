@@ -8,9 +8,9 @@ whose parent is missing drops out of the chain.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wagerlake.core.joins import colocate, fits_broadcast, lookup
 from wagerlake.functions.betting import ggr_cents
 from wagerlake.functions.money import cents
-from wagerlake.operators.joins import colocate, fits_broadcast, lookup
 from wagerlake.sources.sportsbook import Sportsbook
 
 # The additive columns of ``selection_totals``.

@@ -19,12 +19,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wagerlake.core.components import component_roots
+from wagerlake.core.joins import colocate, lookup
+from wagerlake.core.ranking import with_position, with_weight_below
+from wagerlake.core.scratch import materialise
 from wagerlake.functions.money import cents
 from wagerlake.functions.periods import slot_of
-from wagerlake.operators.components import component_roots
-from wagerlake.operators.joins import colocate, lookup
-from wagerlake.operators.ranking import with_position, with_weight_below
-from wagerlake.sources.scratch import materialise
 from wagerlake.sources.sportsbook import Sportsbook
 
 MIN_SHARED_SELECTIONS = 3

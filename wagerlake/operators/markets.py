@@ -3,6 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wagerlake.core.id_sets import without_ids_of
+from wagerlake.core.joins import lookup
+from wagerlake.core.ranking import with_weight_below
+from wagerlake.core.scratch import materialise
 from wagerlake.functions.betting import (
     MAX_ODDS,
     MIN_ODDS,
@@ -14,11 +18,7 @@ from wagerlake.functions.money import cents, money_sum
 from wagerlake.functions.periods import ALL_TIME, Period
 from wagerlake.functions.rounding import rounded, rounded_percent
 from wagerlake.operators import legs
-from wagerlake.operators.id_sets import without_ids_of
-from wagerlake.operators.joins import lookup
-from wagerlake.operators.ranking import with_weight_below
 from wagerlake.operators.sports import allocated_ggr
-from wagerlake.sources.scratch import materialise
 from wagerlake.sources.sportsbook import Sportsbook
 
 # Odds brackets: each label and the odds at which the next bracket starts.

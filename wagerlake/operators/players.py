@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wagerlake.core.joins import colocate, lookup
 from wagerlake.functions.betting import BET_PRECEDENCE, ggr_cents, payout_cents
 from wagerlake.functions.money import as_money, cents
 from wagerlake.functions.periods import day_of
 from wagerlake.operators import legs
-from wagerlake.operators.joins import colocate, lookup
 from wagerlake.sources.sportsbook import Sportsbook
 
 

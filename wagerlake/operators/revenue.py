@@ -10,13 +10,13 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wagerlake.core.joins import lookup
+from wagerlake.core.ranking import tile_of_position, with_position
 from wagerlake.functions.betting import is_settled, payout_cents
 from wagerlake.functions.money import MONEY_TOTAL, as_money, cents, money_sum
 from wagerlake.functions.periods import ALL_TIME, Period, day_of, month_label, month_of, month_start
 from wagerlake.functions.rounding import rounded_percent, rounded_ratio
 from wagerlake.operators.engagement import monthly_active_players
-from wagerlake.operators.joins import lookup
-from wagerlake.operators.ranking import tile_of_position, with_position
 from wagerlake.sources.sportsbook import Sportsbook
 
 

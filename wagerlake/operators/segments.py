@@ -12,11 +12,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wagerlake.core.joins import union_all
+from wagerlake.core.ranking import with_tiles
 from wagerlake.functions.money import MONEY_TOTAL, cents, money_sum
 from wagerlake.functions.periods import Period
 from wagerlake.functions.rounding import rounded_percent, rounded_ratio
-from wagerlake.operators.joins import union_all
-from wagerlake.operators.ranking import with_tiles
 from wagerlake.sources.sportsbook import Sportsbook
 
 QUINTILES = 5

@@ -10,12 +10,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wagerlake.core.scratch import materialise
 from wagerlake.functions.money import as_money, cents
 from wagerlake.functions.periods import ALL_TIME, Period, day_of, month_label, month_of
 from wagerlake.operators.legs import competition_plays
 from wagerlake.operators.segments import QUINTILES, rfm_measures, rfm_values
 from wagerlake.sources.schema import MONEY
-from wagerlake.sources.scratch import materialise
 from wagerlake.sources.sportsbook import Sportsbook
 
 # 2^13 hashes take 64 kB and give a standard error of 1.1%.

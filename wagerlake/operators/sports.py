@@ -11,12 +11,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wagerlake.core.joins import lookup
 from wagerlake.functions.betting import is_settled
 from wagerlake.functions.money import as_money, cents, money_sum
 from wagerlake.functions.periods import ALL_TIME, Period, day_of, month_label, month_of
 from wagerlake.functions.rounding import rounded_percent, rounded_ratio
 from wagerlake.operators import legs
-from wagerlake.operators.joins import lookup
 from wagerlake.operators.revenue import settlements
 from wagerlake.sources.schema import MONEY
 from wagerlake.sources.sportsbook import Sportsbook

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wagerlake.core.concurrency import run_each
+from wagerlake.core.scratch import cached, materialise
 from wagerlake.functions.betting import BET_PRECEDENCE
 from wagerlake.functions.money import MONEY_TOTAL, cents, money_sum
 from wagerlake.operators.players import current_bets
-from wagerlake.plans.concurrency import run_each
 from wagerlake.sources.bet_feed import (
     ACCEPTED,
     REJECTED,
@@ -16,7 +17,6 @@ from wagerlake.sources.bet_feed import (
     rejected_lines,
 )
 from wagerlake.sources.schema import BETS
-from wagerlake.sources.scratch import cached, materialise
 from wagerlake.sources.warehouse import StoredTable, Warehouse
 
 FEED_BETS = "feed_bets"

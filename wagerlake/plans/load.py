@@ -5,11 +5,11 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wagerlake.core.concurrency import run_each
+from wagerlake.core.literals import small_table
 from wagerlake.functions.periods import month_of
-from wagerlake.plans.concurrency import run_each
 from wagerlake.quality.volumes import content_totals
 from wagerlake.sources.exports import find_export, read_export
-from wagerlake.sources.literals import small_table
 from wagerlake.sources.schema import TABLES
 from wagerlake.sources.warehouse import Warehouse
 

@@ -7,16 +7,16 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wagerlake.core.concurrency import run_each
+from wagerlake.core.joins import union_all
+from wagerlake.core.literals import small_table
+from wagerlake.core.scratch import cached
 from wagerlake.functions.money import MONEY_TOTAL
 from wagerlake.operators.acquisition import acquisition_funnel
 from wagerlake.operators.engagement import player_activity
-from wagerlake.operators.joins import union_all
 from wagerlake.operators.revenue import daily_ggr, settled_bets
 from wagerlake.operators.segments import rfm_scores
-from wagerlake.plans.concurrency import run_each
-from wagerlake.sources.literals import small_table
 from wagerlake.sources.schema import TABLES
-from wagerlake.sources.scratch import cached
 from wagerlake.sources.sportsbook import Sportsbook
 from wagerlake.sources.warehouse import Warehouse
 

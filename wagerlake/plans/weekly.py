@@ -6,14 +6,14 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wagerlake.core.concurrency import run_each
+from wagerlake.core.joins import union_all
 from wagerlake.functions.money import MONEY_TOTAL
 from wagerlake.functions.periods import Period
 from wagerlake.functions.rounding import rounded_ratio
-from wagerlake.operators.joins import union_all
 from wagerlake.operators.retention import retention_cohorts
 from wagerlake.operators.revenue import daily_ggr, monthly_arpu
 from wagerlake.operators.segments import spend_by_segment
-from wagerlake.plans.concurrency import run_each
 from wagerlake.sources.sportsbook import Sportsbook
 from wagerlake.sources.warehouse import Warehouse
 

@@ -5,8 +5,8 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wagerlake.operators.id_sets import surplus_rows
-from wagerlake.operators.joins import union_all
+from wagerlake.core.id_sets import surplus_rows
+from wagerlake.core.joins import union_all
 from wagerlake.sources.schema import TABLES, TableSpec
 from wagerlake.sources.sportsbook import Sportsbook
 

@@ -7,11 +7,11 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wagerlake.core.id_sets import surplus_rows
+from wagerlake.core.joins import lookup, union_all
+from wagerlake.core.scratch import materialise
 from wagerlake.functions.betting import MAX_ODDS, MIN_ODDS
 from wagerlake.functions.periods import instant
-from wagerlake.operators.id_sets import surplus_rows
-from wagerlake.operators.joins import lookup, union_all
-from wagerlake.sources.scratch import materialise
 from wagerlake.sources.sportsbook import Sportsbook
 
 log = logging.getLogger(__name__)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wagerlake.operators.joins import colocate
+from wagerlake.core.joins import colocate
 from wagerlake.operators.legs import legs_by_bet
 from wagerlake.sources.schema import SELECTIONS
 from wagerlake.sources.sportsbook import Sportsbook

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wagerlake.operators.joins import union_all
+from wagerlake.core.joins import union_all
 
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wagerlake.operators.joins import union_all
+from wagerlake.core.joins import union_all
 from wagerlake.plans import feed, marts, weekly
 from wagerlake.queries.dates import H1_2024, ReportDates
 from wagerlake.sources.bet_feed import ACCEPTED, REJECTED, SKIPPED, is_skipped

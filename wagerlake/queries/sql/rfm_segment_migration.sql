@@ -1,3 +1,4 @@
+-- The CASE lists the marketing segments; a player belongs to the first whose rule holds.
 WITH scores AS (
     SELECT user_id, quarter(placed_ts) AS q,
            6 - ntile(5) OVER (PARTITION BY q ORDER BY max(placed_ts)::DATE DESC, user_id) AS r,
@@ -10,8 +11,10 @@ WITH scores AS (
     SELECT user_id, q,
            CASE WHEN r + f + m >= 13 THEN 'Champions'
                 WHEN r + f + m >= 10 THEN 'Loyal Players'
-                WHEN r >= 4 THEN if(f >= 3, 'Potential Loyalists', 'New Players')
-                WHEN r <= 2 AND f != 3 THEN if(f >= 4, 'At Risk', 'Churned')
+                WHEN r >= 4 AND f >= 3 THEN 'Potential Loyalists'
+                WHEN r >= 4 THEN 'New Players'
+                WHEN r <= 2 AND f >= 4 THEN 'At Risk'
+                WHEN r <= 2 AND f <= 2 THEN 'Churned'
                 ELSE 'Occasional' END AS segment
     FROM scores
 )

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wagerlake.operators.ranking import with_weight_below
-from wagerlake.sources import files
+from wagerlake.core import files
+from wagerlake.core.ranking import with_weight_below
 
 MAX_BYTES_PER_TASK = 256 << 20
 

@@ -9,7 +9,7 @@ import hashlib
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wagerlake.sources import files
+from wagerlake.core import files
 from wagerlake.sources.csv_files import read_csv
 from wagerlake.sources.schema import TABLES, TEXT, TableSpec
 

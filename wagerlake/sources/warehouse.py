@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wagerlake.sources import files
+from wagerlake.core import files
+from wagerlake.core.scratch import scratch_folder
 from wagerlake.sources.schema import TABLES
-from wagerlake.sources.scratch import scratch_folder
 from wagerlake.sources.sportsbook import Sportsbook
 
 # After every this many upserts, a table is compacted if they have come to outweigh the rest of it.

@@ -5,10 +5,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wagerlake.core.joins import lookup, union_all
 from wagerlake.functions.betting import is_settled
 from wagerlake.functions.money import cents, money_sum
 from wagerlake.functions.periods import day_of, instant
-from wagerlake.operators.joins import lookup, union_all
 from wagerlake.operators.players import current_bets
 from wagerlake.operators.revenue import daily_totals, of_known_players, settlements
 from wagerlake.quality.gate import user_faults, value_faults, with_account_flag

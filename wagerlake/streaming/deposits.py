@@ -8,10 +8,10 @@ both streams go into one stored timeline, and each batch recounts the half hours
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wagerlake.core.joins import union_all
+from wagerlake.core.scratch import cached
 from wagerlake.functions.betting import is_completed_deposit
 from wagerlake.functions.periods import slot_of
-from wagerlake.operators.joins import union_all
-from wagerlake.sources.scratch import cached
 from wagerlake.streaming.runner import LiveTable, Runner
 
 PLAY_WINDOW_MINUTES = 30

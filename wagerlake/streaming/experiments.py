@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wagerlake.core.joins import lookup
 from wagerlake.experiments.metrics import arm_exposures
 from wagerlake.functions.betting import ggr_cents, is_accumulator
-from wagerlake.operators.joins import lookup
 from wagerlake.sources.sportsbook import Sportsbook
 from wagerlake.streaming.runner import LiveTable, Runner
 

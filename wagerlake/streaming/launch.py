@@ -1,44 +1,52 @@
 """Starting a streaming job by name, on a landing folder and a warehouse's loaded tables."""
 
-from collections.abc import Callable
-from typing import NamedTuple
+from pyspark.sql import DataFrame
 
+from wagerlake.core.scratch import materialise
 from wagerlake.operators.legs import sports_of_bets
 from wagerlake.sources.schema import BET_FEED, BETS, WALLET_TRANSACTIONS, TableSpec
-from wagerlake.sources.scratch import materialise
-from wagerlake.sources.sportsbook import Sportsbook
 from wagerlake.streaming import bets, deposits, experiments, feed, players
 from wagerlake.streaming.runner import LiveTable, Runner, read_landing
 
-
-class Stream(NamedTuple):
-    """A job, the tables that it reads as streams, and how to get its other arguments."""
-
-    job: Callable[..., LiveTable]
-    inputs: tuple[TableSpec, ...] = (BETS,)
-    static_arguments: Callable[[Sportsbook], tuple] = lambda book: ()
-
-
-STREAMS = {
-    "feed": Stream(feed.ingest_feed, (BET_FEED,)),
-    "bet-state": Stream(bets.track_bet_state),
-    "active-players": Stream(players.track_active_players),
-    "sessions": Stream(players.track_sessions),
-    "deposit-play": Stream(deposits.track_deposit_play, (WALLET_TRANSACTIONS, BETS)),
-    "daily-ggr": Stream(bets.track_daily_ggr, static_arguments=lambda book: (book,)),
-    "quality": Stream(bets.track_quality, static_arguments=lambda book: (book,)),
-    "experiments": Stream(
-        experiments.track_experiment_metrics, static_arguments=lambda book: (book,)
-    ),
-    "sport-volume": Stream(
-        bets.track_sport_volume,
-        static_arguments=lambda book: (book, materialise(sports_of_bets(book))),
-    ),
-}
+STREAMS = (
+    "feed",
+    "daily-ggr",
+    "bet-state",
+    "quality",
+    "sport-volume",
+    "active-players",
+    "sessions",
+    "deposit-play",
+    "experiments",
+)
 
 
 def start_stream(name: str, runner: Runner, landing_dir: str) -> LiveTable:
     """Start one of ``STREAMS`` on the Parquet files that land in ``<landing_dir>/<table>``."""
-    stream, spark = STREAMS[name], runner.warehouse.spark
-    inputs = (read_landing(spark, f"{landing_dir}/{spec.name}", spec) for spec in stream.inputs)
-    return stream.job(runner, *inputs, *stream.static_arguments(runner.warehouse.sportsbook()))
+    book = runner.warehouse.sportsbook()
+
+    def arriving(spec: TableSpec) -> DataFrame:
+        return read_landing(book.spark, f"{landing_dir}/{spec.name}", spec)
+
+    match name:
+        case "feed":
+            return feed.ingest_feed(runner, arriving(BET_FEED))
+        case "daily-ggr":
+            return bets.track_daily_ggr(runner, arriving(BETS), book)
+        case "bet-state":
+            return bets.track_bet_state(runner, arriving(BETS))
+        case "quality":
+            return bets.track_quality(runner, arriving(BETS), book)
+        case "sport-volume":
+            sports = materialise(sports_of_bets(book))
+            return bets.track_sport_volume(runner, arriving(BETS), book, sports)
+        case "active-players":
+            return players.track_active_players(runner, arriving(BETS))
+        case "sessions":
+            return players.track_sessions(runner, arriving(BETS))
+        case "deposit-play":
+            payments = arriving(WALLET_TRANSACTIONS)
+            return deposits.track_deposit_play(runner, payments, arriving(BETS))
+        case "experiments":
+            return experiments.track_experiment_metrics(runner, arriving(BETS), book)
+    raise ValueError(f"Unknown stream {name!r}; choose from {', '.join(STREAMS)}")

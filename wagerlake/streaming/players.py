@@ -7,10 +7,10 @@ sessions. Streaming aggregates cannot retract, so each batch is merged with the
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wagerlake.core.joins import union_all
+from wagerlake.core.scratch import cached
 from wagerlake.functions.money import as_money, cents
 from wagerlake.functions.periods import day_of, slot_of
-from wagerlake.operators.joins import union_all
-from wagerlake.sources.scratch import cached
 from wagerlake.streaming.runner import LiveTable, Runner, first_sightings
 
 SESSION_GAP_MINUTES = 30

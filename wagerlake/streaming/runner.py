@@ -49,6 +49,8 @@ class Runner:
     """Where jobs keep their tables and checkpoints, and how often they look for new rows.
 
     Without an ``interval``, such as ``"1 minute"``, a job works off what has arrived and stops.
+    A job's checkpoint lies in the folder of the table it is named after, since the table's batch
+    tags mean nothing without it. To start a job over, give it a new warehouse.
     """
 
     warehouse: Warehouse
@@ -75,7 +77,7 @@ class Runner:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return (
             rows.writeStream.outputMode(mode)
-            .option("checkpointLocation", f"{self.warehouse.path}/checkpoints/{name}")
+            .option("checkpointLocation", f"{self.warehouse.table(name).path}/_checkpoint")
             .foreachBatch(lambda batch, number: handle(batch, f"batch-{number}"))
             .trigger(**trigger)
             .start()
