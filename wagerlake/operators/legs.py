@@ -33,7 +33,8 @@ def selections_of_competitions(book: Sportsbook, competitions: DataFrame) -> Dat
     matches = book.sport_events.selectExpr(
         "event_id", "competition_id", "coalesce(actual_start, scheduled_start) AS kick_off"
     )
-    return selections_of_matches(book, lookup(matches, competitions, "competition_id"))
+    selections = selections_of_matches(book, matches)
+    return lookup(selections, competitions, "competition_id", skew_of=book.sport_events)
 
 
 def selections_with_sport(book: Sportsbook, *columns: str) -> DataFrame:
