@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_rows
 from wagerlake.core.id_sets import surplus_rows, without_ids_of
-from wagerlake.core.joins import colocate, fits_broadcast, hot_keys, lookup
+from wagerlake.core.joins import colocate, fits_broadcast, hot_keys, lookup, may_have_large_groups
 
 ROWS = 30_000
 
@@ -39,6 +39,13 @@ def test_hot_keys_are_found_in_a_sample(without_broadcasts, facts):
     assert hot_keys(facts, "key") == (7, None)
 
 
+def test_a_group_can_be_large_without_being_hot(spark, without_broadcasts):
+    ids = spark.range(10_000_000)
+    clumped = ids.selectExpr("greatest(id, 4000) AS id")
+    assert not may_have_large_groups(ids, "id")
+    assert may_have_large_groups(clumped, "id") and hot_keys(clumped, "id") == ()
+
+
 def test_no_task_gets_a_hot_key_whole(without_broadcasts, settings, facts, dimension):
     settings({"spark.sql.adaptive.enabled": "false"})
     assert largest_share(facts.join(dimension, "key", "left")) > 1 / 3

@@ -32,20 +32,32 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 @lru_cache(maxsize=16)
-def hot_keys(rows: DataFrame, key: str) -> tuple:
-    """The values of ``key`` that would swamp a task, judged by a sample of that one column.
+def _large_groups(rows: DataFrame, key: str) -> dict[object, float]:
+    """The share of all rows of the most frequent keys that have about a thousand rows or more.
 
-    The answer only steers how rows are spread over tasks. No result depends on it.
+    They are found in a sample of that one column. This only steers how the work is laid out, and
+    no result depends on it.
     """
-    if fits_broadcast(rows):
-        return ()
     sample = rows.select(key).sample(_SAMPLE_FRACTION, seed=0)
-    counts = sample.rollup(key).agg(F.count("*").alias("rows"), F.grouping(key).alias("is_total"))
-    top = counts.orderBy(F.desc("is_total"), F.desc("rows")).take(MAX_HOT_KEYS + 1)
-    if not top:
-        return ()
-    threshold = max(_MIN_SAMPLED_ROWS, top[0]["rows"] / MAX_HOT_KEYS)
-    return tuple(row[key] for row in top[1:] if row["rows"] >= threshold)
+    top = (
+        sample.rollup(key)
+        .agg(F.count("*").alias("rows"), F.grouping(key).alias("is_total"))
+        .where(F.col("rows") >= _MIN_SAMPLED_ROWS)
+        .orderBy(F.desc("is_total"), F.desc("rows"))
+        .take(MAX_HOT_KEYS + 1)
+    )
+    return {row[key]: row["rows"] / top[0]["rows"] for row in top[1:]}
+
+
+def hot_keys(rows: DataFrame, key: str) -> tuple:
+    """The values of ``key`` that would swamp a task. A small table has none."""
+    shares = {} if fits_broadcast(rows) else _large_groups(rows, key)
+    return tuple(value for value, share in shares.items() if share >= 1 / MAX_HOT_KEYS)
+
+
+def may_have_large_groups(rows: DataFrame, key: str) -> bool:
+    """Whether a key may have thousands of rows. A small table is not worth sampling, so it may."""
+    return fits_broadcast(rows) or bool(_large_groups(rows, key))
 
 
 def lookup(

@@ -45,11 +45,14 @@ def _tastes(book: Sportsbook, cutoff: date) -> DataFrame:
     return (
         competition_plays(book)
         .groupBy("user_id", "competition_id")
-        .agg(F.count_if(is_history).alias("before"), F.count_if(~is_history).alias("after"))
+        .agg(
+            F.sum(F.when(is_history, F.col("legs"))).alias("before"),
+            F.sum(F.when(~is_history, F.col("legs"))).alias("after"),
+        )
         .groupBy("user_id")
         .agg(
-            _best_first(F.nullifzero("before")).alias("played"),
-            _best_first(F.nullifzero("after")).alias("later"),
+            _best_first(F.col("before")).alias("played"),
+            _best_first(F.col("after")).alias("later"),
         )
         .where("size(played) > 0")
         .withColumn("favourites", F.sort_array(F.slice("played", 1, FAVOURITES)))

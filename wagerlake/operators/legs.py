@@ -8,7 +8,7 @@ whose parent is missing drops out of the chain.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wagerlake.core.joins import colocate, fits_broadcast, lookup
+from wagerlake.core.joins import colocate, fits_broadcast, lookup, may_have_large_groups
 from wagerlake.functions.betting import ggr_cents
 from wagerlake.functions.money import cents
 from wagerlake.sources.sportsbook import Sportsbook
@@ -67,29 +67,30 @@ def legs_by_bet(book: Sportsbook, selections: DataFrame, how: str = "inner") ->
     return colocate(described, "bet_id", skew_of=legs)
 
 
-def leg_counts(book: Sportsbook, selections: DataFrame, distinct: bool = False) -> DataFrame:
-    """How many ``legs`` each bet has of each kind that the columns of ``selections`` tell apart.
+def leg_counts(
+    book: Sportsbook, selections: DataFrame, distinct: bool = False, how: str = "inner"
+) -> DataFrame:
+    """Each bet's legs by the columns of ``selections``, in rows that stand for so many ``legs``.
 
-    Joining bets to this instead of to the legs keeps copies on both sides from multiplying.
-    With ``distinct``, a selection counts once per bet.
+    Ordinarily a row is one leg. If some bet has thousands of rows in either table, its like legs
+    are merged, so that copies on both sides do not multiply in the join with the bets. With
+    ``distinct``, a selection counts once per bet.
     """
-    legs = legs_by_bet(book, selections)
-    count = F.count_distinct("selection_id") if distinct else F.count("*")
-    return legs.groupBy(*legs.drop("selection_id").columns).agg(count.alias("legs"))
+    legs = legs_by_bet(book, selections, how)
+    legs = (legs.distinct() if distinct else legs).drop("selection_id")
+    if any(may_have_large_groups(rows, "bet_id") for rows in (book.bet_selections, book.bets)):
+        return legs.groupBy(*legs.columns).agg(F.count("*").alias("legs"))
+    return legs.withColumn("legs", F.lit(1))
 
 
-def leg_shares(book: Sportsbook, selections: DataFrame, by: str) -> DataFrame:
-    """The ``share`` of each bet's distinct selections that has each value of ``by``.
+def leg_shares(book: Sportsbook, selections: DataFrame) -> DataFrame:
+    """``leg_counts`` as each row's ``share`` of its bet's distinct selections.
 
-    Legs that are not in ``selections`` count under null, so a bet's shares add up to 1.
+    Legs that are not in ``selections`` are kept with nulls, so a bet's shares add up to 1.
     """
-    counts = (
-        legs_by_bet(book, selections, "left")
-        .groupBy("bet_id", by)
-        .agg(F.count_distinct("selection_id").alias("legs"))
-    )
-    all_legs = F.sum("legs").over(Window.partitionBy("bet_id"))
-    return counts.select("bet_id", by, (F.col("legs") / all_legs).alias("share"))
+    share = F.col("legs") / F.sum("legs").over(Window.partitionBy("bet_id"))
+    counts = leg_counts(book, selections, distinct=True, how="left")
+    return counts.withColumn("share", share).drop("legs")
 
 
 def amounts_per_leg(book: Sportsbook, allocate: bool) -> DataFrame:
@@ -131,9 +132,8 @@ def sports_of_bets(book: Sportsbook) -> DataFrame:
 
 
 def competition_plays(book: Sportsbook) -> DataFrame:
-    """One row per bets row that has a user and per known competition that its legs reach."""
-    competitions = book.competitions.select("competition_id")
-    selections = selections_of_competitions(book, competitions)
-    reached = legs_by_bet(book, selections.select("selection_id", "competition_id"))
+    """The bets that have a user, joined to their ``leg_counts`` per known competition."""
+    selections = selections_of_competitions(book, book.competitions.select("competition_id"))
+    counts = leg_counts(book, selections.select("selection_id", "competition_id"))
     bets = book.bets.where("user_id IS NOT NULL").select("bet_id", "user_id", "placed_ts")
-    return lookup(bets, reached.select("bet_id", "competition_id").distinct(), "bet_id")
+    return lookup(bets, counts, "bet_id", skew_of=book.bets)

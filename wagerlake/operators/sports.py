@@ -34,7 +34,7 @@ def bet_volume_by_sport(
     )
     selections = legs.selections_with_sport(book, "sport")
     return (
-        lookup(bets, legs.leg_counts(placed, selections), "bet_id")
+        lookup(bets, legs.leg_counts(placed, selections), "bet_id", skew_of=placed.bets)
         .groupBy("bet_date", "sport", "bet_type")
         .agg(
             F.sum("legs").alias("bet_count"),
@@ -78,7 +78,7 @@ def top_competitions(
     bets = legs.amounts_per_leg(recent, allocate).select("bet_id", "user_id", "stake_cents")
     selections = legs.selections_with_sport(book, *labels)
     return (
-        lookup(bets, legs.leg_counts(recent, selections), "bet_id")
+        lookup(bets, legs.leg_counts(recent, selections), "bet_id", skew_of=recent.bets)
         .groupBy(*labels)
         .agg(
             F.sum("legs").alias("bet_count"),
@@ -136,9 +136,10 @@ def allocated_ggr(
     and bets without legs go to null, so a month's rows add up to the books.
     """
     settled = settlements(book.settled_in(period), "bet_id", "currency").drop("user_id")
-    shares = legs.leg_shares(book, selections, by)
+    dated = settled.where("settlement_date IS NOT NULL")
+    shares = legs.leg_shares(book, selections.select("selection_id", by))
     return (
-        lookup(settled.where("settlement_date IS NOT NULL"), shares, "bet_id", "left")
+        lookup(dated, shares, "bet_id", "left", skew_of=book.bets)
         .fillna(1.0, ["share"])
         .groupBy(month_of("settlement_date").alias("yr_month"), "currency", by)
         .agg(
