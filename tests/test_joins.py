@@ -5,8 +5,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows
-from wagerlake.core.id_sets import surplus_rows, without_ids_of
+from tests.support import assert_rows, physical_plan
+from wagerlake.core.id_sets import surplus_rows, with_ids_of, without_ids_of
 from wagerlake.core.joins import colocate, fits_broadcast, hot_keys, lookup, may_have_large_groups
 
 ROWS = 30_000
@@ -61,12 +61,20 @@ def test_only_a_dimension_within_the_limit_is_broadcast(spark, settings):
     assert not fits_broadcast(spark.range(501).join(spark.range(500), "id"))
 
 
-def test_id_sets_equal_distinct_and_anti_join(spark):
+def test_id_sets_equal_distinct_and_plain_joins(spark, without_broadcasts):
     extremes = spark.tvf.explode(F.lit([-(2**63), 2**63 - 1, 2**63 - 1, 63, None])).toDF("id")
     ids = spark.range(-200, 200, 3).union(spark.range(0, 100)).union(extremes)
     assert surplus_rows(ids, "id").first().surplus == ids.count() - ids.dropna().distinct().count()
     wanted = spark.range(-300, 300)
     assert_rows(without_ids_of(wanted, ids, "id"), wanted.join(ids, "id", "left_anti").collect())
+    for facts, parent in [(ids, wanted), (wanted, ids), (ids, ids)]:
+        assert_rows(with_ids_of(facts, parent, "id"), facts.join(parent, "id", "semi").collect())
+
+
+def test_ids_beyond_the_limit_are_broadcast_as_bitmaps(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "100k"})
+    plan = physical_plan(with_ids_of(spark.range(10**9), spark.range(500_000), "id"))
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
 
 
 def test_joins_that_salting_would_break_are_refused(facts, dimension):

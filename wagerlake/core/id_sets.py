@@ -1,25 +1,31 @@
 """Exact sets of row ids, held as one bitmap per block of 64 consecutive ids.
 
-The source numbers its rows consecutively, so such a set shuffles a sixty-fourth of the rows that
-``distinct`` would. Scattered ids give the same answers at about the cost of ``distinct``.
+Databases number their rows consecutively, so such a set has a sixty-fourth of the rows that
+``distinct`` gives. Scattered ids give the same answers at about the cost of ``distinct``.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wagerlake.core.joins import fits_broadcast, lookup
+from wagerlake.core.scratch import materialise
 
-def _block(column: str) -> Column:
-    return F.shiftright(column, 6)
+
+def _with_block(rows: DataFrame, column: str) -> DataFrame:
+    return rows.withColumn("_block", F.shiftright(column, 6))
 
 
 def _bit(column: str) -> Column:
     return F.expr(f"shiftleft(1L, int({column} & 63))")
 
 
+def _is_member(column: str) -> Column:
+    return F.zeroifnull("_bits").bitwiseAND(_bit(column)) != 0
+
+
 def _bitmaps(rows: DataFrame, column: str) -> DataFrame:
-    return rows.groupBy(_block(column).alias("_block")).agg(
-        F.bit_or(_bit(column)).alias("_bits"), F.count("*").alias("_rows")
-    )
+    blocks = _with_block(rows, column).groupBy("_block")
+    return blocks.agg(F.bit_or(_bit(column)).alias("_bits"), F.count("*").alias("_rows"))
 
 
 def surplus_rows(rows: DataFrame, column: str) -> DataFrame:
@@ -28,11 +34,23 @@ def surplus_rows(rows: DataFrame, column: str) -> DataFrame:
     return _bitmaps(rows, column).agg(F.zeroifnull(surplus).alias("surplus"))
 
 
+def with_ids_of(
+    facts: DataFrame, parent: DataFrame, column: str, skew_of: DataFrame | None = None
+) -> DataFrame:
+    """The semi join of ``facts`` with their ``parent`` table; ``skew_of`` is as for ``lookup``.
+
+    Ids that are too many to broadcast often still fit as bitmaps, which spares the facts a shuffle.
+    """
+    ids = parent.select(column)
+    if fits_broadcast(ids):
+        return lookup(facts, ids, column, "left_semi")
+    bitmaps = materialise(_bitmaps(ids, column))
+    sampled = _with_block(facts if skew_of is None else skew_of, column)
+    joined = lookup(_with_block(facts, column), bitmaps, "_block", skew_of=sampled)
+    return joined.where(_is_member(column)).select(*facts.columns)
+
+
 def without_ids_of(rows: DataFrame, others: DataFrame, column: str) -> DataFrame:
     """The anti join of ``rows``, which has each id once, with a far larger table of ``others``."""
-    return (
-        rows.withColumn("_block", _block(column))
-        .join(_bitmaps(others, column), "_block", "left")
-        .where(F.zeroifnull("_bits").bitwiseAND(_bit(column)) == 0)
-        .select(*rows.columns)
-    )
+    joined = _with_block(rows, column).join(_bitmaps(others, column), "_block", "left")
+    return joined.where(~_is_member(column)).select(*rows.columns)

@@ -67,18 +67,22 @@ def legs_by_bet(book: Sportsbook, selections: DataFrame, how: str = "inner") ->
     return colocate(described, "bet_id", skew_of=legs)
 
 
+def copies_may_multiply(book: Sportsbook) -> bool:
+    """Whether some bet may have thousands of rows, which a join of bets and legs would pair up."""
+    return any(may_have_large_groups(rows, "bet_id") for rows in (book.bet_selections, book.bets))
+
+
 def leg_counts(
     book: Sportsbook, selections: DataFrame, distinct: bool = False, how: str = "inner"
 ) -> DataFrame:
     """Each bet's legs by the columns of ``selections``, in rows that stand for so many ``legs``.
 
-    Ordinarily a row is one leg. If some bet has thousands of rows in either table, its like legs
-    are merged, so that copies on both sides do not multiply in the join with the bets. With
-    ``distinct``, a selection counts once per bet.
+    Ordinarily a row is one leg. Merging a bet's like legs takes another pass over them, so it is
+    done only where ``copies_may_multiply``. With ``distinct``, a selection counts once per bet.
     """
     legs = legs_by_bet(book, selections, how)
     legs = (legs.distinct() if distinct else legs).drop("selection_id")
-    if any(may_have_large_groups(rows, "bet_id") for rows in (book.bet_selections, book.bets)):
+    if copies_may_multiply(book):
         return legs.groupBy(*legs.columns).agg(F.count("*").alias("legs"))
     return legs.withColumn("legs", F.lit(1))
 
@@ -108,21 +112,15 @@ def amounts_per_leg(book: Sportsbook, allocate: bool) -> DataFrame:
 
 def selection_totals(book: Sportsbook, allocate: bool) -> DataFrame:
     """``LEG_TOTALS`` per selection, of the ``amounts_per_leg``."""
-    per_bet = (
-        amounts_per_leg(book, allocate)
-        .groupBy("bet_id")
-        .agg(
-            F.count("*").alias("legs"),
-            F.count_if(F.col("status") == "won").alias("won_legs"),
-            F.sum("stake_cents").alias("stake_cents"),
-            F.sum("ggr_cents").alias("ggr_cents"),
-        )
-    )
-    return (
-        lookup(book.bet_selections.select("bet_id", "selection_id"), per_bet, "bet_id")
-        .groupBy("selection_id")
-        .agg(*(F.sum(name).alias(name) for name in LEG_TOTALS))
+    totals = [F.sum(name).alias(name) for name in LEG_TOTALS]
+    bets = amounts_per_leg(book, allocate).selectExpr(
+        "bet_id", "1 AS legs", "int(status = 'won') AS won_legs", "stake_cents", "ggr_cents"
     )
+    if copies_may_multiply(book):
+        bets = bets.groupBy("bet_id").agg(*totals)
+    legs = book.bet_selections
+    joined = lookup(legs.select("bet_id", "selection_id"), bets, "bet_id", skew_of=legs)
+    return joined.groupBy("selection_id").agg(*totals)
 
 
 def sports_of_bets(book: Sportsbook) -> DataFrame:

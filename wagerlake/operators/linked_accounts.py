@@ -20,11 +20,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wagerlake.core.components import component_roots
-from wagerlake.core.joins import colocate, lookup
+from wagerlake.core.joins import lookup
 from wagerlake.core.ranking import with_position, with_weight_below
 from wagerlake.core.scratch import materialise
 from wagerlake.functions.money import cents
 from wagerlake.functions.periods import slot_of
+from wagerlake.operators.legs import copies_may_multiply
 from wagerlake.sources.sportsbook import Sportsbook
 
 MIN_SHARED_SELECTIONS = 3
@@ -35,10 +36,11 @@ def _shared_slips(book: Sportsbook) -> DataFrame:
     singles = book.bets.where("bet_type = 'single' AND user_id IS NOT NULL").select(
         "bet_id", "user_id", cents("stake").alias("stake"), slot_of("placed_ts", 1).alias("minute")
     )
-    legs = book.bet_selections
-    distinct_legs = colocate(legs.select("bet_id", "selection_id"), "bet_id", legs).distinct()
+    legs = book.bet_selections.select("bet_id", "selection_id")
+    if copies_may_multiply(book):
+        legs = legs.distinct()
     placed = materialise(
-        lookup(singles, distinct_legs, "bet_id").selectExpr(
+        lookup(singles, legs, "bet_id", skew_of=book.bets).selectExpr(
             "user_id", "selection_id", "selection_id || '/' || stake || '/' || minute AS terms"
         )
     )

@@ -10,6 +10,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wagerlake.core.id_sets import with_ids_of
 from wagerlake.core.joins import lookup
 from wagerlake.core.ranking import tile_of_position, with_position
 from wagerlake.functions.betting import is_settled, payout_cents
@@ -56,7 +57,7 @@ def settlements(bets: DataFrame, *keep: str) -> DataFrame:
 def of_known_players(book: Sportsbook, rows: DataFrame) -> DataFrame:
     """The rows, derived from bets, whose player has an account. They may be a stream."""
     history = book.bets if rows.isStreaming else None
-    return lookup(rows, book.users.select("user_id"), "user_id", "left_semi", skew_of=history)
+    return with_ids_of(rows, book.users, "user_id", skew_of=history)
 
 
 def daily_totals(settled: DataFrame) -> DataFrame:
