@@ -18,7 +18,8 @@ def local_session() -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:MetaspaceSize=512m",
+        "spark.sql.ui.explainMode": "simple",
     }
     spark = build_session("wagerlake-tests", "local[*]", settings)
     spark.sparkContext.setLogLevel("ERROR")

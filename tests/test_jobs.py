@@ -77,7 +77,7 @@ def test_a_bad_export_leaves_the_marts_alone_until_it_is_corrected(daily, export
 
 def test_a_stopped_run_resumes_with_the_missing_steps(daily, warehouse):
     def stop(step):
-        if step == "mart_player_rfm":
+        if step in ("mart_player_rfm", "mart_acquisition_funnel"):
             raise KeyboardInterrupt
 
     with pytest.raises(KeyboardInterrupt):

@@ -38,7 +38,7 @@ def _shared_slips(book: Sportsbook) -> DataFrame:
     )
     legs = book.bet_selections.select("bet_id", "selection_id")
     if copies_may_multiply(book):
-        legs = legs.distinct()
+        singles, legs = singles.distinct(), legs.distinct()
     placed = materialise(
         lookup(singles, legs, "bet_id", skew_of=book.bets).selectExpr(
             "user_id", "selection_id", "selection_id || '/' || stake || '/' || minute AS terms"

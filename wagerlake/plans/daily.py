@@ -7,6 +7,7 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wagerlake.core.concurrency import run_each
 from wagerlake.operators.kpis import scorecard
 from wagerlake.plans.load import load_export
 from wagerlake.plans.marts import MARTS, publish_views
@@ -44,7 +45,8 @@ def run_daily(
 
     Every result is stored under the run date and the export's fingerprint. Starting a stopped run
     again therefore does only the steps that are missing, while a corrected export runs afresh.
-    ``on_step`` is told the name of each step just before that step does its work.
+    ``on_step`` is told the name of each step just before that step does its work; the three marts
+    are steps of their own and run side by side.
     """
     warehouse = Warehouse(spark, output_dir)
     book = warehouse.sportsbook()
@@ -70,10 +72,13 @@ def run_daily(
     review(report, enforce_quality)
 
     on_step("views")
-    views, marts = publish_views(book), {}
-    for mart, view in MARTS.items():
+    views = publish_views(book)
+
+    def store_mart(mart: str) -> DataFrame:
         begin(mart, mart)
-        marts[mart] = warehouse.store(mart, views[view], run)
+        return warehouse.store(mart, views[MARTS[mart]], run)
+
+    marts = run_each(spark, store_mart, MARTS)
     counts = table_counts.union(warehouse.store("mart_row_counts", row_counts(marts), run))
     for table_name, row_count in counts.collect():
         log.info("%s holds %d rows", table_name, row_count)
