@@ -90,6 +90,15 @@ def test_a_stopped_run_resumes_with_the_missing_steps(daily, warehouse):
     assert [warehouse.table(mart).read().count() for mart in marts.MARTS] == [1, 1, 1]
 
 
+def test_a_retry_checks_future_settlements_against_the_clock_again(spark, export, warehouse):
+    (export / "bets.csv").write_text(EXPORT["bets"] + "2,1,5,lost,2024-01-02,2999-01-01\n")
+    steps = []
+    for _ in range(2):
+        with pytest.raises(QualityGateError, match="no_future_settled_dates"):
+            run_daily(spark, str(export), warehouse.path, RUN_DATE, on_step=steps.append)
+    assert steps == ["load", "quality", "quality"]
+
+
 def test_an_empty_export_folder_is_an_error(spark, tmp_path, warehouse):
     with pytest.raises(FileNotFoundError, match="no exported table"):
         run_daily(spark, str(tmp_path), warehouse.path, RUN_DATE)

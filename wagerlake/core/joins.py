@@ -1,7 +1,6 @@
 """Joins and partitioning that hold up when one key owns a large share of the rows.
 
-A shop account can place a third of all bets, and a cup favourite can be on a third of all slips.
-Operators aggregate such keys away before joining where they can, and use ``lookup`` where not.
+Aggregate such a key away before joining where the result allows it, and use ``lookup`` where not.
 """
 
 from collections.abc import Iterable

@@ -14,20 +14,29 @@ from wagerlake.plans.marts import MARTS, publish_views
 from wagerlake.quality.gate import quality_report, review
 from wagerlake.quality.volumes import row_counts
 from wagerlake.sources.exports import export_fingerprint
-from wagerlake.sources.warehouse import Warehouse
+from wagerlake.sources.warehouse import StoredTable, Warehouse
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class DailyResult:
-    """What a run stored. Each is also a table in the output folder."""
+    """The reports of a run, as stored in the output folder."""
 
     quality_report: DataFrame
     row_counts: DataFrame
     scorecard: DataFrame
 
 
+def _checks_tag(report: StoredTable, run: str, checked_at: datetime | None) -> str:
+    """The tag of a quality report that still holds, or none if the checks have to run again."""
+    if checked_at:
+        return f"{run}_{checked_at:%Y%m%d%H%M%S}"
+    # Settlements that were ahead of the clock on the last attempt may not be any more.
+    was_early = "check_name = 'no_future_settled_dates' AND NOT passed"
+    return "" if report.is_at(run) and not report.read().where(was_early).isEmpty() else run
+
+
 def run_daily(
     spark: SparkSession,
     export_dir: str,
@@ -51,7 +60,7 @@ def run_daily(
     warehouse = Warehouse(spark, output_dir)
     book = warehouse.sportsbook()
     run = f"{run_date.isoformat()}_{export_fingerprint(spark, export_dir)}"
-    checks_run = f"{run}_{checked_at:%Y%m%d%H%M%S}" if checked_at else run
+    checks_run = _checks_tag(warehouse.table("quality_report"), run, checked_at)
     checked_at = checked_at or datetime.now(UTC).replace(tzinfo=None)
 
     def begin(step: str, table: str, tag: str = run) -> None:

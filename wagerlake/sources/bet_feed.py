@@ -36,9 +36,8 @@ def _fields() -> Column:
 
     def unquoted(field: Column) -> Column:
         inside = F.substr(field, F.lit(2), F.length(field) - 2)
-        return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(
-            field
-        )
+        unescaped = F.replace(inside, F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"'), unescaped).otherwise(field)
 
     quoted_fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"))
     is_plain = ~(line.contains('"') | line.contains("\r") | line.contains("\n"))
@@ -76,7 +75,8 @@ def parse_feed(lines: DataFrame) -> DataFrame:
     )
     outcome = F.when(is_skipped(), SKIPPED).when(F.isnull("reason"), ACCEPTED).otherwise(REJECTED)
     is_accepted = F.col("outcome") == ACCEPTED
-    # Generating the one row of fields keeps later filters from splitting each line many times.
+    # Spark copies a column's expression into every filter on it, but not through an explode. The
+    # two below each yield one row, and make sure that a line is split and checked only once.
     return (
         lines.withColumn("fields", F.explode(F.array(_fields())))
         .withColumns(values)
