@@ -14,6 +14,9 @@ from wagerlake.core.ranking import with_weight_below
 
 MAX_BYTES_PER_TASK = 256 << 20
 
+# Putting records together shuffles the whole file, which pays only for one this many times larger.
+_REASSEMBLY_FACTOR = 16
+
 # A quote is escaped by doubling it, and white space is data.
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 _STRICT = {**_DIALECT, "mode": "FAILFAST"}
@@ -55,10 +58,13 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
     """A file or a folder of files, with a text column for each name in the header."""
     reader = spark.read.options(header=True, enforceSchema=False, **_STRICT)
     file_by_file = reader.csv(path, multiLine=True)
-    if all(entry.size <= MAX_BYTES_PER_TASK for entry in files.listing(spark, path)):
+    largest = max(entry.size for entry in files.listing(spark, path))
+    if largest <= MAX_BYTES_PER_TASK:
         return file_by_file
     if spark.read.text(path).where(f"{_ODD_QUOTES} = 1").isEmpty():
         return reader.csv(path, multiLine=False)
+    if largest <= _REASSEMBLY_FACTOR * MAX_BYTES_PER_TASK:
+        return file_by_file
     return _reassembled(spark, path, file_by_file.schema)
 
 
