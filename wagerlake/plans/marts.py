@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from wagerlake.core.concurrency import run_each
 from wagerlake.core.joins import union_all
-from wagerlake.core.literals import small_table
-from wagerlake.core.scratch import cached
+from wagerlake.core.scratch import materialise
 from wagerlake.functions.money import MONEY_TOTAL
 from wagerlake.operators.acquisition import acquisition_funnel
 from wagerlake.operators.engagement import player_activity
@@ -96,11 +95,8 @@ def refresh_marts(book: Sportsbook, warehouse: Warehouse) -> DataFrame:
     views = publish_views(book)
 
     def refresh(mart: str) -> DataFrame:
-        view = MARTS[mart]
-        with cached(views[view]) as rows:
-            view_totals = control_totals({view: rows}).collect()
-            mart_totals = control_totals({mart: warehouse.store(mart, rows)})
-        return small_table(book.spark, view_totals, mart_totals.schema.toDDL()).union(mart_totals)
+        rows = materialise(views[MARTS[mart]])
+        return control_totals({MARTS[mart]: rows, mart: warehouse.store(mart, rows)})
 
     refreshed = run_each(book.spark, refresh, MARTS)
     unstored = {name: rows for name, rows in views.items() if name not in MARTS.values()}
