@@ -36,14 +36,26 @@ def test_salted_lookup_equals_a_plain_join(without_broadcasts, facts, dimension,
 
 
 def test_hot_keys_are_found_in_a_sample(without_broadcasts, facts):
-    assert hot_keys(facts, "key") == (7, None)
+    pieces = hot_keys(facts, "key")
+    assert list(pieces) == [7, None] and pieces[7] == 32 > pieces[None]
+
+
+def test_more_partitions_make_smaller_keys_hot(spark, without_broadcasts, settings):
+    rows = spark.range(10_000_000).selectExpr("greatest(id, 4000) AS id")
+    settings({"spark.sql.shuffle.partitions": "20000"})
+    assert hot_keys(rows, "id").keys() == {4000}
+
+
+def test_facts_may_have_maps_and_odd_column_names(without_broadcasts, facts, dimension):
+    odd = facts.withColumns({"a.b": F.lit(1), "tags": F.create_map(F.lit(1), F.lit(2))})
+    assert lookup(odd, dimension, "key").count() == facts.join(dimension, "key").count()
 
 
 def test_a_group_can_be_large_without_being_hot(spark, without_broadcasts):
     ids = spark.range(10_000_000)
     clumped = ids.selectExpr("greatest(id, 4000) AS id")
     assert not may_have_large_groups(ids, "id")
-    assert may_have_large_groups(clumped, "id") and hot_keys(clumped, "id") == ()
+    assert may_have_large_groups(clumped, "id") and hot_keys(clumped, "id") == {}
 
 
 def test_no_task_gets_a_hot_key_whole(without_broadcasts, settings, facts, dimension):

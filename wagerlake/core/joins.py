@@ -3,18 +3,30 @@
 Aggregate such a key away before joining where the result allows it, and use ``lookup`` where not.
 """
 
-from collections.abc import Iterable
+import math
+from collections.abc import Iterable, Mapping
 from functools import lru_cache, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A key is hot if it holds at least 1 / MAX_HOT_KEYS of the rows, so there are never more.
-MAX_HOT_KEYS = 1000
+# A key is hot if it alone fills half of a shuffle partition, so there are never more than twice
+# as many hot keys as partitions. It is cut into pieces of at most an eighth of a partition.
+_HOT_KEYS_PER_PARTITION = 2
+_PIECES_PER_PARTITION = 8
 
 _SAMPLE_FRACTION = 0.01
 _MIN_SAMPLED_ROWS = 10
-_SALTS_PER_PARTITION = 4
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The session's ``spark.sql.autoBroadcastJoinThreshold`` in bytes."""
+    return spark._jconf.autoBroadcastJoinThreshold()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's ``spark.sql.shuffle.partitions``."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -23,15 +35,14 @@ def fits_broadcast(rows: DataFrame) -> bool:
     Spark sizes a join as the product of its inputs, which is far too much for a chain of child
     and parent tables. Such a chain is no larger than its tables together, so that counts too.
     """
-    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
     plan = rows._jdf.queryExecution().optimizedPlan()
     tables = plan.collectLeaves()
     table_bytes = sum(tables.apply(index).stats().sizeInBytes() for index in range(tables.size()))
-    return min(plan.stats().sizeInBytes(), table_bytes) <= limit
+    return min(plan.stats().sizeInBytes(), table_bytes) <= broadcast_limit(rows.sparkSession)
 
 
 @lru_cache(maxsize=16)
-def _large_groups(rows: DataFrame, key: str) -> dict[object, float]:
+def _large_groups(rows: DataFrame, key: str, partitions: int) -> dict[object, float]:
     """The share of all rows of the most frequent keys that have about a thousand rows or more.
 
     They are found in a sample of that one column. This only steers how the work is laid out, and
@@ -43,20 +54,48 @@ def _large_groups(rows: DataFrame, key: str) -> dict[object, float]:
         .agg(F.count("*").alias("rows"), F.grouping(key).alias("is_total"))
         .where(F.col("rows") >= _MIN_SAMPLED_ROWS)
         .orderBy(F.desc("is_total"), F.desc("rows"))
-        .take(MAX_HOT_KEYS + 1)
+        .take(_HOT_KEYS_PER_PARTITION * partitions + 1)
     )
     return {row[key]: row["rows"] / top[0]["rows"] for row in top[1:]}
 
 
-def hot_keys(rows: DataFrame, key: str) -> tuple:
-    """The values of ``key`` that would swamp a task. A small table has none."""
-    shares = {} if fits_broadcast(rows) else _large_groups(rows, key)
-    return tuple(value for value, share in shares.items() if share >= 1 / MAX_HOT_KEYS)
+def hot_keys(rows: DataFrame, key: str) -> dict[object, int]:
+    """The values of ``key`` that would swamp a task, and into how many pieces to cut each.
+
+    A small table has none.
+    """
+    partitions = shuffle_partitions(rows.sparkSession)
+    shares = {} if fits_broadcast(rows) else _large_groups(rows, key, partitions)
+    return {
+        value: 2 ** math.ceil(math.log2(share * partitions * _PIECES_PER_PARTITION))
+        for value, share in shares.items()
+        if share * partitions * _HOT_KEYS_PER_PARTITION >= 1
+    }
 
 
 def may_have_large_groups(rows: DataFrame, key: str) -> bool:
     """Whether a key may have thousands of rows. A small table is not worth sampling, so it may."""
-    return fits_broadcast(rows) or bool(_large_groups(rows, key))
+    partitions = shuffle_partitions(rows.sparkSession)
+    return fits_broadcast(rows) or bool(_large_groups(rows, key, partitions))
+
+
+def _pieces(key: str, hot: Mapping[object, int]) -> Column:
+    """The number of pieces of a row's key. Keys with equally many are looked up as one set."""
+    pieces = F.when(F.isnull(key), hot.get(None, 1))
+    for count in sorted(set(hot.values())):
+        values = [value for value in hot if value is not None and hot[value] == count]
+        pieces = pieces.when(F.col(key).isin(values), count)
+    return pieces.otherwise(1)
+
+
+def _row_hash(rows: DataFrame) -> Column:
+    """A hash that tells even exact copies apart, by their partition.
+
+    Unlike a random number, it is the same when a lost task is run again.
+    """
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    quoted = ["`" + name.replace("`", "``") + "`" for name in hashable]
+    return F.hash(F.spark_partition_id(), *quoted)
 
 
 def lookup(
@@ -69,7 +108,7 @@ def lookup(
     """Join ``facts`` to a ``dimension`` that has one or a few rows per key.
 
     A dimension that passes the size check is broadcast. Otherwise both sides are shuffled, with
-    the facts of hot keys salted over all tasks and their dimension rows copied to each.
+    the facts of hot keys salted over many tasks and their dimension rows copied to each.
 
     Hot keys are looked for in ``skew_of`` if it is given. Pass the table that the facts come
     from when they are a stream or are costly to compute.
@@ -82,14 +121,10 @@ def lookup(
     if not hot:
         return facts.join(dimension, key, how)
 
-    salts = _SALTS_PER_PARTITION * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    is_hot = F.col(key).isin([value for value in hot if value is not None])
-    # The partition number tells exact copies apart and, unlike a random number, is the same
-    # when a lost task is run again.
-    salt = F.pmod(F.hash(F.spark_partition_id(), *facts.columns), F.lit(salts))
-    salted = facts.withColumn("_salt", F.when(is_hot | F.isnull(key), salt).otherwise(0))
-    copies = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
-    copied = dimension.withColumn("_salt", F.explode(copies))
+    pieces = _pieces(key, hot)
+    salt = F.when(pieces > 1, F.pmod(_row_hash(facts), pieces)).otherwise(0)
+    salted = facts.withColumn("_salt", salt)
+    copied = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
     return salted.join(copied, [key, "_salt"], how).drop("_salt")
 
 
