@@ -12,8 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wagerlake.core.joins import lookup
-from wagerlake.core.scratch import materialise
 from wagerlake.llm.columns import let, text_or_empty, tokens, total, with_fields
 
 MIN_WORDS = 10
@@ -31,14 +29,20 @@ def _buckets(all_tokens: Column, token: Column, place: Column, buckets: int) ->
     return [F.pmod(ngram, F.lit(buckets)) for ngram in (unigram, bigram)]
 
 
-def fit_log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = 1 << 15) -> list[int]:
+def fit_log_ratios(
+    docs: DataFrame, trusted: DataFrame, buckets: int = 1 << 15, max_trusted: int = 500_000
+) -> list[int]:
     """Per bucket, the log ratio of its share among the ``trusted`` doc_ids to that in ``docs``.
 
-    All n-grams of all documents are counted in one pass. Both sides are smoothed in proportion
-    to their size, so a bucket without evidence has a ratio of 0, as all have if nothing is trusted.
+    All n-grams of all documents are counted in one pass, where the documents lie. For that, the
+    trusted ids are broadcast; of more than ``max_trusted``, so many are drawn by their hash.
+
+    Both sides are smoothed in proportion to their size, so a bucket without evidence has a ratio
+    of 0, as all have if nothing is trusted.
     """
-    ids = materialise(trusted.select("doc_id").distinct()).withColumn("is_trusted", F.lit(True))
-    marked = lookup(docs.select("doc_id", "text"), ids, "doc_id", "left")
+    ids = trusted.select("doc_id").distinct().orderBy(F.xxhash64("doc_id")).limit(max_trusted)
+    ids = F.broadcast(ids.withColumn("is_trusted", F.lit(True)))
+    marked = docs.select("doc_id", "text").join(ids, "doc_id", "left")
     split = marked.select("is_trusted", F.explode(F.array(tokens())).alias("tokens"))
     ngrams = _buckets(F.col("tokens"), F.col("token"), F.col("place"), buckets)
     counts = (
