@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from wagerlake import build_session
 from wagerlake.core.scratch import materialise
+from wagerlake.llm.batches import prefer_small_batches
 from wagerlake.llm.decontamination import find_benchmark_passages
 from wagerlake.llm.jaccard_join import drop_near_duplicates
 from wagerlake.llm.line_dedup import remove_boilerplate_lines
@@ -26,6 +27,7 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a model of the folder's labelled documents finds toxic. Without labels, nothing."""
+    prefer_small_batches(spark)
     labels = training_labels(spark, sf_dir, "toxic")
     model = fit_toxicity_model(read(spark, sf_dir, "documents"), labels)
     return score_toxicity(docs, model).where(F.col("toxicity") < MIN_TOXICITY).select(COLUMNS)
@@ -45,11 +47,13 @@ def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the lowest id of each group that is linked by 80% of five-word shingles."""
+    prefer_small_batches(spark)
     return drop_near_duplicates(docs.select(COLUMNS))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop every document with ten consecutive words of a benchmark item, or a whole short one."""
+    prefer_small_batches(spark)
     searched = find_benchmark_passages(docs.select(COLUMNS), read(spark, sf_dir, "benchmark"))
     return searched.where("size(hit_words) = 0").select(COLUMNS)
 

@@ -2,17 +2,23 @@
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+Result = TypeVar("Result")
+
 WHITE_SPACE = b" \t\n\v\f\r"
 NOT_ALPHANUMERIC = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 
+BATCH_BYTES = 2 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 # Work arrays are some tens of times the size of their text, so a batch is worked on in pieces.
 PIECE_BYTES = 1 << 20
 # What a row weighs beside its text, which bounds the rows of a piece as well.
@@ -77,13 +83,32 @@ def pieces(texts: pa.Array, budget: int = PIECE_BYTES) -> Iterator[pa.Array]:
     return (texts[run] for run in slices(sizes, budget))
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have Spark hand texts to Python a few megabytes at a time, unless the session sets a size.
+
+    Each task holds several copies of a batch outside the JVM's heap, where nothing can spill.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
+
+
+def release_memory(result: Result) -> Result:
+    """Return ``result``, once the memory freed while making it has gone back to the system.
+
+    Python workers outlive their tasks, and would otherwise each stay at their largest size.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+    return result
+
+
 def text_udf(
     work: Callable[[pa.Array], pa.Array], result: DataType | str, budget: int = PIECE_BYTES
 ) -> Callable[[Column | str], Column]:
     """An Arrow UDF that applies ``work`` to each batch of texts piece by piece."""
 
     def in_pieces(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([work(piece) for piece in pieces(texts, budget)])
+        return release_memory(pa.concat_arrays([work(piece) for piece in pieces(texts, budget)]))
 
     return F.arrow_udf(in_pieces, result)
 

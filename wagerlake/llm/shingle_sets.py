@@ -15,7 +15,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wagerlake.core.joins import union_all
-from wagerlake.llm.batches import WHITE_SPACE, Words, as_lists, from_lists, mix, pieces, ragged
+from wagerlake.llm.batches import (
+    WHITE_SPACE,
+    Words,
+    as_lists,
+    from_lists,
+    mix,
+    pieces,
+    ragged,
+    release_memory,
+)
 
 BLOCK_BYTES = 4 << 20
 _BLOCKS_PER_BUCKET = 2
@@ -100,7 +109,7 @@ def _level_bucket(bucket: pa.Table) -> pa.Table:
     blocks alike, and any order that all blocks agree on finds the same links.
     """
     keys, sizes = from_lists(bucket["keys"])
-    shingle = pa.array(keys).dictionary_encode().indices.to_numpy()
+    _, shingle = np.unique(keys, return_inverse=True)
     holders = np.bincount(shingle, weights=from_lists(bucket["counts"])[0])
     levels = np.log2(holders).astype(np.int8)[shingle]
     return bucket.select(["bucket", "block"]).append_column("levels", as_lists(levels, sizes))
@@ -168,9 +177,11 @@ def ordered_sets(
         .groupBy("block")
     )
     counts = by_block.applyInArrow(
-        lambda block: _count_block(block, similarity.words, buckets), _COUNTS
+        lambda block: release_memory(_count_block(block, similarity.words, buckets)), _COUNTS
+    )
+    levels = counts.groupBy("bucket").applyInArrow(
+        lambda bucket: release_memory(_level_bucket(bucket)), _LEVELS
     )
-    levels = counts.groupBy("bucket").applyInArrow(_level_bucket, _LEVELS)
     return by_block.cogroup(levels.groupBy("block")).applyInArrow(
-        lambda block, answers: _order_block(block, answers, similarity), _SETS
+        lambda block, answers: release_memory(_order_block(block, answers, similarity)), _SETS
     )
