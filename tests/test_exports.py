@@ -12,7 +12,7 @@ from wagerlake.plans.load import load_audit, load_export
 from wagerlake.sources import csv_files
 from wagerlake.sources.csv_files import write_csv
 from wagerlake.sources.exports import read_export
-from wagerlake.sources.schema import COMPETITIONS, SPORTS, TABLES
+from wagerlake.sources.schema import BETS, COMPETITIONS, SPORTS, TABLES
 
 
 @pytest.fixture(params=["whole files", "split files"])
@@ -69,6 +69,52 @@ def test_a_value_of_the_wrong_type_fails_the_read(spark, tmp_path):
         read_export(spark, str(path), SPORTS).collect()
 
 
+def test_each_file_binds_by_its_own_header_and_loses_no_row(spark, tmp_path, any_file_size):
+    folder = tmp_path / "sports.csv"
+    folder.mkdir()
+    (folder / "1").write_text('slug,name,sport_id\nslug,Real row,1\nb,"two\nlines",2\n')
+    (folder / "2").write_text('sport_id,slug,name\n3,5" nail,"c\nd"\n4,6" nail,7"\n5,e,f\n')
+    assert_rows(
+        read_export(spark, str(folder), SPORTS),
+        [
+            (1, "Real row", "slug"),
+            (2, "two\nlines", "b"),
+            (3, "c\nd", '5" nail'),
+            (4, '7"', '6" nail'),
+            (5, "f", "e"),
+        ],
+    )
+
+
+def test_a_large_file_with_line_breaks_is_read_in_parts(spark, tmp_path, monkeypatch, settings):
+    monkeypatch.setattr(csv_files, "MAX_BYTES_PER_TASK", 4000)
+    settings({"spark.sql.files.maxPartitionBytes": "4000"})
+    names = [f"dos\r\n{n},like,a row" if n < 600 or n % 700 == 0 else "x" for n in range(3000)]
+    path = tmp_path / "sports.csv"
+    fields = (f'"{name}"' if "\n" in name else name for name in names)
+    path.write_text("sport_id,name\n" + "".join(f"{n},{text}\n" for n, text in enumerate(fields)))
+    rows = read_export(spark, str(path), SPORTS)
+    assert len(rows.inputFiles()) >= 7
+    assert_rows(rows.drop("slug"), enumerate(names))
+
+
+@pytest.mark.parametrize(
+    "column, text",
+    [
+        ("stake", "10.005"),
+        ("stake", "0.004"),
+        ("placed_ts", "2024"),
+        ("placed_ts", "2024-01-01 10:00:00-05:00"),
+        ("placed_ts", "2024-01-01 10:00:00.1234567"),
+    ],
+)
+def test_a_value_that_a_cast_would_change_fails_the_read(spark, tmp_path, column, text):
+    path = tmp_path / "bets.csv"
+    path.write_text(f"bet_id,potential_payout,{column}\n1,2.500,{text}\n")
+    with pytest.raises(Exception, match=f"bets.{column} is no "):
+        read_export(spark, str(path), BETS).collect()
+
+
 def test_a_reload_replaces_and_a_missing_file_is_skipped(warehouse, tmp_path, caplog):
     (tmp_path / "sports.csv").write_text("sport_id,name,slug\n1,Old,old\n2,Older,older\n")
     load_export(warehouse, str(tmp_path))

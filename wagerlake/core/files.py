@@ -1,5 +1,6 @@
 """File listings through the session's Hadoop client, so that any URI Spark reads will work."""
 
+from contextlib import closing
 from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
@@ -14,7 +15,7 @@ class FileEntry(NamedTuple):
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop ``FileSystem`` that serves ``path``, and the path in its terms."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -42,3 +43,21 @@ def total_bytes(spark: SparkSession, path: str) -> int:
     """The size of everything under ``path``."""
     filesystem, location = locate(spark, path)
     return filesystem.getContentSummary(location).getLength()
+
+
+def first_line(spark: SparkSession, path: str) -> str:
+    """The first line of a file, or the empty string if there is no such file or line."""
+    filesystem, location = locate(spark, path)
+    if not filesystem.exists(location):
+        return ""
+    java_io = spark._jvm.java.io
+    reader = java_io.BufferedReader(java_io.InputStreamReader(filesystem.open(location), "UTF-8"))
+    with closing(reader):
+        return reader.readLine() or ""
+
+
+def write_line(spark: SparkSession, path: str, line: str) -> None:
+    """Make ``line`` the whole content of a file."""
+    filesystem, location = locate(spark, path)
+    with closing(filesystem.create(location, True)) as stream:
+        stream.write(bytearray(line.encode()))

@@ -34,6 +34,7 @@ def load_export(warehouse: Warehouse, export_dir: str, tag: str = "") -> list[st
             spec = TABLES[name]
             months = {month: month_of(time) for time, month in spec.month_partitions.items()}
             rows = read_export(spark, path, spec).withColumns(months)
+            rows = rows.hint("rebalance", *months) if months else rows
             table.replace(rows, tag, partition_by=list(months))
         return True
 

@@ -1,74 +1,98 @@
 """RFC 4180 CSV files of any size, read in parallel.
 
-A quoted value may hold line breaks, and Spark reads a file that might have such values in a single
-task. That is fine for files of ordinary size. Larger ones are read line by line, and records that
-span several lines are put together again.
+Spark's CSV reader parses every record, so a file's size never changes what is read from it. That
+reader cannot split a file whose values hold line breaks. A large file of that kind is therefore
+first copied into parts, cut only where a record has certainly ended.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections import defaultdict
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wagerlake.core import files
-from wagerlake.core.ranking import with_weight_below
+from wagerlake.core.joins import union_all
+from wagerlake.core.scratch import materialise, scratch_folder
 
 MAX_BYTES_PER_TASK = 256 << 20
-
-# Putting records together shuffles the whole file, which pays only for one this many times larger.
-_REASSEMBLY_FACTOR = 16
+MAX_RECORDS_PER_FILE = 1_000_000
 
 # A quote is escaped by doubling it, and white space is data.
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-_STRICT = {**_DIALECT, "mode": "FAILFAST"}
 
-# 1 for a line that opens or closes a value that spans lines, and 0 for any other.
-_ODD_QUOTES = """(octet_length(value) - octet_length(replace(value, '"'))) % 2"""
+# Lines that end inside a quoted value, if they begin outside one and if they begin inside one.
+_QUOTED = r'(?:[^"]++|"")*+'
+_ENDS_QUOTED = rf'(?:(?:"{_QUOTED}"|(?!"))[^,]*+,)*+"{_QUOTED}\z'
+_OPENS, _STAYS_OPEN = rf"\A{_ENDS_QUOTED}", rf'\A{_QUOTED}(?:\z|"[^,]*+,{_ENDS_QUOTED})'
+# Line by line, Spark would break these at the carriage return, or skip them as blank.
+_IRREGULAR = r"\r[^\n]|\A[\x00-\x0C\x0E-\x20]++\r?\z"
 
 
-def _reassembled(spark: SparkSession, path: str, header: StructType) -> DataFrame:
-    """Join up lines into records. A line continues one if an odd number of quotes precedes it."""
-    lines = spark.read.text(path, lineSep="\n").selectExpr(
-        "value",
-        "_metadata.file_path AS file",
-        # The low 33 bits of the id count the lines of a split.
-        f"""CAST(_metadata.file_block_start AS DECIMAL(20)) * {2**33}
-            + monotonically_increasing_id() % {2**33} AS position""",
-        f"{_ODD_QUOTES} AS odd",
-    )
-    lines = with_weight_below(lines, ["file"], "position", "odd")
-    is_fragment = F.expr("odd = 1 OR weight_below % 2 = 1")
-    in_order = F.sort_array(F.collect_list(F.struct("position", "value")))["value"]
-    joined = (
-        lines.where(is_fragment)
-        .groupBy("file", F.expr("weight_below DIV 2"))
-        .agg(F.array_join(in_order, "\n").alias("value"))
+def record_reader(spark: SparkSession) -> DataFrameReader:
+    """A reader that takes each file whole and in order, and fails on a malformed record."""
+    return spark.read.options(header=True, multiLine=True, mode="FAILFAST", **_DIALECT)
+
+
+def _read_large(spark: SparkSession, path: str, header: StructType) -> DataFrame:
+    line = F.col("value")
+    is_open = F.when(line.rlike(_OPENS), True).when(~line.rlike(_STAYS_OPEN), False)
+    lines = spark.read.text(path, lineSep="\n").select(
+        line,
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("line"),
+        F.when(line.contains('"'), is_open).alias("is_open"),
     )
-    first_column = header.names[0]
-    return (
-        joined.select("value")
-        .union(lines.where(~is_fragment).select("value"))
-        .select(F.rtrim("value", F.lit("\r")).alias("record"))
-        .where("record != ''")
-        .select(F.inline(F.array(F.from_csv("record", header.toDDL(), _STRICT))))
-        .where(~F.col(first_column).eqNullSafe(first_column))
+    splits = materialise(
+        lines.groupBy("split").agg(
+            F.bool_or(F.col("is_open") | line.rlike(_IRREGULAR)).alias("spans_lines"),
+            F.expr("min_by(value, line) FILTER (WHERE split = 0)").alias("header"),
+            F.expr("min(line) FILTER (WHERE NOT is_open)").alias("first_end"),
+            F.expr("max_by(is_open, line) FILTER (WHERE is_open IS NOT NULL)").alias("ends_open"),
+        )
     )
+    if splits.where("spans_lines").isEmpty():
+        return record_reader(spark).csv(path, header, multiLine=False)
+
+    # A split begins a new part, after the lines that may still belong to the part before.
+    earlier = Window.orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    begins_part = F.expr("IF(continues AND first_end IS NULL, NULL, split)")
+    splits = splits.withColumn("continues", F.last("ends_open", ignorenulls=True).over(earlier))
+    splits = splits.withColumn("part_before", F.max(begins_part).over(earlier))
+    part = F.expr("IF(continues AND line <= coalesce(first_end, line), part_before, split)")
+    # Every part gets the header line, from which Spark also learns how records end.
+    headers = splits.withColumn("value", F.max("header").over(earlier)).where(begins_part > 0)
+    headers = headers.selectExpr("value", "split AS part", "split", "-1L AS line")
+    dealt = union_all([headers, lines.join(splits, "split").withColumn("part", part)])
+    ordered = dealt.repartition("part").sortWithinPartitions("part", "split", "line")
+    folder = f"{scratch_folder(spark)}/parts"
+    ordered.select("value", "part").write.partitionBy("part").text(folder, lineSep="\n")
+    return record_reader(spark).csv(folder, header, recursiveFileLookup=True)
+
+
+def _read_alike(spark: SparkSession, entries: list[files.FileEntry]) -> Iterator[DataFrame]:
+    """The rows of files that have the same header."""
+    header = record_reader(spark).csv(entries[0].path).schema
+    small = [entry.path for entry in entries if entry.size <= MAX_BYTES_PER_TASK]
+    yield record_reader(spark).csv(small, header)
+    for entry in entries:
+        if entry.size > MAX_BYTES_PER_TASK:
+            yield _read_large(spark, entry.path, header)
 
 
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A file or a folder of files, with a text column for each name in the header."""
-    reader = spark.read.options(header=True, enforceSchema=False, **_STRICT)
-    file_by_file = reader.csv(path, multiLine=True)
-    largest = max(entry.size for entry in files.listing(spark, path))
-    if largest <= MAX_BYTES_PER_TASK:
-        return file_by_file
-    if spark.read.text(path).where(f"{_ODD_QUOTES} = 1").isEmpty():
-        return reader.csv(path, multiLine=False)
-    if largest <= _REASSEMBLY_FACTOR * MAX_BYTES_PER_TASK:
-        return file_by_file
-    return _reassembled(spark, path, file_by_file.schema)
+    """A file or a folder of files, with a text column for each name in any of their headers."""
+    by_header = defaultdict(list)
+    for entry in files.listing(spark, path):
+        if entry.size and not entry.path.rpartition("/")[2].startswith(("_", ".")):
+            by_header[files.first_line(spark, entry.path)].append(entry)
+    if not by_header:
+        return spark.range(0).select()
+    return union_all(rows for alike in by_header.values() for rows in _read_alike(spark, alike))
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write rows to a new folder, in a form from which every value can be read back unchanged."""
     as_text = rows.selectExpr(*(f"string(`{name}`) AS `{name}`" for name in rows.columns))
-    as_text.write.options(header=True, **_DIALECT).csv(path)
+    as_text.write.options(header=True, maxRecordsPerFile=MAX_RECORDS_PER_FILE, **_DIALECT).csv(path)

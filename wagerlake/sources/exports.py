@@ -11,11 +11,20 @@ from pyspark.sql import functions as F
 
 from wagerlake.core import files
 from wagerlake.sources.csv_files import read_csv
-from wagerlake.sources.schema import TABLES, TEXT, TableSpec
+from wagerlake.sources.schema import ID, MONEY, PRICE, TABLES, TEXT, TIME, TableSpec
 
 # The source database knows two tables by shorter names, which exports may use.
 _SOURCE_NAMES = {"sport_events": "events", "wallet_transactions": "transactions"}
 
+# The texts that each type holds exactly. A cast alone would also round amounts, drop time zones
+# and make a date out of a year.
+_EXACT_FORMS = {
+    ID: r"[+-]?\d+",
+    MONEY: r"[+-]?\d*(\.\d{0,2}0*)?",
+    PRICE: r"[+-]?\d*(\.\d{0,3}0*)?",
+    TIME: r"\d{4}-\d\d-\d\d([ T]\d\d:\d\d(:\d\d(\.\d{1,6}0*)?)?)?",
+}
+
 
 def find_export(spark: SparkSession, export_dir: str, table: str) -> str | None:
     """The path of a table's export, or ``None`` if it was not delivered."""
@@ -35,7 +44,7 @@ def read_export(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
     """Read an exported table into its declared columns and types.
 
     Columns are matched by name. Absent columns and empty CSV fields become null, and a value
-    that does not fit its type fails the read.
+    that its type cannot hold exactly fails the read. A date alone stands for its midnight.
     """
     if path.endswith(".parquet"):
         return spark.read.schema(spec.ddl).parquet(path).select(*spec.columns)
@@ -45,11 +54,11 @@ def read_export(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
     def typed(name: str, data_type: str) -> Column:
         if name not in delivered:
             return F.expr(f"CAST(NULL AS {data_type})")
-        text = f"nullif(`{name}`, '')"
+        text = F.nullif(name, F.lit(""))
         if data_type == TEXT:
-            return F.expr(text)
-        complaint = f"'{spec.name}.{name} is no {data_type}: ' || {text}"
-        value = f"coalesce(try_cast({text} AS {data_type}), raise_error({complaint}))"
-        return F.expr(f"IF({text} IS NULL, NULL, {value})")
+            return text
+        value = F.when(text.rlike(rf"\A *{_EXACT_FORMS[data_type]} *\z"), text.try_cast(data_type))
+        complaint = F.concat(F.lit(f"{spec.name}.{name} is no {data_type}: "), text)
+        return F.when(text.isNotNull(), F.coalesce(value, F.raise_error(complaint)))
 
     return raw.select(*(typed(name, kind).alias(name) for name, kind in spec.columns.items()))
