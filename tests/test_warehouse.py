@@ -57,6 +57,21 @@ def test_a_large_table_is_not_rewritten_for_a_few_changes(warehouse, rows, monke
     assert table.superseded_folders() == []
 
 
+def test_a_tables_history_is_listed_only_if_its_head_is_torn(warehouse, rows, monkeypatch):
+    table = warehouse.table("log")
+    table.append(rows(0, 1, "a"), "first")
+    with monkeypatch.context() as patch:
+        patch.delattr(warehouse_module.files, "glob")
+        for tag in ("second", "first", "second"):
+            table.append(rows(1, 2, "b"), tag)
+        assert_rows(table.read(), [(0, "a"), (1, "b")])
+    head = Path(table.path, "_head")
+    head.write_text(head.read_text()[:20])
+    for tag in ("first", "third", "second"):
+        table.append(rows(2, 3, "c"), tag)
+    assert_rows(table.read(), [(0, "a"), (1, "b"), (2, "c")])
+
+
 def test_misuse_is_refused(warehouse, rows):
     with pytest.raises(FileNotFoundError, match="nothing_here"):
         warehouse.table("nothing_here").read()

@@ -1,16 +1,21 @@
 """Stored Parquet tables that a job can be stopped in the middle of writing.
 
 Every write goes to a folder of its own, and counts only once Spark has put ``_SUCCESS`` into it.
-Readers therefore see a table before or after a write and never in between, and nothing is ever
+Readers therefore see a table before or after a write and never in between, and no data is ever
 overwritten or deleted. A table has one writer at a time.
+
+Before it writes, a writer notes the folders in use in ``_head`` and its own under ``_tags``, so
+that opening a table costs the same however long its history is. If the head is missing or was cut
+short, the folders are listed instead.
 """
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -25,6 +30,7 @@ from wagerlake.sources.sportsbook import Sportsbook
 COMPACTION_INTERVAL = 16
 
 _TAG = re.compile(r"[A-Za-z0-9_-]*")
+_HEAD_END = " ;"
 
 
 class _Write(NamedTuple):
@@ -33,6 +39,15 @@ class _Write(NamedTuple):
     mode: str
     tag: str
 
+    @classmethod
+    def at(cls, path: str) -> "_Write":
+        number, mode, tag, _attempt = _name(path).split(".")
+        return cls(path, int(number), mode, tag)
+
+
+def _name(path: str) -> str:
+    return path.rpartition("/")[2]
+
 
 @dataclass(frozen=True)
 class StoredTable:
@@ -49,15 +64,23 @@ class StoredTable:
 
     def exists(self) -> bool:
         """Whether anything has been stored yet."""
-        return bool(self._writes())
+        return bool(self._live_writes())
+
+    def version(self) -> int:
+        """A number that grows with every write, from 0."""
+        return max((write.number for write in self._live_writes()), default=0)
 
     def is_at(self, tag: str) -> bool:
         """Whether the latest write carries ``tag``."""
-        return bool(tag) and any(write.tag == tag for write in self._writes()[-1:])
+        return bool(tag) and any(write.tag == tag for write in self._live_writes()[-1:])
 
     def has_applied(self, tag: str) -> bool:
         """Whether any write so far carried ``tag``."""
-        return bool(tag) and any(write.tag == tag for write in self._writes())
+        if not tag:
+            return False
+        if not self._head():
+            return any(write.tag == tag for write in self._writes())
+        return self._is_noted(tag)
 
     def read(self, schema: StructType | str | None = None) -> DataFrame:
         """The current rows. Passing the ``schema`` saves reading it from a file."""
@@ -83,6 +106,12 @@ class StoredTable:
         if not self.is_at(tag):
             self._write(rows, "replace", tag, partition_by)
 
+    def replace_files(self, write: Callable[[str], None]) -> str:
+        """Replace the content with what ``write`` has Spark put in a new folder; return that."""
+        folder = self._announce("replace", "")
+        write(folder)
+        return folder
+
     def append(self, rows: DataFrame, tag: str = "") -> None:
         """Add ``rows`` to the table."""
         if self.key:
@@ -104,7 +133,7 @@ class StoredTable:
 
     def compact(self) -> None:
         """Write the current rows out as one folder, which supersedes all earlier ones."""
-        self._write(self.read(), "replace", self._writes()[-1].tag)
+        self._write(self.read(), "replace", self._live_writes()[-1].tag)
 
     def superseded_folders(self) -> list[str]:
         """Folders that reads no longer need, for a retention policy to expire.
@@ -120,23 +149,46 @@ class StoredTable:
         return list(self.key)
 
     def _writes(self) -> list[_Write]:
-        writes = []
-        for marker in files.glob(self.spark, f"{self.path}/*.*.*.*/_SUCCESS"):
-            folder = marker.path.removesuffix("/_SUCCESS")
-            number, mode, tag, _attempt = folder.rpartition("/")[2].split(".")
-            writes.append(_Write(folder, int(number), mode, tag))
-        return writes
+        markers = files.glob(self.spark, f"{self.path}/*.*.*.*/_SUCCESS")
+        names = (_name(marker.path.removesuffix("/_SUCCESS")) for marker in markers)
+        return [_Write.at(f"{self.path}/{name}") for name in names]
+
+    def _head(self) -> list[_Write]:
+        """The writes in use when the last one began, and that one, which may have failed."""
+        try:
+            line = files.first_line(self.spark, f"{self.path}/_head")
+        except Py4JJavaError:
+            return []
+        names = line.removesuffix(_HEAD_END).split() if line.endswith(_HEAD_END) else []
+        return [_Write.at(f"{self.path}/{name}") for name in names]
+
+    def _is_noted(self, tag: str) -> bool:
+        name = files.first_line(self.spark, f"{self.path}/_tags/{tag}")
+        return bool(name) and files.exists(self.spark, f"{self.path}/{name}/_SUCCESS")
 
     def _live_writes(self) -> list[_Write]:
-        writes = self._writes()
+        writes = self._head() or self._writes()
+        if writes and not files.exists(self.spark, f"{writes[-1].path}/_SUCCESS"):
+            writes.pop()
         replaced = [index for index, write in enumerate(writes) if write.mode == "replace"]
         return writes[max(replaced, default=0) :]
 
-    def _write(self, rows: DataFrame, mode: str, tag: str, partition_by: Sequence[str] = ()):
+    def _announce(self, mode: str, tag: str) -> str:
+        """Choose the folder of the next write, and note it under its tag and in the head."""
         if not _TAG.fullmatch(tag):
             raise ValueError(f"A tag holds only letters, digits, '-' and '_', not {tag!r}")
-        number = max((write.number for write in self._writes()), default=0) + 1
-        folder = f"{self.path}/{number:010d}.{mode}.{tag}.{uuid.uuid4().hex[:8]}"
+        live = self._live_writes()
+        number = max((write.number for write in live), default=0) + 1
+        new = _Write.at(f"{self.path}/{number:010d}.{mode}.{tag}.{uuid.uuid4().hex[:8]}")
+        for write in [new] if self._head() else [*self._writes(), new]:
+            if write.tag and not self._is_noted(write.tag):
+                files.write_line(self.spark, f"{self.path}/_tags/{write.tag}", _name(write.path))
+        names = " ".join(_name(write.path) for write in [*live, new])
+        files.write_line(self.spark, f"{self.path}/_head", names + _HEAD_END)
+        return new.path
+
+    def _write(self, rows: DataFrame, mode: str, tag: str, partition_by: Sequence[str] = ()):
+        folder = self._announce(mode, tag)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(folder, partitionBy=list(partition_by) or None)
 
