@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, physical_plan
-from wagerlake.core.id_sets import surplus_rows, with_ids_of, without_ids_of
+from wagerlake.core.id_sets import pruned_to_ids_of, surplus_rows, with_ids_of, without_ids_of
 from wagerlake.core.joins import colocate, fits_broadcast, hot_keys, lookup, may_have_large_groups
 
 ROWS = 30_000
@@ -86,7 +86,17 @@ def test_id_sets_equal_distinct_and_plain_joins(spark, without_broadcasts):
 def test_ids_beyond_the_limit_are_broadcast_as_bitmaps(spark, settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": "100k"})
     plan = physical_plan(with_ids_of(spark.range(10**9), spark.range(500_000), "id"))
-    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert plan.count("hashpartitioning") == 1, "only building the bitmaps may shuffle"
+
+
+def test_scattered_ids_prune_the_facts_without_a_shuffle(spark, settings):
+    facts, others = spark.range(100_000), spark.range(1000, 90_000, 7)
+    pruned = pruned_to_ids_of(facts, others, "id")
+    assert "hashpartitioning" not in physical_plan(pruned)
+    assert_rows(pruned, others.collect())
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert pruned_to_ids_of(facts, others, "id").count() == len(range(960, 90_048))
 
 
 def test_joins_that_salting_would_break_are_refused(facts, dimension):

@@ -7,9 +7,11 @@ Databases number their rows consecutively, so such a set has a sixty-fourth of t
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wagerlake.core.joins import fits_broadcast, lookup
+from wagerlake.core.joins import broadcast_limit, fits_broadcast, lookup
 from wagerlake.core.scratch import materialise
 
+_BITMAP_BYTES = 16
+
 
 def _with_block(rows: DataFrame, column: str) -> DataFrame:
     return rows.withColumn("_block", F.shiftright(column, 6))
@@ -44,9 +46,29 @@ def with_ids_of(
     ids = parent.select(column)
     if fits_broadcast(ids):
         return lookup(facts, ids, column, "left_semi")
-    bitmaps = materialise(_bitmaps(ids, column))
-    sampled = _with_block(facts if skew_of is None else skew_of, column)
-    joined = lookup(_with_block(facts, column), bitmaps, "_block", skew_of=sampled)
+    # Counting the bitmaps only decides how to join them. They stay lazy, and follow the table.
+    bitmaps, blocked = _bitmaps(ids, column).drop("_rows"), _with_block(facts, column)
+    limit = broadcast_limit(facts.sparkSession)
+    if limit > 0 and _BITMAP_BYTES * bitmaps.count() <= limit:
+        joined = blocked.join(F.broadcast(bitmaps), "_block")
+    else:
+        sampled = blocked if skew_of is None else _with_block(skew_of, column)
+        joined = lookup(blocked, bitmaps, "_block", skew_of=sampled)
+    return joined.where(_is_member(column)).select(*facts.columns)
+
+
+def pruned_to_ids_of(facts: DataFrame, others: DataFrame, column: str) -> DataFrame:
+    """Drop, without a shuffle, as many ``facts`` as possible whose id is not among the ``others``.
+
+    The others are read once, now. Their range of ids goes to the scan of the facts, and their
+    bitmaps drop the remaining strangers if they are small enough to broadcast.
+    """
+    bitmaps = materialise(_bitmaps(others, column).drop("_rows"))
+    lowest, highest = bitmaps.selectExpr("min(_block) * 64", "max(_block) * 64 + 63").first()
+    in_range = facts.where(F.col(column).between(lowest, highest))
+    if _BITMAP_BYTES * bitmaps.count() > broadcast_limit(facts.sparkSession):
+        return in_range
+    joined = _with_block(in_range, column).join(F.broadcast(bitmaps), "_block")
     return joined.where(_is_member(column)).select(*facts.columns)
 
 

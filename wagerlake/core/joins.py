@@ -29,16 +29,19 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _planned_bytes(rows: DataFrame) -> int:
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether ``rows`` are within the session's ``spark.sql.autoBroadcastJoinThreshold``.
 
     Spark sizes a join as the product of its inputs, which is far too much for a chain of child
     and parent tables. Such a chain is no larger than its tables together, so that counts too.
     """
-    plan = rows._jdf.queryExecution().optimizedPlan()
-    tables = plan.collectLeaves()
+    tables = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
     table_bytes = sum(tables.apply(index).stats().sizeInBytes() for index in range(tables.size()))
-    return min(plan.stats().sizeInBytes(), table_bytes) <= broadcast_limit(rows.sparkSession)
+    return min(_planned_bytes(rows), table_bytes) <= broadcast_limit(rows.sparkSession)
 
 
 @lru_cache(maxsize=16)
@@ -115,6 +118,9 @@ def lookup(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be a {how} join")
+    if _planned_bytes(dimension) <= broadcast_limit(facts.sparkSession):
+        # Spark broadcasts it unasked, and checks again for each query in case it has grown.
+        return facts.join(dimension, key, how)
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), key, how)
     hot = hot_keys(facts if skew_of is None else skew_of, key)

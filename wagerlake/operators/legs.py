@@ -8,6 +8,7 @@ whose parent is missing drops out of the chain.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wagerlake.core.id_sets import pruned_to_ids_of
 from wagerlake.core.joins import colocate, fits_broadcast, lookup, may_have_large_groups
 from wagerlake.functions.betting import ggr_cents
 from wagerlake.functions.money import cents
@@ -45,17 +46,16 @@ def selections_with_sport(book: Sportsbook, *columns: str) -> DataFrame:
 
 
 def narrowed_to(book: Sportsbook, bets: DataFrame) -> Sportsbook:
-    """The sportsbook with only these bets, and without the legs outside their range of ids.
+    """The sportsbook with only these bets, and without most legs of other bets.
 
-    Legs carry no time. But ids tend to grow with time, so for recent bets the range lets the
-    scan skip most of the legs. It never drops a leg of one of the bets. For a small table of
-    legs, finding the range would cost more than it saves.
+    Legs carry no time. But ids tend to grow with time, so for recent bets the scan skips most of
+    the legs, and scattered others are dropped before any shuffle. No leg of one of the bets is
+    ever dropped. For a small table of legs, finding the ids would cost more than it saves.
     """
     if fits_broadcast(book.bet_selections):
         return book.replacing(bets=bets)
-    lowest, highest = bets.agg(F.min("bet_id"), F.max("bet_id")).first()
-    in_range = book.bet_selections.where(F.col("bet_id").between(lowest, highest))
-    return book.replacing(bets=bets, bet_selections=in_range)
+    legs = pruned_to_ids_of(book.bet_selections, bets, "bet_id")
+    return book.replacing(bets=bets, bet_selections=legs)
 
 
 def legs_by_bet(book: Sportsbook, selections: DataFrame, how: str = "inner") -> DataFrame:

@@ -99,13 +99,14 @@ def _class_links(classes: DataFrame, slips: DataFrame, selections: int) -> DataF
     own = classes.selectExpr("slip", "class", "proxy AS user_id", "slips", "size")
     other = own.toDF("slip", "other_class", "other", "other_slips", "other_size")
     pair = ["user_id", "other"]
-    coincidences = (
+    compared = (
         lookup(own, other, "slip")
         .where("slips < other_slips OR (slips = other_slips AND user_id < other)")
         .select(*pair)
         .distinct()
-        .join(slips, "user_id")
-        .join(slips.selectExpr("user_id AS other", "slip"), ["other", "slip"], "left_semi")
+    )
+    coincidences = lookup(slips.drop("class"), compared, "user_id", skew_of=slips).join(
+        slips.selectExpr("user_id AS other", "slip"), ["other", "slip"], "left_semi"
     )
     between_classes = (
         _deciding_slips(coincidences, pair, selections)
