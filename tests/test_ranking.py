@@ -5,7 +5,13 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows
-from wagerlake.core.ranking import exact_medians, with_position, with_tiles, with_weight_below
+from wagerlake.core.ranking import (
+    exact_medians,
+    with_lazy_tiles,
+    with_position,
+    with_tiles,
+    with_weight_below,
+)
 
 
 @pytest.fixture(autouse=True)
@@ -32,14 +38,15 @@ def test_positions_equal_row_numbers(spark):
 
 
 @pytest.mark.parametrize("count", [0, 1, 3, 5, 7, 13, 1503])
-def test_tiles_equal_ntile(spark, count):
+@pytest.mark.parametrize("add_tiles", [with_tiles, with_lazy_tiles])
+def test_tiles_equal_ntile(spark, add_tiles, count):
     rows = values(spark, count)
 
     def ntile(measure):
         order = Window.partitionBy("team").orderBy(F.desc(measure), F.asc_nulls_last("id"))
         return F.ntile(5).over(order)
 
-    tiled = with_tiles(rows, {"a": F.col("tied"), "b": F.col("spread")}, 5, "id", ["team"])
+    tiled = add_tiles(rows, {"a": F.col("tied"), "b": F.col("spread")}, 5, "id", ["team"])
     assert_rows(tiled, rows.select("*", ntile("tied"), ntile("spread")).collect())
 
 

@@ -80,15 +80,80 @@ def with_tiles(
     )
 
 
+def _band(value: Column) -> Column:
+    number = value.cast("double")
+    return F.floor(F.signum(number) * F.log1p(F.abs(number)) * _BANDS_PER_LOG_UNIT)
+
+
+def _tile_starts(keys: DataFrame, tiles: int) -> DataFrame:
+    """The ``key`` of the first row of every tile but the first, for each ``scale``.
+
+    Rows are counted in cells of one value and a band of ids. Running totals find the few cells
+    in which a tile begins, and only the rows of those are sorted.
+    """
+    keys = keys.withColumn("cell", F.struct("key.rank", "key.is_last", _band(F.col("key.id"))))
+    cells = keys.groupBy("scale", "cell").count().withColumn("band", _band(F.col("cell.rank")))
+    scale = Window.partitionBy("scale")
+    bands = cells.groupBy("scale", "band").agg(F.sum("count").alias("rows"))
+    bands = bands.select(
+        F.struct("scale", "band").alias("slice"),
+        (F.sum("rows").over(scale.orderBy("band")) - F.col("rows")).alias("before_band"),
+        F.sum("rows").over(scale).alias("size"),
+    )
+    in_band = F.sum("count").over(Window.partitionBy("slice").orderBy("cell")) - F.col("count")
+    start = f"tile * (size DIV {tiles}) + least(tile, size % {tiles})"
+    places = f"transform(sequence(1, {tiles}), tile -> {start} - before_band - in_band + 1)"
+    cut = (
+        cells.withColumn("slice", F.struct("scale", "band"))
+        .withColumn("in_band", in_band)
+        .join(bands, "slice")
+        .selectExpr("scale", "cell", f"filter({places}, at -> at BETWEEN 1 AND count) AS places")
+        .where("size(places) > 0")
+    )
+    place = F.row_number().over(Window.partitionBy("scale", "cell").orderBy("key"))
+    placed = keys.join(F.broadcast(cut), ["scale", "cell"]).withColumn("place", place)
+    return placed.where("array_contains(places, bigint(place))").select("scale", "key")
+
+
+def with_lazy_tiles(
+    rows: DataFrame,
+    measures: Mapping[str, Column],
+    tiles: int,
+    tie_break: str,
+    groups: Sequence[str] = (),
+) -> DataFrame:
+    """``with_tiles`` for views: it stores nothing, and so follows ``rows`` as they change.
+
+    That takes more, if narrower, shuffles. The ``tie_break`` must be a number. Every row is
+    compared with the rows that begin the tiles of all groups, so there should be few groups.
+    """
+
+    def entry(number: int, measure: Column) -> Column:
+        key = F.struct(
+            (-measure.cast("bigint")).alias("rank"),
+            F.isnull(tie_break).alias("is_last"),
+            F.zeroifnull(tie_break).alias("id"),
+        )
+        scale = F.struct(F.lit(number).alias("measure"), *groups)
+        return F.struct(scale.alias("scale"), key.alias("key"))
+
+    def tile(own: Column) -> Column:
+        passed = F.filter("_starts", lambda s: (s.scale == own.scale) & (s.key <= own.key))
+        return 1 + F.size(passed)
+
+    entries = {name: entry(number, measures[name]) for number, name in enumerate(measures)}
+    starts = _tile_starts(rows.select(F.inline(F.array(*entries.values()))), tiles)
+    listed = rows.withColumn("_starts", starts.agg(F.collect_list(F.struct("*"))).scalar())
+    return listed.withColumns({name: tile(own) for name, own in entries.items()}).drop("_starts")
+
+
 def with_weight_below(rows: DataFrame, groups: Sequence[str], value: str, weight: str) -> DataFrame:
     """Add the summed ``weight`` of a group's rows with a strictly lower ``value``, and of all.
 
     The new columns are ``weight_below`` and ``group_weight``. Equal values meet in one task, so
     reduce heavy ties to one weighted row first. Values and group columns must not be null.
     """
-    number = F.col(value).cast("double")
-    band = F.floor(F.signum(number) * F.log1p(F.abs(number)) * _BANDS_PER_LOG_UNIT)
-    banded = materialise(rows.withColumn("_band", band))
+    banded = materialise(rows.withColumn("_band", _band(F.col(value))))
     bands = banded.groupBy(*groups, "_band").agg(F.sum(weight).alias("band_weight"))
     group = Window.partitionBy(*groups)
     offsets = bands.select(

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wagerlake.core.joins import union_all
-from wagerlake.core.ranking import with_tiles
+from wagerlake.core.ranking import with_lazy_tiles, with_tiles
 from wagerlake.functions.money import MONEY_TOTAL, cents, money_sum
 from wagerlake.functions.periods import Period
 from wagerlake.functions.rounding import rounded_percent, rounded_ratio
@@ -83,6 +83,11 @@ def rfm_scores(book: Sportsbook, best_is_high: bool = False) -> DataFrame:
     return _scored(book.bets, best_is_high)
 
 
+def live_rfm_scores(book: Sportsbook) -> DataFrame:
+    """``rfm_scores`` for a view: they are worked out anew each time that they are read."""
+    return with_lazy_tiles(rfm_values(book.bets), rfm_measures(), QUINTILES, "user_id")
+
+
 def rfm_segments(book: Sportsbook, as_of: datetime, best_is_high: bool = False) -> DataFrame:
     """Scores and segment of every player who bet in the 90 days up to ``as_of``."""
     recent = book.placed_in(Period.trailing(as_of, SEGMENT_WINDOW_DAYS))

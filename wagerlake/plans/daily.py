@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wagerlake.core.concurrency import run_each
 from wagerlake.operators.kpis import scorecard
 from wagerlake.plans.load import load_export
-from wagerlake.plans.marts import MARTS, publish_views
+from wagerlake.plans.marts import MARTS, mart_rows, publish_views
 from wagerlake.quality.gate import quality_report, review
 from wagerlake.quality.volumes import row_counts
 from wagerlake.sources.exports import export_fingerprint
@@ -81,11 +81,13 @@ def run_daily(
     review(report, enforce_quality)
 
     on_step("views")
-    views = publish_views(book)
+    publish_views(book)
 
     def store_mart(mart: str) -> DataFrame:
         begin(mart, mart)
-        return warehouse.store(mart, views[MARTS[mart]], run)
+        if warehouse.table(mart).is_at(run):
+            return warehouse.table(mart).read()
+        return warehouse.store(mart, mart_rows(book, mart), run)
 
     marts = run_each(spark, store_mart, MARTS)
     counts = table_counts.union(warehouse.store("mart_row_counts", row_counts(marts), run))

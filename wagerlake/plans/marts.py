@@ -4,17 +4,17 @@ import re
 from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from wagerlake.core.concurrency import run_each
 from wagerlake.core.joins import union_all
-from wagerlake.core.scratch import materialise
+from wagerlake.core.literals import small_table
 from wagerlake.functions.money import MONEY_TOTAL
 from wagerlake.operators.acquisition import acquisition_funnel
 from wagerlake.operators.engagement import player_activity
 from wagerlake.operators.revenue import daily_ggr, settled_bets
-from wagerlake.operators.segments import rfm_scores
+from wagerlake.operators.segments import live_rfm_scores, rfm_scores
 from wagerlake.sources.schema import TABLES
 from wagerlake.sources.sportsbook import Sportsbook
 from wagerlake.sources.warehouse import Warehouse
@@ -23,13 +23,15 @@ from wagerlake.sources.warehouse import Warehouse
 class View(NamedTuple):
     build: Callable[[Sportsbook], DataFrame]
     control_column: str
+    build_once: Callable[[Sportsbook], DataFrame] | None = None
+    """A quicker way to the same rows, for when they need not follow the tables."""
 
 
 VIEWS = {
     "v_settled_bets": View(settled_bets, "ggr_contribution"),
     "v_daily_ggr": View(daily_ggr, "ggr"),
     "v_player_activity": View(player_activity, "total_staked"),
-    "v_rfm": View(rfm_scores, "monetary"),
+    "v_rfm": View(live_rfm_scores, "monetary", build_once=rfm_scores),
     "v_acquisition_funnel": View(acquisition_funnel, "first_depositors"),
 }
 
@@ -42,13 +44,22 @@ MARTS = {
 
 
 def publish_views(book: Sportsbook) -> dict[str, DataFrame]:
-    """Make the five views available to ``spark.sql``, replacing earlier ones, and return them."""
+    """Make the five views available to ``spark.sql``, replacing earlier ones, and return them.
+
+    They hold no rows of their own, so on ``LiveTables`` they follow every append.
+    """
     views = {name: view.build(book) for name, view in VIEWS.items()}
     for name, rows in views.items():
         rows.createOrReplaceTempView(name)
     return views
 
 
+def mart_rows(book: Sportsbook, mart: str) -> DataFrame:
+    """What a mart's view holds now."""
+    view = VIEWS[MARTS[mart]]
+    return (view.build_once or view.build)(book)
+
+
 def run_sql(warehouse: Warehouse, statement: str) -> DataFrame:
     """Run Spark SQL on a warehouse's source tables, marts and views.
 
@@ -63,27 +74,39 @@ def run_sql(warehouse: Warehouse, statement: str) -> DataFrame:
     return warehouse.spark.sql(statement)
 
 
+def _control_columns(name: str) -> tuple[Column, Column]:
+    total = F.zeroifnull(F.sum(VIEWS[MARTS.get(name, name)].control_column))
+    return F.count("*").alias("row_count"), total.cast(MONEY_TOTAL).alias("control_total")
+
+
 def control_totals(relations: dict[str, DataFrame]) -> DataFrame:
     """The rows of each named view or mart, and the sum of its control column."""
+    return union_all(
+        rows.agg(F.lit(name).alias("relation_name"), *_control_columns(name))
+        for name, rows in relations.items()
+    )
 
-    def totals(name: str, rows: DataFrame) -> DataFrame:
-        total = F.sum(VIEWS[MARTS.get(name, name)].control_column)
-        return rows.agg(
-            F.lit(name).alias("relation_name"),
-            F.count("*").alias("row_count"),
-            F.zeroifnull(total).cast(MONEY_TOTAL).alias("control_total"),
-        )
 
-    return union_all(totals(name, rows) for name, rows in relations.items())
+def scores_beside_mart(warehouse: Warehouse) -> DataFrame:
+    """Each player in the published ``v_rfm`` beside their stored frequency, and all GGR so far.
+
+    It shows how far the views have moved on since the marts were stored.
+    """
+    spark = warehouse.spark
+    stored = warehouse.table("mart_player_rfm").read()
+    stored = stored.selectExpr("user_id AS stored_user", "frequency AS mart_frequency")
+    _, total = _control_columns("v_daily_ggr")
+    total_ggr = spark.table("v_daily_ggr").agg(total).scalar().alias("total_ggr")
+    players = spark.table("v_rfm").join(stored, F.expr("user_id <=> stored_user"), "left")
+    scores = "r_score", "f_score", "m_score"
+    return players.select("user_id", "frequency", *scores, "mart_frequency", total_ggr)
 
 
 def store_marts(
     book: Sportsbook, warehouse: Warehouse, marts: Iterable[str] = tuple(MARTS)
 ) -> dict[str, DataFrame]:
     """Replace the named marts, by default all three, and return them as stored."""
-    return run_each(
-        book.spark, lambda mart: warehouse.store(mart, VIEWS[MARTS[mart]].build(book)), marts
-    )
+    return run_each(book.spark, lambda mart: warehouse.store(mart, mart_rows(book, mart)), marts)
 
 
 def refresh_marts(book: Sportsbook, warehouse: Warehouse) -> DataFrame:
@@ -95,8 +118,11 @@ def refresh_marts(book: Sportsbook, warehouse: Warehouse) -> DataFrame:
     views = publish_views(book)
 
     def refresh(mart: str) -> DataFrame:
-        rows = materialise(views[MARTS[mart]])
-        return control_totals({MARTS[mart]: rows, mart: warehouse.store(mart, rows)})
+        view, passing = MARTS[mart], Observation()
+        rows = mart_rows(book, mart).observe(passing, *_control_columns(view))
+        of_mart = control_totals({mart: warehouse.store(mart, rows)})
+        measured = (view, passing.get["row_count"], passing.get["control_total"])
+        return of_mart.union(small_table(book.spark, [measured], of_mart.schema.toDDL()))
 
     refreshed = run_each(book.spark, refresh, MARTS)
     unstored = {name: rows for name, rows in views.items() if name not in MARTS.values()}
