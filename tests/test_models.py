@@ -262,21 +262,16 @@ def test_ratings_solve_their_equations(spark, data_dir):
     assert_ratings_explain_the_points(book, ratings.team_strength_ratings(book))
 
 
-def test_a_lopsided_ladder_still_gets_finite_ratings(spark):
+@pytest.mark.parametrize("teams", [13, 50, 120])
+def test_a_lopsided_ladder_still_gets_finite_ratings(spark, teams):
     rungs = [
         {"home_team": f"T{n}", "away_team": f"T{n + 1}", "status": "settled", "result": "1-0"}
-        for n in range(12)
+        for n in range(teams - 1)
     ]
     book = make_book(spark, sport_events=rungs * 300)
     assert_ratings_explain_the_points(book, ratings.team_strength_ratings(book))
 
 
-def test_a_competition_too_large_for_one_task_is_rated_by_joins(spark, odd_dir):
-    book = Sportsbook.from_parquet(spark, odd_dir)
-    result = ratings.team_strength_ratings(book, max_pairings_per_task=2)
-    assert_ratings_explain_the_points(book, result)
-
-
 def test_uplift_model_finds_the_players_who_respond(spark, warehouse):
     """The treatment makes players deposit only if they had bet in the weeks before."""
     chance, users = random.Random(0), range(1, 4001)

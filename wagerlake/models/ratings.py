@@ -2,7 +2,8 @@
 
 A team of strength s is expected to take s / (s + t) of the points from one of strength t. Every
 team is given one extra draw against strength 1, which keeps unbeaten teams finite and fixes the
-scale. Competitions are independent of each other, and are fitted in parallel.
+scale. Competitions are independent of each other, and are fitted in parallel by Newton's method.
+A fit sees one row per pairing of teams, however many matches they have played.
 """
 
 import numpy as np
@@ -10,20 +11,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wagerlake.core.joins import lookup
-from wagerlake.core.scratch import materialise
 from wagerlake.models.newton import Product, minimise
 from wagerlake.sources.sportsbook import Sportsbook
 
-# A competition with up to this many distinct pairings of teams is fitted inside one task.
-MAX_PAIRINGS_PER_TASK = 1_000_000
-
 _SCORE = r"\A([0-9]{1,3})-([0-9]{1,3})\z"
 _RATING_SCHEMA = "competition_id bigint, team string, played bigint, points double, strength double"
 
-_MAX_PASSES = 1000
-_TOLERANCE = 1e-10
-
 
 def _pairings(book: Sportsbook) -> DataFrame:
     """Matches ``played`` and ``points`` taken by each team against each opponent."""
@@ -42,7 +35,9 @@ def _pairings(book: Sportsbook) -> DataFrame:
     )
 
 
-def _rate_within_tasks(pairings: DataFrame) -> DataFrame:
+def team_strength_ratings(book: Sportsbook) -> DataFrame:
+    """Matches, points and strength of every team with a settled match that has a plain score."""
+
     def rate(league: pd.DataFrame) -> pd.DataFrame:
         league = league.sort_values(["team", "opponent"])
         teams = league.groupby(["competition_id", "team"], as_index=False).sum(numeric_only=True)
@@ -61,64 +56,4 @@ def _rate_within_tasks(pairings: DataFrame) -> DataFrame:
 
         return teams.assign(strength=np.exp(minimise(objective, np.zeros(len(teams)))))
 
-    return pairings.groupBy("competition_id").applyInPandas(rate, _RATING_SCHEMA)
-
-
-def _rate_across_tasks(pairings: DataFrame) -> DataFrame:
-    """The same fit by joins, with the step sizes of Barzilai and Borwein (1988).
-
-    Each pass moves a team's rating in proportion to its ``surplus`` of points per match over what
-    the current ratings expect.
-    """
-    edges = pairings.selectExpr(
-        "competition_id || ':' || team AS side",
-        "competition_id || ':' || opponent AS other_side",
-        "played",
-    )
-    teams = materialise(
-        pairings.groupBy("competition_id", "team")
-        .agg(F.sum("played").alias("played"), F.sum("points").alias("points"))
-        .selectExpr("*", "competition_id || ':' || team AS side", "0D AS rating", "0D AS surplus")
-    )
-    step = 1.0
-    for _ in range(_MAX_PASSES):
-        teams = teams.withColumn("rating", F.col("rating") + step * F.col("surplus"))
-        ratings = teams.select("side", "rating")
-        rated = lookup(edges, ratings, "side")
-        expected = (
-            lookup(rated, ratings.toDF("other_side", "other_rating"), "other_side", skew_of=edges)
-            .groupBy("side")
-            .agg(F.expr("sum(played / (1 + exp(other_rating - rating)))").alias("expected"))
-        )
-        surplus = F.expr("(points + 0.5 - expected - 1 / (1 + exp(-rating))) / (played + 1)")
-        teams = materialise(
-            teams.join(expected, "side")
-            .withColumns({"last_surplus": F.col("surplus"), "surplus": surplus})
-            .drop("expected")
-        )
-        worst, moved, gained = teams.selectExpr(
-            "max(abs(surplus))",
-            "sum((played + 1) * last_surplus * last_surplus)",
-            "sum((played + 1) * last_surplus * (last_surplus - surplus))",
-        ).first()
-        if worst < _TOLERANCE:
-            return teams.selectExpr(
-                "competition_id", "team", "played", "points", "exp(rating) AS strength"
-            )
-        # No rating moves by more than 1 in a pass, which keeps the long steps from diverging.
-        step = min(step * moved / gained if gained > 0 else 1.0, 1 / worst)
-    raise ArithmeticError(f"Ratings did not converge in {_MAX_PASSES} passes")
-
-
-def team_strength_ratings(
-    book: Sportsbook, max_pairings_per_task: int = MAX_PAIRINGS_PER_TASK
-) -> DataFrame:
-    """Matches, points and strength of every team with a settled match that has a plain score."""
-    pairings = materialise(_pairings(book))
-    sizes = pairings.groupBy("competition_id").count()
-    oversized = sizes.where(F.col("count") > max_pairings_per_task)
-    if oversized.isEmpty():
-        return _rate_within_tasks(pairings)
-    small = lookup(pairings, oversized, "competition_id", "left_anti")
-    large = materialise(lookup(pairings, oversized, "competition_id", "left_semi"))
-    return _rate_within_tasks(small).unionByName(_rate_across_tasks(large))
+    return _pairings(book).groupBy("competition_id").applyInPandas(rate, _RATING_SCHEMA)

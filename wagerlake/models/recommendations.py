@@ -1,8 +1,8 @@
 """Competitions that a player has not bet on yet, learned from players with the same favourites.
 
-A player's favourites are the three competitions they bet on most. A candidate scores its share of
-everything else that the fans of each favourite play. Learning is linear in the plays, and
-scoring is done once per set of favourites rather than once per player.
+Every competition that a player has bet on is one of their favourites, the n-th most played with
+weight 1 / n. A candidate scores its weighted share of everything else that the fans of each
+favourite play. The catalogue of competitions bounds the model and the work per player.
 """
 
 from dataclasses import dataclass
@@ -19,7 +19,6 @@ from wagerlake.sources.sportsbook import Sportsbook
 from wagerlake.sources.warehouse import Warehouse
 
 PICKS = 3
-FAVOURITES = 3
 
 
 @dataclass(frozen=True)
@@ -55,32 +54,31 @@ def _tastes(book: Sportsbook, cutoff: date) -> DataFrame:
             _best_first(F.col("after")).alias("later"),
         )
         .where("size(played) > 0")
-        .withColumn("favourites", F.sort_array(F.slice("played", 1, FAVOURITES)))
-        .withColumn("peer_group", F.col("favourites").cast("string"))
     )
 
 
 def _rankings(tastes: DataFrame) -> DataFrame:
-    """The competitions ``ranked`` for each peer group."""
-    # A decimal adds up to the same score in any order, so ties fall the same way on every run.
-    share = (F.col("count") / F.sum("count").over(Window.partitionBy("favourite"))).cast(
-        "decimal(16,15)"
-    )
-    affinity = (
-        tastes.select("played", F.explode("favourites").alias("favourite"))
-        .select("favourite", F.explode("played").alias("competition_id"))
+    """The competitions ``ranked`` for each player."""
+
+    def exact(fraction: Column) -> Column:
+        # A decimal adds up to the same score in any order, so ties fall alike on every run.
+        return fraction.cast("decimal(16,15)")
+
+    favourites = tastes.select("*", F.posexplode("played").alias("place", "favourite"))
+    weight = 1 / (F.col("place") + 1)
+    of_favourite = F.sum("fans").over(Window.partitionBy("favourite")).cast("double")
+    affinity = materialise(
+        favourites.withColumn("competition_id", F.explode("played"))
         .where("competition_id != favourite")
         .groupBy("favourite", "competition_id")
-        .count()
-        .withColumn("share", share)
+        .agg(F.sum(exact(weight)).alias("fans"))
+        .select("favourite", "competition_id", (F.col("fans") / of_favourite).alias("share"))
     )
     return (
-        tastes.select("peer_group", F.explode("favourites").alias("favourite"))
-        .distinct()
-        .join(affinity, "favourite")
-        .groupBy("peer_group", "competition_id")
-        .agg(F.sum("share").alias("score"))
-        .groupBy("peer_group")
+        lookup(favourites.select("user_id", "place", "favourite"), affinity, "favourite")
+        .groupBy("user_id", "competition_id")
+        .agg(F.sum(exact(weight * F.col("share"))).alias("score"))
+        .groupBy("user_id")
         .agg(_best_first(F.col("score")).alias("ranked"))
     )
 
@@ -96,7 +94,7 @@ def recommend_competitions(book: Sportsbook, warehouse: Warehouse, cutoff: date)
     popular = audiences.count().agg(_best_first(F.col("count"))).scalar()
     suggested = F.concat(F.coalesce("ranked", "candidates"), "candidates")
     players = materialise(
-        lookup(tastes, _rankings(tastes), "peer_group", "left")
+        tastes.join(_rankings(tastes), "user_id", "left")
         .withColumn("candidates", F.array_except(popular, "played"))
         .select(
             "user_id",
