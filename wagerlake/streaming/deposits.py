@@ -13,6 +13,7 @@ from wagerlake.core.scratch import cached
 from wagerlake.functions.betting import is_completed_deposit
 from wagerlake.functions.periods import slot_of
 from wagerlake.streaming.runner import LiveTable, Runner
+from wagerlake.streaming.touched import in_time_order, near_days_of
 
 PLAY_WINDOW_MINUTES = 30
 
@@ -66,10 +67,9 @@ def track_deposit_play(runner: Runner, payments: DataFrame, bets: DataFrame) ->
     results = runner.warehouse.table("live_deposit_play", key=["transaction_id"])
 
     def recount(batch: DataFrame, tag: str) -> None:
-        timeline.append(batch.distinct(), tag)
-        # The bound lets the scan skip the stored files of all earlier times.
-        earliest = batch.agg(F.min("slot") - 1).first()[0]
-        recent = timeline.read(batch.schema).where(F.col("slot") >= earliest)
+        timeline.append(in_time_order(batch.distinct(), "slot"), tag)
+        touched = near_days_of(batch, F.col("slot"), "slot", "slot")
+        recent = timeline.read(batch.schema).where(touched)
         in_reach = _by_slot_in_reach(recent.where("transaction_id IS NOT NULL"))
         affected = _back_home(in_reach.join(batch.select(*_CELL).distinct(), _CELL, "left_semi"))
         with cached(affected.distinct()) as recounted:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from wagerlake.core.scratch import materialise
 from wagerlake.operators.legs import sports_of_bets
-from wagerlake.sources.schema import BET_FEED, BETS, WALLET_TRANSACTIONS, TableSpec
+from wagerlake.sources.schema import BET_FEED, BETS, TABLES, WALLET_TRANSACTIONS, TableSpec
 from wagerlake.streaming import bets, deposits, experiments, feed, players
 from wagerlake.streaming.runner import LiveTable, Runner, read_landing
 
@@ -50,3 +50,22 @@ def start_stream(name: str, runner: Runner, landing_dir: str) -> LiveTable:
         case "experiments":
             return experiments.track_experiment_metrics(runner, arriving(BETS), book)
     raise ValueError(f"Unknown stream {name!r}; choose from {', '.join(STREAMS)}")
+
+
+def run_stream(name: str, runner: Runner, landing_dir: str, poll_seconds: int = 60) -> LiveTable:
+    """Run a job until it stops, restarting it from its checkpoint after every new full load.
+
+    A running query keeps the accounts, legs and assignments that it was started with. The restart
+    lets later batches see the new ones; rows that were handled before are not judged again.
+    """
+
+    def loads() -> list[int]:
+        return [runner.warehouse.table(table).version() for table in TABLES]
+
+    while True:
+        started_on = loads()
+        live = start_stream(name, runner, landing_dir)
+        while loads() == started_on:
+            if live.query.awaitTermination(poll_seconds):
+                return live
+        live.query.stop()

@@ -12,6 +12,7 @@ from wagerlake.core.scratch import cached
 from wagerlake.functions.money import as_money, cents
 from wagerlake.functions.periods import day_of, slot_of
 from wagerlake.streaming.runner import LiveTable, Runner, first_sightings
+from wagerlake.streaming.touched import in_time_order, near_days_of
 
 SESSION_GAP_MINUTES = 30
 
@@ -101,8 +102,8 @@ def track_sessions(runner: Runner, bets: DataFrame) -> LiveTable:
     """Each player's runs of bets with no more than half an hour between one and the next.
 
     Bets are reduced to half-hour bursts first, so even the busiest account brings at most 48
-    rows per day to the task that orders them. Stored sessions that ended before a batch's
-    earliest bet are not read.
+    rows per day to the task that orders them. Only the stored sessions around the days that a
+    batch touches are merged with it.
     """
     table = runner.warehouse.table("live_sessions", key=["user_id", "session_start"])
 
@@ -112,12 +113,13 @@ def track_sessions(runner: Runner, bets: DataFrame) -> LiveTable:
     def merge(batch: DataFrame, tag: str) -> None:
         pieces = _bursts(batch).withColumn("is_new", F.lit(True))
         if table.exists():
-            earliest = batch.agg(F.min(slot_of("placed_ts", SESSION_GAP_MINUTES)) - 1).first()[0]
-            recent = stored().where(F.col("last_slot") >= earliest)
+            slot = slot_of("placed_ts", SESSION_GAP_MINUTES)
+            recent = stored().where(near_days_of(batch, slot, "first_slot", "last_slot"))
             affected = recent.join(batch.select("user_id").distinct(), "user_id", "left_semi")
             pieces = union_all([pieces, affected.withColumn("is_new", F.lit(False))])
-        last_slot = slot_of("session_end", SESSION_GAP_MINUTES)
-        table.upsert(_changed_sessions(pieces).withColumn("last_slot", last_slot), tag)
+        ends = {"first_slot": "session_start", "last_slot": "session_end"}
+        slots = {name: slot_of(time, SESSION_GAP_MINUTES) for name, time in ends.items()}
+        table.upsert(in_time_order(_changed_sessions(pieces).withColumns(slots), "last_slot"), tag)
 
     def sessions() -> DataFrame:
         total_staked = as_money("stake_cents").alias("total_staked")
