@@ -2,12 +2,20 @@
 
 import pytest
 
-from tests.support import assert_matches_sql, sample_dir
+from tests.support import assert_matches_sql, assert_rows, database, sample_dir
+from wagerlake.experiments.metrics import METRICS
 from wagerlake.queries import reports, sql_definitions
 
 REPORTS = reports()
 SQL = sql_definitions()
 
+# What holds for each row of the reports that have rows even when the tables have none.
+ROWS_WITHOUT_DATA = {
+    "domain_audit": "null_rows = 0",
+    "player_state_projection": "expected_players = 0",
+    "table_row_counts": "row_count = 0",
+}
+
 
 @pytest.mark.parametrize("name", sorted(SQL))
 def test_report_matches_its_sql_on_the_sample(spark, name):
@@ -33,4 +41,35 @@ def test_report_copes_with_empty_tables(spark, empty_dir, name):
     if name in SQL:
         assert_matches_sql(result, SQL[name], empty_dir)
     else:
-        assert all(row.asDict().get("passed", True) for row in result.collect())
+        expected = "passed" if "passed" in result.columns else ROWS_WITHOUT_DATA.get(name, "false")
+        assert all(row[-1] for row in result.selectExpr("*", expected).collect())
+
+
+def test_every_experiment_is_analysed_on_every_metric_or_has_a_reason(spark):
+    def run(name):
+        rows = REPORTS[name](spark, sample_dir()).collect()
+        return {(row.experiment_id, row.metric): row for row in rows}
+
+    analysed, tested = run("ab_analyse"), run("ab_proportion_test") | run("ab_welch_test")
+    registry = database(sample_dir()).sql("SELECT experiment_id, metric, name FROM experiments")
+    experiments = registry.fetchall()
+    assert {key: row.experiment_name for key, row in analysed.items()} == {
+        (number, metric): name for number, _, name in experiments for metric in METRICS
+    }
+    for key, row in analysed.items():
+        assert (row.error is None) != (row.p_value is None)
+        if row.error is None and min(row.control_n, row.treatment_n) > 20:
+            assert row.p_value == tested[key].p_value
+
+    own = [analysed[number, metric] for number, metric, _ in experiments if metric in METRICS]
+    assert_rows(
+        REPORTS["ab_summary_table"](spark, sample_dir()).select("Experiment", "Metric", "p-value"),
+        [(row.experiment_name, row.metric, row.p_value) for row in own if row.error is None],
+    )
+
+
+def test_each_check_alone_equals_its_row_of_the_gate(spark):
+    gate = REPORTS["quality_gate"](spark, sample_dir()).collect()
+    assert len(gate) == 8
+    for row in gate:
+        assert_rows(REPORTS[row.check_name](spark, sample_dir()).select(*row.asDict()), [row])

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wagerlake.core.scratch import materialise
+from wagerlake.experiments import metrics
 from wagerlake.experiments.metrics import ARMS, METRICS, primary_observations
 from wagerlake.experiments.nonparametric import bootstrap_median_ci, mann_whitney
 from wagerlake.experiments.parametric import (
@@ -88,6 +89,19 @@ def analyse_experiments(
     """
     experiments = book.experiments.where(F.col("status") == status) if status else book.experiments
     results = analyse(primary_observations(book, experiments), alpha, test_type)
+    return _one_row_each(experiments, results)
+
+
+def analyse_all_metrics(
+    book: Sportsbook, alpha: float = ALPHA, test_type: str = "auto"
+) -> DataFrame:
+    """As ``analyse_experiments``, with a row for every experiment on each of the four metrics."""
+    wanted = book.experiments.withColumn("metric", F.explode(F.lit(list(METRICS))))
+    return _one_row_each(wanted, analyse(metrics.observations(book), alpha, test_type))
+
+
+def _one_row_each(experiments: DataFrame, results: DataFrame) -> DataFrame:
+    """Each experiment's name and result on its ``metric``, or the reason why there is none."""
     error = (
         F.when(~F.col("metric").isin(*METRICS), F.concat(F.lit("unknown metric: "), "metric"))
         .when(F.isnull("control_n"), EMPTY_ARM)
@@ -95,7 +109,8 @@ def analyse_experiments(
     )
     return (
         experiments.selectExpr("experiment_id", "name AS experiment_name", "metric")
-        .join(results.drop("metric"), "experiment_id", "left")
+        .join(results, list(TEST_KEY), "left")
+        .select("experiment_id", "experiment_name", *results.drop("experiment_id").columns)
         .withColumn("error", error)
         .withColumn("failed", F.isnotnull("error"))
         .fillna(0, ["control_n", "treatment_n"])
@@ -103,14 +118,15 @@ def analyse_experiments(
 
 
 def summary_table(results: DataFrame, alpha: float = ALPHA) -> DataFrame:
-    """The tested rows of ``analyse_experiments``, with headings and cells for people to read."""
+    """The tested rows of an analysis, laid out for people. Without names, ids are shown."""
+    label = "experiment_name" if "experiment_name" in results.columns else "experiment_id"
 
     def plain(name: str) -> Column:
         return F.call_function("format_number", F.col(name), F.lit("0.0###"))
 
     interval = F.format_string("[%s, %s]", plain("ci_lower"), plain("ci_upper"))
     return results.where("error IS NULL").select(
-        F.col("experiment_name").alias("Experiment"),
+        F.col(label).cast("string").alias("Experiment"),
         F.col("metric").alias("Metric"),
         F.col("test_type").alias("Test"),
         F.col("control_n").alias("Control n"),

@@ -17,6 +17,14 @@ CONVERSION_METRICS = ("first_deposit_rate", "accumulator_bet_rate")
 AMOUNT_METRICS = ("bet_count", "ggr")
 
 
+def only_experiment(book: Sportsbook, experiment_id: int | None) -> Sportsbook:
+    """The sportsbook with one experiment and its assignments, or with all for ``None``."""
+    if experiment_id is None:
+        return book
+    tables, chosen = ("experiments", "experiment_assignments"), F.col("experiment_id")
+    return book.replacing(**{n: book.table(n).where(chosen == experiment_id) for n in tables})
+
+
 def list_experiments(book: Sportsbook) -> DataFrame:
     """Every experiment with its number of assignments, of whatever variant."""
     sizes = book.experiment_assignments.groupBy("experiment_id").count()

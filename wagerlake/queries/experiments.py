@@ -20,15 +20,19 @@ def list_experiments(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.list_experiments(book).orderBy("experiment_id")
 
 
-def variant_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+def variant_sizes(
+    spark: SparkSession, data_dir: str, experiment_id: int | None = None
+) -> DataFrame:
     """Users in each arm of every experiment."""
-    book = Sportsbook.from_parquet(spark, data_dir)
+    book = metrics.only_experiment(Sportsbook.from_parquet(spark, data_dir), experiment_id)
     return metrics.variant_sizes(book).orderBy("experiment_id", "variant")
 
 
-def experiment_user_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def experiment_user_metrics(
+    spark: SparkSession, data_dir: str, experiment_id: int | None = None
+) -> DataFrame:
     """All four metrics of every assigned user."""
-    book = Sportsbook.from_parquet(spark, data_dir)
+    book = metrics.only_experiment(Sportsbook.from_parquet(spark, data_dir), experiment_id)
     return metrics.user_metrics(book)
 
 
@@ -90,15 +94,17 @@ def ab_bootstrap_median_ci(spark: SparkSession, data_dir: str) -> DataFrame:
     return nonparametric.bootstrap_median_ci(ggr, by=["experiment_id"])
 
 
-def ab_analyse(spark: SparkSession, data_dir: str) -> DataFrame:
+def ab_analyse(spark: SparkSession, data_dir: str, experiment_id: int | None = None) -> DataFrame:
     """Every experiment on all four metrics, each by the test that suits its values."""
-    book = Sportsbook.from_parquet(spark, data_dir)
-    return analysis.analyse(metrics.observations(book))
+    book = metrics.only_experiment(Sportsbook.from_parquet(spark, data_dir), experiment_id)
+    return analysis.analyse_all_metrics(book)
 
 
-def ab_summary_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def ab_summary_table(
+    spark: SparkSession, data_dir: str, experiment_id: int | None = None
+) -> DataFrame:
     """Every testable experiment's result on its own metric, laid out for reading."""
-    book = Sportsbook.from_parquet(spark, data_dir)
+    book = metrics.only_experiment(Sportsbook.from_parquet(spark, data_dir), experiment_id)
     return analysis.summary_table(analysis.analyse_experiments(book))
 
 
