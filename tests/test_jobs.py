@@ -117,12 +117,12 @@ def test_a_failed_weekly_report_is_retried_alone(spark, warehouse):
     book = make_book(spark, users=[{}], bets=table("status settled_ts", ("lost", "2024-01-02")))
     with pytest.raises(FileNotFoundError, match="mart_player_rfm"):
         weekly.run_weekly(book, warehouse, RUN_DATE)
-    finished = sorted(Path(warehouse.path).glob("weekly/2024-01-07/*/*"))
+    finished = sorted(Path(warehouse.path).glob("weekly/2024-01-07/*/[0-9]*"))
     assert [write.parent.name for write in finished] == ["arpu", "ggr", "retention"]
 
     marts.store_marts(book, warehouse)
     assert_rows(weekly.run_weekly(book, warehouse, RUN_DATE, ["rfm"]), [("rfm", "players", 1.0)])
-    assert len(list(Path(warehouse.path).glob("weekly/2024-01-07/*/*"))) == 4
+    assert len(list(Path(warehouse.path).glob("weekly/2024-01-07/*/[0-9]*"))) == 4
 
 
 def test_deliveries_count_once_and_write_only_their_days(spark, warehouse):
@@ -153,6 +153,9 @@ def test_the_command_line_runs_each_job(spark, export, warehouse, capsys):
         (("quarantine", "--checked-at", "2024-01-08"), "no_negative_stakes,no_duplicate_bets"),
         (("merge-feed", "--lines", f"{sample_dir('sf0.001')}/bet_feed.parquet"), "inserted"),
         (("deliver", "--bets", str(export / "bets.csv"), "--number", "7"), "35.00|7"),
+        (("restate", "--lines", f"{sample_dir('sf0.001')}/bet_feed.parquet"), "ggr_change"),
+        (("enrol", "--at", "2024-01-08"), "control"),
+        (("export-players", "--at", "2024-01-08"), "rfm_segments"),
         (("sql", "SELECT ggr FROM v_daily_ggr JOIN mart_player_rfm ON ggr = monetary"), "35.00"),
     ]:
         status, output = run(*arguments)

@@ -5,15 +5,17 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wagerlake.plans import feed, incremental, weekly
 from wagerlake.plans.daily import run_daily
+from wagerlake.plans.enrolment import enrol_players
 from wagerlake.plans.marts import run_sql
 from wagerlake.plans.monitor import run_monitor
+from wagerlake.plans.player_reports import export_player_reports, in_report_order
 from wagerlake.plans.quarantine import quarantine_bets
+from wagerlake.plans.restatement import RestatedRevenue
 from wagerlake.quality.gate import QualityGateError
 from wagerlake.queries import reports
 from wagerlake.queries.dates import H1_2024, ReportDates
@@ -21,13 +23,11 @@ from wagerlake.session import build_session
 from wagerlake.sources.exports import read_export
 from wagerlake.sources.schema import BET_FEED, BETS
 from wagerlake.sources.warehouse import Warehouse
-from wagerlake.streaming.launch import STREAMS, start_stream
+from wagerlake.streaming.launch import STREAMS, run_stream
 from wagerlake.streaming.runner import Runner
 
 log = logging.getLogger(__name__)
 
-_ROWS_SHOWN = 50
-
 
 def _daily(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     enforce = not args.report_only
@@ -53,11 +53,29 @@ def _quarantine(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _merge_feed(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     warehouse = Warehouse(spark, args.warehouse)
-    current_bets = feed.current_bets_table(warehouse)
-    if not current_bets.exists():
-        feed.seed_current_bets(warehouse, warehouse.sportsbook().bets)
+    load = f"load-{warehouse.table(BETS.name).version()}"
+    feed.seed_current_bets(warehouse, warehouse.sportsbook().bets, load)
     feed.merge_feed(warehouse, spark.read.schema(BET_FEED.ddl).parquet(args.lines))
-    return current_bets.read().groupBy("origin").count()
+    return feed.current_bets_table(warehouse).read().groupBy("origin").count()
+
+
+def _restate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    warehouse = Warehouse(spark, args.warehouse)
+    revenue = RestatedRevenue(warehouse.sportsbook(), warehouse)
+    revenue.apply(spark.read.schema(BET_FEED.ddl).parquet(args.lines))
+    return revenue.journal().orderBy("landed_ts", ascending=False)
+
+
+def _enrol(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    warehouse = Warehouse(spark, args.warehouse)
+    enrolled = enrol_players(warehouse.sportsbook(), warehouse, args.at)
+    return enrolled.groupBy("experiment_id", "variant", "is_new").count().orderBy("experiment_id")
+
+
+def _export_players(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    warehouse = Warehouse(spark, args.warehouse)
+    records = export_player_reports(warehouse.sportsbook(), warehouse, args.at)
+    return records.groupBy("report").count()
 
 
 def _deliver(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -69,9 +87,7 @@ def _deliver(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     runner = Runner(Warehouse(spark, args.warehouse), args.interval)
-    live = start_stream(args.name, runner, args.landing)
-    live.query.awaitTermination()
-    return live.read()
+    return run_stream(args.name, runner, args.landing).read()
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -80,13 +96,13 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     report = reports()[args.name]
-    if "dates" in inspect.signature(report).parameters:
-        report = partial(report, dates=ReportDates(args.first_day, args.date, args.exported_at))
-    result = report(spark, args.data)
-    if not args.output:
-        return result
-    result.write.parquet(args.output)
-    return spark.read.parquet(args.output)
+    options = {} if args.experiment is None else {"experiment_id": args.experiment}
+    parameters = inspect.signature(report).parameters
+    if options.keys() - parameters.keys():
+        raise SystemExit(f"{args.name} cannot be limited to one experiment")
+    if "dates" in parameters:
+        options["dates"] = ReportDates(args.first_day, args.date, args.exported_at)
+    return in_report_order(args.name, report(spark, args.data, **options))
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -94,9 +110,12 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="job")
     run_date = {"type": date.fromisoformat, "required": True, "help": "run date, as 2024-06-30"}
     checked_at = {"type": datetime.fromisoformat, "help": "settlements after this time are errors"}
+    result = argparse.ArgumentParser(add_help=False)
+    result.add_argument("--output", help="write the whole result to this new folder, as Parquet")
+    result.add_argument("--rows", type=int, default=50, help="otherwise, print so many rows")
 
     def job(name: str, run: Callable, summary: str) -> argparse.ArgumentParser:
-        command = commands.add_parser(name, help=summary, description=summary)
+        command = commands.add_parser(name, help=summary, description=summary, parents=[result])
         command.add_argument("--warehouse", required=True, help="folder of the stored tables")
         command.set_defaults(run=run)
         return command
@@ -123,6 +142,16 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--bets", required=True, help="the delivery, as .csv or .parquet")
     command.add_argument("--number", type=int, required=True, help="the delivery's number")
 
+    command = job("restate", _restate, "carry feed lines through to revenue, and journal changes")
+    command.add_argument("--lines", required=True, help="Parquet file or folder of feed lines")
+
+    moment = {"type": datetime.fromisoformat, "required": True, "help": "as 2024-07-03T00:00"}
+    command = job("enrol", _enrol, "assign active players to the arms of running experiments")
+    command.add_argument("--at", **moment)
+
+    command = job("export-players", _export_players, "export lifetime values and segments as CSV")
+    command.add_argument("--at", **moment)
+
     command = job("stream", _stream, "keep a table current from files as they land")
     command.add_argument("name", choices=STREAMS)
     command.add_argument("--landing", required=True, help="folder with a subfolder per table")
@@ -131,10 +160,10 @@ def _parser() -> argparse.ArgumentParser:
     command = job("sql", _sql, "query the loaded tables, the marts and the views")
     command.add_argument("statement")
 
-    command = commands.add_parser("report", help="run a ready-made report on Parquet tables")
+    command = commands.add_parser("report", help="run a ready-made report", parents=[result])
     command.add_argument("name", choices=sorted(reports()), metavar="name", help="%(choices)s")
     command.add_argument("--data", required=True, help="folder with one <table>.parquet per table")
-    command.add_argument("--output", help="new folder for the whole result")
+    command.add_argument("--experiment", type=int, help="report on this experiment id only")
     command.add_argument("--first-day", type=date.fromisoformat, default=H1_2024.first_day)
     command.add_argument("--date", type=date.fromisoformat, default=H1_2024.run_date)
     command.add_argument("--exported-at", type=datetime.fromisoformat, default=H1_2024.exported_at)
@@ -143,13 +172,17 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one job and print its result. The exit status is 1 if the quality gate stopped it."""
+    """Run one job, and print or write its result. The status is 1 if the gate stopped it."""
     args = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
-        args.run(build_session(), args).show(_ROWS_SHOWN, truncate=False)
+        result = args.run(build_session(), args)
     except QualityGateError as error:
         log.error("%s", error)
         return 1
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(args.rows, truncate=False)
     return 0

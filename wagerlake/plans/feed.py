@@ -71,8 +71,10 @@ def merge_quarantine_table(warehouse: Warehouse) -> StoredTable:
     return warehouse.table("current_bets_quarantine", key=["line_id"])
 
 
-def seed_current_bets(warehouse: Warehouse, bets: DataFrame) -> None:
-    """Start the table of current bets afresh from a full export."""
+def seed_current_bets(warehouse: Warehouse, bets: DataFrame, load: str = "") -> None:
+    """Start the table of current bets afresh from a full export, once per named ``load``."""
+    if current_bets_table(warehouse).has_applied(load):
+        return
     tie_breaks = [name for name in BETS.columns if name not in ("bet_id", *BET_PRECEDENCE)]
     current_bets_table(warehouse).replace(
         current_bets(bets, tie_breaks).selectExpr(
@@ -80,7 +82,8 @@ def seed_current_bets(warehouse: Warehouse, bets: DataFrame) -> None:
             "CAST(NULL AS TIMESTAMP_NTZ) AS landed_ts",
             "CAST(NULL AS BIGINT) AS line_id",
             "'kept' AS origin",
-        )
+        ),
+        load,
     )
 
 

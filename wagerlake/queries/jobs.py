@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagerlake.core.joins import union_all
-from wagerlake.plans import feed, marts, weekly
+from wagerlake.operators import close
+from wagerlake.plans import enrolment, feed, marts, player_reports, restatement, weekly
 from wagerlake.queries.dates import H1_2024, ReportDates
 from wagerlake.sources.bet_feed import ACCEPTED, REJECTED, SKIPPED, is_skipped
 from wagerlake.sources.schema import BET_FEED, BETS
@@ -94,3 +95,33 @@ def bet_feed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     feed.merge_feed(warehouse, read_table(spark, data_dir, BET_FEED))
     current = feed.current_bets_table(warehouse).read()
     return current.select("bet_id", "status", "stake", "actual_payout", "settled_ts", "origin")
+
+
+def ggr_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply every delivery of the feed to daily revenue, and return the journal of changes."""
+    book = Sportsbook.from_parquet(spark, data_dir)
+    revenue = restatement.RestatedRevenue(book, Warehouse.temporary(spark))
+    revenue.apply(read_table(spark, data_dir, BET_FEED))
+    return revenue.journal()
+
+
+def monthly_close(spark: SparkSession, data_dir: str, dates: ReportDates = H1_2024) -> DataFrame:
+    """Stakes taken, closed and open, and net revenue, per month and currency."""
+    book = Sportsbook.from_parquet(spark, data_dir)
+    return close.monthly_close(book, dates.first_day, dates.run_date)
+
+
+def experiment_enrolment(
+    spark: SparkSession, data_dir: str, dates: ReportDates = H1_2024
+) -> DataFrame:
+    """Enrol every active player in each running experiment, and return all assignments."""
+    book = Sportsbook.from_parquet(spark, data_dir)
+    return enrolment.enrol_players(book, Warehouse.temporary(spark), dates.exported_at)
+
+
+def player_reports_export(
+    spark: SparkSession, data_dir: str, dates: ReportDates = H1_2024
+) -> DataFrame:
+    """Export lifetime values and segments as sorted CSV, and return the order as read back."""
+    book = Sportsbook.from_parquet(spark, data_dir)
+    return player_reports.export_player_reports(book, Warehouse.temporary(spark), dates.exported_at)
