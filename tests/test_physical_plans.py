@@ -36,7 +36,7 @@ def scans_of(plan, table):
         "ab_exposed_adjusted_lift",
     ],
 )
-def test_large_tables_are_read_once_in_the_jvm_and_joined_on_keys(spark, name):
+def test_the_final_plan_scans_large_tables_once_and_joins_them_on_keys(spark, name):
     plan = plan_of(spark, name)
     assert len(scans_of(plan, "bets")) == 1 and len(scans_of(plan, "bet_selections")) <= 1
     assert not re.search("Cartesian|NestedLoop|BroadcastExchange|Python|Pandas", plan)
