@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 from wagerlake.core.joins import broadcast_limit, fits_broadcast, lookup
 from wagerlake.core.scratch import materialise
 
-_BITMAP_BYTES = 16
-
 
 def _with_block(rows: DataFrame, column: str) -> DataFrame:
     return rows.withColumn("_block", F.shiftright(column, 6))
@@ -46,10 +44,9 @@ def with_ids_of(
     ids = parent.select(column)
     if fits_broadcast(ids):
         return lookup(facts, ids, column, "left_semi")
-    # Counting the bitmaps only decides how to join them. They stay lazy, and follow the table.
+    # The stored copy only tells their size. Those that are joined stay lazy and follow the table.
     bitmaps, blocked = _bitmaps(ids, column).drop("_rows"), _with_block(facts, column)
-    limit = broadcast_limit(facts.sparkSession)
-    if limit > 0 and _BITMAP_BYTES * bitmaps.count() <= limit:
+    if broadcast_limit(facts.sparkSession) > 0 and fits_broadcast(materialise(bitmaps)):
         joined = blocked.join(F.broadcast(bitmaps), "_block")
     else:
         sampled = blocked if skew_of is None else _with_block(skew_of, column)
@@ -66,7 +63,7 @@ def pruned_to_ids_of(facts: DataFrame, others: DataFrame, column: str) -> DataFr
     bitmaps = materialise(_bitmaps(others, column).drop("_rows"))
     lowest, highest = bitmaps.selectExpr("min(_block) * 64", "max(_block) * 64 + 63").first()
     in_range = facts.where(F.col(column).between(lowest, highest))
-    if _BITMAP_BYTES * bitmaps.count() > broadcast_limit(facts.sparkSession):
+    if not fits_broadcast(bitmaps):
         return in_range
     joined = _with_block(in_range, column).join(F.broadcast(bitmaps), "_block")
     return joined.where(_is_member(column)).select(*facts.columns)
