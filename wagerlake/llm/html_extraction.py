@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wagerlake.llm.batches import text_udf
+from wagerlake.llm.columns import pack, unpack
 from wagerlake.llm.page_layout import FEATURE_SLOTS, Layout
 from wagerlake.llm.tree_crf import Forest, TreeModel
 
@@ -20,9 +21,15 @@ _BATCH_PAGES = 40
 
 
 def sample_pages(pages: DataFrame, max_pages: int, max_page_bytes: int = 200_000) -> DataFrame:
-    """At most ``max_pages`` whole pages of at most ``max_page_bytes``, by a hash of their html."""
+    """At most ``max_pages`` different pages of at most ``max_page_bytes``, by their hashes.
+
+    The hashes are chosen first, so that no task sends pages only for them to be discarded.
+    """
     small = pages.where(F.octet_length("html").between(1, max_page_bytes))
-    return small.orderBy(F.xxhash64("html")).limit(max_pages)
+    drawn = pack(small, draw=F.xxhash64("html"))
+    chosen = drawn.select("draw").distinct().orderBy("draw").limit(max_pages)
+    sample = drawn.join(F.broadcast(chosen), "draw").dropDuplicates(["draw"])
+    return unpack(sample.orderBy("draw").limit(max_pages))
 
 
 def _marked_blocks(sources: pa.Array) -> pa.Array:
