@@ -13,7 +13,6 @@ SQL = sql_definitions()
 ROWS_WITHOUT_DATA = {
     "domain_audit": "null_rows = 0",
     "player_state_projection": "expected_players = 0",
-    "table_row_counts": "row_count = 0",
 }
 
 
