@@ -72,6 +72,18 @@ def test_abuse_is_found_at_the_end_of_a_very_long_text(spark):
     assert clean < 0.5 < abusive
 
 
+def test_rare_abuse_is_learned_beside_frequent_abuse(spark):
+    # Both insults are made up.
+    insults = [["zorfling"] * 2] * 100 + [["quaxhead"] * 2] * 3 + [[]] * 400
+    texts = [with_words(seed, *words) for seed, words in enumerate(insults)]
+    labels = corpus.labels(spark, [int(bool(words)) for words in insults])
+    model = fit_toxicity_model(corpus.documents(spark, texts), labels)
+    rare = [with_words(seed, "quaxhead", "quaxhead") for seed in range(1000, 1050)]
+    clean = [with_words(seed) for seed in range(1000, 1200)]
+    assert (model.probabilities(pa.array(rare)) > 0.5).all()
+    assert (model.probabilities(pa.array(clean)) < 0.5).all()
+
+
 def test_the_networks_gradients_equal_finite_differences():
     rng = np.random.default_rng(0)
     shapes = (FILTER_WIDTH, 256, 3), (3, 4), (4,), (8,), (1,)

@@ -13,9 +13,10 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from wagerlake.core.joins import union_all
 from wagerlake.core.scratch import materialise
 from wagerlake.llm.batches import NOT_ALPHANUMERIC, Words, as_bytes, mix, pieces, ragged, text_udf
 from wagerlake.llm.training import balanced_batch, labelled_sample, logit, minimise, sigmoid
@@ -28,9 +29,16 @@ SATURATION = 3
 # Latin-1, general and CJK punctuation and spaces, which end a word as ASCII punctuation does.
 _WIDE_PUNCTUATION = r"[\x{00A0}-\x{00BF}\x{2000}-\x{206F}\x{3000}-\x{303F}]"
 
-# Penalties, against the log loss summed over all examples. The one on the length of a term's
-# factors switches off its pairs unless they explain something that single terms cannot.
-_LASSO, _RIDGE, _FACTOR_LASSO = 0.1, 0.02, 3.0
+# Occurrences within one text are not independent, so this many count as one observation.
+_BURSTINESS = 1.5
+# A term explains the toxic examples that hold it if they have this share of its occurrences.
+_EXPLAINING_SHARE = 0.9
+_SEARCH_PASSES = 3
+
+# Penalties, against the log loss summed over all examples. The lasso is on the weights of terms
+# that are merely common, and on the length of every term's factors, which switches off its pairs
+# unless they explain something that single terms cannot.
+_LASSO, _RIDGE = 3.0, 0.02
 _BATCH_TEXTS = 256
 
 
@@ -78,16 +86,27 @@ def _term_counts(texts: pa.Array, vocabulary: np.ndarray) -> np.ndarray:
     return np.minimum(counts, SATURATION).astype(np.uint8).reshape(len(texts), len(vocabulary))
 
 
-def _count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many of the examples in each piece hold a term, and how many of those are toxic."""
+def _tally_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per piece and term: its holders, their saturated occurrences, and those in toxic holders."""
     for batch in batches:
         for label in (0, 1):
             for texts in pieces(batch["text"].filter(pc.equal(batch["label"], label))):
                 pairs = pa.table(_terms(texts), names=["text", "term"])
-                counted = pairs.group_by("term", use_threads=False)
-                term, holders = counted.aggregate([("text", "count_distinct")]).columns
-                counts = {"term": term, "holders": holders, "toxic": pc.multiply(holders, label)}
-                yield from pa.table(counts).to_batches()
+                held = pairs.group_by(["text", "term"], use_threads=False)
+                _, term, count = held.aggregate([([], "count_all")]).columns
+                capped = pa.table({"term": term, "n": pc.min_element_wise(count, SATURATION)})
+                by_term = capped.group_by("term", use_threads=False)
+                term, holders, seen = by_term.aggregate([("n", "count"), ("n", "sum")]).columns
+                columns = [term, holders, seen, pc.multiply(seen, label)]
+                yield from pa.table(columns, ["term", "holders", "seen", "toxic"]).to_batches()
+
+
+def _tally(examples: DataFrame, *earlier: DataFrame) -> DataFrame:
+    """One stored row per term with its totals over the examples and any ``earlier`` tallies."""
+    schema = "term bigint, holders bigint, seen bigint, toxic bigint"
+    partial = union_all([examples.mapInArrow(_tally_pieces, schema), *earlier])
+    totals = partial.groupBy("term").sum("holders", "seen", "toxic")
+    return materialise(totals.toDF(*partial.columns))
 
 
 def _entropy(ones: Column, count: Column) -> Column:
@@ -96,24 +115,48 @@ def _entropy(ones: Column, count: Column) -> Column:
     return x_log_x[0] - x_log_x[1] - x_log_x[2]
 
 
-def _vocabulary(examples: DataFrame, telling_terms: int, common_terms: int) -> np.ndarray:
-    """The terms that say most about the label, and the commonest, which may matter in pairs.
+def _most_telling(terms: DataFrame, clean: int, toxic: int, limit: int) -> list[Row]:
+    """The terms whose likelihood ratio passes what the best of all terms reaches by chance.
 
-    A term is telling if its likelihood ratio passes what the best of all terms reaches by chance.
+    Each of the ``clean`` and ``toxic`` examples has room for ``SATURATION`` occurrences of a term.
     """
-    count, toxic = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-    partial = examples.mapInArrow(_count_holders, "term bigint, holders bigint, toxic bigint")
-    totals = partial.groupBy("term").sum("holders", "toxic").toDF(*partial.columns)
-    terms = materialise(totals.where("holders > 1"))
+    room, toxic_room = SATURATION * (clean + toxic), SATURATION * toxic
     gain = (
-        _entropy(F.lit(toxic), F.lit(count))
-        - _entropy(F.col("toxic"), F.col("holders"))
-        - _entropy(toxic - F.col("toxic"), count - F.col("holders"))
+        _entropy(F.lit(toxic_room), F.lit(room))
+        - _entropy(F.col("toxic"), F.col("seen"))
+        - _entropy(toxic_room - F.col("toxic"), room - F.col("seen"))
     )
-    telling = terms.where(gain > math.log(terms.count() + 1)).orderBy(gain.desc(), "term")
-    common = terms.orderBy(F.desc("holders"), "term")
-    chosen = telling.take(telling_terms) + common.take(common_terms)
-    return np.unique(np.array([row.term for row in chosen], np.int64))
+    by_chance = _BURSTINESS * math.log(terms.count() + 1)
+    return terms.where(gain > by_chance).orderBy(gain.desc(), "term").take(limit)
+
+
+def _without_holders(examples: DataFrame, terms: np.ndarray) -> DataFrame:
+    holds_one = text_udf(lambda texts: pa.array(_term_counts(texts, terms).any(axis=1)), "boolean")
+    return materialise(examples.where(~holds_one("text")))
+
+
+def _vocabulary(
+    examples: DataFrame, telling_terms: int, common_terms: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The terms to learn, and which are telling. The others are common and may matter in pairs.
+
+    Rare abuse, such as that of a minor language, is drowned out by frequent abuse. So the search
+    is repeated without the toxic examples that the terms found so far explain.
+    """
+    clean, unexplained = (examples.where(F.col("label") == label) for label in (0, 1))
+    clean_count, clean_tally = clean.count(), _tally(clean)
+    telling, common = [], []
+    for passes_left in reversed(range(_SEARCH_PASSES)):
+        terms = _tally(unexplained, clean_tally).where("holders > 1")
+        common = common or terms.orderBy(F.desc("holders"), "term").take(common_terms)
+        found = _most_telling(terms, clean_count, unexplained.count(), telling_terms - len(telling))
+        telling += [row.term for row in found]
+        explaining = [row.term for row in found if row.toxic >= _EXPLAINING_SHARE * row.seen]
+        if not (explaining and passes_left):
+            break
+        unexplained = _without_holders(unexplained, np.array(explaining, np.int64))
+    chosen = np.unique(np.array(telling + [row.term for row in common], np.int64))
+    return chosen, np.isin(chosen, np.array(telling, np.int64))
 
 
 def _collect_counts(examples: DataFrame, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -145,7 +188,7 @@ def fit_toxicity_model(
     any example, every text scores 0.1.
     """
     sample = labelled_sample(docs, labels, examples_per_class, prior=0.1)
-    terms = _vocabulary(sample.examples, telling_terms, common_terms)
+    terms, is_telling = _vocabulary(sample.examples, telling_terms, common_terms)
     counts, targets = _collect_counts(sample.examples, terms)
     rarity = np.log((len(targets) + 1) / np.count_nonzero(counts, axis=0))
     random = np.random.default_rng(seed)
@@ -164,8 +207,9 @@ def fit_toxicity_model(
         d_factors = values.T @ (errors[:, None] * (values @ model.factors))
         d_factors -= (errors @ values**2)[:, None] * model.factors
         lengths = np.linalg.norm(model.factors, axis=1, keepdims=True) + 1e-3
-        d_factors += _FACTOR_LASSO * model.factors / lengths / len(targets)
-        shrinkage = (_LASSO * np.sign(model.weights) + _RIDGE * model.weights) / len(targets)
+        d_factors += _LASSO * model.factors / lengths / len(targets)
+        lasso = np.where(is_telling, 0, _LASSO * np.sign(model.weights))
+        shrinkage = (lasso + _RIDGE * model.weights) / len(targets)
         return errors.sum(), errors @ values + shrinkage, d_factors
 
     if len(targets):
