@@ -73,6 +73,13 @@ def physical_plan(rows: DataFrame) -> str:
     return text.getvalue()
 
 
+def shuffled_bytes(spark: SparkSession) -> int:
+    """All that the session has written to shuffles so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+
 def competition_plays(data_dir: str) -> list[tuple]:
     """The user, competition and placement time of every leg that has all three."""
     plays = database(data_dir).sql(

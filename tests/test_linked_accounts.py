@@ -3,18 +3,35 @@
 import random
 from itertools import pairwise
 
+import numpy as np
 import pytest
 
 from tests.builders import make_book, write_tables
-from tests.support import assert_matches_sql, assert_rows
+from tests.support import assert_matches_sql, assert_rows, shuffled_bytes
 from wagerlake.core.components import component_roots
+from wagerlake.operators import linked_accounts
 from wagerlake.operators.linked_accounts import linked_account_groups
 from wagerlake.queries import players, sql_definitions
 
+SMALL_TILES = {"MAX_JOINED_CLASSES": 0, "BLOCK_CLASSES": 3}
+TILES_AND_JOINS = {"MAX_JOINED_CLASSES": 2, "MAX_CARRIED_SLIPS": 4, "BLOCK_CLASSES": 3}
 
-@pytest.mark.parametrize("seed, favourites", [(0, 1), (1, 1), (2, 3), (3, 5)])
-def test_groups_equal_brute_force(spark, tmp_path, seed, favourites):
+
+@pytest.mark.parametrize(
+    "seed, favourites, limits",
+    [
+        (0, 1, {}),
+        (1, 1, {}),
+        (2, 3, {}),
+        (3, 5, {}),
+        (0, 1, SMALL_TILES),
+        (1, 1, TILES_AND_JOINS),
+    ],
+)
+def test_groups_equal_brute_force(spark, tmp_path, monkeypatch, seed, favourites, limits):
     """Users pick near their neighbours or among the favourites, and some have exact twins."""
+    for name, value in limits.items():
+        monkeypatch.setattr(linked_accounts, name, value)
     chance = random.Random(seed)
     times = ("2024-01-01 10:00:00", "2024-01-01 10:00:59", "2024-01-01 10:01:00")
 
@@ -58,6 +75,26 @@ def test_crowds_are_not_paired_up(spark, without_broadcasts):
     )
 
 
+def test_the_pairs_of_a_varied_crowd_are_not_shuffled(spark, without_broadcasts):
+    """Everybody backs six of thirty favourites, so that nearly all users differ."""
+    chance, users = random.Random(0), 5000
+    picks = [(user, pick) for user in range(users) for pick in chance.sample(range(30), 6)]
+    book = make_book(
+        spark,
+        bets=[{"user_id": user} for user, _ in picks],
+        bet_selections=[{"bet_id": n, "selection_id": p} for n, (_, p) in enumerate(picks, 1)],
+    )
+    backed = np.zeros((users, 30), np.float32)
+    backed[tuple(zip(*picks))] = 1
+    links = ((backed @ backed.T >= 3).sum(axis=1) - 1).tolist()
+    candidate_pairs = (backed.sum(axis=0) ** 2).sum() / 2
+
+    before = shuffled_bytes(spark)
+    groups = linked_account_groups(book)
+    assert_rows(groups, [(user, 0, users, count) for user, count in enumerate(links)])
+    assert 0 < shuffled_bytes(spark) - before < candidate_pairs
+
+
 def test_components_of_a_long_shuffled_chain(spark):
     nodes = random.Random(0).sample(range(10, 1010), 1000)
     edges = spark.createDataFrame([*pairwise(nodes), (1, 2), (2, 1), (5, 5)], "a long, b long")

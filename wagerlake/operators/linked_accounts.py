@@ -12,6 +12,9 @@ same links are found exactly without doing so:
    slip who agree on all earlier slips form a *class*, and one *proxy* stands for them all. The
    more crowded a slip is, the fewer come before it, and the fewer classes it can have.
 3. Only classes that already span three selections are compared with each other.
+4. Where a slip still has many classes, they carry their earlier slips into *tiles* of bounded size.
+   A tile returns one row per class, so its pairs are neither shuffled nor stored.
+5. Joins compare the classes of other slips, and those with too many earlier slips to carry.
 """
 
 from collections.abc import Sequence
@@ -20,16 +23,22 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wagerlake.core.components import component_roots
-from wagerlake.core.joins import lookup
+from wagerlake.core.joins import lookup, shuffle_partitions
 from wagerlake.core.ranking import with_position, with_weight_below
 from wagerlake.core.scratch import materialise
 from wagerlake.functions.money import cents
 from wagerlake.functions.periods import slot_of
 from wagerlake.operators.legs import copies_may_multiply
+from wagerlake.operators.slip_tiles import tile_links
 from wagerlake.sources.sportsbook import Sportsbook
 
 MIN_SHARED_SELECTIONS = 3
 
+# These decide only where a pair of classes is compared, never whether it is.
+MAX_JOINED_CLASSES = 16
+MAX_CARRIED_SLIPS = 512
+BLOCK_CLASSES = 1024
+
 
 def _shared_slips(book: Sportsbook) -> DataFrame:
     """One row per user and numbered ``slip`` that somebody else has too."""
@@ -90,19 +99,68 @@ def _class_members(slips: DataFrame, selections: int) -> DataFrame:
     )
 
 
-def _class_links(classes: DataFrame, slips: DataFrame, selections: int) -> DataFrame:
+def _tiled_classes(classes: DataFrame, slips: DataFrame) -> DataFrame:
+    """The classes that go into tiles, with their proxy's earlier slips and their slip's blocks."""
+    crowded = classes.groupBy("slip").count().where(F.col("count") > MAX_JOINED_CLASSES)
+    candidates = lookup(classes.withColumnRenamed("proxy", "user_id"), crowded, "slip")
+    proxies = candidates.select("user_id").distinct()
+    histories = (
+        lookup(slips.drop("class"), proxies, "user_id", "left_semi", skew_of=slips)
+        .withColumn("place", F.row_number().over(Window.partitionBy("user_id").orderBy("slip")))
+        .where(F.col("place") <= MAX_CARRIED_SLIPS)
+        .groupBy("user_id")
+        .agg(F.sort_array(F.collect_list(F.struct("slip", "selection_id"))).alias("history"))
+    )
+    return (
+        lookup(candidates, materialise(histories), "user_id", skew_of=slips)
+        .withColumn("place", F.expr("int(array_position(history.slip, slip))"))
+        .where("place > 0")
+        .selectExpr(
+            "class",
+            "slip",
+            "user_id",
+            "size",
+            "history[place - 1].selection_id AS selection_id",
+            "slice(history.slip, 1, place - 1) AS earlier_slips",
+            "slice(history.selection_id, 1, place - 1) AS earlier_selections",
+            f"ceil(count / {BLOCK_CLASSES}) AS blocks",
+        )
+    )
+
+
+def _tiled_links(tiled: DataFrame, selections: int) -> DataFrame:
+    """As ``_joined_links``, between tiled classes. Any two blocks of a slip meet in one tile."""
+    return (
+        tiled.withColumn("block", F.pmod(F.xxhash64("class"), "blocks"))
+        .withColumn("met", F.explode(F.expr("sequence(0, blocks - 1)")))
+        .withColumns({"low": F.least("block", "met"), "high": F.greatest("block", "met")})
+        .repartition(shuffle_partitions(tiled.sparkSession), "slip", "low", "high")
+        .groupBy("slip", "low", "high")
+        .applyInPandas(
+            lambda tile: tile_links(tile, selections),
+            "class string, partners bigint, partner bigint",
+        )
+    )
+
+
+def _joined_links(
+    classes: DataFrame, tiled: DataFrame, slips: DataFrame, selections: int
+) -> DataFrame:
     """For each ``class``, the ``partners`` that its slip links it to, and one user among them.
 
-    Two proxies are compared from the side with fewer slips, so the slips of a shop account are
-    not repeated for everyone it meets.
+    Links between two ``tiled`` classes are left out. Two proxies are compared from the side with
+    fewer slips, so the slips of a shop account are not repeated for everyone it meets.
     """
-    own = classes.selectExpr("slip", "class", "proxy AS user_id", "slips", "size")
-    other = own.toDF("slip", "other_class", "other", "other_slips", "other_size")
+    own = classes.join(tiled.selectExpr("class", "true AS is_tiled"), "class", "left").selectExpr(
+        "slip", "class", "proxy AS user_id", "slips", "size", "is_tiled IS NOT NULL AS is_tiled"
+    )
+    other = own.toDF("slip", "other_class", "other", "other_slips", "other_size", "other_is_tiled")
     pair = ["user_id", "other"]
     compared = (
-        lookup(own, other, "slip")
-        .where("slips < other_slips OR (slips = other_slips AND user_id < other)")
-        .select(*pair)
+        lookup(own, other.where("NOT other_is_tiled"), "slip", skew_of=classes)
+        .withColumn("leads", F.expr("(slips, user_id) < (other_slips, other)"))
+        .where("leads OR is_tiled")
+        .selectExpr("IF(leads, user_id, other) AS user_id", "IF(leads, other, user_id) AS other")
         .distinct()
     )
     coincidences = lookup(slips.drop("class"), compared, "user_id", skew_of=slips).join(
@@ -112,6 +170,7 @@ def _class_links(classes: DataFrame, slips: DataFrame, selections: int) -> DataF
         _deciding_slips(coincidences, pair, selections)
         .join(own, ["user_id", "slip"])
         .join(other, ["other", "slip"])
+        .where("NOT (is_tiled AND other_is_tiled)")
         .selectExpr("stack(2, class, other_size, other, other_class, size, user_id)")
     )
     cliques = classes.where("is_clique AND size > 1").selectExpr("class", "size - 1", "proxy")
@@ -130,7 +189,10 @@ def linked_account_groups(book: Sportsbook, selections: int = MIN_SHARED_SELECTI
         F.min_by("slips", "user_id").alias("slips"),
         F.count("*").alias("size"),
     )
-    links = materialise(_class_links(materialise(classes), slips, selections))
+    classes = materialise(classes)
+    tiled = materialise(_tiled_classes(classes, slips))
+    joined = _joined_links(classes, tiled, slips, selections)
+    links = materialise(joined.union(_tiled_links(tiled, selections)))
 
     # A class and all of its partners are connected, so each is tied to one hub among them.
     hubs = links.groupBy("class").agg(
