@@ -54,7 +54,27 @@ def test_a_large_table_is_not_rewritten_for_a_few_changes(warehouse, rows, monke
     table = warehouse.table("state", key=["id"])
     for size in (50_000, 1, 1):
         table.upsert(rows(0, size, 0))
-    assert table.superseded_folders() == []
+    assert [Path(folder).name.split(".")[1] for folder in table.superseded_folders()] == [
+        "upsert",
+        "upsert",
+    ]
+
+
+@pytest.mark.parametrize("key", [[], ["id"]], ids=["appends", "upserts"])
+def test_the_folders_read_stay_few_however_many_writes(warehouse, rows, monkeypatch, key):
+    monkeypatch.setattr(warehouse_module, "COMPACTION_INTERVAL", 3)
+    table = warehouse.table("state", key, order=["id"])
+    table.replace(rows(0, 50_000, -1))
+    write = table.upsert if key else table.append
+    for step in [*range(10), 4]:
+        write(rows(step, step + 2, step), f"step-{step}")
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 3
+
+    overlaps = [(10, 9)] if key else [(step + 1, step) for step in range(10)]
+    expected = [(step, step) for step in range(10)] + overlaps
+    assert_rows(table.read().where("value >= 0"), expected)
+    Path(table.path, "_head").write_text("")
+    assert_rows(table.read().where("value >= 0"), expected)
 
 
 def test_a_tables_history_is_listed_only_if_its_head_is_torn(warehouse, rows, monkeypatch):

@@ -13,6 +13,7 @@ import re
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import takewhile
 from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
@@ -25,8 +26,8 @@ from wagerlake.core.scratch import scratch_folder
 from wagerlake.sources.schema import TABLES
 from wagerlake.sources.sportsbook import Sportsbook
 
-# After every this many upserts, a table is compacted if they have come to outweigh the rest of it.
-# Reads then stay cheap, and a large table is not rewritten for the sake of a few changes.
+# So many appends or upserts are merged into one folder, and so many of those into one again. The
+# folders to read, and how often a row is rewritten, then grow with the logarithm of the writes.
 COMPACTION_INTERVAL = 16
 
 _TAG = re.compile(r"[A-Za-z0-9_-]*")
@@ -38,29 +39,45 @@ class _Write(NamedTuple):
     number: int
     mode: str
     tag: str
+    since: int
+    """The number of the first write that this one stands for."""
 
     @classmethod
     def at(cls, path: str) -> "_Write":
-        number, mode, tag, _attempt = _name(path).split(".")
-        return cls(path, int(number), mode, tag)
+        numbers, mode, tag, _attempt = _name(path).split(".")
+        number, _, since = numbers.partition("-")
+        return cls(path, int(number), mode, tag, 0 if mode == "replace" else int(since or number))
+
+    @property
+    def span(self) -> int:
+        return self.number - self.since + 1
 
 
 def _name(path: str) -> str:
     return path.rpartition("/")[2]
 
 
+def _of_latest_span(live: Sequence[_Write]) -> list[_Write]:
+    """The last appends or upserts, back to one that stands for twice as many as the very last."""
+    limit = 2 * live[-1].span
+    alike = takewhile(lambda write: write.mode != "replace" and write.span < limit, reversed(live))
+    return list(alike)[::-1]
+
+
 @dataclass(frozen=True)
 class StoredTable:
     """A table that is replaced, appended to or upserted into, one whole write at a time.
 
     A write can carry a ``tag`` that names its input, such as a delivery or a micro-batch.
-    Writing the same input again then does nothing. A table with a ``key``, whose columns must
-    not be null, takes upserts; one without takes appends.
+    Writing the same input again then does nothing. A table with a ``key`` takes upserts, and a
+    key with a null in it may be written only once. A table without one takes appends. Merged
+    folders are sorted by ``order``, so that scans can skip by those columns.
     """
 
     spark: SparkSession
     path: str
     key: tuple[str, ...] = ()
+    order: tuple[str, ...] = ()
 
     def exists(self) -> bool:
         """Whether anything has been stored yet."""
@@ -82,24 +99,27 @@ class StoredTable:
             return any(write.tag == tag for write in self._writes())
         return self._is_noted(tag)
 
-    def read(self, schema: StructType | str | None = None) -> DataFrame:
-        """The current rows. Passing the ``schema`` saves reading it from a file."""
+    def read(
+        self,
+        schema: StructType | str | None = None,
+        narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
+        """The current rows. Passing the ``schema`` saves reading it from a file.
+
+        ``narrow`` drops the rows of unwanted keys before their versions are compared.
+        """
         live = self._live_writes()
         if not live:
             raise FileNotFoundError(f"No table is stored at {self.path}")
         reader = self.spark.read.schema(schema) if schema else self.spark.read
-        upserts = [write.path for write in live if write.mode == "upsert"]
+        upserts = [write for write in live if write.mode == "upsert"]
         base = reader.parquet(*[write.path for write in live if write.mode != "upsert"])
         if not upserts:
-            return base
-        key = self._required_key()
-        changed = self.spark.read.schema(base.schema).parquet(*upserts)
-        if len(upserts) > 1:
-            folder = F.regexp_extract("_metadata.file_path", r"([^/]+)/[^/]+$", 1)
-            age = F.rank().over(Window.partitionBy(*key).orderBy(F.desc("_folder")))
-            changed = changed.withColumn("_folder", folder).withColumn("_age", age)
-            changed = changed.where("_age = 1").drop("_folder", "_age")
-        return base.join(changed, key, "left_anti").unionByName(changed).select(*base.columns)
+            return narrow(base)
+        changed = narrow(self._versions(upserts, base.schema))
+        changed = self._latest(changed) if len(upserts) > 1 else changed.drop("_folder")
+        unchanged = narrow(base).join(changed, self._required_key(), "left_anti")
+        return unchanged.unionByName(changed).select(*base.columns)
 
     def replace(self, rows: DataFrame, tag: str = "", partition_by: Sequence[str] = ()) -> None:
         """Make ``rows`` the table's whole content."""
@@ -118,22 +138,18 @@ class StoredTable:
             raise ValueError(f"{self.path} has a key; upsert into it instead")
         if not self.has_applied(tag):
             self._write(rows, "append", tag)
+            self._merge_recent()
 
     def upsert(self, rows: DataFrame, tag: str = "") -> None:
         """Store ``rows`` in place of all stored rows that share a key with one of them."""
         self._required_key()
-        if self.has_applied(tag):
-            return
-        live = self._live_writes()
-        self._write(rows, "upsert" if live else "replace", tag)
-        if live and len(live) % COMPACTION_INTERVAL == 0:
-            base_bytes, *upsert_bytes = (files.total_bytes(self.spark, w.path) for w in live)
-            if sum(upsert_bytes) >= base_bytes:
-                self.compact()
+        if not self.has_applied(tag):
+            self._write(rows, "upsert" if self.exists() else "replace", tag)
+            self._merge_recent()
 
     def compact(self) -> None:
         """Write the current rows out as one folder, which supersedes all earlier ones."""
-        self._write(self.read(), "replace", self._live_writes()[-1].tag)
+        self._write(self._laid_out(self.read()), "replace", self._live_writes()[-1].tag)
 
     def superseded_folders(self) -> list[str]:
         """Folders that reads no longer need, for a retention policy to expire.
@@ -143,6 +159,39 @@ class StoredTable:
         live = self._live_writes()
         return [write.path for write in self._writes() if write not in live]
 
+    def _versions(self, upserts: Sequence[_Write], schema: StructType) -> DataFrame:
+        rows = self.spark.read.schema(schema).parquet(*[write.path for write in upserts])
+        folder = F.regexp_extract("_metadata.file_path", r"([^/]+)/[^/]+$", 1)
+        return rows.withColumn("_folder", folder)
+
+    def _latest(self, versions: DataFrame) -> DataFrame:
+        age = F.rank().over(Window.partitionBy(*self._required_key()).orderBy(F.desc("_folder")))
+        return versions.withColumn("_age", age).where("_age = 1").drop("_folder", "_age")
+
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        return rows.orderBy(*self.order) if self.order else rows
+
+    def _merge_recent(self) -> None:
+        """Merge the latest folders while enough of them stand for about equally many writes.
+
+        The whole table is rewritten only once its upserts have come to outweigh the rest of it.
+        """
+        while True:
+            live = self._live_writes()
+            recent = _of_latest_span(live)
+            if len(recent) < COMPACTION_INTERVAL:
+                return
+            if self.key:
+                base_bytes, *upsert_bytes = (files.total_bytes(self.spark, w.path) for w in live)
+                if sum(upsert_bytes) >= base_bytes:
+                    self.compact()
+                    return
+                rows = self._latest(self._versions(recent, self.read().schema))
+            else:
+                rows = self.spark.read.parquet(*[write.path for write in recent], mergeSchema=True)
+            last = recent[-1]
+            self._write(self._laid_out(rows), last.mode, last.tag, since=recent[0].since)
+
     def _required_key(self) -> list[str]:
         if not self.key:
             raise ValueError(f"{self.path} takes upserts, so it must be opened with its key")
@@ -170,16 +219,19 @@ class StoredTable:
         writes = self._head() or self._writes()
         if writes and not files.exists(self.spark, f"{writes[-1].path}/_SUCCESS"):
             writes.pop()
-        replaced = [index for index, write in enumerate(writes) if write.mode == "replace"]
-        return writes[max(replaced, default=0) :]
+        live: list[_Write] = []
+        for write in writes:
+            live = [earlier for earlier in live if earlier.number < write.since] + [write]
+        return live
 
-    def _announce(self, mode: str, tag: str) -> str:
+    def _announce(self, mode: str, tag: str, since: int = 0) -> str:
         """Choose the folder of the next write, and note it under its tag and in the head."""
         if not _TAG.fullmatch(tag):
             raise ValueError(f"A tag holds only letters, digits, '-' and '_', not {tag!r}")
         live = self._live_writes()
         number = max((write.number for write in live), default=0) + 1
-        new = _Write.at(f"{self.path}/{number:010d}.{mode}.{tag}.{uuid.uuid4().hex[:8]}")
+        numbers = f"{number:010d}-{since}" if since else f"{number:010d}"
+        new = _Write.at(f"{self.path}/{numbers}.{mode}.{tag}.{uuid.uuid4().hex[:8]}")
         for write in [new] if self._head() else [*self._writes(), new]:
             if write.tag and not self._is_noted(write.tag):
                 files.write_line(self.spark, f"{self.path}/_tags/{write.tag}", _name(write.path))
@@ -187,8 +239,10 @@ class StoredTable:
         files.write_line(self.spark, f"{self.path}/_head", names + _HEAD_END)
         return new.path
 
-    def _write(self, rows: DataFrame, mode: str, tag: str, partition_by: Sequence[str] = ()):
-        folder = self._announce(mode, tag)
+    def _write(
+        self, rows: DataFrame, mode: str, tag: str, partition_by: Sequence[str] = (), since: int = 0
+    ) -> None:
+        folder = self._announce(mode, tag, since)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(folder, partitionBy=list(partition_by) or None)
 
@@ -205,9 +259,9 @@ class Warehouse:
         """An empty warehouse that lasts until the Spark application ends."""
         return cls(spark, scratch_folder(spark))
 
-    def table(self, name: str, key: Sequence[str] = ()) -> StoredTable:
+    def table(self, name: str, key: Sequence[str] = (), order: Sequence[str] = ()) -> StoredTable:
         """The table of that name, whether or not it has been written yet."""
-        return StoredTable(self.spark, f"{self.path}/{name}", tuple(key))
+        return StoredTable(self.spark, f"{self.path}/{name}", tuple(key), tuple(order))
 
     def store(self, name: str, rows: DataFrame, tag: str = "") -> DataFrame:
         """Replace a table with ``rows``, unless it is at ``tag`` already, and read it back."""
