@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, physical_plan
-from wagerlake.core.id_sets import pruned_to_ids_of, surplus_rows, with_ids_of, without_ids_of
+from wagerlake.core.id_sets import id_pruner, surplus_rows, with_ids_of, without_ids_of
 from wagerlake.core.joins import colocate, fits_broadcast, hot_keys, lookup, may_have_large_groups
+from wagerlake.core.literals import small_table
 
 ROWS = 30_000
 
@@ -92,13 +93,19 @@ def test_ids_beyond_the_limit_are_broadcast_as_bitmaps(spark, settings):
 
 def test_scattered_ids_prune_the_facts_without_a_shuffle(spark, settings):
     facts, others = spark.range(100_000), spark.range(1000, 90_000, 7)
-    pruned = pruned_to_ids_of(facts, others, "id")
+    pruned = facts.transform(id_pruner(others, "id"))
     assert "hashpartitioning" not in physical_plan(pruned)
     assert_rows(pruned, others.collect())
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    assert pruned_to_ids_of(facts, others, "id").count() == len(range(960, 90_048))
+    assert facts.transform(id_pruner(others, "id")).count() == len(range(960, 90_048))
 
 
 def test_joins_that_salting_would_break_are_refused(facts, dimension):
     with pytest.raises(ValueError, match="full"):
         lookup(facts, dimension, "key", "full")
+
+
+@pytest.mark.parametrize("ids", [[], [None], [-(2**63), -1, None, 2**63 - 1], range(0, 10**6, 999)])
+def test_pruning_keeps_every_wanted_id(spark, without_broadcasts, ids):
+    wanted = small_table(spark, list(zip(ids)), "id bigint")
+    assert_rows(wanted.transform(id_pruner(wanted, "id")), wanted.dropna().collect())

@@ -2,6 +2,7 @@
 
 from datetime import date, datetime
 from functools import partial
+from itertools import count
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,7 +10,6 @@ from pyspark.errors import StreamingQueryException
 
 from tests.builders import arrow_table, frame, make_book, table
 from tests.support import assert_rows
-from wagerlake.operators.legs import sports_of_bets
 from wagerlake.sources.schema import BET_FEED, BETS, WALLET_TRANSACTIONS
 from wagerlake.sources.warehouse import StoredTable
 from wagerlake.streaming import bets, deposits, experiments, feed, players
@@ -25,7 +25,7 @@ def stream(spark, settings, warehouse, tmp_path, monkeypatch):
     """Run a job once per delivery, which holds one list of rows for each of the job's inputs.
 
     On the second delivery the job is first killed right after a write, before Spark has
-    committed the batch.
+    committed the batch. That write may be one that the job makes as it starts.
     """
     settings({"spark.sql.shuffle.partitions": "2"})
     write = StoredTable._write
@@ -48,7 +48,7 @@ def stream(spark, settings, warehouse, tmp_path, monkeypatch):
             if number == 1:
                 with monkeypatch.context() as patch:
                     patch.setattr(StoredTable, "_write", write_and_crash)
-                    with pytest.raises(StreamingQueryException, match="killed"):
+                    with pytest.raises((StreamingQueryException, SystemError), match="killed"):
                         start()
             live = start()
         return live.read()
@@ -72,6 +72,37 @@ def test_daily_ggr_ignores_redelivered_rows(spark, stream_bets):
     )
 
 
+def test_bets_wait_for_their_account_and_then_count_once(spark, without_broadcasts, stream_bets):
+    """The job is started four times, the second of them only to be killed."""
+    books = (make_book(spark, users=[{}] * accounts) for accounts in (1, 2, 3, 4))
+
+    def lost(*users):
+        settled = {"status": "lost", "settled_ts": "2024-03-01"}
+        return [settled | {"bet_id": next(ids), "user_id": user} for user in users]
+
+    def job(runner, arriving):
+        return bets.track_daily_ggr(runner, arriving, next(books))
+
+    ids = count(1)
+    assert_rows(
+        stream_bets(job, lost(1, 2, 2, 3, 4, 9), lost(2, 3, 4, None), lost(4, 9)),
+        [(date(2024, 3, 1), "EUR", 9, 90, 90, 100.0)],
+    )
+
+
+def test_bets_wait_for_their_legs(spark, without_broadcasts, stream_bets):
+    chain = dict.fromkeys(["sports", "competitions", "sport_events", "markets", "selections"], [{}])
+    legs = table("bet_id", (1,), (2,))
+    books = (make_book(spark, **chain, bet_selections=legs[:loaded]) for loaded in (0, 0, 2))
+    windows = stream_bets(
+        lambda runner, arriving: bets.track_sport_volume(runner, arriving, next(books)),
+        [{"bet_id": 1}],
+        [{"bet_id": 2, "stake": 30}, {"bet_id": 9}],
+    )
+    starts = ("11:15", "11:30", "11:45", "12:00")
+    assert_rows(windows.drop("sport"), [(at(start), 2, 40, 30) for start in starts])
+
+
 def test_a_stale_row_never_overwrites_a_settlement(stream_bets):
     pending = {"bet_id": 1}
     lost = pending | {"status": "lost", "settled_ts": at("13:00")}
@@ -129,7 +160,7 @@ def test_a_bet_counts_once_per_sport_in_four_windows(spark, stream_bets):
     legs = table("selection_id", (1,), (2,))
     book = make_book(spark, **chain, selections=[{}, {}], bet_selections=legs)
     windows = stream_bets(
-        partial(bets.track_sport_volume, book=book, sports_of_bets=sports_of_bets(book)),
+        partial(bets.track_sport_volume, book=book),
         [{"placed_ts": at("12:00")}, {"bet_id": 9}],
         [{"placed_ts": at("11:59:59"), "stake": 30}],
     )

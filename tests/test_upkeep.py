@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import frame, make_book
 from tests.odd_tables import AWKWARD_TEXTS
-from tests.support import assert_rows, sample_dir
+from tests.support import assert_rows, physical_plan, sample_dir
 from wagerlake import cli
 from wagerlake.operators.revenue import daily_ggr
 from wagerlake.plans import feed, marts
@@ -23,7 +23,7 @@ from wagerlake.sources.schema import BET_FEED, BETS, USERS
 from wagerlake.sources.warehouse import StoredTable
 from wagerlake.streaming import launch
 from wagerlake.streaming.runner import Runner
-from wagerlake.streaming.touched import near_days_of
+from wagerlake.streaming.touched import near_days_of, near_ids_of, stored_by_id
 
 NOW = datetime(2024, 1, 8)
 
@@ -111,6 +111,14 @@ def test_a_late_row_touches_only_its_own_day(spark):
     assert_rows(stored, zip([*range(48 * 3 - 1, 48 * 4 + 1), *range(48 * 90 - 1, 48 * 92 + 1)]))
 
 
+def test_a_batch_with_a_late_id_reads_two_ranges_of_a_static_table(spark, without_broadcasts):
+    static = stored_by_id(spark.range(1_000_000), "id")
+    batch = spark.tvf.explode(F.lit([6400, 960_000, 960_100])).toDF("id")
+    touched = static.transform(near_ids_of(batch, "id"))
+    assert_rows(touched, zip([*range(6400, 6464), *range(960_000, 960_128)]))
+    assert "Or(And(GreaterThanOrEqual(id,6400),LessThanOrEqual(id,6463))" in physical_plan(touched)
+
+
 def test_a_new_full_load_restarts_a_running_stream(spark, warehouse, monkeypatch):
     events = []
 

@@ -4,12 +4,22 @@ Databases number their rows consecutively, so such a set has a sixty-fourth of t
 ``distinct`` gives. Scattered ids give the same answers at about the cost of ``distinct``.
 """
 
+from collections.abc import Callable
+from functools import reduce
+from heapq import nlargest
+from itertools import chain, pairwise
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wagerlake.core.joins import broadcast_limit, fits_broadcast, lookup
 from wagerlake.core.scratch import materialise
 
+# Gaps between ids are looked for on a grid of so many cells, and a scan gets so many ranges.
+_RANGE_CELLS = 4096
+_MAX_RANGES = 16
+
 
 def _with_block(rows: DataFrame, column: str) -> DataFrame:
     return rows.withColumn("_block", F.shiftright(column, 6))
@@ -34,10 +44,8 @@ def surplus_rows(rows: DataFrame, column: str) -> DataFrame:
     return _bitmaps(rows, column).agg(F.zeroifnull(surplus).alias("surplus"))
 
 
-def with_ids_of(
-    facts: DataFrame, parent: DataFrame, column: str, skew_of: DataFrame | None = None
-) -> DataFrame:
-    """The semi join of ``facts`` with their ``parent`` table; ``skew_of`` is as for ``lookup``.
+def with_ids_of(facts: DataFrame, parent: DataFrame, column: str) -> DataFrame:
+    """The semi join of ``facts`` with their ``parent`` table.
 
     Ids that are too many to broadcast often still fit as bitmaps, which spares the facts a shuffle.
     """
@@ -49,24 +57,41 @@ def with_ids_of(
     if broadcast_limit(facts.sparkSession) > 0 and fits_broadcast(materialise(bitmaps)):
         joined = blocked.join(F.broadcast(bitmaps), "_block")
     else:
-        sampled = blocked if skew_of is None else _with_block(skew_of, column)
-        joined = lookup(blocked, bitmaps, "_block", skew_of=sampled)
+        joined = lookup(blocked, bitmaps, "_block")
     return joined.where(_is_member(column)).select(*facts.columns)
 
 
-def pruned_to_ids_of(facts: DataFrame, others: DataFrame, column: str) -> DataFrame:
-    """Drop, without a shuffle, as many ``facts`` as possible whose id is not among the ``others``.
+def _id_ranges(bitmaps: DataFrame) -> list[tuple[int, int]]:
+    """A few ranges that hold all ids of the bitmaps and leave out the widest gaps between them."""
+    lowest, highest = bitmaps.selectExpr("min(_block)", "max(_block)").first()
+    if lowest is None:
+        return []
+    width = (highest - lowest) // _RANGE_CELLS + 1
+    cells = bitmaps.dropna().groupBy(F.expr(f"(_block - ({lowest})) DIV {width}"))
+    spans = sorted(row[1:] for row in cells.agg(F.min("_block"), F.max("_block")).collect())
+    gaps = [(end, start) for (_, end), (start, _) in pairwise(spans) if start > end + 1]
+    widest = sorted(nlargest(_MAX_RANGES - 1, gaps, key=lambda gap: gap[1] - gap[0]))
+    edges = [lowest, *chain(*widest), highest]
+    return [(first * 64, last * 64 + 63) for first, last in zip(edges[::2], edges[1::2])]
+
+
+def id_pruner(others: DataFrame, column: str) -> Callable[[DataFrame], DataFrame]:
+    """A step that drops, without a shuffle, as many rows as it can whose id the ``others`` lack.
 
-    The others are read once, now. Their range of ids goes to the scan of the facts, and their
+    The others are read once, now. Their ranges of ids go to the scan of the rows, and their
     bitmaps drop the remaining strangers if they are small enough to broadcast.
     """
     bitmaps = materialise(_bitmaps(others, column).drop("_rows"))
-    lowest, highest = bitmaps.selectExpr("min(_block) * 64", "max(_block) * 64 + 63").first()
-    in_range = facts.where(F.col(column).between(lowest, highest))
-    if not fits_broadcast(bitmaps):
-        return in_range
-    joined = _with_block(in_range, column).join(F.broadcast(bitmaps), "_block")
-    return joined.where(_is_member(column)).select(*facts.columns)
+    ranges = (F.col(column).between(*ends) for ends in _id_ranges(bitmaps))
+    in_range = reduce(or_, ranges, F.lit(False))
+
+    def prune(rows: DataFrame) -> DataFrame:
+        if not fits_broadcast(bitmaps):
+            return rows.where(in_range)
+        joined = _with_block(rows.where(in_range), column).join(F.broadcast(bitmaps), "_block")
+        return joined.where(_is_member(column)).select(*rows.columns)
+
+    return prune
 
 
 def without_ids_of(rows: DataFrame, others: DataFrame, column: str) -> DataFrame:

@@ -8,7 +8,7 @@ whose parent is missing drops out of the chain.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wagerlake.core.id_sets import pruned_to_ids_of
+from wagerlake.core.id_sets import id_pruner
 from wagerlake.core.joins import colocate, fits_broadcast, lookup, may_have_large_groups
 from wagerlake.functions.betting import ggr_cents
 from wagerlake.functions.money import cents
@@ -54,7 +54,7 @@ def narrowed_to(book: Sportsbook, bets: DataFrame) -> Sportsbook:
     """
     if fits_broadcast(book.bet_selections):
         return book.replacing(bets=bets)
-    legs = pruned_to_ids_of(book.bet_selections, bets, "bet_id")
+    legs = book.bet_selections.transform(id_pruner(bets, "bet_id"))
     return book.replacing(bets=bets, bet_selections=legs)
 
 

@@ -55,9 +55,8 @@ def settlements(bets: DataFrame, *keep: str) -> DataFrame:
 
 
 def of_known_players(book: Sportsbook, rows: DataFrame) -> DataFrame:
-    """The rows, derived from bets, whose player has an account. They may be a stream."""
-    history = book.bets if rows.isStreaming else None
-    return with_ids_of(rows, book.users, "user_id", skew_of=history)
+    """The rows, derived from bets, whose player has an account."""
+    return with_ids_of(rows, book.users, "user_id")
 
 
 def daily_totals(settled: DataFrame) -> DataFrame:

@@ -41,13 +41,14 @@ class QualityGateError(RuntimeError):
         self.failed_checks = tuple(failed_checks)
 
 
-def _accounts(book: Sportsbook) -> DataFrame:
+def accounts(book: Sportsbook) -> DataFrame:
+    """Every known ``user_id``, with ``has_account``."""
     return book.users.select("user_id", F.lit(True).alias("has_account"))
 
 
 def with_account_flag(book: Sportsbook, bets: DataFrame) -> DataFrame:
-    """Add ``has_account``, which is null for a bet of no known user. ``bets`` may be a stream."""
-    return lookup(bets, _accounts(book), "user_id", "left", skew_of=book.bets)
+    """Add ``has_account``, which is null for a bet of no known user."""
+    return lookup(bets, accounts(book), "user_id", "left", skew_of=book.bets)
 
 
 def user_faults() -> dict[str, Column]:
@@ -79,7 +80,7 @@ def _bet_violations(book: Sportsbook, as_of: datetime) -> DataFrame:
         *(F.count_if(fault).alias(name) for name, fault in own_faults.items()),
     )
     return _counted(
-        per_user.join(_accounts(book), "user_id", "left"),
+        per_user.join(accounts(book), "user_id", "left"),
         {name: F.sum(F.when(fault, F.col("bets"))) for name, fault in user_faults().items()}
         | {name: F.sum(name) for name in own_faults},
     )

@@ -1,19 +1,24 @@
-"""Live revenue, bet state, volume and quality, each a single streaming aggregate."""
+"""Live revenue, bet state, volume and quality."""
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wagerlake.core.joins import lookup, union_all
+from wagerlake.core.joins import union_all
+from wagerlake.core.scratch import cached
 from wagerlake.functions.betting import is_settled
-from wagerlake.functions.money import cents, money_sum
+from wagerlake.functions.money import as_money, cents
 from wagerlake.functions.periods import day_of, instant
+from wagerlake.functions.rounding import rounded_percent
+from wagerlake.operators.legs import sports_of_bets
 from wagerlake.operators.players import current_bets
-from wagerlake.operators.revenue import daily_totals, of_known_players, settlements
-from wagerlake.quality.gate import user_faults, value_faults, with_account_flag
+from wagerlake.operators.revenue import settlements
+from wagerlake.quality.gate import accounts, user_faults, value_faults
 from wagerlake.sources.sportsbook import Sportsbook
 from wagerlake.streaming.runner import LiveTable, Runner, first_sightings
+from wagerlake.streaming.totals import add_to, add_up, is_counted, track_with_parents
+from wagerlake.streaming.touched import near_ids_of, stored_by_id
 
 # The quality monitor's column for each of the gate's row checks.
 _FAULT_COLUMNS = {
@@ -25,12 +30,34 @@ _FAULT_COLUMNS = {
 }
 
 
+def _amount(whole_cents: str) -> Column:
+    return as_money(F.zeroifnull(whole_cents))
+
+
 def track_daily_ggr(runner: Runner, bets: DataFrame, book: Sportsbook) -> LiveTable:
-    """GGR and hold of known players per settlement day and currency; exact copies count once."""
+    """GGR and hold of known players per settlement day and currency; exact copies count once.
+
+    The bets of an unknown player are counted once the job is started with their account.
+    """
     revenue_rows = bets.where(is_settled() & F.isnotnull("settled_ts"))
     settled = settlements(first_sightings(revenue_rows), "currency")
-    days = daily_totals(of_known_players(book, settled)).drop("total_payouts")
-    return runner.upsert("live_daily_ggr", days, key=["settlement_date", "currency"])
+    key = ["settlement_date", "currency"]
+    live = track_with_parents(
+        runner,
+        "live_daily_ggr",
+        settled.withColumn("settled_bets", F.lit(1)),
+        parents=book.users.select("user_id"),
+        on="user_id",
+        key=key,
+        measures=dict.fromkeys(["settled_bets", "stake_cents", "ggr_cents"], F.sum),
+    )
+
+    def days() -> DataFrame:
+        amounts = _amount("stake_cents").alias("total_stakes"), _amount("ggr_cents").alias("ggr")
+        totals = live.read().select(*key, "settled_bets", *amounts)
+        return totals.withColumn("hold_pct", rounded_percent("ggr", "total_stakes", 2))
+
+    return LiveTable(live.query, days)
 
 
 def track_bet_state(runner: Runner, bets: DataFrame) -> LiveTable:
@@ -38,26 +65,45 @@ def track_bet_state(runner: Runner, bets: DataFrame) -> LiveTable:
     return runner.upsert("live_bet_state", current_bets(bets), key=["bet_id"])
 
 
-def track_sport_volume(
-    runner: Runner, bets: DataFrame, book: Sportsbook, sports_of_bets: DataFrame
-) -> LiveTable:
+def _in_hourly_windows(quarters: DataFrame) -> DataFrame:
+    """Repeat each counted quarter of an hour under the four windows that hold it."""
+    earliest = F.when(is_counted(), F.expr("window_start - INTERVAL 45 MINUTES"))
+    step = F.expr("INTERVAL 15 MINUTES")
+    starts = F.sequence(F.coalesce(earliest, "window_start"), "window_start", step)
+    return quarters.withColumn("window_start", F.explode(starts))
+
+
+def track_sport_volume(runner: Runner, bets: DataFrame, book: Sportsbook) -> LiveTable:
     """Bets and stakes per sport in one-hour windows that start every quarter of an hour.
 
-    A bet counts once in each sport that its legs reach. Every batch reads ``sports_of_bets``, so
-    pass a stored copy of ``legs.sports_of_bets``.
+    A bet counts once in each sport that its legs reach. One that reaches none is counted once the
+    job is started with legs that do.
     """
-    placed = bets.select("bet_id", "placed_ts", "stake")
-    windows = (
-        lookup(placed, sports_of_bets, "bet_id", skew_of=book.bets)
-        .groupBy(F.window("placed_ts", "1 hour", "15 minutes"), "sport")
-        .agg(
-            F.count("*").alias("bets"),
-            money_sum(cents("stake")).alias("total_stakes"),
-            F.max("stake").alias("max_stake"),
-        )
-        .selectExpr("window.start AS window_start", "sport", "bets", "total_stakes", "max_stake")
+    placed = bets.select(
+        "bet_id",
+        F.window("placed_ts", "15 minutes")["start"].alias("window_start"),
+        F.lit(1).alias("bets"),
+        cents("stake").alias("stake_cents"),
+        F.col("stake").alias("max_stake"),
     )
-    return runner.upsert("live_sport_volume", windows, key=["window_start", "sport"])
+    key = ["window_start", "sport"]
+    live = track_with_parents(
+        runner,
+        "live_sport_volume",
+        placed,
+        parents=stored_by_id(sports_of_bets(book), "bet_id"),
+        on="bet_id",
+        key=key,
+        measures={"bets": F.sum, "stake_cents": F.sum, "max_stake": F.max},
+        after_join=_in_hourly_windows,
+    )
+    stakes = _amount("stake_cents").alias("total_stakes")
+    return LiveTable(live.query, lambda: live.read().select(*key, "bets", stakes, "max_stake"))
+
+
+def _by_column(faults: dict[str, Column], rows: Column | int = 1) -> dict[str, Column]:
+    """Under the monitor's names, the ``rows`` that fail each check, or null."""
+    return {_FAULT_COLUMNS[check]: F.when(fails, rows) for check, fails in faults.items()}
 
 
 def track_quality(
@@ -71,20 +117,28 @@ def track_quality(
     so the first sighting of each id is passed to the aggregate as a row of its own.
     """
     now = instant(as_of) if as_of else F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())
-    faults = user_faults() | value_faults(now)
+    faults = _by_column(value_faults(now))
     dated = bets.withColumn("bet_date", day_of("placed_ts"))
-    checked = with_account_flag(book, dated).select(
-        "bet_date", *(faults[check].alias(column) for check, column in _FAULT_COLUMNS.items())
-    )
-    rows = F.count_if(F.isnull("bet_id"))
-    days = (
-        union_all([checked, first_sightings(dated.select("bet_date", "bet_id"))])
-        .groupBy("bet_date")
-        .agg(
-            rows.alias("total_rows"),
-            *(F.count_if(column).alias(column) for column in _FAULT_COLUMNS.values()),
-            (rows - F.count("bet_id")).alias("duplicates"),
-        )
-        .withColumn("passed", F.greatest(*_FAULT_COLUMNS.values(), "duplicates") == 0)
+    checked = dated.withColumns(faults).select("bet_date", "user_id", *faults)
+    first_ids = first_sightings(dated.select("bet_date", "bet_id"))
+    counts = union_all(
+        [
+            checked.selectExpr("*", "1 AS total_rows", "1 AS duplicates"),
+            first_ids.selectExpr("bet_date", "-1 AS duplicates"),
+        ]
     )
-    return runner.upsert("live_quality", days, key=["bet_date"])
+    violations = [*_FAULT_COLUMNS.values(), "duplicates"]
+    table = runner.warehouse.table("live_quality", key=["bet_date"])
+
+    def add(batch: DataFrame, tag: str) -> None:
+        sums = dict.fromkeys([*faults, "total_rows", "duplicates"], F.sum)
+        with cached(add_up(batch, sums)) as users:
+            known = accounts(book).transform(near_ids_of(users, "user_id"))
+            judged = users.join(known, "user_id", "left").withColumns(
+                _by_column(user_faults(), rows=F.col("total_rows"))
+            )
+            totals = dict.fromkeys(["total_rows", *violations], F.sum)
+            add_to(table, judged.select("bet_date", *totals).fillna(0), totals, tag)
+
+    query = runner.for_each_batch("live_quality", counts, add)
+    return LiveTable(query, lambda: table.read().withColumn("passed", F.greatest(*violations) == 0))

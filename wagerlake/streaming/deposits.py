@@ -63,7 +63,7 @@ def _with_following_bets(deposits: DataFrame, bets: DataFrame) -> DataFrame:
 
 def track_deposit_play(runner: Runner, payments: DataFrame, bets: DataFrame) -> LiveTable:
     """Every completed deposit, with how many bets followed within 30 minutes, and the first."""
-    timeline = runner.warehouse.table("live_deposit_timeline")
+    timeline = runner.warehouse.table("live_deposit_timeline", order=["slot", "user_id"])
     results = runner.warehouse.table("live_deposit_play", key=["transaction_id"])
 
     def recount(batch: DataFrame, tag: str) -> None:

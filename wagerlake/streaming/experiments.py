@@ -8,6 +8,8 @@ from wagerlake.experiments.metrics import arm_exposures
 from wagerlake.functions.betting import ggr_cents, is_accumulator
 from wagerlake.sources.sportsbook import Sportsbook
 from wagerlake.streaming.runner import LiveTable, Runner
+from wagerlake.streaming.totals import add_to
+from wagerlake.streaming.touched import near_ids_of, stored_by_id
 
 
 def track_experiment_metrics(runner: Runner, bets: DataFrame, book: Sportsbook) -> LiveTable:
@@ -17,25 +19,25 @@ def track_experiment_metrics(runner: Runner, bets: DataFrame, book: Sportsbook)
     """
     assignees = arm_exposures(book).where("experiment_status = 'running'")
     facts = bets.select(
-        "user_id", "placed_ts", is_accumulator().alias("is_accumulator"), ggr_cents().alias("ggr")
+        "user_id",
+        "placed_ts",
+        F.lit(1).cast("bigint").alias("bets"),
+        is_accumulator().alias("has_accumulator"),
+        ggr_cents().alias("ggr_cents"),
     )
-    assigned = assignees.select("id", "user_id", "assigned_ts")
-    per_assignee = (
-        lookup(facts, assigned, "user_id", skew_of=book.bets)
-        .where("placed_ts >= assigned_ts")
-        .groupBy("id", "user_id")
-        .agg(
-            F.count("*").alias("bets"),
-            F.bool_or("is_accumulator").alias("has_accumulator"),
-            F.sum("ggr").alias("ggr_cents"),
-        )
-    )
-    live = runner.upsert("live_assignee_metrics", per_assignee, key=["id"])
+    measures = {"bets": F.sum, "has_accumulator": F.bool_or, "ggr_cents": F.sum}
+    assigned = stored_by_id(assignees.select("id", "user_id", "assigned_ts"), "user_id")
+    table = runner.warehouse.table("live_assignee_metrics", key=["id"], order=["user_id"])
+
+    def add(batch: DataFrame, tag: str) -> None:
+        narrow = near_ids_of(batch, "user_id")
+        exposed = lookup(batch, narrow(assigned), "user_id").where("placed_ts >= assigned_ts")
+        add_to(table, exposed.select("id", "user_id", *measures), measures, tag, narrow)
 
     def per_arm() -> DataFrame:
         ggr = F.zeroifnull("ggr_cents") / 100
         return (
-            assignees.join(live.read(), "id", "left")
+            assignees.join(table.read(), "id", "left")
             .groupBy("experiment_id", "variant")
             .agg(
                 F.count("*").alias("n"),
@@ -46,4 +48,4 @@ def track_experiment_metrics(runner: Runner, bets: DataFrame, book: Sportsbook)
             )
         )
 
-    return LiveTable(live.query, per_arm)
+    return LiveTable(runner.for_each_batch("live_assignee_metrics", facts, add), per_arm)

@@ -2,8 +2,6 @@
 
 from pyspark.sql import DataFrame
 
-from wagerlake.core.scratch import materialise
-from wagerlake.operators.legs import sports_of_bets
 from wagerlake.sources.schema import BET_FEED, BETS, TABLES, WALLET_TRANSACTIONS, TableSpec
 from wagerlake.streaming import bets, deposits, experiments, feed, players
 from wagerlake.streaming.runner import LiveTable, Runner, read_landing
@@ -38,8 +36,7 @@ def start_stream(name: str, runner: Runner, landing_dir: str) -> LiveTable:
         case "quality":
             return bets.track_quality(runner, arriving(BETS), book)
         case "sport-volume":
-            sports = materialise(sports_of_bets(book))
-            return bets.track_sport_volume(runner, arriving(BETS), book, sports)
+            return bets.track_sport_volume(runner, arriving(BETS), book)
         case "active-players":
             return players.track_active_players(runner, arriving(BETS))
         case "sessions":
@@ -56,7 +53,8 @@ def run_stream(name: str, runner: Runner, landing_dir: str, poll_seconds: int =
     """Run a job until it stops, restarting it from its checkpoint after every new full load.
 
     A running query keeps the accounts, legs and assignments that it was started with. The restart
-    lets later batches see the new ones; rows that were handled before are not judged again.
+    lets later batches see the new ones, and counts the revenue and volume that waited for them.
+    The quality monitor and the experiment metrics do not judge earlier rows again.
     """
 
     def loads() -> list[int]:

@@ -12,7 +12,7 @@ from wagerlake.core.scratch import cached
 from wagerlake.functions.money import as_money, cents
 from wagerlake.functions.periods import day_of, slot_of
 from wagerlake.streaming.runner import LiveTable, Runner, first_sightings
-from wagerlake.streaming.touched import in_time_order, near_days_of
+from wagerlake.streaming.touched import in_time_order, near_days_of, near_ids_of
 
 SESSION_GAP_MINUTES = 30
 
@@ -35,12 +35,14 @@ def _daily_changes(visits: DataFrame, moved: DataFrame) -> DataFrame:
 
 def track_active_players(runner: Runner, bets: DataFrame) -> LiveTable:
     """Active, new and returning players per day."""
-    first_days = runner.warehouse.table("live_first_days", key=["user_id"])
+    first_days = runner.warehouse.table("live_first_days", key=["user_id"], order=["user_id"])
     days = runner.warehouse.table("live_active_players")
 
     def count(batch: DataFrame, tag: str) -> None:
         with cached(batch) as visits:
-            moved = _moved_first_days(visits, first_days.read() if first_days.exists() else None)
+            narrow = near_ids_of(visits, "user_id")
+            known = first_days.read(narrow=narrow) if first_days.exists() else None
+            moved = _moved_first_days(visits, known)
             parts = [_daily_changes(visits, moved), *([days.read()] if days.exists() else [])]
             totals = (
                 union_all(parts)
@@ -105,7 +107,9 @@ def track_sessions(runner: Runner, bets: DataFrame) -> LiveTable:
     rows per day to the task that orders them. Only the stored sessions around the days that a
     batch touches are merged with it.
     """
-    table = runner.warehouse.table("live_sessions", key=["user_id", "session_start"])
+    table = runner.warehouse.table(
+        "live_sessions", key=["user_id", "session_start"], order=["last_slot", "user_id"]
+    )
 
     def stored() -> DataFrame:
         return table.read().where("NOT absorbed")

@@ -1,12 +1,19 @@
-"""Storing rows by time, and reading back only the days that a batch touches."""
+"""Storing rows by time or id, and reading back only the days or ids that a batch touches."""
 
-from functools import reduce
+from collections.abc import Callable
+from functools import cache, reduce
 from itertools import groupby
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wagerlake.core.id_sets import id_pruner
+from wagerlake.core.joins import fits_broadcast
+from wagerlake.core.scratch import materialise
+
+Step = Callable[[DataFrame], DataFrame]
+
 SLOTS_PER_DAY = 48
 
 # Beyond so many runs of days, the oldest are read as one, gaps included.
@@ -29,3 +36,15 @@ def near_days_of(batch: DataFrame, slot: Column, first: str, last: str) -> Colum
     bounds = ((run[0] * SLOTS_PER_DAY - 1, (run[-1] + 1) * SLOTS_PER_DAY) for run in runs)
     reaches = ((F.col(last) >= lowest) & (F.col(first) <= highest) for lowest, highest in bounds)
     return reduce(or_, reaches, F.lit(False))
+
+
+def stored_by_id(rows: DataFrame, column: str) -> DataFrame:
+    """A copy of ``rows`` in long runs of consecutive ids, so that a scan can skip other ids."""
+    runs = rows.withColumn("_run", F.shiftright(column, 20))
+    return materialise(runs.hint("rebalance", "_run").drop("_run").sortWithinPartitions(column))
+
+
+def near_ids_of(batch: DataFrame, column: str) -> Step:
+    """A step that cuts a large table down to about the ids of a batch, keeping all of those."""
+    pruner = cache(lambda: id_pruner(batch, column))
+    return lambda rows: rows if fits_broadcast(rows) else rows.transform(pruner())
