@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_rows, physical_plan
 from wagerlake.core.id_sets import id_pruner, surplus_rows, with_ids_of, without_ids_of
-from wagerlake.core.joins import colocate, fits_broadcast, hot_keys, lookup, may_have_large_groups
+from wagerlake.core.joins import (
+    colocate,
+    fits_broadcast,
+    hot_keys,
+    lookup,
+    may_have_large_groups,
+    sample_keys,
+)
 from wagerlake.core.literals import small_table
 
 ROWS = 30_000
@@ -41,6 +48,17 @@ def test_hot_keys_are_found_in_a_sample(without_broadcasts, facts):
     assert list(pieces) == [7, None] and pieces[7] == 32 > pieces[None]
 
 
+def test_keys_sampled_together_are_as_hot_as_sampled_alone(without_broadcasts, facts):
+    sample_keys(facts, "key", "amount")
+    for key in ("key", "amount"):
+        assert hot_keys(facts, key) == hot_keys(facts.select("*"), key) != {}
+
+
+def test_pruning_by_ids_does_not_hide_their_hot_keys(without_broadcasts, facts):
+    id_pruner(facts, "key")
+    assert list(hot_keys(facts, "key")) == [7, None]
+
+
 def test_more_partitions_make_smaller_keys_hot(spark, without_broadcasts, settings):
     rows = spark.range(10_000_000).selectExpr("greatest(id, 4000) AS id")
     settings({"spark.sql.shuffle.partitions": "20000"})

@@ -1,14 +1,21 @@
 """What the plans look like when, as on a cluster, no growing table can be broadcast."""
 
 import re
+from datetime import datetime
 
 import pytest
 
 from tests.support import physical_plan, sample_dir
+from wagerlake import Period, Sportsbook
+from wagerlake.functions.periods import ALL_TIME
+from wagerlake.operators import markets, sports
+from wagerlake.operators.legs import narrowed_to
 from wagerlake.queries import reports
 
 pytestmark = pytest.mark.usefixtures("without_broadcasts")
 
+AS_OF = datetime(2024, 7, 1)
+
 
 def plan_of(spark, name):
     return physical_plan(reports()[name](spark, sample_dir()))
@@ -42,6 +49,45 @@ def test_the_final_plan_scans_large_tables_once_and_joins_them_on_keys(spark, na
     assert not re.search("Cartesian|NestedLoop|BroadcastExchange|Python|Pandas", plan)
 
 
+def metered(rows):
+    """The rows, and a function that tells how many times over all jobs have read them so far."""
+    seen = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema), lambda: seen.value / rows.count()
+
+
+@pytest.mark.parametrize(
+    "report, when",
+    [
+        (sports.bet_volume_by_sport, ALL_TIME),
+        (sports.sport_performance, AS_OF),
+        (markets.market_hold, ALL_TIME),
+    ],
+)
+def test_building_a_leg_report_takes_one_pass_and_running_it_another(spark, report, when):
+    book = Sportsbook.from_parquet(spark, sample_dir())
+    (bets, bet_passes), (legs, leg_passes) = metered(book.bets), metered(book.bet_selections)
+    result = report(book.replacing(bets=bets, bet_selections=legs), when)
+    assert (bet_passes(), leg_passes()) == (1, 1)
+    assert result.collect()
+    assert (bet_passes(), leg_passes()) == (2, 2)
+
+
+def test_recently_settled_bets_bring_no_legs_but_their_own(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "20k"})
+    book = Sportsbook.from_parquet(spark, sample_dir())
+    settled = book.settled_in(Period.trailing(AS_OF, sports.RECENT_DAYS))
+    needed = book.bet_selections.join(settled, "bet_id", "left_semi").count()
+    legs = narrowed_to(book, settled).bet_selections
+    assert 0 < legs.count() == needed < book.bet_selections.count() / 2
+    assert "hashpartitioning" not in physical_plan(legs)
+
+
 def test_filters_and_columns_reach_the_scan(spark):
     (bets,) = scans_of(plan_of(spark, "daily_ggr"), "bets")
     assert "In(status, [lost,won])" in bets and "GreaterThanOrEqual(settled_ts" in bets

@@ -13,7 +13,13 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wagerlake.core.joins import broadcast_limit, fits_broadcast, lookup
+from wagerlake.core.joins import (
+    LARGE_GROUP_ROWS,
+    broadcast_limit,
+    fits_broadcast,
+    lookup,
+    rule_out_large_groups,
+)
 from wagerlake.core.scratch import materialise
 
 # Gaps between ids are looked for on a grid of so many cells, and a scan gets so many ranges.
@@ -79,9 +85,13 @@ def id_pruner(others: DataFrame, column: str) -> Callable[[DataFrame], DataFrame
     """A step that drops, without a shuffle, as many rows as it can whose id the ``others`` lack.
 
     The others are read once, now. Their ranges of ids go to the scan of the rows, and their
-    bitmaps drop the remaining strangers if they are small enough to broadcast.
+    bitmaps drop the remaining strangers if they are small enough to broadcast. The same pass
+    usually shows that no id has many copies, so that joins need not sample the others.
     """
-    bitmaps = materialise(_bitmaps(others, column).drop("_rows"))
+    is_crowded = (F.col("_rows") >= LARGE_GROUP_ROWS).alias("_is_crowded")
+    bitmaps = materialise(_bitmaps(others, column).select("_block", "_bits", is_crowded))
+    if bitmaps.where("_is_crowded").isEmpty():
+        rule_out_large_groups(others, column)
     ranges = (F.col(column).between(*ends) for ends in _id_ranges(bitmaps))
     in_range = reduce(or_, ranges, F.lit(False))
 

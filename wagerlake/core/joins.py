@@ -5,18 +5,25 @@ Aggregate such a key away before joining where the result allows it, and use ``l
 
 import math
 from collections.abc import Iterable, Mapping
-from functools import lru_cache, reduce
+from functools import reduce
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wagerlake.core.scratch import materialise
+
 # A key is hot if it alone fills half of a shuffle partition, so there are never more than twice
 # as many hot keys as partitions. It is cut into pieces of at most an eighth of a partition.
 _HOT_KEYS_PER_PARTITION = 2
 _PIECES_PER_PARTITION = 8
 
+LARGE_GROUP_ROWS = 1000
 _SAMPLE_FRACTION = 0.01
-_MIN_SAMPLED_ROWS = 10
+
+# Per frame that is still in use: by key and number of partitions, the shares of its large groups.
+# This only steers how the work is laid out, and no result depends on it.
+_known_shares: WeakKeyDictionary[DataFrame, dict] = WeakKeyDictionary()
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -44,31 +51,52 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return min(_planned_bytes(rows), table_bytes) <= broadcast_limit(rows.sparkSession)
 
 
-@lru_cache(maxsize=16)
-def _large_groups(rows: DataFrame, key: str, partitions: int) -> dict[object, float]:
-    """The share of all rows of the most frequent keys that have about a thousand rows or more.
-
-    They are found in a sample of that one column. This only steers how the work is laid out, and
-    no result depends on it.
-    """
-    sample = rows.select(key).sample(_SAMPLE_FRACTION, seed=0)
+def _top_shares(sample: DataFrame, key: str, limit: int) -> dict[object, float]:
+    """The share of all rows of the most frequent values, as far as their groups are large."""
     top = (
         sample.rollup(key)
         .agg(F.count("*").alias("rows"), F.grouping(key).alias("is_total"))
-        .where(F.col("rows") >= _MIN_SAMPLED_ROWS)
+        .where(F.col("rows") >= round(LARGE_GROUP_ROWS * _SAMPLE_FRACTION))
         .orderBy(F.desc("is_total"), F.desc("rows"))
-        .take(_HOT_KEYS_PER_PARTITION * partitions + 1)
+        .take(limit + 1)
     )
     return {row[key]: row["rows"] / top[0]["rows"] for row in top[1:]}
 
 
+def sample_keys(rows: DataFrame, *keys: str) -> None:
+    """Find the large groups of all these keys in one pass over their columns.
+
+    Joins do this by themselves, one key at a time. Call it ahead of several joins of one table.
+    """
+    partitions = shuffle_partitions(rows.sparkSession)
+    known = _known_shares.setdefault(rows, {})
+    unknown = [key for key in keys if (key, partitions) not in known]
+    if not unknown:
+        return
+    sample = rows.select(unknown).sample(_SAMPLE_FRACTION, seed=0)
+    if len(unknown) > 1:
+        sample = materialise(sample)
+    for key in unknown:
+        known[key, partitions] = _top_shares(sample, key, _HOT_KEYS_PER_PARTITION * partitions)
+
+
+def rule_out_large_groups(rows: DataFrame, key: str) -> None:
+    """Spare later joins their sample, as some other pass has shown that no group is large."""
+    _known_shares.setdefault(rows, {})[key, shuffle_partitions(rows.sparkSession)] = {}
+
+
+def _large_groups(rows: DataFrame, key: str) -> dict[object, float]:
+    sample_keys(rows, key)
+    return _known_shares[rows][key, shuffle_partitions(rows.sparkSession)]
+
+
 def hot_keys(rows: DataFrame, key: str) -> dict[object, int]:
     """The values of ``key`` that would swamp a task, and into how many pieces to cut each.
 
     A small table has none.
     """
     partitions = shuffle_partitions(rows.sparkSession)
-    shares = {} if fits_broadcast(rows) else _large_groups(rows, key, partitions)
+    shares = {} if fits_broadcast(rows) else _large_groups(rows, key)
     return {
         value: 2 ** math.ceil(math.log2(share * partitions * _PIECES_PER_PARTITION))
         for value, share in shares.items()
@@ -78,8 +106,7 @@ def hot_keys(rows: DataFrame, key: str) -> dict[object, int]:
 
 def may_have_large_groups(rows: DataFrame, key: str) -> bool:
     """Whether a key may have thousands of rows. A small table is not worth sampling, so it may."""
-    partitions = shuffle_partitions(rows.sparkSession)
-    return fits_broadcast(rows) or bool(_large_groups(rows, key, partitions))
+    return fits_broadcast(rows) or bool(_large_groups(rows, key))
 
 
 def _pieces(key: str, hot: Mapping[object, int]) -> Column:

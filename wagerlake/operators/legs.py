@@ -9,7 +9,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wagerlake.core.id_sets import id_pruner
-from wagerlake.core.joins import colocate, fits_broadcast, lookup, may_have_large_groups
+from wagerlake.core.joins import (
+    colocate,
+    fits_broadcast,
+    lookup,
+    may_have_large_groups,
+    sample_keys,
+)
 from wagerlake.functions.betting import ggr_cents
 from wagerlake.functions.money import cents
 from wagerlake.sources.sportsbook import Sportsbook
@@ -61,6 +67,8 @@ def narrowed_to(book: Sportsbook, bets: DataFrame) -> Sportsbook:
 def legs_by_bet(book: Sportsbook, selections: DataFrame, how: str = "inner") -> DataFrame:
     """Every leg with its row of ``selections``, laid out for aggregating and joining by bet."""
     legs = book.bet_selections
+    if not (fits_broadcast(legs) or fits_broadcast(selections)):
+        sample_keys(legs, "selection_id", "bet_id")
     described = lookup(
         legs.select("bet_id", "selection_id"), selections, "selection_id", how, skew_of=legs
     )

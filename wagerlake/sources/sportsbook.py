@@ -51,8 +51,10 @@ class Sportsbook:
     def table(self, name: str) -> DataFrame:
         """A table by name, without the columns that it may be partitioned by."""
         if name not in self._tables:
-            partitions = TABLES[name].month_partitions.values()
-            self._tables[name] = self._open(name).drop(*partitions)
+            rows = self._open(name)
+            partitions = set(TABLES[name].month_partitions.values()).intersection(rows.columns)
+            # A frame that stays the same keeps what joins have learned about its keys.
+            self._tables[name] = rows.drop(*partitions) if partitions else rows
         return self._tables[name]
 
     def placed_in(self, period: Period) -> DataFrame:
