@@ -5,12 +5,14 @@ All turns here are made up for the tests.
 
 import hashlib
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm import corpus
-from tests.support import assert_rows
+from tests.support import assert_rows, physical_plan
+from wagerlake.core.scratch import materialise
 from wagerlake.llm.chat_template import escape, unescape
 from wagerlake.llm.chat_windows import (
     TOKENS_PER_TURN,
@@ -51,7 +53,8 @@ def brute_force(conv_id, turns, budget):
                 spans.append((len(text), len(text) + len(said)))
             text += f"{said}<|im_end|>"
         tokens = cost(context + new)
-        yield conv_id, new[0], len(context), tokens, tokens > budget.tokens, text, spans
+        marks = tokens > budget.tokens, len(turns) > budget.segment_turns
+        yield conv_id, new[0], len(context), tokens, *marks, text, spans
 
 
 def digests(conv_id, turns):
@@ -85,6 +88,18 @@ def test_windows_equal_a_loop_over_the_turns(spark, without_broadcasts, budget):
     assert_rows(audit, [digests(*item) for item in conversations.items()])
 
 
+def test_a_long_conversation_does_not_make_the_others_shuffle_twice(spark):
+    rows = [(length, turn, "user", "hi") for length in (2, 3, 20) for turn in range(length)]
+    conversations = materialise(corpus.table(spark, rows, SCHEMA))
+    windows = format_chat_windows(conversations, Budget(segment_turns=8))
+    marks = windows.select("conv_id", "is_segmented").distinct()
+    assert_rows(marks, [(2, False), (3, False), (20, True)])
+
+    tree = physical_plan(audit_chat_windows(windows)).split("\n\n")[0]
+    down_to_the_short_ones = tree.split("Scan parquet")[0]
+    assert len(re.findall(r"\bExchange\b", down_to_the_short_ones)) == 1
+
+
 def test_escaping_hides_control_strings_and_is_reversible(spark):
     rng = random.Random(0)
     parts = [*CONTROL_STRINGS, "<", "[", "\\", "|", "/", "s>", "INST]", "\n", "$0", "😀"]

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wagerlake.core.joins import lookup
+from wagerlake.core.joins import lookup, union_all
 from wagerlake.core.ranking import with_position
 from wagerlake.core.scratch import materialise
 from wagerlake.llm.chat_template import TURN_END, escape, parse_turns, turn_head, unescape
@@ -44,6 +44,28 @@ def _prefix_sums(values: Column) -> Column:
     )
 
 
+def _in_order(position: Column) -> Column:
+    return F.sort_array(F.collect_list(F.struct(position.alias("position"), "turn.*")))
+
+
+def _cut_into_segments(turns: DataFrame, budget: Budget) -> DataFrame:
+    """Deal turns to their own segments, and to the later ones that may repeat them."""
+    size = budget.segment_turns
+    last_reader = f"""least((group_size - 1) DIV {size},
+                            IF(position = 0 AND turn.role = 'system', NULL,
+                               (position + {budget.history_turns}) DIV {size}))"""
+    return (
+        with_position(turns, ["turn"], ["key"])
+        .withColumn("own", F.expr(f"position DIV {size}"))
+        .withColumn("segment", F.explode(F.sequence("own", F.expr(last_reader))))
+        .groupBy("conv_id", "segment")
+        .agg(
+            _in_order(F.col("position")).alias("turns"),
+            F.count_if(F.col("segment") > F.col("own")).cast("int").alias("borrowed"),
+        )
+    )
+
+
 def _segments(turns: DataFrame, budget: Budget) -> DataFrame:
     """The ``turns`` of each segment in order, the first ``borrowed`` from earlier segments.
 
@@ -51,22 +73,16 @@ def _segments(turns: DataFrame, budget: Budget) -> DataFrame:
     """
     sizes = turns.groupBy("key").count()
     long = materialise(sizes.where(F.col("count") > budget.segment_turns).select("key"))
-    dealt = lookup(turns, long, "key", "left_anti").selectExpr(
-        "*", "0L AS position", "0L AS own", "0L AS segment"
-    )
-    if not long.isEmpty():
-        size = budget.segment_turns
-        last_reader = f"""least((group_size - 1) DIV {size},
-                                IF(position = 0 AND turn.role = 'system', NULL,
-                                   (position + {budget.history_turns}) DIV {size}))"""
-        placed = with_position(lookup(turns, long, "key", "left_semi"), ["turn"], ["key"])
-        placed = placed.withColumn("own", F.expr(f"position DIV {size}"))
-        copied = placed.withColumn("segment", F.explode(F.sequence("own", F.expr(last_reader))))
-        dealt = dealt.unionByName(copied.drop("group_size"))
-    return dealt.groupBy("conv_id", "segment").agg(
-        F.sort_array(F.collect_list(F.struct("position", "turn.*"))).alias("turns"),
-        F.count_if(F.col("segment") > F.col("own")).cast("int").alias("borrowed"),
+    whole = (
+        lookup(turns, long, "key", "left_anti")
+        .groupBy("conv_id")
+        .agg(_in_order(F.lit(0).cast("bigint")).alias("turns"))
+        .selectExpr("*", "0L AS segment", "0 AS borrowed", "false AS is_segmented")
     )
+    if long.isEmpty():
+        return whole
+    cut = _cut_into_segments(lookup(turns, long, "key", "left_semi"), budget)
+    return whole.unionByName(cut.withColumn("is_segmented", F.lit(True)))
 
 
 def _windows(turns: Column, sums: Column, borrowed: Column, budget: Budget) -> Column:
@@ -143,7 +159,8 @@ def format_chat_windows(
     ``n_repeated``, how many turns before that are context; ``n_tokens``; its ``text``; and the
     ``loss_spans`` in that text, in code points with exclusive ends. A conversation's first turn
     is its system turn if it has that role. No turn is ever cut: one that does not fit beside the
-    system turn gets a window of its own, marked ``over_budget``.
+    system turn gets a window of its own, marked ``over_budget``. ``is_segmented`` marks all
+    windows of a conversation that has more than the budget's ``segment_turns``.
 
     Tokens are words and runs of punctuation, unless ``turn_tokens`` gives a tokenizer's counts.
     Turns are ordered by number, null last, then by role and text; repeated rows are separate
@@ -164,12 +181,13 @@ def format_chat_windows(
         _prefix_sums(F.col("turns.tokens")),
         lambda sums: _windows(F.col("turns"), sums, F.col("borrowed"), budget),
     )
-    return segments.select("conv_id", "segment", F.inline(windows)).select(
+    return segments.select("conv_id", "segment", "is_segmented", F.inline(windows)).select(
         "conv_id",
         (F.col("segment") * budget.segment_turns + F.col("start")).alias("first_turn"),
         "n_repeated",
         "n_tokens",
         (F.col("n_tokens") > budget.tokens).alias("over_budget"),
+        "is_segmented",
         F.inline(F.array(_render(F.col("turns"), F.col("n_repeated")))),
     )
 
@@ -180,6 +198,9 @@ def audit_chat_windows(windows: DataFrame) -> DataFrame:
     ``turns_sha256`` covers role, line feed, text and line feed of every turn, and ``loss_sha256``
     all text under the mask, so both can be held against the source. A SHA-256 cannot be built
     from parts; unlike the formatting, this therefore needs each conversation in one row.
+
+    Conversations of one segment are read back in the task that formatted them. Only the windows
+    of the others are shuffled again.
     """
     text = F.col("text")
     new_turns = F.filter(parse_turns(text), lambda _, number: number >= F.col("n_repeated"))
@@ -188,9 +209,12 @@ def audit_chat_windows(windows: DataFrame) -> DataFrame:
         "loss_spans", lambda s: unescape(F.substr(text, s["start"] + 1, s["end"] - s["start"]))
     )
     read = F.struct("first_turn", lines.alias("lines"), F.array_join(targets, "").alias("loss"))
-    gathered = windows.groupBy("conv_id").agg(
-        F.sort_array(F.collect_list(read)).alias("read"),
-        F.sum(F.length(text)).alias("formatted_chars"),
+    gathered = union_all(
+        part.groupBy("conv_id").agg(
+            F.sort_array(F.collect_list(read)).alias("read"),
+            F.sum(F.length(text)).alias("formatted_chars"),
+        )
+        for part in (windows.where("NOT is_segmented"), windows.where("is_segmented"))
     )
     return gathered.selectExpr(
         "conv_id",
