@@ -4,7 +4,7 @@ Aggregate such a key away before joining where the result allows it, and use ``l
 """
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from weakref import WeakKeyDictionary
 
@@ -18,6 +18,11 @@ from wagerlake.core.scratch import materialise
 _HOT_KEYS_PER_PARTITION = 2
 _PIECES_PER_PARTITION = 8
 
+# Rows in sorts and hash tables take some thirty times their stored size, so a task that holds its
+# rows gets a small part of what a scan's task reads. Beyond a point, spilling beats more tasks.
+_TASKS_PER_SPLIT = 16
+_MOST_TASKS = 2**15
+
 LARGE_GROUP_ROWS = 1000
 _SAMPLE_FRACTION = 0.01
 
@@ -40,15 +45,18 @@ def _planned_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
+def _table_bytes(rows: DataFrame) -> int:
+    tables = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(tables.apply(index).stats().sizeInBytes() for index in range(tables.size()))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether ``rows`` are within the session's ``spark.sql.autoBroadcastJoinThreshold``.
 
     Spark sizes a join as the product of its inputs, which is far too much for a chain of child
     and parent tables. Such a chain is no larger than its tables together, so that counts too.
     """
-    tables = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    table_bytes = sum(tables.apply(index).stats().sizeInBytes() for index in range(tables.size()))
-    return min(_planned_bytes(rows), table_bytes) <= broadcast_limit(rows.sparkSession)
+    return min(_planned_bytes(rows), _table_bytes(rows)) <= broadcast_limit(rows.sparkSession)
 
 
 def _top_shares(sample: DataFrame, key: str, limit: int) -> dict[object, float]:
@@ -161,13 +169,37 @@ def lookup(
     return salted.join(copied, [key, "_salt"], how).drop("_salt")
 
 
-def colocate(rows: DataFrame, key: str, skew_of: DataFrame) -> DataFrame:
+def _in_bounded_tasks(rows: DataFrame, key: str, stored_bytes: int) -> DataFrame:
+    """Partition by ``key`` into as many tasks as tables of that size call for.
+
+    Unless it is given a number, Spark merges partitions by their compressed size, which for narrow
+    rows means millions in each task. That is left to it only where one task per core is enough.
+    """
+    spark = rows.sparkSession
+    partitions = shuffle_partitions(spark)
+    size_is_unknown = stored_bytes >= spark._jconf.defaultSizeInBytes()
+    if size_is_unknown:
+        return rows.repartition(partitions, key)
+    tasks = math.ceil(stored_bytes * _TASKS_PER_SPLIT / spark._jconf.filesMaxPartitionBytes())
+    if tasks <= min(partitions, spark.sparkContext.defaultParallelism):
+        return rows.repartition(key)
+    return rows.repartition(min(tasks, max(partitions, _MOST_TASKS)), key)
+
+
+def colocate(
+    rows: DataFrame, key: str, skew_of: DataFrame, size_of: Sequence[DataFrame] = ()
+) -> DataFrame:
     """Partition by ``key`` once, so that later steps within a key need no further shuffle.
 
+    The number of tasks follows the stored size of the tables ``size_of``, or else of ``skew_of``,
+    so a task's memory does not grow with them. Name the same tables for both sides of a join.
+
     If the key has hot values in ``skew_of``, the rows stay where they are, and each later
     aggregate reduces them before it shuffles.
     """
-    return rows if hot_keys(skew_of, key) else rows.repartition(key)
+    if hot_keys(skew_of, key):
+        return rows
+    return _in_bounded_tasks(rows, key, sum(map(_table_bytes, size_of or [skew_of])))
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -64,6 +64,11 @@ def narrowed_to(book: Sportsbook, bets: DataFrame) -> Sportsbook:
     return book.replacing(bets=bets, bet_selections=legs)
 
 
+def by_bet(book: Sportsbook, rows: DataFrame, skew_of: DataFrame) -> DataFrame:
+    """``colocate`` rows of bets or of legs, both alike, so that they join without a new shuffle."""
+    return colocate(rows, "bet_id", skew_of, size_of=[book.bets, book.bet_selections])
+
+
 def legs_by_bet(book: Sportsbook, selections: DataFrame, how: str = "inner") -> DataFrame:
     """Every leg with its row of ``selections``, laid out for aggregating and joining by bet."""
     legs = book.bet_selections
@@ -72,7 +77,7 @@ def legs_by_bet(book: Sportsbook, selections: DataFrame, how: str = "inner") ->
     described = lookup(
         legs.select("bet_id", "selection_id"), selections, "selection_id", how, skew_of=legs
     )
-    return colocate(described, "bet_id", skew_of=legs)
+    return by_bet(book, described, skew_of=legs)
 
 
 def copies_may_multiply(book: Sportsbook) -> bool:

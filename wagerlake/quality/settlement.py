@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wagerlake.core.joins import colocate
-from wagerlake.operators.legs import legs_by_bet
+from wagerlake.operators.legs import by_bet, legs_by_bet
 from wagerlake.sources.schema import SELECTIONS
 from wagerlake.sources.sportsbook import Sportsbook
 
@@ -37,7 +36,7 @@ def settlement_audit(book: Sportsbook) -> DataFrame:
         & F.col("status").isin("pending", "won", "lost", "void")
     ).select("bet_id", "status")
     return (
-        colocate(recorded, "bet_id", skew_of=book.bets)
+        by_bet(book, recorded, skew_of=book.bets)
         .distinct()
         .join(outcomes, "bet_id")
         .where("status != expected_status")
