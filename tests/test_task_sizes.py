@@ -1,6 +1,7 @@
 """Steps that hold rows per bet get more tasks as the tables grow, and not larger ones."""
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.builders import make_book, table
 from tests.support import assert_rows, physical_plan
 from wagerlake.core.joins import colocate, shuffle_partitions
+from wagerlake.operators import players
 from wagerlake.quality.settlement import settlement_audit
 
 FEW, MANY = 3000, 12_000
@@ -66,3 +68,10 @@ def test_rows_of_unknown_size_keep_all_shuffle_partitions(spark):
 def test_the_settlement_audit_gets_more_tasks(book_of):
     assert_tasks_grow(settlement_audit, book_of)
     assert_rows(settlement_audit(book_of(FEW)), [(bet, "lost", "won", 2, 0) for bet in range(FEW)])
+
+
+def test_player_profiles_get_more_tasks(book_of):
+    assert_tasks_grow(players.player_profiles, book_of)
+    assert_tasks_grow(players.player_profiles, book_of, "transaction_id")
+    profile = (1, FEW, 1, date(2024, 1, 1), 30 * FEW, 50 * FEW, 0, "Bandy")
+    assert_rows(players.player_profiles(book_of(FEW)), [profile])

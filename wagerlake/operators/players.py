@@ -31,23 +31,20 @@ def current_bets(bets: DataFrame, tie_breaks: Sequence[str] = ()) -> DataFrame:
 
 def completed_payments(book: Sportsbook) -> DataFrame:
     """Completed wallet transactions, once each, with the day on which the money moved."""
-    return (
-        book.wallet_transactions.where("status = 'completed'")
-        .select(
-            "transaction_id",
-            "user_id",
-            "type",
-            "currency",
-            cents("amount").alias("amount_cents"),
-            F.coalesce("completed_ts", "created_ts").cast("date").alias("payment_date"),
-        )
-        .distinct()
+    completed = book.wallet_transactions.where("status = 'completed'").select(
+        "transaction_id",
+        "user_id",
+        "type",
+        "currency",
+        cents("amount").alias("amount_cents"),
+        F.coalesce("completed_ts", "created_ts").cast("date").alias("payment_date"),
     )
+    return colocate(completed, "transaction_id", skew_of=book.wallet_transactions).distinct()
 
 
 def favourite_sports(book: Sportsbook) -> DataFrame:
     """The sport in which each player has the most distinct legs; ties go to the lowest name."""
-    owners = colocate(book.bets.select("bet_id", "user_id"), "bet_id", skew_of=book.bets).distinct()
+    owners = legs.by_bet(book, book.bets.select("bet_id", "user_id"), skew_of=book.bets).distinct()
     selections = legs.selections_with_sport(book, "sport")
     counts = legs.leg_counts(book, selections, distinct=True)
     return (
