@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.builders import make_book, table
 from tests.support import assert_rows, physical_plan
 from wagerlake.core.joins import colocate, shuffle_partitions
-from wagerlake.operators import players
+from wagerlake.operators import markets, players
 from wagerlake.quality.settlement import settlement_audit
 
 FEW, MANY = 3000, 12_000
@@ -75,3 +75,9 @@ def test_player_profiles_get_more_tasks(book_of):
     assert_tasks_grow(players.player_profiles, book_of, "transaction_id")
     profile = (1, FEW, 1, date(2024, 1, 1), 30 * FEW, 50 * FEW, 0, "Bandy")
     assert_rows(players.player_profiles(book_of(FEW)), [profile])
+
+
+def test_revenue_per_market_type_gets_more_tasks(book_of):
+    assert_tasks_grow(markets.market_ggr_allocated, book_of)
+    month = ("2024-01", "EUR", "1x2", FEW, 30 * FEW, 30 * FEW)
+    assert_rows(markets.market_ggr_allocated(book_of(FEW)), [month])
