@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.builders import make_book, table
 from tests.support import assert_rows, physical_plan
 from wagerlake.core.joins import colocate, shuffle_partitions
-from wagerlake.operators import markets, players
+from wagerlake.operators import markets, players, sports
 from wagerlake.quality.settlement import settlement_audit
 
 FEW, MANY = 3000, 12_000
@@ -81,3 +81,9 @@ def test_revenue_per_market_type_gets_more_tasks(book_of):
     assert_tasks_grow(markets.market_ggr_allocated, book_of)
     month = ("2024-01", "EUR", "1x2", FEW, 30 * FEW, 30 * FEW)
     assert_rows(markets.market_ggr_allocated(book_of(FEW)), [month])
+
+
+def test_the_in_play_share_gets_more_tasks(book_of):
+    assert_tasks_grow(sports.in_play_by_start_time, book_of)
+    month = ("2024-01", "Bandy", 2 * FEW, 2 * FEW, 100.0)
+    assert_rows(sports.in_play_by_start_time(book_of(FEW)), [month])

@@ -112,7 +112,8 @@ def live_prematch_split(book: Sportsbook, as_of: datetime, allocate: bool = Fals
 
 def in_play_by_start_time(book: Sportsbook) -> DataFrame:
     """Per month and sport, the share of distinct legs placed once their match had started."""
-    placements = book.bets.groupBy("bet_id").agg(F.min("placed_ts").alias("placed_ts"))
+    bets = legs.by_bet(book, book.bets.select("bet_id", "placed_ts"), skew_of=book.bets)
+    placements = bets.groupBy("bet_id").agg(F.min("placed_ts").alias("placed_ts"))
     selections = legs.selections_with_sport(book, "sport", "kick_off")
     distinct_legs = legs.legs_by_bet(book, selections).distinct()
     return (
