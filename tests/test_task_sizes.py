@@ -87,3 +87,11 @@ def test_the_in_play_share_gets_more_tasks(book_of):
     assert_tasks_grow(sports.in_play_by_start_time, book_of)
     month = ("2024-01", "Bandy", 2 * FEW, 2 * FEW, 100.0)
     assert_rows(sports.in_play_by_start_time(book_of(FEW)), [month])
+
+
+def test_daily_balances_get_more_tasks(book_of):
+    assert_tasks_grow(players.player_daily_balance, book_of)
+    assert_tasks_grow(players.player_daily_balance, book_of, "transaction_id")
+    changes = [(date(2024, 1, 1), 20 * FEW), (date(2024, 1, 2), 0)]
+    balances = [(1, "EUR", day, change, 20 * FEW) for day, change in changes]
+    assert_rows(players.player_daily_balance(book_of(FEW)), balances)

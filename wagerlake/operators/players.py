@@ -19,6 +19,8 @@ def current_bets(bets: DataFrame, tie_breaks: Sequence[str] = ()) -> DataFrame:
     The row is the greatest by ``BET_PRECEDENCE`` and then by ``tie_breaks``, and has just those
     columns. ``bets`` may be a stream.
     """
+    if not bets.isStreaming:
+        bets = colocate(bets, "bet_id", skew_of=bets)
     return (
         bets.groupBy("bet_id")
         .agg(
