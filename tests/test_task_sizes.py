@@ -95,3 +95,9 @@ def test_daily_balances_get_more_tasks(book_of):
     changes = [(date(2024, 1, 1), 20 * FEW), (date(2024, 1, 2), 0)]
     balances = [(1, "EUR", day, change, 20 * FEW) for day, change in changes]
     assert_rows(players.player_daily_balance(book_of(FEW)), balances)
+
+
+def test_revenue_per_sport_gets_more_tasks(book_of):
+    assert_tasks_grow(sports.sport_ggr_allocated, book_of)
+    month = ("2024-01", "EUR", "Bandy", FEW, 30 * FEW, 30 * FEW)
+    assert_rows(sports.sport_ggr_allocated(book_of(FEW)), [month])
