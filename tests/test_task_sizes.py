@@ -47,12 +47,34 @@ def book_of(spark, without_broadcasts, settings):
     return repeated
 
 
+@pytest.fixture(params=["even", "hot"])
+def wide_book_of(request, spark, book_of):
+    """As ``book_of``, but matches, markets and selections grow with the bets.
+
+    Every bet has two known legs and an unknown one. If hot, all bets share one of the selections.
+    """
+
+    def widened(times):
+        book, ids = book_of(times), spark.range(times + 1)
+        second = times if request.param == "hot" else "id + 1"
+        picks = f"explode(array(id, {second}, -1 - id)) AS selection_id"
+        match = F.broadcast(book.sport_events.drop("event_id"))
+        return book.replacing(
+            sport_events=ids.toDF("event_id").crossJoin(match),
+            markets=ids.selectExpr("id AS market_id", "id AS event_id", "'1x2' AS market_type"),
+            selections=ids.selectExpr("id AS selection_id", "id DIV 2 AS market_id"),
+            bet_selections=spark.range(times).selectExpr("id AS bet_id", picks),
+        )
+
+    return widened
+
+
 def assert_tasks_grow(report, book_of, key="bet_id"):
     """All shuffles by the key have one number of tasks, which is fixed and follows the input."""
 
     def rows_per_task(rows):
         plan = physical_plan(report(book_of(rows)))
-        shuffles = re.findall(rf"hashpartitioning\({key}#\w+, (\d+)\), (\w+)", plan)
+        shuffles = re.findall(rf"hashpartitioning\({key}#\w+, (?:_salt#\w+, )?(\d+)\), (\w+)", plan)
         assert "REPARTITION_BY_NUM" in {origin for _, origin in shuffles}
         (tasks,) = {int(tasks) for tasks, _ in shuffles}
         return rows / tasks
@@ -101,3 +123,11 @@ def test_revenue_per_sport_gets_more_tasks(book_of):
     assert_tasks_grow(sports.sport_ggr_allocated, book_of)
     month = ("2024-01", "EUR", "Bandy", FEW, 30 * FEW, 30 * FEW)
     assert_rows(sports.sport_ggr_allocated(book_of(FEW)), [month])
+
+
+def test_tracing_legs_to_their_markets_gets_more_tasks(wide_book_of):
+    assert_tasks_grow(markets.market_ggr_allocated, wide_book_of, "selection_id")
+    assert_tasks_grow(markets.market_ggr_allocated, wide_book_of, "market_id")
+    traced = ("2024-01", "EUR", "1x2", 2 * FEW / 3, 20.0 * FEW, 20.0 * FEW)
+    untraced = ("2024-01", "EUR", None, FEW / 3, 10.0 * FEW, 10.0 * FEW)
+    assert_rows(markets.market_ggr_allocated(wide_book_of(FEW)), [traced, untraced])

@@ -136,12 +136,38 @@ def _row_hash(rows: DataFrame) -> Column:
     return F.hash(F.spark_partition_id(), *quoted)
 
 
+def _task_count(spark: SparkSession, tables: Sequence[DataFrame]) -> int | None:
+    """As many tasks as the stored size of the tables calls for, or none if Spark may choose.
+
+    Unless it is given a number, Spark merges partitions by their compressed size, which for narrow
+    rows means millions in each task. That is left to it only where one task per core is enough.
+    """
+    partitions = shuffle_partitions(spark)
+    stored_bytes = sum(map(_table_bytes, tables))
+    size_is_unknown = stored_bytes >= spark._jconf.defaultSizeInBytes()
+    if size_is_unknown:
+        return partitions
+    tasks = math.ceil(stored_bytes * _TASKS_PER_SPLIT / spark._jconf.filesMaxPartitionBytes())
+    if tasks <= min(partitions, spark.sparkContext.defaultParallelism):
+        return None
+    return min(tasks, max(partitions, _MOST_TASKS))
+
+
+def _join_in_tasks(
+    left: DataFrame, right: DataFrame, keys: list[str], how: str, tasks: int | None
+) -> DataFrame:
+    if tasks:
+        left, right = left.repartition(tasks, *keys), right.repartition(tasks, *keys)
+    return left.join(right, keys, how)
+
+
 def lookup(
     facts: DataFrame,
     dimension: DataFrame,
     key: str,
     how: str = "inner",
     skew_of: DataFrame | None = None,
+    bounded: bool = False,
 ) -> DataFrame:
     """Join ``facts`` to a ``dimension`` that has one or a few rows per key.
 
@@ -150,6 +176,9 @@ def lookup(
 
     Hot keys are looked for in ``skew_of`` if it is given. Pass the table that the facts come
     from when they are a stream or are costly to compute.
+
+    With ``bounded``, the number of tasks of a shuffled join follows the stored size of both sides,
+    as in ``colocate``. That suits narrow rows of which neither side is partitioned by the key yet.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be a {how} join")
@@ -158,32 +187,16 @@ def lookup(
         return facts.join(dimension, key, how)
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), key, how)
+    tasks = _task_count(facts.sparkSession, [facts, dimension]) if bounded else None
     hot = hot_keys(facts if skew_of is None else skew_of, key)
     if not hot:
-        return facts.join(dimension, key, how)
+        return _join_in_tasks(facts, dimension, [key], how, tasks)
 
     pieces = _pieces(key, hot)
     salt = F.when(pieces > 1, F.pmod(_row_hash(facts), pieces)).otherwise(0)
     salted = facts.withColumn("_salt", salt)
     copied = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return salted.join(copied, [key, "_salt"], how).drop("_salt")
-
-
-def _in_bounded_tasks(rows: DataFrame, key: str, stored_bytes: int) -> DataFrame:
-    """Partition by ``key`` into as many tasks as tables of that size call for.
-
-    Unless it is given a number, Spark merges partitions by their compressed size, which for narrow
-    rows means millions in each task. That is left to it only where one task per core is enough.
-    """
-    spark = rows.sparkSession
-    partitions = shuffle_partitions(spark)
-    size_is_unknown = stored_bytes >= spark._jconf.defaultSizeInBytes()
-    if size_is_unknown:
-        return rows.repartition(partitions, key)
-    tasks = math.ceil(stored_bytes * _TASKS_PER_SPLIT / spark._jconf.filesMaxPartitionBytes())
-    if tasks <= min(partitions, spark.sparkContext.defaultParallelism):
-        return rows.repartition(key)
-    return rows.repartition(min(tasks, max(partitions, _MOST_TASKS)), key)
+    return _join_in_tasks(salted, copied, [key, "_salt"], how, tasks).drop("_salt")
 
 
 def colocate(
@@ -199,7 +212,8 @@ def colocate(
     """
     if hot_keys(skew_of, key):
         return rows
-    return _in_bounded_tasks(rows, key, sum(map(_table_bytes, size_of or [skew_of])))
+    tasks = _task_count(rows.sparkSession, size_of or [skew_of])
+    return rows.repartition(tasks, key) if tasks else rows.repartition(key)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

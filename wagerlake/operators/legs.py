@@ -26,7 +26,8 @@ LEG_TOTALS = ("legs", "won_legs", "stake_cents", "ggr_cents")
 
 def selections_of_markets(book: Sportsbook, markets: DataFrame) -> DataFrame:
     """One row per selection of the given markets, with the market's columns."""
-    return lookup(book.selections.select("selection_id", "market_id"), markets, "market_id")
+    selections = book.selections.select("selection_id", "market_id")
+    return lookup(selections, markets, "market_id", bounded=True)
 
 
 def selections_of_matches(book: Sportsbook, matches: DataFrame) -> DataFrame:
@@ -74,9 +75,8 @@ def legs_by_bet(book: Sportsbook, selections: DataFrame, how: str = "inner") ->
     legs = book.bet_selections
     if not (fits_broadcast(legs) or fits_broadcast(selections)):
         sample_keys(legs, "selection_id", "bet_id")
-    described = lookup(
-        legs.select("bet_id", "selection_id"), selections, "selection_id", how, skew_of=legs
-    )
+    picks = legs.select("bet_id", "selection_id")
+    described = lookup(picks, selections, "selection_id", how, skew_of=legs, bounded=True)
     return by_bet(book, described, skew_of=legs)
 
 
