@@ -131,3 +131,11 @@ def test_tracing_legs_to_their_markets_gets_more_tasks(wide_book_of):
     traced = ("2024-01", "EUR", "1x2", 2 * FEW / 3, 20.0 * FEW, 20.0 * FEW)
     untraced = ("2024-01", "EUR", None, FEW / 3, 10.0 * FEW, 10.0 * FEW)
     assert_rows(markets.market_ggr_allocated(wide_book_of(FEW)), [traced, untraced])
+
+
+def test_tracing_legs_to_their_sports_gets_more_tasks(wide_book_of):
+    for key in ("event_id", "competition_id", "market_id", "selection_id"):
+        assert_tasks_grow(sports.sport_ggr_allocated, wide_book_of, key)
+    traced = ("2024-01", "EUR", "Bandy", 2 * FEW / 3, 20.0 * FEW, 20.0 * FEW)
+    untraced = ("2024-01", "EUR", None, FEW / 3, 10.0 * FEW, 10.0 * FEW)
+    assert_rows(sports.sport_ggr_allocated(wide_book_of(FEW)), [traced, untraced])

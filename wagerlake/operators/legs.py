@@ -33,7 +33,7 @@ def selections_of_markets(book: Sportsbook, markets: DataFrame) -> DataFrame:
 def selections_of_matches(book: Sportsbook, matches: DataFrame) -> DataFrame:
     """One row per selection of the given matches, with the match's columns."""
     markets = book.markets.select("market_id", "event_id")
-    return selections_of_markets(book, lookup(markets, matches, "event_id"))
+    return selections_of_markets(book, lookup(markets, matches, "event_id", bounded=True))
 
 
 def selections_of_competitions(book: Sportsbook, competitions: DataFrame) -> DataFrame:
@@ -42,7 +42,9 @@ def selections_of_competitions(book: Sportsbook, competitions: DataFrame) -> Dat
         "event_id", "competition_id", "coalesce(actual_start, scheduled_start) AS kick_off"
     )
     selections = selections_of_matches(book, matches)
-    return lookup(selections, competitions, "competition_id", skew_of=book.sport_events)
+    return lookup(
+        selections, competitions, "competition_id", skew_of=book.sport_events, bounded=True
+    )
 
 
 def selections_with_sport(book: Sportsbook, *columns: str) -> DataFrame:
