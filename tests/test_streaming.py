@@ -197,13 +197,15 @@ def test_arms_count_idle_users_and_only_bets_since_assignment(spark, stream_bets
     )
 
 
-def test_deposits_meet_their_bets_whichever_arrives_first(stream):
-    def deposit(number, time, **others):
-        return {"transaction_id": number, "status": "completed", "created_ts": at(time), **others}
+def deposit(number, time, **others):
+    return {"transaction_id": number, "status": "completed", "created_ts": at(time), **others}
+
 
-    def bet(number, time):
-        return {"bet_id": number, "placed_ts": at(time)}
+def bet(number, time, **others):
+    return {"bet_id": number, "placed_ts": at(time), **others}
 
+
+def test_deposits_meet_their_bets_whichever_arrives_first(stream):
     played = stream(
         deposits.track_deposit_play,
         [WALLET_TRANSACTIONS, BETS],
@@ -217,6 +219,42 @@ def test_deposits_meet_their_bets_whichever_arrives_first(stream):
     )
 
 
+def test_deposit_play_copes_with_nulls_and_repeated_ids(without_broadcasts, stream):
+    first = [deposit(1, "10:20"), deposit(2, "10:20", amount=None), deposit(5, "15:00")]
+    unplaced = [
+        deposit(None, "10:20"),
+        deposit(3, "10:20", user_id=None),
+        deposit(4, "10:20", created_ts=None),
+    ]
+    strays = [bet(None, "10:21"), bet(7, "10:21", user_id=None), bet(8, "10:21", placed_ts=None)]
+    again = [deposit(1, "10:20"), deposit(1, "10:22"), deposit(1, "10:20", amount=7)]
+    played = stream(
+        deposits.track_deposit_play,
+        [WALLET_TRANSACTIONS, BETS],
+        (first * 2 + unplaced, [bet(1, "10:25"), *strays]),
+        ([*again, deposit(5, "18:00", amount=3)], [bet(1, "10:25"), bet(2, "10:25")] * 2),
+        ([], []),
+    )
+    matched = [(1, 10), (1, 10), (1, 7), (2, None)]
+    assert_rows(
+        played,
+        [(5, 1, 3, 0, None), *((number, 1, amount, 2, at("10:25")) for number, amount in matched)],
+    )
+
+
+def test_deposit_play_reads_each_landed_row_once(spark, warehouse, tmp_path):
+    def landed(spec, rows):
+        frame(spark, spec, rows).write.parquet(str(tmp_path / spec.name))
+        return read_landing(spark, str(tmp_path / spec.name), spec)
+
+    payments = landed(WALLET_TRANSACTIONS, [deposit(1, "10:20")])
+    placed = landed(BETS, [bet(1, "10:25"), bet(2, "10:35")])
+    live = deposits.track_deposit_play(Runner(warehouse), payments, placed)
+    live.query.awaitTermination()
+    assert sum(progress.numInputRows for progress in live.query.recentProgress) == 3
+    assert_rows(live.read(), [(1, 1, 10, 2, at("10:25"))])
+
+
 def test_feed_lines_are_stored_once(stream, warehouse):
     good = {"file_name": "a", "line": "7,1,single,5,9,,pending,2024-07-03 10:00:00,,EUR"}
     bad = {"file_name": "a", "line": "7,1"}

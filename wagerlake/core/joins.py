@@ -216,6 +216,14 @@ def colocate(
     return rows.repartition(tasks, key) if tasks else rows.repartition(key)
 
 
+def partition_by_size(
+    rows: DataFrame, keys: Sequence[str], size_of: Sequence[DataFrame]
+) -> DataFrame:
+    """Partition by ``keys`` whose groups are small, in tasks that are sized as in ``colocate``."""
+    tasks = _task_count(rows.sparkSession, size_of)
+    return rows.repartition(tasks, *keys) if tasks else rows.repartition(*keys)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of several frames, matched by column name, with nulls for absent columns."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

@@ -8,7 +8,7 @@ both streams go into one stored timeline, and each batch recounts the half hours
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wagerlake.core.joins import union_all
+from wagerlake.core.joins import partition_by_size, union_all
 from wagerlake.core.scratch import cached
 from wagerlake.functions.betting import is_completed_deposit
 from wagerlake.functions.periods import slot_of
@@ -31,28 +31,46 @@ def _back_home(rows: DataFrame) -> DataFrame:
     return rows.drop("slot").withColumnRenamed("home_slot", "slot")
 
 
-def _with_following_bets(deposits: DataFrame, bets: DataFrame) -> DataFrame:
+def _deposits_of(events: DataFrame) -> DataFrame:
+    return events.where("transaction_id IS NOT NULL").dropna(subset=_CELL).drop("bet_id")
+
+
+def _affected_by(batch: DataFrame, deposits: DataFrame) -> DataFrame:
+    """Each deposit once for every slot in its reach in which the batch has a row of its user."""
+    cells = batch.select(*_CELL).distinct()
+    return _back_home(_by_slot_in_reach(deposits).join(cells, _CELL, "left_semi"))
+
+
+def _with_bets_in_reach(deposits: DataFrame, events: DataFrame) -> DataFrame:
+    """The deposits and, under each of their slots, the user's bets of that slot and the next."""
+    bets = events.where("bet_id IS NOT NULL").select(*_CELL, "at", "bet_id")
+    cells = _by_slot_in_reach(deposits.select(*_CELL).distinct())
+    return union_all([deposits, _back_home(bets.join(cells, _CELL))])
+
+
+def _with_following_bets(events: DataFrame) -> DataFrame:
     """Count the distinct bets in each deposit's window with one sweep backwards through time.
 
     A bet adds 1 when it is placed, and takes it off again where it falls out of reach or where
-    an earlier row of the same bet takes over.
+    an earlier row of the same bet takes over. Copies of a deposit or a bet count once. Events
+    that are partitioned by user and slot are not shuffled again.
     """
-    same_bet = Window.partitionBy(*_CELL, "bet_id").orderBy("at")
+    same_event = Window.partitionBy(*_CELL, "bet_id", "transaction_id", "amount").orderBy("at")
     out_of_reach = F.expr(f"at - INTERVAL {PLAY_WINDOW_MINUTES} MINUTES 1 MICROSECOND")
     steps = (
-        _back_home(bets.join(_by_slot_in_reach(deposits.select(*_CELL).distinct()), _CELL))
-        .withColumn("until", F.greatest(F.lag("at").over(same_bet), out_of_reach))
-        .selectExpr(*_CELL, "stack(2, at, 1, at, until, -1, NULL) AS (at, step, placed_ts)")
+        events.withColumn("earlier_at", F.lag("at").over(same_event))
+        .where("at IS DISTINCT FROM earlier_at")
+        .withColumn("until", F.greatest("earlier_at", out_of_reach))
+        .withColumn("step", F.explode(F.expr("IF(bet_id IS NULL, array(0), array(1, -1))")))
+        .withColumn("at", F.expr("IF(step < 0, until, at)"))
     )
     backwards = Window.partitionBy(*_CELL).orderBy(F.desc("at"))
-    timeline = (
-        union_all([steps, deposits.selectExpr(*_CELL, "at", "0 AS step")])
-        .groupBy(*_CELL, "at")
-        .agg(F.sum("step").alias("step"), F.min("placed_ts").alias("placed_ts"))
-        .withColumn("bets", F.sum("step").over(backwards))
-        .withColumn("next_bet_ts", F.min("placed_ts").over(backwards))
+    swept = steps.select(
+        "*",
+        F.sum("step").over(backwards).alias("bets"),
+        F.min(F.expr("IF(step > 0, at, NULL)")).over(backwards).alias("next_bet_ts"),
     )
-    return deposits.join(timeline, [*_CELL, "at"]).selectExpr(
+    return swept.where("transaction_id IS NOT NULL").selectExpr(
         "transaction_id",
         "user_id",
         "amount",
@@ -67,13 +85,19 @@ def track_deposit_play(runner: Runner, payments: DataFrame, bets: DataFrame) ->
     results = runner.warehouse.table("live_deposit_play", key=["transaction_id"])
 
     def recount(batch: DataFrame, tag: str) -> None:
-        timeline.append(in_time_order(batch.distinct(), "slot"), tag)
-        touched = near_days_of(batch, F.col("slot"), "slot", "slot")
-        recent = timeline.read(batch.schema).where(touched)
-        in_reach = _by_slot_in_reach(recent.where("transaction_id IS NOT NULL"))
-        affected = _back_home(in_reach.join(batch.select(*_CELL).distinct(), _CELL, "left_semi"))
-        with cached(affected.distinct()) as recounted:
-            results.upsert(_with_following_bets(recounted, recent.where("bet_id IS NOT NULL")), tag)
+        with cached(batch.distinct()) as arrived:
+            recent, affected = arrived, _deposits_of(arrived)
+            # The timeline is opened before the append, so that the batch is not read back from it.
+            if timeline.exists():
+                touched = near_days_of(arrived, F.col("slot"), "slot", "slot")
+                stored = timeline.read(batch.schema).where(touched)
+                recent = union_all([recent, stored])
+                affected = union_all([affected, _affected_by(arrived, _deposits_of(stored))])
+            timeline.append(in_time_order(arrived, "slot"), tag)
+            with cached(affected) as recounted:
+                in_reach = _with_bets_in_reach(recounted, recent)
+                by_cell = partition_by_size(in_reach, _CELL, size_of=[batch, recounted])
+                results.upsert(_with_following_bets(by_cell), tag)
 
     deposits = payments.where(is_completed_deposit()).selectExpr(
         "user_id", "created_ts AS at", "transaction_id", "amount"
