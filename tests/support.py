@@ -3,11 +3,13 @@
 import io
 import math
 import os
-from collections.abc import Iterable
+import uuid
+from collections.abc import Callable, Iterable
 from contextlib import redirect_stdout
 from functools import cache
 
 import duckdb
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 from wagerlake import build_session
@@ -80,6 +82,21 @@ def shuffled_bytes(spark: SparkSession) -> int:
     return context.statusStore().executorList(True).head().totalShuffleWrite()
 
 
+def stages_of(spark: SparkSession, work: Callable[[], object]) -> list[JavaObject]:
+    """Do ``work`` and return Spark's metrics of the stages of its jobs."""
+    context, tag = spark.sparkContext._jsc.sc(), uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        work()
+    finally:
+        context.removeJobTag(tag)
+    context.listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    jobs = (tracker.getJobInfo(job).get() for job in tracker.getJobIdsForTag(tag))
+    stages = {stage for job in jobs for stage in job.stageIds()}
+    return [context.statusStore().lastStageAttempt(stage) for stage in sorted(stages)]
+
+
 def competition_plays(data_dir: str) -> list[tuple]:
     """The user, competition and placement time of every leg that has all three."""
     plays = database(data_dir).sql(

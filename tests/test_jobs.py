@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from tests.builders import make_book, table
-from tests.support import assert_rows, sample_dir
+from tests.support import assert_rows, sample_dir, stages_of
 from wagerlake import cli
 from wagerlake.plans import incremental, marts, weekly
 from wagerlake.plans.daily import run_daily
@@ -14,6 +14,7 @@ from wagerlake.plans.load import load_export
 from wagerlake.quality.gate import QualityGateError
 from wagerlake.sources.schema import BET_FEED, BETS, WALLET_TRANSACTIONS
 from wagerlake.sources.sportsbook import read_table
+from wagerlake.sources.warehouse import StoredTable
 from wagerlake.streaming.launch import STREAMS
 
 RUN_DATE = date(2024, 1, 7)
@@ -75,6 +76,46 @@ def test_a_bad_export_leaves_the_marts_alone_until_it_is_corrected(daily, export
     assert warehouse.table("mart_daily_ggr").read().first().ggr == 45
 
 
+def test_the_load_step_reads_each_exported_row_once(spark, daily, export, warehouse):
+    legs = 5000
+    (export / "bet_selections.csv").write_text("id\n" + "1\n" * legs)
+    (export / "bets.csv").write_text(EXPORT["bets"] + BAD_BET)
+
+    def blocked_run():
+        with pytest.raises(QualityGateError):
+            daily()
+
+    assert legs <= sum(stage.inputRecords() for stage in stages_of(spark, blocked_run)) < 2 * legs
+    assert dict(warehouse.table("table_row_counts").read().collect())["bet_selections"] == legs
+
+
+@pytest.mark.parametrize("bets", ["", "1,1\n1,1\n,\n"])
+def test_row_counts_cover_odd_rows_and_tables_of_an_earlier_attempt(
+    daily, export, warehouse, monkeypatch, bets
+):
+    def stop_before_users_and_bets(stored, *arguments, replace=StoredTable.replace, **options):
+        if stored.path.endswith(("/users", "/bets")):
+            raise KeyboardInterrupt
+        replace(stored, *arguments, **options)
+
+    def stop_after_the_load(step):
+        if step == "quality":
+            raise KeyboardInterrupt
+
+    (export / "bets.csv").write_text("bet_id,user_id\n" + bets)
+    (export / "users.csv").write_text("")
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(StoredTable, "replace", stop_before_users_and_bets)
+        daily()
+    with pytest.raises(KeyboardInterrupt):
+        daily(on_step=stop_after_the_load)
+    earlier = [("selections", 1), ("wallet_transactions", 1), ("experiment_assignments", 2)]
+    assert_rows(
+        warehouse.table("table_row_counts").read(),
+        [("users", 0), ("bets", bets.count("\n")), *earlier],
+    )
+
+
 def test_a_stopped_run_resumes_with_the_missing_steps(daily, warehouse):
     def stop(step):
         if step in ("mart_player_rfm", "mart_acquisition_funnel"):

@@ -71,10 +71,12 @@ def run_daily(
             on_step(step)
 
     begin("load", "table_row_counts")
-    loaded = {name: book.table(name) for name in load_export(warehouse, export_dir, run)}
+    written: dict[str, int] = {}
+    delivered = load_export(warehouse, export_dir, run, on_stored=written.setdefault)
+    loaded = {name: book.table(name) for name in delivered}
     if not loaded:
         raise FileNotFoundError(f"{export_dir} holds no exported table")
-    table_counts = warehouse.store("table_row_counts", row_counts(loaded), run)
+    table_counts = warehouse.store("table_row_counts", row_counts(loaded, known=written), run)
 
     begin("quality", "quality_report", checks_run)
     report = warehouse.store("quality_report", quality_report(book, checked_at), checks_run)

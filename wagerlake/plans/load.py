@@ -1,8 +1,9 @@
 """Loading a full export into the warehouse."""
 
 import logging
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from wagerlake.core.concurrency import run_each
@@ -16,11 +17,17 @@ from wagerlake.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 
-def load_export(warehouse: Warehouse, export_dir: str, tag: str = "") -> list[str]:
+def load_export(
+    warehouse: Warehouse,
+    export_dir: str,
+    tag: str = "",
+    on_stored: Callable[[str, int], object] = lambda table, row_count: None,
+) -> list[str]:
     """Replace each stored table with its export, and return the names of those delivered.
 
     A table without a file is skipped with a warning and keeps whatever was loaded before. A
-    table whose last load carries ``tag`` is not read again.
+    table whose last load carries ``tag`` is not read again. ``on_stored`` is told the name of each
+    table that is replaced, and how many rows were counted on their way into it.
     """
     spark = warehouse.spark
 
@@ -35,7 +42,11 @@ def load_export(warehouse: Warehouse, export_dir: str, tag: str = "") -> list[st
             months = {month: month_of(time) for time, month in spec.month_partitions.items()}
             rows = read_export(spark, path, spec).withColumns(months)
             rows = rows.hint("rebalance", *months) if months else rows
+            # Counted after the shuffle, where a task that is run again does not count twice.
+            written = Observation()
+            rows = rows.observe(written, F.count("*").alias("row_count"))
             table.replace(rows, tag, partition_by=list(months))
+            on_stored(name, written.get["row_count"])
         return True
 
     return [name for name, delivered in run_each(spark, load, TABLES).items() if delivered]

@@ -6,14 +6,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wagerlake.core.joins import union_all
+from wagerlake.core.literals import small_table
 
 
-def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The ``row_count`` of each named table."""
-    return union_all(
+def row_counts(
+    tables: Mapping[str, DataFrame], known: Mapping[str, int] | None = None
+) -> DataFrame:
+    """The ``row_count`` of each named table. A table whose count is ``known`` is not read."""
+    known = known or {}
+    parts = [
         rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
         for name, rows in tables.items()
-    )
+        if name not in known
+    ]
+    if given := [(name, known[name]) for name in tables if name in known]:
+        spark = next(iter(tables.values())).sparkSession
+        parts.append(small_table(spark, given, "table_name string, row_count bigint"))
+    return union_all(parts)
 
 
 def content_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
