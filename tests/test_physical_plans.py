@@ -9,7 +9,7 @@ from tests.support import physical_plan, sample_dir
 from wagerlake import Period, Sportsbook
 from wagerlake.functions.periods import ALL_TIME
 from wagerlake.operators import markets, sports
-from wagerlake.operators.legs import narrowed_to
+from wagerlake.operators.legs import narrowed_to, selections_with_sport
 from wagerlake.queries import reports
 
 pytestmark = pytest.mark.usefixtures("without_broadcasts")
@@ -78,6 +78,16 @@ def test_building_a_leg_report_takes_one_pass_and_running_it_another(spark, repo
     assert (bet_passes(), leg_passes()) == (2, 2)
 
 
+def test_markets_and_selections_are_sampled_for_hot_keys_once(spark):
+    book = Sportsbook.from_parquet(spark, sample_dir())
+    offered, market_passes = metered(book.markets)
+    selections, selection_passes = metered(book.selections)
+    book = book.replacing(markets=offered, selections=selections)
+    for _ in range(2):
+        selections_with_sport(book, "sport")
+    assert (market_passes(), selection_passes()) == (1, 1)
+
+
 def test_recently_settled_bets_bring_no_legs_but_their_own(spark, settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": "20k"})
     book = Sportsbook.from_parquet(spark, sample_dir())

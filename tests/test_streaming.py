@@ -1,5 +1,6 @@
 """Streaming jobs with late rows, restarts between deliveries, and crashes inside a batch."""
 
+import re
 from datetime import date, datetime
 from functools import partial
 from itertools import count
@@ -9,7 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.builders import arrow_table, frame, make_book, table
-from tests.support import assert_rows
+from tests.support import assert_rows, physical_plan
 from wagerlake.sources.schema import BET_FEED, BETS, WALLET_TRANSACTIONS
 from wagerlake.sources.warehouse import StoredTable
 from wagerlake.streaming import bets, deposits, experiments, feed, players
@@ -174,6 +175,43 @@ def test_a_bet_counts_once_per_sport_in_four_windows(spark, stream_bets):
     )
 
 
+def test_sport_volume_copes_with_nulls_and_repeated_ids(spark, without_broadcasts, stream_bets):
+    book = make_book(
+        spark,
+        sports=table("name", ("Bandy",), (None,)),
+        competitions=table("sport_id", (1,), (2,)),
+        sport_events=table("competition_id", (1,), (2,)),
+        markets=table("event_id", (1,), (2,)),
+        selections=table("selection_id market_id", (1, 1), (1, 1), (2, 2)),
+        bet_selections=table("bet_id selection_id", (1, 1), (1, 1), (2, 2), (3, None), (None, 1)),
+    )
+    uncounted = [bet(None, "12:00"), bet(3, "12:00"), bet(1, "12:00", placed_ts=None)]
+    windows = stream_bets(
+        partial(bets.track_sport_volume, book=book),
+        [bet(1, "12:00"), bet(1, "12:14", stake=None), bet(2, "12:00", stake=None), *uncounted] * 2,
+    )
+    starts = ("11:15", "11:30", "11:45", "12:00")
+    totals = [("Bandy", 4, 20, 10), (None, 2, 0, None)]
+    assert_rows(windows, [(at(start), *total) for start in starts for total in totals])
+
+
+def test_a_batch_shuffles_the_sports_of_bets_only_to_join_them(
+    spark, without_broadcasts, stream_bets, monkeypatch
+):
+    plans = []
+
+    def explained(stored, rows, tag, upsert=StoredTable.upsert):
+        plans.append(physical_plan(rows))
+        upsert(stored, rows, tag)
+
+    monkeypatch.setattr(StoredTable, "upsert", explained)
+    chain = dict.fromkeys(["sports", "competitions", "sport_events", "markets", "selections"], [{}])
+    book = make_book(spark, **chain, bet_selections=[{}])
+    assert stream_bets(partial(bets.track_sport_volume, book=book), [{}]).count() == 4
+    (plan,) = plans
+    assert not re.search(r"hashpartitioning\(bet_id#\w+, sport#", plan)
+
+
 def test_arms_count_idle_users_and_only_bets_since_assignment(spark, stream_bets):
     book = make_book(
         spark,

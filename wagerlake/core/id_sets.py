stream_sport_volume: drop repeated work from each batch

Symptom: Every batch de-duplicated sports of bets that were already distinct and added each bet up four times; selections were sampled again at every start, and id bitmaps were queried three times.
Evidence: On 2.0 million bets and 3.7 million legs: 28,831,142 rows read, 37 file scans, 79 stages, 453 MB shuffled, 101 MB peak in a task, 46.7 CPU seconds.
Fix: Join distinct parents as they are, total each quarter hour before spreading it over its four windows, sample markets and selections once per table, and get the bitmaps' bounds and crowding in one pass.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1134 -> 1010 s, shuffle 3.79 -> 3.48 GB, spill 0.00 -> 0.00 GB, read 3.71 -> 3.71 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 304 -> 304 MB; at 6 GB of input CPU 5103 -> 3907 s, shuffle 26.93 -> 23.26 GB, spill 3.49 -> 0.00 GB, read 21.85 -> 21.72 GB, longest task 28 -> 13 s, peak JVM execution memory of a task 1174 -> 604 MB; with hot keys, at 1 GB of input CPU 1182 -> 1032 s, shuffle 3.74 -> 3.54 GB, spill 0.00 -> 0.00 GB, read 3.70 -> 3.69 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 304 -> 277 MB.

@@ -67,9 +67,13 @@ def with_ids_of(facts: DataFrame, parent: DataFrame, column: str) -> DataFrame:
     return joined.where(_is_member(column)).select(*facts.columns)
 
 
-def _id_ranges(bitmaps: DataFrame) -> list[tuple[int, int]]:
-    """A few ranges that hold all ids of the bitmaps and leave out the widest gaps between them."""
-    lowest, highest = bitmaps.selectExpr("min(_block)", "max(_block)").first()
+def _id_ranges(
+    bitmaps: DataFrame, lowest: int | None, highest: int | None
+) -> list[tuple[int, int]]:
+    """A few ranges that hold all ids of the bitmaps and leave out the widest gaps between them.
+
+    ``lowest`` and ``highest`` are the first and last block, or ``None`` if there are no ids.
+    """
     if lowest is None:
         return []
     width = (highest - lowest) // _RANGE_CELLS + 1
@@ -90,9 +94,11 @@ def id_pruner(others: DataFrame, column: str) -> Callable[[DataFrame], DataFrame
     """
     is_crowded = (F.col("_rows") >= LARGE_GROUP_ROWS).alias("_is_crowded")
     bitmaps = materialise(_bitmaps(others, column).select("_block", "_bits", is_crowded))
-    if bitmaps.where("_is_crowded").isEmpty():
+    summary = bitmaps.selectExpr("min(_block)", "max(_block)", "bool_or(_is_crowded)")
+    lowest, highest, any_crowded = summary.first()
+    if not any_crowded:
         rule_out_large_groups(others, column)
-    ranges = (F.col(column).between(*ends) for ends in _id_ranges(bitmaps))
+    ranges = (F.col(column).between(*ends) for ends in _id_ranges(bitmaps, lowest, highest))
     in_range = reduce(or_, ranges, F.lit(False))
 
     def prune(rows: DataFrame) -> DataFrame:

@@ -27,13 +27,14 @@ LEG_TOTALS = ("legs", "won_legs", "stake_cents", "ggr_cents")
 def selections_of_markets(book: Sportsbook, markets: DataFrame) -> DataFrame:
     """One row per selection of the given markets, with the market's columns."""
     selections = book.selections.select("selection_id", "market_id")
-    return lookup(selections, markets, "market_id", bounded=True)
+    return lookup(selections, markets, "market_id", skew_of=book.selections, bounded=True)
 
 
 def selections_of_matches(book: Sportsbook, matches: DataFrame) -> DataFrame:
     """One row per selection of the given matches, with the match's columns."""
     markets = book.markets.select("market_id", "event_id")
-    return selections_of_markets(book, lookup(markets, matches, "event_id", bounded=True))
+    offered = lookup(markets, matches, "event_id", skew_of=book.markets, bounded=True)
+    return selections_of_markets(book, offered)
 
 
 def selections_of_competitions(book: Sportsbook, competitions: DataFrame) -> DataFrame:

@@ -87,6 +87,7 @@ def track_sport_volume(runner: Runner, bets: DataFrame, book: Sportsbook) -> Liv
         F.col("stake").alias("max_stake"),
     )
     key = ["window_start", "sport"]
+    measures = {"bets": F.sum, "stake_cents": F.sum, "max_stake": F.max}
     live = track_with_parents(
         runner,
         "live_sport_volume",
@@ -94,8 +95,9 @@ def track_sport_volume(runner: Runner, bets: DataFrame, book: Sportsbook) -> Liv
         parents=stored_by_id(sports_of_bets(book), "bet_id"),
         on="bet_id",
         key=key,
-        measures={"bets": F.sum, "stake_cents": F.sum, "max_stake": F.max},
-        after_join=_in_hourly_windows,
+        measures=measures,
+        after_join=lambda joined: _in_hourly_windows(add_up(joined, measures)),
+        parents_are_distinct=True,
     )
     stakes = _amount("stake_cents").alias("total_stakes")
     return LiveTable(live.query, lambda: live.read().select(*key, "bets", stakes, "max_stake"))

@@ -53,12 +53,15 @@ def track_with_parents(
     key: Sequence[str],
     measures: Measures,
     after_join: Step = _unchanged,
+    parents_are_distinct: bool = False,
 ) -> LiveTable:
     """Keep the totals per ``key`` of a stream's ``rows``, joined to their static ``parents``.
 
     A row whose parent has not been loaded yet waits in the same table, under the tag of its batch,
     and is counted when the job next starts with parents that include its own. Each batch and each
     such recount is a single write, so no stop can lose or double a row.
+
+    Copies of a parent count once. Each batch drops them, unless ``parents_are_distinct``.
     """
     table = runner.warehouse.table(name, [*key, "waiting_since"], order=["waiting_since", *key])
 
@@ -66,20 +69,21 @@ def track_with_parents(
         return stored.where(is_counted())
 
     def joined(facts: DataFrame, tag: str) -> DataFrame:
-        known = parents.transform(near_ids_of(facts, on)).distinct()
+        near = parents.transform(near_ids_of(facts, on))
+        known = near if parents_are_distinct else near.distinct()
         found = facts.join(known.withColumn("waiting_since", F.lit("")), on, "left")
         marked = found.fillna(tag, "waiting_since")
-        return after_join(marked.withColumn(on, F.when(~is_counted(), F.col(on))))
+        return marked.withColumn(on, F.when(~is_counted(), F.col(on)))
 
     def add(batch: DataFrame, tag: str) -> None:
         with cached(add_up(batch, measures)) as facts:
-            add_to(table, joined(facts, tag), measures, tag, narrow=counted)
+            add_to(table, after_join(joined(facts, tag)), measures, tag, narrow=counted)
 
     if table.exists():
         stored = table.read()
         retried = joined(stored.where(~is_counted()).select(*rows.columns), "start")
         if not counted(retried).isEmpty():
-            table.replace(add_up(union_all([retried, counted(stored)]), measures))
+            table.replace(add_up(union_all([after_join(retried), counted(stored)]), measures))
 
     query = runner.for_each_batch(name, rows.where(F.isnotnull(on)), add)
     return LiveTable(query, lambda: table.read(narrow=counted).select(*key, *measures))
